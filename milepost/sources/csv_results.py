@@ -1,0 +1,34 @@
+"""Results as CSV: comma-separated and without a header."""
+
+import posixpath
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from milepost.sources.filesystem import StoragePath
+
+
+def write_csv(rows: DataFrame, path: str, single_file: bool = False) -> None:
+    """Write the rows in place of an earlier result, as a folder of parts or as one plain file.
+
+    The rows are always computed in parallel, but one task has to write a single file, so ask for that
+    only where the result is of modest size.
+    """
+    if not single_file:
+        rows.write.mode("overwrite").csv(path)
+        return
+    spark = rows.sparkSession
+    if StoragePath(spark, path).is_folder():
+        raise IsADirectoryError(f"{path} is a folder; remove it or write the single file elsewhere")
+    staging = StoragePath(spark, posixpath.join(posixpath.dirname(path), f"_staging-{uuid.uuid4().hex}"))
+    try:
+        rows.repartition(1).write.option("maxRecordsPerFile", 0).csv(str(staging))
+        (part,) = (name for name in staging.names() if name.startswith("part-"))
+        StoragePath(spark, f"{staging}/{part}").replace(path)
+    finally:
+        staging.remove()
+
+
+def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a result back, whether it is a file, a folder of parts or the output of a stream."""
+    return spark.read.schema(schema).option("mode", "FAILFAST").csv(path)
