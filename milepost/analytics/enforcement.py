@@ -19,14 +19,17 @@ from milepost.detectors.zone import (
 )
 from milepost.functions.clock import DAY_S, day_no
 from milepost.functions.columns import known, wide
+from milepost.functions.speed import mph
 from milepost.operators.joins import balanced_join
-from milepost.operators.ordered import split_large_groups, with_running
+from milepost.operators.ordered import drop_copies, previous, split_large_groups, with_previous, with_running
 from milepost.operators.sessions import as_span, merge_spans, session_slots, sessionize, slot_of
 from milepost.operators.timeline import totals_as_of
 from milepost.rules import MAX_SILENCE_S, SPEED_LIMIT, ZoneRule
-from milepost.schema import SPOT, TIME_ORDER, VEHICLE_ON_ROAD
+from milepost.schema import MAX_PLAUSIBLE_M_PER_S, SPOT, TIME_ORDER, VEHICLE_ON_ROAD
 from milepost.sources.scratch import materialize
 
+_FINE_KEY = (*VEHICLE_ON_ROAD, "time1")
+
 
 def speeding_episodes(reports: DataFrame, speed_limit: int = SPEED_LIMIT, gap_s: int = MAX_SILENCE_S) -> DataFrame:
     """A vehicle's successive radar fines as one offence, with the time and place of its earliest top speed."""
@@ -59,25 +62,65 @@ def top_speeders(speed_fines: DataFrame, top: int = 10) -> DataFrame:
 
 def fine_evidence(reports: DataFrame, zone: ZoneRule = ZoneRule()) -> DataFrame:
     """The distinct reports behind every average-speed fine, numbered in time order, for answering appeals."""
-    heard = zone_reports(reports, zone).select(*VEHICLE_ON_ROAD, *TIME_ORDER, "seg", "pos", "spd")
-    slots = session_slots(with_extents(heard), VEHICLE_ON_ROAD, zone.gap_s, EXTENTS)
-    fined_slots = fined_passes(slots, zone).select(*AVG_FINE_COLUMNS, "slot")
-
-    pieces = split_large_groups(heard, VEHICLE_ON_ROAD, TIME_ORDER).withColumn("slot", slot_of("time_s", zone.gap_s))
-    evidence = balanced_join(pieces, fined_slots, [*VEHICLE_ON_ROAD, "slot"]).drop("slot").distinct()
-    fine = [*VEHICLE_ON_ROAD, "time1"]
-    return with_running(evidence.withColumn("step_no", F.lit(1)), fine, TIME_ORDER, {"step_no": F.sum}).select(
+    steps = _evidence_pieces(reports, zone).withColumn("step_no", F.lit(1))
+    return with_running(steps, _FINE_KEY, TIME_ORDER, {"step_no": F.sum}).select(
         "report_id", *AVG_FINE_COLUMNS, F.col("step_no").cast("int"), "time_s", "seg", "pos", "spd"
     )
 
 
-def fine_notices(avg_fines: DataFrame, keepers: DataFrame) -> DataFrame:
-    """Each fine with the registration that was in force when the crossing began; nulls if there was none."""
+def doubtful_fines(reports: DataFrame, zone: ZoneRule = ZoneRule()) -> DataFrame:
+    """The average-speed fines whose evidence holds an impossible move, as a shared id or a position fault causes.
+
+    `plausible_spd` is the speed over the other steps, null if they take no time, and the fine is `upheld` if
+    even that is above the limit.
+    """
+    distance_m, elapsed_s = F.abs(wide("pos") - previous("pos")), wide("time_s") - previous("time_s")
+    is_jump = distance_m > MAX_PLAUSIBLE_M_PER_S * elapsed_s
+    return (
+        with_previous(_evidence_pieces(reports, zone), _FINE_KEY, TIME_ORDER, ["time_s", "pos"])
+        .groupBy(*AVG_FINE_COLUMNS)
+        .agg(
+            F.count_if(is_jump).alias("n_jumps"),
+            mph(F.sum(F.when(~is_jump, distance_m)), F.sum(F.when(~is_jump, elapsed_s))).alias("plausible_spd"),
+        )
+        .where(F.col("n_jumps") > 0)
+        .withColumn("upheld", F.coalesce(F.col("plausible_spd") > zone.avg_limit, F.lit(False)))
+    )
+
+
+def _evidence_pieces(reports: DataFrame, zone: ZoneRule) -> DataFrame:
+    """The distinct reports of fined passes with their fine, cut into pieces: a shared id's pass can last for days."""
+    heard = zone_reports(reports, zone).select(*VEHICLE_ON_ROAD, *TIME_ORDER, "seg", "pos", "spd")
+    slots = session_slots(with_extents(heard), VEHICLE_ON_ROAD, zone.gap_s, EXTENTS)
+    fined_slots = materialize(fined_passes(slots, zone).select(*AVG_FINE_COLUMNS, "slot"), "fined-slots")
+    slotted = heard.withColumn("slot", slot_of("time_s", zone.gap_s))
+    evidence = materialize(balanced_join(slotted, fined_slots, [*VEHICLE_ON_ROAD, "slot"]).drop("slot"), "evidence")
+    return drop_copies(split_large_groups(evidence, _FINE_KEY, TIME_ORDER), _FINE_KEY, TIME_ORDER)
+
+
+def fine_notices(offences: DataFrame, keepers: DataFrame) -> DataFrame:
+    """Each offence with the registration of its `vid` that was in force at its `time1`; nulls if there was none."""
     registration = F.struct("from_s", "registration_id", "keeper_id", "plate")
     changes = keepers.select("vid", F.col("from_s").alias("time_s"), registration.alias("latest"))
-    fines = materialize(avg_fines, "fines")
-    return totals_as_of(fines, changes, ["vid"], {"then": F.col("time1")}, {"latest": F.max}).select(
-        *avg_fines.columns, "then.latest.registration_id", "then.latest.keeper_id", "then.latest.plate"
+    stored = materialize(offences, "offences")
+    return totals_as_of(stored, changes, ["vid"], {"then": F.col("time1")}, {"latest": F.max}).select(
+        *offences.columns, "then.latest.registration_id", "then.latest.keeper_id", "then.latest.plate"
+    )
+
+
+def keeper_offence_summary(episodes: DataFrame, avg_fines: DataFrame, keepers: DataFrame) -> DataFrame:
+    """Per keeper at the time, the speeding episodes and average-speed fines; null for those nobody answers for."""
+    offences = episodes.select("vid", "time1", F.lit(True).alias("by_radar")).unionByName(
+        avg_fines.select("vid", "time1", F.lit(False).alias("by_radar"))
+    )
+    return (
+        fine_notices(offences, keepers)
+        .groupBy("keeper_id")
+        .agg(
+            F.count_distinct("vid").alias("n_vehicles"),
+            F.count_if("by_radar").alias("n_episodes"),
+            F.count_if(~F.col("by_radar")).alias("n_avg_fines"),
+        )
     )
 
 

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from milepost.analytics.safety import ACCIDENT_COLUMNS
 from milepost.detectors.stops import is_moving
-from milepost.functions.columns import known, wide
+from milepost.functions.columns import bucket, buckets_between, known, wide
 from milepost.operators.graphs import with_components, with_node_ids, with_roots
-from milepost.operators.joins import balanced_join
+from milepost.operators.joins import balanced_join, broadcast_if_small
 from milepost.operators.proximity import with_neighbours
 from milepost.operators.sessions import as_span, session_slots, slot_of
 from milepost.rules import RunRule, WarningRule
@@ -89,8 +89,17 @@ def accident_warnings(reports: DataFrame, alerts: DataFrame, rule: WarningRule =
     columns = ["report_id", "time_s", "vid", *ROAD, "pos"]
     moving = reports.where(is_moving() & F.col("dir").isin(EAST, WEST) & known("xway", "pos")).select(*columns)
     fresh = alerts.withColumns({"first_s": F.col("time2"), "last_s": wide("time2") + rule.live_s, "label": F.lit(0)})
+    # Most reports are nowhere near an alert. A coarse grid drops them before anything is shuffled.
+    west_end = wide("pos") - F.when(F.col("dir") == EAST, rule.reach_m).otherwise(0)
+    warned_tiles = (
+        fresh.withColumn("stretch", F.explode(buckets_between(west_end, west_end + rule.reach_m, rule.reach_m)))
+        .select(*ROAD, "stretch", F.explode(buckets_between(F.col("first_s"), F.col("last_s"), 60)).alias("minute"))
+        .distinct()
+    )
+    tiled = moving.withColumns({"stretch": bucket("pos", rule.reach_m), "minute": bucket("time_s", 60)})
+    approaching = balanced_join(tiled, broadcast_if_small(warned_tiles), warned_tiles.columns, "left_semi")
     return (
-        with_neighbours(moving, fresh, ROAD, rule.reach_m)
+        with_neighbours(approaching, fresh, ROAD, rule.reach_m)
         .select(*columns, _ahead()["distance_m"].alias("distance_m"))
         .where(known("distance_m"))
         .distinct()

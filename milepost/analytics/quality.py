@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from milepost.detectors.stops import ALERT_COLUMNS, stopped_seconds
 from milepost.functions.clock import HOUR_S, day_no, delay
-from milepost.functions.columns import any_of, bucket, known, wide
+from milepost.functions.columns import any_of, bucket, known, merged, wide
 from milepost.functions.speed import mph
 from milepost.operators.frames import frames_spanning
 from milepost.operators.joins import balanced_join
-from milepost.operators.ordered import previous, split_large_groups, with_previous, with_running
+from milepost.operators.ordered import drop_copies, previous, split_large_groups, with_previous, with_running
 from milepost.operators.percentiles import distribution
 from milepost.rules import MAX_DELAY_S, MAX_SILENCE_S, RunRule
 from milepost.schema import (
@@ -27,6 +27,7 @@ from milepost.schema import (
     VEHICLE_ON_ROAD,
     WEST,
 )
+from milepost.sources.scratch import materialize
 
 # The inclusive range of each field on a working unit.
 PLAUSIBLE_RANGES = {
@@ -40,14 +41,22 @@ PLAUSIBLE_RANGES = {
 
 def report_quality_summary(reports: DataFrame, max_delay_s: int = MAX_DELAY_S) -> DataFrame:
     """Per day and highway, how many rows are repeated, incomplete, implausible, misplaced or late."""
-    out_of_range = any_of(~F.col(name).between(*bounds) for name, bounds in PLAUSIBLE_RANGES.items())
-    return reports.groupBy(day_no("time_s").alias("day_no"), "xway").agg(
+    faults = {
+        "n_incomplete": ~known("spd", "lane", *SPOT),
+        "n_out_of_range": any_of(~F.col(name).between(*bounds) for name, bounds in PLAUSIBLE_RANGES.items()),
+        "n_seg_mismatch": F.col("seg") != bucket("pos", SEGMENT_M),
+        "n_late": delay() > max_delay_s,
+    }
+    # Distinct ids are counted as the bits of 64-bit words, so neighbouring ids cross the shuffle as one row.
+    words = reports.groupBy(day_no("time_s").alias("day_no"), "xway", F.shiftright("report_id", 6)).agg(
         F.count("*").alias("n_rows"),
-        (F.count("*") - F.count_distinct("report_id")).alias("n_repeats"),
-        F.count_if(~known("spd", "lane", *SPOT)).alias("n_incomplete"),
-        F.count_if(out_of_range).alias("n_out_of_range"),
-        F.count_if(F.col("seg") != bucket("pos", SEGMENT_M)).alias("n_seg_mismatch"),
-        F.count_if(delay() > max_delay_s).alias("n_late"),
+        F.bit_or(F.expr("shiftleft(1L, int(report_id & 63))")).alias("ids"),
+        *[F.count_if(fault).alias(name) for name, fault in faults.items()],
+    )
+    return words.groupBy("day_no", "xway").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.sum(F.col("n_rows") - F.bit_count("ids")).alias("n_repeats"),
+        *merged(dict.fromkeys(faults, F.sum)),
     )
 
 
@@ -61,10 +70,11 @@ def feed_delay(reports: DataFrame) -> DataFrame:
 
 def out_of_order_audit(reports: DataFrame, expiry_s: int = MAX_SILENCE_S) -> DataFrame:
     """Per hour of arrival and highway, how far reports lag behind the newest time that the whole feed has shown."""
-    arrivals = split_large_groups(reports.select(*ARRIVAL_ORDER, "xway", "time_s"), [], ARRIVAL_ORDER).distinct()
+    arrivals = split_large_groups(reports.select(*ARRIVAL_ORDER, "xway", "time_s"), [], ARRIVAL_ORDER)
     clocked = with_running(arrivals.withColumn("newest_s", F.col("time_s")), [], ARRIVAL_ORDER, {"newest_s": F.max})
     lag_s = wide("newest_s") - F.col("time_s")
-    return clocked.groupBy(bucket("arrived_s", HOUR_S).cast("int").alias("arrival_hour"), "xway").agg(
+    distinct = drop_copies(clocked, [], ARRIVAL_ORDER)
+    return distinct.groupBy(bucket("arrived_s", HOUR_S).cast("int").alias("arrival_hour"), "xway").agg(
         F.count("*").alias("n_reports"),
         F.count_if(lag_s > 0).alias("n_out_of_order"),
         F.count_if(lag_s >= expiry_s).alias("n_expired"),
@@ -78,7 +88,7 @@ def conflicting_reports(reports: DataFrame) -> DataFrame:
     placed = reports.where(known(*SPOT)).select(*moment, *SPOT, *ARRIVAL_ORDER)
     # Extremes find the few conflicts without any distinct count; only their rows are then counted in detail.
     differs = any_of(F.min(name) != F.max(name) for name in SPOT)
-    conflicts = placed.groupBy(*moment).agg(differs.alias("differs")).where("differs")
+    conflicts = materialize(placed.groupBy(*moment).agg(differs.alias("differs")).where("differs"), "conflicts")
     return (
         balanced_join(placed, conflicts, moment, "left_semi")
         .groupBy(*moment)
@@ -138,6 +148,7 @@ def _steps(reports: DataFrame, keys: list[str], remembered: str) -> DataFrame:
     """Each distinct report with the distance and time since the key's previous one, and one more of its columns."""
     columns = dict.fromkeys([*keys, *TIME_ORDER, "pos", remembered])
     pieces = split_large_groups(reports.where(known(*keys, "pos")).select(*columns), keys, TIME_ORDER)
-    return with_previous(pieces.distinct(), keys, TIME_ORDER, ["time_s", "pos", remembered]).withColumns(
+    distinct = drop_copies(pieces, keys, TIME_ORDER)
+    return with_previous(distinct, keys, TIME_ORDER, ["time_s", "pos", remembered]).withColumns(
         {"distance_m": F.abs(wide("pos") - previous("pos")), "elapsed_s": wide("time_s") - previous("time_s")}
     )

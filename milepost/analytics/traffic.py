@@ -11,7 +11,7 @@ from milepost.operators.graphs import with_components, with_node_ids
 from milepost.operators.ordered import split_by_hour, with_running
 from milepost.operators.percentiles import distribution
 from milepost.operators.sessions import as_span, sessionize
-from milepost.rules import MAX_SILENCE_S, TRAFFIC_WINDOW_S
+from milepost.rules import JAM_MPH, MAX_SILENCE_S, TRAFFIC_WINDOW_S
 from milepost.schema import ROAD, SEGMENT, SPOT, TIME_ORDER, VEHICLE_ON_ROAD
 
 # Steps in (segment, window) to half of a cell's eight neighbours; the other half find the cell themselves.
@@ -85,7 +85,7 @@ def speed_percentiles(reports: DataFrame) -> DataFrame:
 
 
 def jam_regions(
-    reports: DataFrame, window_s: int = TRAFFIC_WINDOW_S, slow_mph: int = 40, min_reports: int = 4
+    reports: DataFrame, window_s: int = TRAFFIC_WINDOW_S, slow_mph: int = JAM_MPH, min_reports: int = 4
 ) -> DataFrame:
     """The outline of each jam: slow cells of one segment and window, joined to their neighbours in place and time."""
     slow = (

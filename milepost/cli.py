@@ -6,7 +6,14 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from milepost.jobs.ingest import ingest_reports
-from milepost.jobs.traffic_control import ACCIDENTS, ALL_RESULTS, AVG_SPEED_FINES, SPEED_FINES, run_traffic_control
+from milepost.jobs.traffic_control import (
+    ACCIDENTS,
+    ACCIDENTS_IN_FILE_ORDER,
+    ALL_RESULTS,
+    AVG_SPEED_FINES,
+    SPEED_FINES,
+    run_traffic_control,
+)
 from milepost.plans.catalog import catalog
 from milepost.rules import Rules, RunRule, ZoneRule
 from milepost.session import start_session
@@ -33,7 +40,9 @@ def _parser() -> argparse.ArgumentParser:
         job = commands.add_parser(name, help=summary, parents=[_path_options(), _rule_options()])
         job.add_argument("--strict", action="store_true", help="fail on an invalid line instead of setting it aside")
         job.add_argument("--single-file", action="store_true", help="write one plain file per result, not a folder")
-        job.set_defaults(command=_file_job, results=results)
+        if ACCIDENTS in results:
+            job.add_argument("--file-order", action="store_true", help="take stopped reports by line, not by time")
+        job.set_defaults(command=_file_job, results=results, file_order=False)
 
     stream = commands.add_parser(
         "stream-traffic-control",
@@ -95,8 +104,9 @@ def _session() -> SparkSession:
 
 def _file_job(args: argparse.Namespace) -> None:
     rules = _rules(args)
+    results = [ACCIDENTS_IN_FILE_ORDER if args.file_order and one is ACCIDENTS else one for one in args.results]
     run_traffic_control(
-        _session(), args.input, args.output, args.results, rules=rules, strict=args.strict, single_file=args.single_file
+        _session(), args.input, args.output, results, rules=rules, strict=args.strict, single_file=args.single_file
     )
 
 

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.operators.stretches import MAX_BROADCAST_ROWS, covers, stretch_index
+from milepost.operators.joins import MAX_BROADCAST_ROWS
+from milepost.operators.stretches import covers, stretch_index
 from milepost.rules import SPEED_LIMIT
 
 SPEED_FINE_COLUMNS = ("time_s", "vid", "xway", "seg", "dir", "spd")

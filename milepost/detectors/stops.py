@@ -5,11 +5,14 @@ standstill raises many; together they are one *accident*. Lane changes and movin
 do not break a run, but a repeated report takes up a place in it.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.columns import known, wide
 from milepost.operators.frames import count_per_second, frames_spanning, trailing_frames
+from milepost.operators.ordered import previous, split_large_groups, with_previous
 from milepost.operators.sessions import as_span, sessionize
 from milepost.rules import RunRule
 from milepost.schema import SPOT, VEHICLE_AT_SPOT
@@ -41,6 +44,23 @@ def accident_alerts(reports: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
     return runs.select(*ALERT_COLUMNS)
 
 
+def accident_alerts_in_order(reports: DataFrame, order: Sequence[str], rule: RunRule = RunRule()) -> DataFrame:
+    """The alerts that a single reader would raise on meeting the reports in `order`, whatever their times.
+
+    The `order` columns must be integers that tell all rows apart. For reports in time order the result equals
+    `accident_alerts`.
+    """
+    steps = rule.run_length - 1
+    stopped = stopped_reports(reports).select(*VEHICLE_AT_SPOT, *order, "time_s")
+    runs = with_previous(split_large_groups(stopped, VEHICLE_AT_SPOT, order), VEHICLE_AT_SPOT, order, ["time_s"], steps)
+    times = [F.col("time_s"), *(previous("time_s", back) for back in range(1, steps + 1))]
+    return (
+        runs.withColumns({"time1": F.least(*times), "time2": F.greatest(*times)})
+        .where(times[-1].isNotNull() & (wide("time2") - F.col("time1") == rule.span_s))
+        .select(*ALERT_COLUMNS)
+    )
+
+
 def stop_frames(reports: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
     """For every stopped report, the frame that ends in it and whether that raised an alert."""
     alert = (F.col("size") == rule.run_length) & (wide("time2") - F.col("time1") == rule.span_s)

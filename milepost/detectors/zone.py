@@ -12,7 +12,6 @@ from milepost.detectors.radar import is_speeding
 from milepost.functions.columns import Measures, known, one_if, wide
 from milepost.functions.speed import as_printed, enforced_mph
 from milepost.operators.sessions import as_span, sessionize
-from milepost.operators.stretches import MAX_BROADCAST_ROWS, covers, stretch_index
 from milepost.rules import Rules, ZoneRule
 from milepost.schema import SPOT, VEHICLE_ON_ROAD
 
@@ -91,24 +90,3 @@ def zone_pass_speeds(reports: DataFrame, rules: Rules = Rules()) -> DataFrame:
     return complete_passes(sessions, zone.first_seg, zone.last_seg).select(
         *AVG_FINE_COLUMNS, is_too_fast(zone.avg_limit).alias("fined"), "max_spd", "radar_fines"
     )
-
-
-def multi_zone_fines(reports: DataFrame, zones: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Fines for a table of zones in one scan, each zone with its own segments, limit and gap.
-
-    Overlapping zones fine independently. A zone without a positive gap has no passes.
-    """
-    settings = ["zone_id", "first_seg", "last_seg", "avg_limit", "gap_s"]
-    index = stretch_index(zones.where(F.col("gap_s") > 0), max_broadcast_rows)
-    matched = (
-        reports.where(known(*SPOT))
-        .alias("report")
-        .join(index.alias("zone"), covers("zone", "report"))
-        .select("report.*", *settings)
-    )
-    sessions = sessionize(with_extents(matched), [*VEHICLE_ON_ROAD, *settings], F.col("gap_s"), EXTENTS)
-    return (
-        complete_passes(sessions, F.col("first_seg"), F.col("last_seg"))
-        .where(is_too_fast(F.col("avg_limit")))
-        .select("zone_id", *AVG_FINE_COLUMNS)
-    )

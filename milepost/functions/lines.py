@@ -12,7 +12,7 @@ from milepost.functions.columns import all_of
 from milepost.schema import REPORT_FIELDS
 
 _INTEGER = "[+-]?[0-9]++"
-_SHORT_INTEGER = "[+-]?[0-9]{1,9}+"
+_PLAIN_INTEGER = r"\d{1,9}"
 
 
 def split_fields(line: Column) -> Column:
@@ -29,7 +29,7 @@ def is_valid(line: Column) -> Column:
     """Whether the line is a report. Nine digits always fit 32 bits, so one match settles nearly every line."""
     in_range = all_of(number.isNotNull() for number in typed_fields(split_fields(line)))
     return (
-        F.when(_starts_with_fields(line, _SHORT_INTEGER), True)
+        F.when(_starts_with_fields(line, _PLAIN_INTEGER), True)
         .when(_starts_with_fields(line, _INTEGER), in_range)
         .otherwise(False)
     )

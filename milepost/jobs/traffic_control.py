@@ -1,7 +1,7 @@
 """Traffic control: from files of report lines to CSV files of fines and alerts."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from milepost.detectors import accident_alerts, avg_speed_fines, speed_fines
 from milepost.detectors.radar import is_speeding
-from milepost.detectors.stops import is_stopped
+from milepost.detectors.stops import accident_alerts_in_order, is_stopped
 from milepost.detectors.zone import in_zone
 from milepost.functions.columns import any_of, known
 from milepost.rules import Rules
 from milepost.session import run_together
 from milepost.sources.csv_results import read_csv, write_csv
-from milepost.sources.report_lines import check_lines, read_lines
+from milepost.sources.report_lines import LINE_ORDER, check_lines, read_lines
 from milepost.sources.scratch import materialize
 
 REJECTED_FOLDER = "rejected"
@@ -29,6 +29,7 @@ class Result:
     schema: str
     needs: Callable[[Rules], Column]
     detect: Callable[[DataFrame, Rules], DataFrame]
+    needs_line_order: bool = False
 
     @property
     def file_name(self) -> str:
@@ -58,6 +59,13 @@ ACCIDENTS = Result(
 )
 ALL_RESULTS = (SPEED_FINES, AVG_SPEED_FINES, ACCIDENTS)
 
+# Instead of `ACCIDENTS`: runs follow the order of the lines, so disorder in the files hides or invents alerts.
+ACCIDENTS_IN_FILE_ORDER = replace(
+    ACCIDENTS,
+    detect=lambda reports, rules: accident_alerts_in_order(reports, LINE_ORDER, rules.stop),
+    needs_line_order=True,
+)
+
 
 def require_paths(input_path: str, output_folder: str) -> None:
     if not input_path or not output_folder:
@@ -84,8 +92,9 @@ def run_traffic_control(
         single_file: Deliver each result as one plain file rather than as a folder of parts.
     """
     require_paths(input_path, output_folder)
-    checked = check_lines(read_lines(spark, input_path), strict).select(
-        "report.*", F.when(F.col("report").isNull(), F.col("line")).alias("rejected")
+    lines = read_lines(spark, input_path, numbered=any(result.needs_line_order for result in results))
+    checked = check_lines(lines, strict).select(
+        *lines.drop("line").columns, "report.*", F.when(F.col("report").isNull(), F.col("line")).alias("rejected")
     )
     needed = any_of(result.needs(rules) for result in results)
     kept = materialize(checked.where(needed | known("rejected")).drop("lane"), "reports")

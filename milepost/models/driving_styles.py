@@ -15,8 +15,8 @@ from milepost.session import run_together
 from milepost.sources.scratch import materialize
 
 _FEATURES = ("mean_spd", "sd_spd", "speeding_share")
-# K-means can settle in a poor optimum, so the best of a few starts is taken.
-_STARTS = 4
+# K-means can settle in a poor optimum, so it is started more than once.
+_STARTS = 2
 _NO_SPREAD = 1e-9
 
 

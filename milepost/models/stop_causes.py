@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.detectors.stops import is_stopped
-from milepost.functions.columns import known, merged, one_if, wide
+from milepost.functions.columns import merged, one_if, wide
 from milepost.functions.speed import driving_speed
 from milepost.models.features import feature_vector
 from milepost.operators.timeline import totals_within

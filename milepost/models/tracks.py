@@ -1,21 +1,25 @@
 """Untangling cars that share or clone one vehicle id.
 
-A car reports on a steady beat, and its speed tells where it will be on the next one. Where an id is
-heard from two positions of one road within a single beat, every sighting is linked to the later one that
-best fits this forecast, and the chains of links are the cars. Elsewhere a track is simply a trip.
+A car reports on a steady beat, and its speed tells where it will be on the next one. An id is *shared* if
+it is heard from two positions within a single beat. Each sighting of such an id is linked to the later one
+on its road that best fits this forecast, and the chains of links are the cars. The plain case, the very next
+beat, is linked first; only the loose ends that remain search further, across lost reports.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from milepost.detectors.zone import AVG_FINE_COLUMNS, EXTENTS, fined_passes, with_extents, zone_reports
 from milepost.functions.columns import bucket, known, wide
 from milepost.functions.speed import MPH_PER_M_PER_S
 from milepost.operators.graphs import with_roots
 from milepost.operators.joins import balanced_join
 from milepost.operators.proximity import with_neighbours
-from milepost.operators.sessions import as_span, session_slots, slot_of
-from milepost.rules import MAX_SILENCE_S
-from milepost.schema import MAX_PLAUSIBLE_MPH, REPORT_FIELDS, REPORT_INTERVAL_S, SPOT, VEHICLE_ON_ROAD, WEST
+from milepost.operators.sessions import sessionize
+from milepost.rules import MAX_SILENCE_S, ZoneRule
+from milepost.schema import MAX_PLAUSIBLE_MPH, REPORT_INTERVAL_S, ROAD, VEHICLE_ON_ROAD, WEST
 from milepost.sources.scratch import materialize
 
 _SIGHTING = (*VEHICLE_ON_ROAD, "time_s", "pos")
@@ -30,89 +34,105 @@ _SPEED_CHANGE_COST = 2
 
 
 def with_tracks(reports: DataFrame) -> DataFrame:
-    """Each distinct report from a known spot with a `track_id`, one per car and trip.
+    """Add to every report whether its id is `shared` and, if so, the `track_id` of the car and trip that sent it.
 
-    The id is that of one of the track's reports. `shared` tells whether several cars used the vehicle id on
-    that road. Put `track_id` in place of `vid` to run any detector per car.
+    The track id is the `report_id` of the track's first sighting. It is null for an id that is not shared and
+    for a report without road or position, so `vid` and `track_id` together tell the cars apart.
     """
-    placed = reports.where(known(*SPOT)).select("report_id", *REPORT_FIELDS)
-    shared_ids = materialize(_shared_ids(placed), "shared-ids")
-    tangled = balanced_join(placed, shared_ids, VEHICLE_ON_ROAD, "left_semi")
-    plain = balanced_join(placed, shared_ids, VEHICLE_ON_ROAD, "left_anti")
-    columns = [*placed.columns, "track_id"]
-    return (
-        _untangled(tangled)
-        .select(*columns, F.lit(True).alias("shared"))
-        .unionByName(_by_trip(plain).select(*columns, F.lit(False).alias("shared")))
-        .distinct()
-    )
+    shared_ids = materialize(_shared_ids(reports), "shared-ids")
+    plain = balanced_join(reports, shared_ids, ["vid"], "left_anti").withColumn("shared", F.lit(False))
+    tangled = balanced_join(reports, shared_ids, ["vid"], "left_semi").withColumn("shared", F.lit(True))
+    untangled = balanced_join(tangled, _tracks(tangled), _SIGHTING, "left")
+    return plain.unionByName(untangled, allowMissingColumns=True).select(*reports.columns, "shared", "track_id")
+
+
+def avg_speed_fines_per_car(tracked: DataFrame, zone: ZoneRule = ZoneRule()) -> DataFrame:
+    """Average-speed control on the result of `with_tracks`, so that no fine mixes the reports of several cars."""
+    spans = with_extents(zone_reports(tracked, zone))
+    sessions = sessionize(spans, [*VEHICLE_ON_ROAD, "track_id"], zone.gap_s, EXTENTS)
+    return fined_passes(sessions, zone).select(*AVG_FINE_COLUMNS, "track_id")
 
 
-def _shared_ids(placed: DataFrame) -> DataFrame:
+def _shared_ids(reports: DataFrame) -> DataFrame:
+    """The ids with two positions in one beat. Reports that are merely heard on two roads have the same position."""
     return (
-        placed.groupBy(*VEHICLE_ON_ROAD, bucket("time_s", REPORT_INTERVAL_S - _SHAKE_S))
+        reports.groupBy("vid", bucket("time_s", REPORT_INTERVAL_S - _SHAKE_S))
         .agg((F.min("pos") != F.max("pos")).alias("in_two_places"))
         .where("in_two_places")
-        .select(*VEHICLE_ON_ROAD)
+        .select("vid")
         .distinct()
     )
 
 
-def _by_trip(reports: DataFrame) -> DataFrame:
-    spans = reports.select(*VEHICLE_ON_ROAD, *as_span(), F.col("report_id").alias("track_id"))
-    trips = session_slots(spans, VEHICLE_ON_ROAD, MAX_SILENCE_S, {"track_id": F.min})
-    return balanced_join(reports.withColumn("slot", slot_of("time_s", MAX_SILENCE_S)), trips, [*VEHICLE_ON_ROAD, "slot"])
-
-
-def _untangled(reports: DataFrame) -> DataFrame:
+def _tracks(reports: DataFrame) -> DataFrame:
     plausible_spd = F.when(F.col("spd").between(0, MAX_PLAUSIBLE_MPH), F.col("spd"))
-    sightings = reports.groupBy(*_SIGHTING).agg(F.min("report_id").alias("node"), F.max(plausible_spd).alias("spd"))
-    sightings = materialize(sightings, "sightings")
-    tracks = with_roots(sightings, _one_to_one(_candidate_links(sightings)))
-    return balanced_join(reports, tracks.select(*_SIGHTING, F.col("root").alias("track_id")), _SIGHTING)
+    sightings = materialize(
+        reports.where(known(*ROAD, "pos"))
+        .groupBy(*_SIGHTING)
+        .agg(F.min("report_id").alias("node"), F.max(plausible_spd).alias("spd")),
+        "sightings",
+    )
+    steps = materialize(_links(sightings, sightings, beats=[1]), "steps")
+    loose_ends = sightings.join(steps.select(F.col("parent").alias("node")), "node", "left_anti")
+    loose_starts = sightings.join(steps, "node", "left_anti")
+    bridges = _links(loose_ends, loose_starts, beats=range(1, MAX_SILENCE_S // REPORT_INTERVAL_S + 1), hindsight=True)
+    return with_roots(sightings, steps.unionByName(bridges)).select(*_SIGHTING, F.col("root").alias("track_id"))
 
 
-def _candidate_links(sightings: DataFrame) -> DataFrame:
-    """Links from an earlier `parent` to a later `node`, with their `cost`: at most three per forecast.
+def _links(earlier: DataFrame, later: DataFrame, beats: Sequence[int], hindsight: bool = False) -> DataFrame:
+    """One-to-one links from an earlier `parent` to a later `node`, so many beats apart.
 
-    A sighting without a usable speed forecasts nothing, so each sighting also looks one beat back.
+    Each earlier sighting proposes its cheapest link, and each later one accepts its cheapest proposal. With
+    `hindsight` the later sightings also forecast backwards, which finds those that reported no usable speed.
     """
-    beats, seen = F.col("beats"), F.col("found.label")
-    heading = F.when(F.col("dir") == WEST, -1).otherwise(1)
-    forecasts = (
-        sightings.where(known("spd"))
-        .withColumn("beats", F.explode(F.lit([-1, *range(1, MAX_SILENCE_S // REPORT_INTERVAL_S + 1)])))
-        .withColumn("time_s", wide("time_s") + beats * REPORT_INTERVAL_S)
-        .withColumn("pos", F.col("pos") + wide(heading * beats * REPORT_INTERVAL_S * F.col("spd") / MPH_PER_M_PER_S))
-    )
-    occupants = sightings.withColumns(
+    forecasts = _forecasts(earlier, list(beats))
+    targets = later.withColumn("forwards", F.lit(True))
+    if hindsight:
+        forecasts = forecasts.unionByName(_forecasts(later, [-beat for beat in beats]))
+        targets = targets.unionByName(earlier.withColumn("forwards", F.lit(False)))
+    targets = targets.withColumns(
         {
             "first_s": wide("time_s") - _SHAKE_S,
             "last_s": wide("time_s") + _SHAKE_S,
             "label": F.struct("node", "time_s", "spd"),
         }
     )
+
+    seen, forwards = F.col("found.label"), F.col("forwards")
     cost = (
         F.col("found.distance_m")
-        + _LOST_REPORT_COST * (F.abs(beats) - 1)
+        + _LOST_REPORT_COST * (F.abs("beats") - 1)
         + _OFF_BEAT_COST * F.abs(seen["time_s"] - F.col("time_s"))
         + _SPEED_CHANGE_COST * F.zeroifnull(F.abs(seen["spd"] - F.col("spd")))
     )
-    return (
-        with_neighbours(forecasts, occupants, VEHICLE_ON_ROAD, _REACH_M)
+    links = (
+        with_neighbours(forecasts, targets, [*VEHICLE_ON_ROAD, "forwards"], _REACH_M)
         .withColumn("found", F.explode(F.array("below", "level", "above")))
-        .where(known("found") & ((beats > 0) | seen["spd"].isNull()))
+        .where(known("found"))
         .select(
-            F.when(beats > 0, F.col("node")).otherwise(seen["node"]).alias("parent"),
-            F.when(beats > 0, seen["node"]).otherwise(F.col("node")).alias("node"),
+            F.when(forwards, F.col("node")).otherwise(seen["node"]).alias("parent"),
+            F.when(forwards, seen["node"]).otherwise(F.col("node")).alias("node"),
             cost.alias("cost"),
         )
     )
-
-
-def _one_to_one(links: DataFrame) -> DataFrame:
-    """Each sighting proposes its cheapest link forward, and each accepts the cheapest proposal that it gets."""
     for end in ("parent", "node"):
         cheapest_first = Window.partitionBy(end).orderBy("cost", "parent", "node")
         links = links.withColumn("choice", F.row_number().over(cheapest_first)).where(F.col("choice") == 1)
-    return links
+    return links.select("parent", "node")
+
+
+def _forecasts(sightings: DataFrame, beats: list[int]) -> DataFrame:
+    """Each sighting moved on, or back, by each number of beats at its own speed."""
+    elapsed_s = F.col("beats") * REPORT_INTERVAL_S
+    heading = F.when(F.col("dir") == WEST, -1).otherwise(1)
+    return (
+        sightings.where(known("spd"))
+        .withColumn("beats", F.explode(F.lit(beats)))
+        .withColumns(
+            {
+                "forwards": F.col("beats") > 0,
+                "time_s": wide("time_s") + elapsed_s,
+                "pos": F.col("pos") + wide(heading * elapsed_s * F.col("spd") / MPH_PER_M_PER_S),
+            }
+        )
+    )

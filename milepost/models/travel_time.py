@@ -1,14 +1,14 @@
 """Predicting, as a vehicle enters the controlled zone, how long its crossing will take.
 
-The starting point is the time that the rest of the zone takes at the vehicle's entry speed. A random
-forest learns by what factor real crossings differ from that, given the hour and the recent traffic.
+The starting point is the time that the rest of the zone takes at the vehicle's entry speed. A regression
+tree sorts the crossings into situations, by entry speed, hour and recent traffic, and each situation corrects
+that time by its median factor. A mean would be dragged up by the few crossings that end in a standstill.
 """
 
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.detectors.stops import is_stopped
 from milepost.detectors.zone import EXTENTS, complete_passes, with_extents, zone_reports
 from milepost.functions.clock import DAY_S
 from milepost.functions.columns import bucket, wide
@@ -16,36 +16,30 @@ from milepost.functions.speed import MPH_PER_M_PER_S, driving_speed
 from milepost.models.features import feature_vector
 from milepost.operators.joins import balanced_join
 from milepost.operators.sessions import sessionize
-from milepost.rules import TRAFFIC_WINDOW_S, ZoneRule
+from milepost.rules import JAM_MPH, TRAFFIC_WINDOW_S, ZoneRule
 from milepost.schema import ROAD, SEGMENT_M, TIME_ORDER, UNCONFIGURED_VID, VEHICLE_ON_ROAD
 from milepost.sources.scratch import materialize
 
-_RECENT_WINDOWS = 3
+_TREE_DEPTH = 5
+_PASSES_PER_SITUATION = 60
+_RECENT_WINDOWS = 2
 # Nobody crosses the whole zone at walking pace, however slowly they enter it.
-_SLOWEST_CROSSING_MPH = 20
+_SLOWEST_CROSSING_MPH = 30
 
 
 def predict_travel_times(reports: DataFrame, train_before_s: int, zone: ZoneRule = ZoneRule()) -> DataFrame:
     """Learn from the passes that end before `train_before_s`, and predict those that begin at or after it."""
-    passes = materialize(pass_features(reports, zone), "passes")
     features = [
-        *map(F.col, ["entry_spd", "ahead_m", "recent_spd", "recent_stopped_share"]),
-        F.col("recent_spd") / F.col("entry_spd"),
+        *map(F.col, ["entry_spd", "ahead_m", "recent_spd", "recent_jam_share"]),
         F.pmod("time1", F.lit(DAY_S)),
         F.col("vid") == UNCONFIGURED_VID,
     ]
     pace = F.greatest(F.coalesce("entry_spd", "recent_spd", F.lit(zone.avg_limit)), F.lit(_SLOWEST_CROSSING_MPH))
     steady_s = F.col("ahead_m") * MPH_PER_M_PER_S / pace
-    passes = passes.withColumn("features", feature_vector(features))
+    passes = materialize(pass_features(reports, zone), "passes").withColumn("features", feature_vector(features))
     training = passes.where(F.col("time2") < train_before_s).withColumn("label", F.log(F.col("actual_s") / steady_s))
-    later = passes.where(F.col("time1") >= train_before_s)
-
-    if training.isEmpty():
-        scored = later.withColumn("prediction", F.lit(0.0))
-    else:
-        forest = RandomForestRegressor(numTrees=30, maxDepth=6, minInstancesPerNode=5, seed=0)
-        scored = forest.setFeatureSubsetStrategy("0.7").fit(training).transform(later)
-    return scored.select(*VEHICLE_ON_ROAD, "time1", "actual_s", (steady_s * F.exp("prediction")).alias("predicted_s"))
+    later = _with_correction(passes.where(F.col("time1") >= train_before_s), training)
+    return later.select(*VEHICLE_ON_ROAD, "time1", "actual_s", (steady_s * F.exp("correction")).alias("predicted_s"))
 
 
 def pass_features(reports: DataFrame, zone: ZoneRule = ZoneRule()) -> DataFrame:
@@ -66,22 +60,34 @@ def pass_features(reports: DataFrame, zone: ZoneRule = ZoneRule()) -> DataFrame:
         F.col("entry.spd").alias("entry_spd"),
         F.least(to_far_end, F.lit(east_end - west_end)).alias("ahead_m"),
         "recent_spd",
-        "recent_stopped_share",
+        "recent_jam_share",
     )
 
 
 def _recent_traffic(heard: DataFrame) -> DataFrame:
     """Per road and window, the traffic of the windows that were complete when it began."""
     windows = heard.groupBy(*ROAD, bucket("time_s", TRAFFIC_WINDOW_S).alias("window")).agg(
-        F.sum(driving_speed()).alias("total_spd"),
+        F.count("*").alias("n"),
+        F.count_if(F.col("spd").between(0, JAM_MPH - 1)).alias("n_jammed"),
         F.count(driving_speed()).alias("n_moving"),
-        F.count_if(is_stopped()).alias("n_stopped"),
+        F.sum(driving_speed()).alias("total_spd"),
     )
     return (
         windows.withColumn("window", F.explode(F.sequence(F.col("window") + 1, F.col("window") + _RECENT_WINDOWS)))
         .groupBy(*ROAD, "window")
         .agg(
             F.try_divide(F.sum("total_spd"), F.sum("n_moving")).alias("recent_spd"),
-            F.try_divide(F.sum("n_stopped"), F.sum("n_stopped") + F.sum("n_moving")).alias("recent_stopped_share"),
+            (F.sum("n_jammed") / F.sum("n")).alias("recent_jam_share"),
         )
     )
+
+
+def _with_correction(passes: DataFrame, training: DataFrame) -> DataFrame:
+    """Add the median `label` of the training passes in the same situation; 0 with nothing to learn from."""
+    if training.isEmpty():
+        return passes.withColumn("correction", F.lit(0.0))
+    tree = DecisionTreeRegressor(maxDepth=_TREE_DEPTH, minInstancesPerNode=_PASSES_PER_SITUATION, seed=0)
+    model = tree.setLeafCol("situation").fit(training)
+    # One row per leaf, so at most 2 ** _TREE_DEPTH.
+    medians = model.transform(training).groupBy("situation").agg(F.percentile_approx("label", 0.5).alias("correction"))
+    return model.transform(passes).join(F.broadcast(medians), "situation")

@@ -1,10 +1,18 @@
-"""An equi-join that survives a hot key."""
+"""Joins that survive a hot key and a side that has outgrown broadcasting."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Some 50 MB of rows that hold a handful of numbers.
+MAX_BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Count the rows, and mark them for a broadcast join if they are few and for a shuffle join if not."""
+    return F.broadcast(rows) if rows.count() <= max_rows else rows.hint("merge")
+
 
 def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """`left.join(right, keys, how)`, planned so that adaptive execution can always split an oversized partition.

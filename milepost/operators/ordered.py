@@ -1,8 +1,9 @@
 """Window functions over groups that may be too large for one task.
 
 A `Window.partitionBy(key)` sends each key to a single task. Here a group is first cut into pieces
-that follow each other in its order (`split_large_groups` or `split_by_hour`). The window runs per
-piece, and only what crosses a cut, a few rows per piece, meets again per group.
+that follow each other in its order (`split_large_groups` or `split_by_hour`), which adds the columns
+`is_split` and `piece`. The window runs per piece, and only what crosses a cut, a few rows per piece,
+meets again per group.
 """
 
 import json
@@ -10,17 +11,18 @@ from collections.abc import Sequence
 from itertools import groupby
 from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from milepost.functions.clock import HOUR_S
-from milepost.functions.columns import Measures, bucket, merged, wide
+from milepost.functions.columns import Measures, all_of, bucket, merged, wide
 from milepost.operators.search import with_rank
+from milepost.session import shuffle_partitions
 
-_PIECE = "piece"
 _IS_SPLIT = "is_split"
+_PIECE = "piece"
 
-_PIECES_PER_PARTITION = 2
+_PIECES_PER_PARTITION = 4
 _MAX_PIECES = 20_000
 _SAMPLES_PER_PIECE = 20
 
@@ -28,46 +30,54 @@ _SAMPLES_PER_PIECE = 20
 def split_large_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Cut every group that would overfill its share of a shuffle into pieces of about equal size.
 
-    The cuts come from a sample whose size depends on the number of shuffle partitions, not on the
-    input. They only balance the work: any cuts give the same result. Sampling reads the rows, so call
-    this close to the scan. The `order` columns must be integers and never null.
+    The cuts come from a sample whose size depends on the number of shuffle partitions, not on the input.
+    They only balance the work. Sampling reads the rows, so call this close to the scan.
+
+    The `order` columns must be integers and never null, and rows of a group that agree in them must be
+    copies. No cut can part copies, so where they would fill a piece they are collapsed here, on the map
+    side; `drop_copies` removes the rest.
     """
     group = F.xxhash64(*keys) if keys else wide(F.lit(0))
     place = F.struct(group.alias("group"), *[wide(name).alias(name) for name in order])
     places = rows.select(place.alias("place")).select("place.*")
-    cuts = _sample_cuts(places)
-    if not cuts:
-        return rows.withColumns({_IS_SPLIT: F.lit(False), _PIECE: F.lit(0)})
-    is_split = group.isin(sorted({cut["group"] for cut in cuts}))
+    proposed = _sample_cuts(places)
+    cuts = [cut.asDict() for cut in dict.fromkeys(proposed)]
+    if len(cuts) < len(proposed):
+        rows = rows.distinct()
+    is_split = group.isin(sorted({cut["group"] for cut in cuts})) if cuts else F.lit(False)
     cut_array = F.from_json(F.lit(json.dumps(cuts)), f"array<{places.schema.simpleString()}>")
     placed = rows.withColumns({_IS_SPLIT: is_split, "place": F.when(is_split, place)})
     return with_rank(placed, _PIECE, cut_array, F.col("place"), len(cuts)).drop("place")
 
 
-def _sample_cuts(places: DataFrame) -> list[dict[str, int]]:
-    partitions = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = min(partitions * _PIECES_PER_PARTITION, _MAX_PIECES) * _SAMPLES_PER_PIECE
-    sample = places.sample(wanted / max(places.count(), wanted), seed=0).collect()
-    cuts = set()
-    for _, members in groupby(sorted(sample), key=itemgetter(0)):
-        cuts.update(list(members)[_SAMPLES_PER_PIECE::_SAMPLES_PER_PIECE])
-    return [cut.asDict() for cut in sorted(cuts)]
+def _sample_cuts(places: DataFrame) -> list[Row]:
+    """In ascending order, every so manieth sampled place of each group."""
+    pieces = min(shuffle_partitions(places.sparkSession) * _PIECES_PER_PARTITION, _MAX_PIECES)
+    groups = groupby(sorted_sample(places, pieces * _SAMPLES_PER_PIECE), key=itemgetter(0))
+    return [cut for _, members in groups for cut in list(members)[_SAMPLES_PER_PIECE::_SAMPLES_PER_PIECE]]
+
+
+def sorted_sample(rows: DataFrame, size: int) -> list[Row]:
+    """About `size` of the rows, which must hold no nulls."""
+    return sorted(rows.sample(size / max(rows.count(), size), seed=0).collect())
 
 
 def split_by_hour(seconds: DataFrame, time_s: str) -> DataFrame:
-    """Cut groups that have at most one row per second into pieces of an hour."""
+    """Cut groups that have only a row or two per second into pieces of an hour."""
     return seconds.withColumns({_IS_SPLIT: F.lit(True), _PIECE: bucket(time_s, HOUR_S)})
 
 
+def drop_copies(pieces: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Keep one of a group's rows that agree in `order`. This shares its shuffle and sort with the other windows."""
+    is_copy = all_of(F.lag(name).over(_in_piece(keys, order)).eqNullSafe(F.col(name)) for name in order)
+    return pieces.withColumn("is_copy", is_copy).where(~F.col("is_copy")).drop("is_copy")
+
+
 def previous(name: str, steps: int = 1) -> Column:
     """The column in which `with_previous` leaves the value of `name` from `steps` rows earlier."""
     return F.col(_previous_name(name, steps))
 
 
-def _previous_name(name: str, steps: int) -> str:
-    return f"{name}_back_{steps}"
-
-
 def with_previous(
     pieces: DataFrame, keys: Sequence[str], order: Sequence[str], names: Sequence[str], depth: int = 1
 ) -> DataFrame:
@@ -83,8 +93,7 @@ def with_previous(
             for steps in range(1, depth + 1)
         }
 
-    in_piece = Window.partitionBy(*keys, _IS_SPLIT, _PIECE).orderBy(*order)
-    in_group = Window.partitionBy(*keys).orderBy(*order)
+    in_piece = _in_piece(keys, order)
     marked = pieces.withColumns(
         {
             "after_cut": F.col(_IS_SPLIT) & F.lag(_PIECE, depth).over(in_piece).isNull(),
@@ -93,8 +102,8 @@ def with_previous(
         }
     )
     near_cuts = marked.where(F.col(_IS_SPLIT) & (F.col("after_cut") | F.col("before_cut")))
-    mended = near_cuts.withColumns(lags(in_group)).where("after_cut")
-    return marked.where(~F.col("after_cut")).unionByName(mended).drop("after_cut", "before_cut", _IS_SPLIT, _PIECE)
+    mended = near_cuts.withColumns(lags(Window.partitionBy(*keys).orderBy(*order))).where("after_cut")
+    return marked.where(~F.col("after_cut")).unionByName(mended).drop("after_cut", "before_cut")
 
 
 def with_running(
@@ -104,16 +113,22 @@ def with_running(
     earlier_pieces = Window.partitionBy(*keys).orderBy(_PIECE).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         pieces.where(_IS_SPLIT)
-        .groupBy(*keys, _PIECE)
+        .groupBy(*keys, _IS_SPLIT, _PIECE)
         .agg(*merged(measures))
         .withColumns({name: merge(name).over(earlier_pieces) for name, merge in measures.items()})
     )
     # A carried row has no `order` values, so it sorts ahead of the piece that it is carried into.
-    in_piece = Window.partitionBy(*keys, _PIECE).orderBy(*order)
-    so_far = in_piece.rowsBetween(Window.unboundedPreceding, 0 if include_row else -1)
+    so_far = _in_piece(keys, order).rowsBetween(Window.unboundedPreceding, 0 if include_row else -1)
     return (
         pieces.unionByName(carried, allowMissingColumns=True)
         .withColumns({name: merge(name).over(so_far) for name, merge in measures.items()})
-        .where(F.col(_IS_SPLIT).isNotNull())
-        .drop(_IS_SPLIT, _PIECE)
+        .where(F.col(order[0]).isNotNull())
     )
+
+
+def _in_piece(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys, _IS_SPLIT, _PIECE).orderBy(*order)
+
+
+def _previous_name(name: str, steps: int) -> str:
+    return f"{name}_back_{steps}"

@@ -3,33 +3,41 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from milepost.functions.columns import wide
+from milepost.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small
 from milepost.schema import SEGMENTS_PER_HIGHWAY
 
-# Some 50 MB of index rows. A larger index is joined by shuffle, where Spark splits skewed partitions.
-MAX_BROADCAST_ROWS = 500_000
-
 
 def stretch_index(stretches: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """One row per stretch and segment, so that a report only meets the stretches over its own segment.
 
     Give the index an alias and join it on `covers`.
     """
-    cells = F.sequence(_cell(F.col("first_seg")), _cell(F.col("last_seg")))
-    index = stretches.where(F.col("first_seg") <= F.col("last_seg")).withColumn("cell", F.explode(cells))
-    return F.broadcast(index) if index.count() <= max_broadcast_rows else index.hint("merge")
+    index = (
+        stretches.where(F.col("first_seg") <= F.col("last_seg"))
+        .withColumn("cell", F.explode(F.sequence(_clamped(F.col("first_seg")), _clamped(F.col("last_seg")))))
+        .withColumn("cell", _cell(F.col("xway"), F.col("cell")))
+    )
+    return broadcast_if_small(index, max_broadcast_rows)
 
 
 def covers(stretch: str, report: str) -> Column:
     """The join condition between a `stretch_index` and reports, given the alias of each."""
-    seg, direction = F.col(f"{report}.seg"), F.col(f"{stretch}.dir")
+    xway, seg, direction = F.col(f"{report}.xway"), F.col(f"{report}.seg"), F.col(f"{stretch}.dir")
     return (
-        (F.col(f"{stretch}.xway") == F.col(f"{report}.xway"))
-        & (F.col(f"{stretch}.cell") == _cell(seg))
+        (F.col(f"{stretch}.cell") == _cell(xway, seg))
+        # Written as a range, this guard against hash collisions does not become a second join key.
+        & xway.between(F.col(f"{stretch}.xway"), F.col(f"{stretch}.xway"))
         & seg.between(F.col(f"{stretch}.first_seg"), F.col(f"{stretch}.last_seg"))
         & (direction.isNull() | (direction == F.col(f"{report}.dir")))
     )
 
 
-def _cell(seg: Column) -> Column:
-    """The segment, with all numbers beyond either end of the highway sharing one cell."""
+def _cell(xway: Column, seg: Column) -> Column:
+    """Highway and segment as the join's only key: Spark probes a single 64-bit key much faster than two."""
+    return F.xxhash64(wide(xway), wide(_clamped(seg)))
+
+
+def _clamped(seg: Column) -> Column:
+    """The segment, with all numbers beyond either end of the highway counting as one."""
     return F.greatest(F.lit(-1), F.least(seg, F.lit(SEGMENTS_PER_HIGHWAY)))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milepost.detectors import radar, stops, wrong_way, zone
+from milepost.detectors import multi_zone, radar, stops, wrong_way, zone
 from milepost.plans.common_sql import ACCIDENTS, ALERTS, FINES, HAS_SPOT, PASS_COLUMNS, REPORTS, numbered_sessions
 from milepost.sources.tables import read_reports, read_table
 
@@ -68,7 +68,7 @@ SELECT time1, time2, vid, xway, dir, avg_spd, mph > 60 AS fined, max_spd, radar_
 
 def multi_zone_fines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average-speed fines for all configured zones, each with its own segments, limit and gap."""
-    return zone.multi_zone_fines(read_reports(spark, data_dir), read_table(spark, data_dir, "control_zones"))
+    return multi_zone.multi_zone_fines(read_reports(spark, data_dir), read_table(spark, data_dir, "control_zones"))
 
 
 MULTI_ZONE_FINES_SQL = f"""

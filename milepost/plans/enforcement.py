@@ -66,6 +66,25 @@ FROM zone_reports JOIN fines USING (vid, xway, dir, session_no)
 """
 
 
+def doubtful_fines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The average-speed fines that rest on an impossible move, and whether the rest of the evidence upholds them."""
+    return enforcement.doubtful_fines(read_reports(spark, data_dir))
+
+
+DOUBTFUL_FINES_SQL = f"""
+WITH steps AS (
+  SELECT *, abs(pos::BIGINT - lag(pos) OVER w) AS distance_m, time_s::BIGINT - lag(time_s) OVER w AS elapsed_s,
+         distance_m > 100 * elapsed_s AS is_jump
+  FROM ({FINE_EVIDENCE_SQL}) WINDOW w AS (PARTITION BY vid, xway, dir, time1 ORDER BY step_no)
+)
+SELECT time1, time2, vid, xway, dir, avg_spd, count(*) FILTER (is_jump) AS n_jumps,
+       2.23694e0 * sum(distance_m) FILTER (NOT is_jump) / nullif(sum(elapsed_s) FILTER (NOT is_jump), 0)
+         AS plausible_spd,
+       coalesce(plausible_spd > 60, false) AS upheld
+FROM steps GROUP BY time1, time2, vid, xway, dir, avg_spd HAVING n_jumps > 0
+"""
+
+
 def fine_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each average-speed fine addressed to whoever kept the vehicle when the crossing began."""
     keepers = read_table(spark, data_dir, "vehicle_keepers")
@@ -80,6 +99,27 @@ QUALIFY row_number() OVER (PARTITION BY f.vid, xway, dir, time1 ORDER BY from_s
 """
 
 
+def keeper_offence_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Speeding episodes and average-speed fines per keeper, to single out fleets."""
+    reports, keepers = read_reports(spark, data_dir), read_table(spark, data_dir, "vehicle_keepers")
+    return enforcement.keeper_offence_summary(enforcement.speeding_episodes(reports), avg_speed_fines(reports), keepers)
+
+
+KEEPER_OFFENCE_SUMMARY_SQL = f"""
+WITH {REPORTS}, {FINES}, offences AS (
+  SELECT vid, xway, dir, time1, true AS by_radar FROM ({SPEEDING_EPISODES_SQL})
+  UNION ALL SELECT vid, xway, dir, time1, false FROM fines
+), addressed AS (
+  SELECT o.*, keeper_id FROM offences o LEFT JOIN vehicle_keepers k ON k.vid = o.vid AND from_s <= time1
+  QUALIFY 1 = row_number() OVER (PARTITION BY o.vid, xway, dir, time1, by_radar
+                                 ORDER BY from_s DESC, registration_id DESC)
+)
+SELECT keeper_id, count(DISTINCT vid) AS n_vehicles, count(*) FILTER (by_radar) AS n_episodes,
+       count(*) FILTER (NOT by_radar) AS n_avg_fines
+FROM addressed GROUP BY keeper_id
+"""
+
+
 def repeat_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each average-speed fine, the vehicle's earlier fines within a day."""
     return enforcement.repeat_offenders(avg_speed_fines(read_reports(spark, data_dir)))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from milepost.detectors.stops import accident_alerts_in_order, stopped_reports
 from milepost.jobs import ingest
 from milepost.jobs.traffic_control import (
     ACCIDENTS,
@@ -11,8 +12,9 @@ from milepost.jobs.traffic_control import (
     read_results,
     run_traffic_control,
 )
-from milepost.plans.common_sql import ALERTS, DAY_NO, FINES, PARSED_REPORTS
-from milepost.sources.scratch import scratch_folder
+from milepost.plans.common_sql import ALERTS, DAY_NO, FINES, PARSED_REPORTS, accident_reporter
+from milepost.sources.report_lines import parse_reports
+from milepost.sources.scratch import materialize, scratch_folder
 from milepost.sources.tables import read_table
 
 
@@ -57,6 +59,15 @@ def accident_reporter_job(spark: SparkSession, data_dir: str) -> DataFrame:
 ACCIDENT_REPORTER_JOB_SQL = f"WITH {PARSED_REPORTS}, {ALERTS} SELECT * FROM alerts"
 
 
+def accidents_in_file_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accident alerts of a reader that takes the report files line by line, without sorting by time."""
+    stopped = materialize(stopped_reports(parse_reports(read_table(spark, data_dir, "report_lines"))), "stopped")
+    return accident_alerts_in_order(stopped, ["file_id", "line_id"])
+
+
+ACCIDENTS_IN_FILE_ORDER_SQL = f"WITH {PARSED_REPORTS}, {accident_reporter('file_id, line_id')} SELECT * FROM alerts"
+
+
 def report_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report files loaded strictly into a typed table that is split by day."""
     return ingest.ingest_reports(spark, _restored_files(spark, data_dir), scratch_folder(spark, "ingest"))

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from milepost.detectors.zone import zone_reports
 from milepost.functions.clock import DAY_S
 from milepost.models import anomalies
 from milepost.models.driving_styles import driving_styles, speed_profiles
 from milepost.models.stop_causes import classify_stops
-from milepost.models.tracks import with_tracks
+from milepost.models.tracks import avg_speed_fines_per_car, with_tracks
 from milepost.models.travel_time import predict_travel_times
 from milepost.sources.tables import read_reports, read_table
 
@@ -36,3 +37,8 @@ def traffic_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_id_track_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every report with the track of the car that sent it, so that cars sharing an id are told apart."""
     return with_tracks(read_reports(spark, data_dir))
+
+
+def untangled_avg_speed_fines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average-speed fines per car rather than per vehicle id, after untangling the ids that cars share."""
+    return avg_speed_fines_per_car(with_tracks(zone_reports(read_reports(spark, data_dir))))

@@ -5,13 +5,14 @@ catch-up run would be. Each query returns the job's final output.
 """
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.jobs.traffic_control import read_results
 from milepost.plans.common_sql import ALERTS, FINES, HAS_SPOT, PARSED_REPORTS, REPORTS, accident_reporter
-from milepost.plans.detection import AVG_SPEED_FINES_SQL, SPEED_FINES_SQL
+from milepost.plans.detection import AVG_SPEED_FINES_SQL, MULTI_ZONE_FINES_SQL, SPEED_FINES_SQL
 from milepost.plans.files import TRAFFIC_CONTROL_JOB_SQL
 from milepost.sources.scratch import scratch_folder
 from milepost.sources.tables import read_reports, read_table
@@ -65,6 +66,15 @@ def stream_avg_speed_fines(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_AVG_SPEED_FINES_SQL = AVG_SPEED_FINES_SQL
 
 
+def stream_multi_zone_fines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average-speed fines for all configured zones, issued as each zone's own gap closes a session."""
+    start = partial(jobs.start_multi_zone_fines, zones=read_table(spark, data_dir, "control_zones"))
+    return _replayed(read_reports(spark, data_dir), "time_s", start).read("multi_zone_fines")
+
+
+STREAM_MULTI_ZONE_FINES_SQL = MULTI_ZONE_FINES_SQL
+
+
 def stream_avg_speed_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average-speed fines on the feed as it arrived, without the reports whose session time had run out."""
     run = _replayed(read_reports(spark, data_dir), "arrived_s", lambda feed, run: LateDroppingControl(run).start(feed))

@@ -10,6 +10,8 @@ MAX_SILENCE_S = 120
 MAX_DELAY_S = 120
 # Length of the windows in which traffic is measured.
 TRAFFIC_WINDOW_S = 300
+# Traffic below this speed is jammed, in mph.
+JAM_MPH = 40
 
 
 @dataclass(frozen=True)

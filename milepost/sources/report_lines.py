@@ -5,10 +5,23 @@ from pyspark.sql import functions as F
 
 from milepost.functions.lines import first_fault, is_valid, split_fields, typed_fields
 
+LINE_ORDER = ("file_ms", "file_key", "block_start", "line_no")
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per `line` of a text file, folder or glob."""
-    return spark.read.text(path).toDF("line")
+
+def read_lines(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
+    """One row per `line` of a text file, folder or glob.
+
+    If `numbered`, the `LINE_ORDER` columns give the order in which a single reader would meet the lines,
+    oldest file first, although the files are still read in parallel blocks.
+    """
+    place = [
+        F.unix_millis("_metadata.file_modification_time"),
+        F.xxhash64("_metadata.file_path"),
+        F.col("_metadata.file_block_start"),
+        F.monotonically_increasing_id(),
+    ]
+    numbers = [column.alias(name) for name, column in zip(LINE_ORDER, place)] if numbered else []
+    return spark.read.text(path).select(F.col("value").alias("line"), *numbers)
 
 
 def stream_lines(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
@@ -28,7 +41,8 @@ def check_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
         complaint = F.format_string("invalid report line '%s' %s", line, F.input_file_name())
         report = report.otherwise(F.raise_error(complaint))
     # Filters cannot pass a generator, so every line is checked and parsed once, whatever is asked of it later.
-    return lines.withColumn("fields", split_fields(line)).withColumn("report", F.explode(F.array(report))).drop("fields")
+    generated = F.explode(F.array(report))
+    return lines.withColumn("fields", split_fields(line)).withColumn("report", generated).drop("fields")
 
 
 def parse_reports(lines: DataFrame, strict: bool = False) -> DataFrame:

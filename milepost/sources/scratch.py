@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from milepost.sources.filesystem import StoragePath
 
+# Files that are read only once or twice do not repay the building of dictionaries.
+QUICK_WRITE = {"parquet.enable.dictionary": "false"}
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -33,5 +36,5 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, label)
-    rows.write.mode("append").parquet(folder)
+    rows.write.options(**QUICK_WRITE).mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

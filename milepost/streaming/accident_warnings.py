@@ -9,7 +9,7 @@ from milepost.detectors.stops import accident_alerts, is_stopped
 from milepost.functions.columns import known
 from milepost.rules import RunRule, WarningRule
 from milepost.schema import REPORT_VALUES_SCHEMA, ROAD
-from milepost.session import run_together
+from milepost.session import cached, run_together
 from milepost.sources.stored_table import StoredTable
 from milepost.streaming.run import StreamRun
 
@@ -49,12 +49,13 @@ def start_accident_warnings(
         still_counts = is_stopped() & (clock >= newest_s - delay_s - warning.live_s - stop.span_s)
 
         usable = both.where(F.col("held") | unsettled)
-        due = accident_warnings(usable.where(unsettled & complete), accident_alerts(usable, stop), warning)
-        run_together(
-            run.spark,
-            lambda: warnings.append(due, batch_no),
-            lambda: pending.replace(usable.where(~complete | still_counts), batch_no),
-        )
+        due = usable.where(unsettled & complete)
+        with cached(accident_alerts(usable, stop)) as alerts:
+            run_together(
+                run.spark,
+                lambda: warnings.append(accident_warnings(due, alerts, warning), batch_no),
+                lambda: pending.replace(usable.where(~complete | still_counts), batch_no),
+            )
 
     relevant = reports.where((F.col("spd") >= 0) & known(*ROAD, "pos"))
     return [run.for_each_batch(run.until_end(relevant), "warnings", settle)]

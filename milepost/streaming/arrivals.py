@@ -1,104 +1,102 @@
 """Accident alerts in arrival order: a count window that fires in the batch of its last report.
 
 The state is the last few times of each vehicle and spot. So that a hot key never lands whole in one task,
-a batch is first cut into even ranges of key and arrival. Each range settles the frames that lie inside
-it, and only the first and last few reports of a key in each range are put in order against the state.
+a batch is first cut into even ranges of key and arrival. Each range settles the frames that lie inside it
+and boils every key down to a *part*: those alerts, and the key's first and last few times. Only the parts
+meet the state. Keys and parts travel as JSON, because stateful pandas functions pay per key and column.
 """
 
-from collections.abc import Iterable, Iterator
+import json
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
 
 from milepost.detectors.stops import ALERT_COLUMNS
-from milepost.functions.columns import wide
 from milepost.rules import RunRule
 from milepost.schema import ARRIVAL_ORDER, VEHICLE_AT_SPOT
 
-_KEY = list(VEHICLE_AT_SPOT)
-# A report's place in the whole batch is its range, followed by this many bits for its place in the range.
-_PLACE_BITS = 40
-
 
 def accident_alerts_on_arrival(stopped_reports: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
     """An alert whenever a stopped report and those that arrived just before it, however long ago, satisfy the rule.
 
     Batches must follow `arrived_s`, then `report_id`. No report is late, so the state never expires.
     """
-
-    def key_and(columns: str) -> StructType:
-        return StructType([*stopped_reports.select(*_KEY).schema, *StructType.fromDDL(columns)])
-
     frame = {"length": rule.run_length, "span_s": rule.span_s}
+    key = F.to_json(F.struct(*VEHICLE_AT_SPOT)).alias("key")
+    key_schema = stopped_reports.select(*VEHICLE_AT_SPOT).schema
     # Copies of one report are interchangeable, so the input split that they came from may part them too.
-    ranges = stopped_reports.select(*_KEY, *ARRIVAL_ORDER, "time_s", F.spark_partition_id().alias("split"))
-    return (
-        ranges.repartitionByRange(*_KEY, *ARRIVAL_ORDER, "split")
-        .mapInPandas(
-            partial(_within_range, **frame),
-            key_and("place long, time_s int, time1 int, is_alert boolean, is_head boolean, is_tail boolean"),
-        )
-        .withColumn("place", F.shiftleft(wide(F.spark_partition_id()), _PLACE_BITS) + F.col("place"))
-        .groupBy(*_KEY)
+    arrivals = stopped_reports.select(key, *ARRIVAL_ORDER, "time_s", F.spark_partition_id().alias("split"))
+    alerts = (
+        arrivals.repartitionByRange("key", *ARRIVAL_ORDER, "split")
+        .mapInPandas(partial(_parts_of_range, **frame), "key string, part string")
+        .groupBy("key")
         .applyInPandasWithState(
-            partial(_across_ranges, **frame),
-            outputStructType=key_and("time1 int"),
+            partial(_join_parts, **frame),
+            outputStructType="key string, starts array<int>",
             stateStructType="times array<int>",
             outputMode="append",
             timeoutConf=GroupStateTimeout.NoTimeout,
         )
-        .withColumn("time2", F.col("time1") + rule.span_s)
+    )
+    return (
+        alerts.select(F.from_json("key", key_schema).alias("key"), F.explode("starts").alias("time1"))
+        .select("key.*", "time1", (F.col("time1") + rule.span_s).alias("time2"))
         .select(*ALERT_COLUMNS)
     )
 
 
-def _within_range(chunks: Iterable[pd.DataFrame], length: int, span_s: int) -> Iterator[pd.DataFrame]:
-    """In order, the reports that complete an alert inside the range, or begin or end their key's part of it."""
+def _alert_starts(times: Sequence[int], length: int, span_s: int) -> list[int]:
+    """The least time of every `length` successive times that span exactly `span_s`."""
+    count = len(times) - length + 1
+    if count < 1:
+        return []
+    frames = np.array([times[offset : offset + count] for offset in range(length)], dtype=np.int64)
+    least = frames.min(axis=0)
+    return least[frames.max(axis=0) - least == span_s].tolist()
+
+
+def _parts_of_range(chunks: Iterable[pd.DataFrame], length: int, span_s: int) -> Iterator[pd.DataFrame]:
     received = list(chunks)
     if not received:
         return
-    reports = pd.concat(received, ignore_index=True).sort_values([*_KEY, *ARRIVAL_ORDER])
-    by_key = reports.groupby(_KEY, sort=False)
-    is_head = by_key.cumcount() < length - 1
-    is_tail = by_key.cumcount(ascending=False) < length - 1
-    frames = reports["time_s"].rolling(length, min_periods=1)
-    time1 = frames.min()
-    is_alert = ~is_head & (frames.max() - time1 == span_s)
-    marked = reports[[*_KEY, "time_s"]].assign(
-        place=np.arange(len(reports)), time1=time1.astype("int32"), is_alert=is_alert, is_head=is_head, is_tail=is_tail
-    )
-    yield marked[is_alert | is_head | is_tail]
-
-
-def _across_ranges(
-    key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState, length: int, span_s: int
+    reports = pd.concat(received).sort_values(list(ARRIVAL_ORDER))
+    all_times = reports["time_s"].to_numpy()
+    parts = []
+    for key, rows in reports.groupby("key").indices.items():
+        times = all_times[rows]
+        part = {
+            "range": TaskContext.get().partitionId(),
+            "head": times[: length - 1].tolist(),
+            "tail": times[1 - length :].tolist(),
+            "starts": _alert_starts(times, length, span_s),
+        }
+        parts.append((key, json.dumps(part)))
+    yield pd.DataFrame(parts, columns=["key", "part"])
+
+
+def _join_parts(
+    key: tuple[str], chunks: Iterable[pd.DataFrame], state: GroupState, length: int, span_s: int
 ) -> Iterator[pd.DataFrame]:
     """Pass on one key's settled alerts, and test the frames that reach into an earlier range or batch."""
 
-    def alerts(starts: Iterable[int]) -> Iterator[pd.DataFrame]:
-        rows = [(*key, start) for start in starts]
-        if rows:
-            yield pd.DataFrame(np.array(rows, dtype=np.int64), columns=[*_KEY, "time1"])
+    def alerts(starts: list[int]) -> Iterator[pd.DataFrame]:
+        if starts:
+            yield pd.DataFrame({"key": key, "starts": [starts]})
 
-    edges = []
+    ends = {}
     for chunk in chunks:
-        place, time_s, time1, is_alert, is_head, is_tail = (
-            chunk[name].to_numpy() for name in ("place", "time_s", "time1", "is_alert", "is_head", "is_tail")
-        )
-        yield from alerts(time1[is_alert])
-        on_edge = is_head | is_tail
-        edges += zip(place[on_edge].tolist(), time_s[on_edge].tolist(), is_head[on_edge].tolist())
+        for part in map(json.loads, chunk["part"]):
+            ends[part["range"]] = part["head"], part["tail"]
+            yield from alerts(part["starts"])
 
     recent = list(state.get[0]) if state.exists else []
-    starts = []
-    for _, second, unsettled in sorted(edges):
-        recent = [*recent[1 - length :], second]
-        if unsettled and len(recent) == length and max(recent) - min(recent) == span_s:
-            starts.append(min(recent))
-    state.update((recent[1 - length :],))
-    yield from alerts(starts)
+    for _, (head, tail) in sorted(ends.items()):
+        yield from alerts(_alert_starts(recent + head, length, span_s))
+        recent = (recent + tail)[1 - length :]
+    state.update((recent,))

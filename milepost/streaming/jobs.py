@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from milepost.detectors import speed_fines
+from milepost.detectors.multi_zone import reports_per_zone
 from milepost.detectors.stops import stopped_reports
 from milepost.detectors.zone import zone_reports
 from milepost.functions.clock import delay
@@ -35,6 +36,14 @@ def start_avg_speed_fines(
     return [run.append(windows.avg_speed_fines(heard, zone), "avg_speed_fines")]
 
 
+def start_multi_zone_fines(
+    reports: DataFrame, run: StreamRun, zones: DataFrame, delay_s: int = 0
+) -> list[StreamingQuery]:
+    """Append the fines of a table of zones to `multi_zone_fines`, for a feed at most `delay_s` out of time order."""
+    heard = run.watermarked(reports_per_zone(reports, zones), delay_s)
+    return [run.append(windows.multi_zone_fines(heard), "multi_zone_fines")]
+
+
 def start_silent_in_zone(
     reports: DataFrame, run: StreamRun, zone: ZoneRule = ZoneRule(), delay_s: int = 0
 ) -> list[StreamingQuery]:

@@ -5,23 +5,20 @@ a fine that may be contested. Here a zone report is *late* if one that arrived i
 a time at least a session gap above its own.
 """
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from milepost.detectors.zone import AVG_FINE_SCHEMA, SESSION_SCHEMA, extend_sessions, fined_passes, zone_reports
 from milepost.functions.columns import known, wide
-from milepost.operators.timeline import totals_as_of
+from milepost.operators.joins import balanced_join, broadcast_if_small
+from milepost.operators.ordered import split_by_hour, with_running
 from milepost.rules import ZoneRule
 from milepost.schema import TABLE_SCHEMAS
 from milepost.session import cached, run_together
 from milepost.sources.stored_table import StoredTable
 from milepost.streaming.run import StreamRun
 
-_log = logging.getLogger(__name__)
-
 
 class LateDroppingControl:
     """Appends to the table `fines` as sessions close, and to `late_reports` what it drops.
@@ -47,34 +44,36 @@ class LateDroppingControl:
         return self.late_reports.read().count()
 
     def _process(self, batch: DataFrame, batch_no: int) -> None:
-        gap_s = self._zone.gap_s
-        ticks = batch.select("arrived_s", "clock_s").unionByName(self._clock.read(before=batch_no))
-        last_arrival_s, newest_s = ticks.agg(F.max("arrived_s"), F.max("clock_s")).first()
-        if last_arrival_s is None:
-            return
-        ticks = ticks.where(known("arrived_s"))
-        # The next batch may continue the last second of arrival, so that second stays apart from all earlier ones.
-        last_two = F.greatest("arrived_s", F.lit(last_arrival_s - 1)).alias("arrived_s")
-        clock = ticks.groupBy(last_two).agg(F.max("clock_s").alias("clock_s"))
+        times = batch.select("arrived_s", "clock_s").unionByName(self._clock.read(before=batch_no))
+        with cached(times.groupBy("arrived_s").agg(F.max("clock_s").alias("clock_s"))) as per_arrival:
+            (last_arrival_s,) = per_arrival.agg(F.max("arrived_s")).first()
+            if last_arrival_s is None:
+                return
+            # The next batch may continue the last second of arrival, so that second is not yet past for anyone.
+            is_past = ~F.col("arrived_s").eqNullSafe(last_arrival_s)
+            (shown_s,) = per_arrival.where(is_past).agg(F.max("clock_s")).first()
+            last_two = F.greatest("arrived_s", F.lit(last_arrival_s - 1)).alias("arrived_s")
+
+            ticks = per_arrival.where(known("arrived_s"))
+            reports = self._with_lateness(batch, ticks)
+            run_together(
+                self._run.spark,
+                lambda: self._advance_sessions(reports.where(~F.col("is_late")), shown_s, batch_no),
+                lambda: self.late_reports.append(reports.where("is_late"), batch_no),
+                lambda: self._clock.replace(ticks.groupBy(last_two).agg(F.max("clock_s").alias("clock_s")), batch_no),
+            )
+
+    def _with_lateness(self, batch: DataFrame, ticks: DataFrame) -> DataFrame:
+        """Add `is_late`, given the newest time per second of arrival."""
+        hours = split_by_hour(ticks.withColumnRenamed("clock_s", "shown_s"), "arrived_s")
+        shown_before = with_running(hours, [], ["arrived_s"], {"shown_s": F.max}, include_row=False)
+        timed = balanced_join(batch, broadcast_if_small(shown_before.select("arrived_s", "shown_s")), ["arrived_s"])
+        is_late = F.coalesce(F.col("shown_s") - F.col("time_s") >= self._zone.gap_s, F.lit(False))
+        return timed.withColumn("is_late", is_late)
 
-        timed = totals_as_of(
-            batch.where(known("arrived_s")),
-            ticks.withColumnRenamed("arrived_s", "time_s"),
-            keys=[],
-            moments={"earlier": wide("arrived_s") - 1},
-            measures={"clock_s": F.max},
-        )
-        is_late = F.coalesce(F.col("earlier.clock_s") - F.col("time_s") >= gap_s, F.lit(False))
-        # Punctual reports still to come lie less than one gap behind the newest time, and reach back one more.
-        is_closed = wide("time2") + 2 * gap_s <= newest_s
-        with cached(timed.withColumn("is_late", is_late).drop("earlier")) as reports:
-            punctual = reports.where(~F.col("is_late"))
-            with cached(extend_sessions(self._open_sessions.read(before=batch_no), punctual, self._zone)) as sessions:
-                self.fines.append(fined_passes(sessions.where(is_closed), self._zone), batch_no)
-                run_together(
-                    self._run.spark,
-                    lambda: self.late_reports.append(reports.where("is_late"), batch_no),
-                    lambda: self._open_sessions.replace(sessions.where(~is_closed), batch_no),
-                    lambda: self._clock.replace(clock, batch_no),
-                    lambda: _log.info("batch %d dropped %d late reports", batch_no, reports.where("is_late").count()),
-                )
+    def _advance_sessions(self, punctual: DataFrame, shown_s: int | None, batch_no: int) -> None:
+        # Punctual reports still to come lie less than one gap behind the time shown, and reach back one more.
+        is_closed = F.coalesce(wide("time2") + 2 * self._zone.gap_s <= F.lit(shown_s), F.lit(False))
+        with cached(extend_sessions(self._open_sessions.read(before=batch_no), punctual, self._zone)) as sessions:
+            self.fines.append(fined_passes(sessions.where(is_closed), self._zone), batch_no)
+            self._open_sessions.replace(sessions.where(~is_closed), batch_no)

@@ -7,12 +7,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.columns import wide
+from milepost.operators.ordered import sorted_sample
 from milepost.operators.search import with_rank
+from milepost.session import shuffle_partitions
 from milepost.sources.filesystem import StoragePath
-from milepost.sources.scratch import scratch_folder
+from milepost.sources.scratch import QUICK_WRITE, scratch_folder
 from milepost.streaming.run import StreamJob, StreamRun, await_all
 
 _MIN_DELIVERIES = 3
+_SAMPLES_PER_DELIVERY = 100
 _ROWS_PER_SHUFFLE_PARTITION = 2_000_000
 
 
@@ -37,7 +40,7 @@ class Replay:
         clocked = recording.withColumn("replay_clock", wide(clock))
         cuts = _cuts(clocked, deliveries or _deliveries_for(recording))
         numbered = with_rank(clocked, "delivery", F.lit(cuts).cast("array<long>"), F.col("replay_clock"), len(cuts))
-        numbered.drop("replay_clock").write.partitionBy("delivery").format(file_format).save(self._waiting)
+        numbered.drop("replay_clock").write.save(self._waiting, file_format, partitionBy="delivery", **QUICK_WRITE)
 
     @property
     def path(self) -> str:
@@ -66,10 +69,11 @@ class Replay:
 
 
 def _deliveries_for(recording: DataFrame) -> int:
-    partitions = int(recording.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(_MIN_DELIVERIES, math.ceil(recording.count() / (partitions * _ROWS_PER_SHUFFLE_PARTITION)))
+    batch_rows = shuffle_partitions(recording.sparkSession) * _ROWS_PER_SHUFFLE_PARTITION
+    return max(_MIN_DELIVERIES, math.ceil(recording.count() / batch_rows))
 
 
 def _cuts(clocked: DataFrame, deliveries: int) -> list[int]:
-    shares = [number / deliveries for number in range(1, deliveries)]
-    return sorted({int(cut) for cut in clocked.approxQuantile("replay_clock", shares, 0.1 / deliveries)})
+    """The clock values at which the second and later deliveries begin."""
+    sample = sorted_sample(clocked.select("replay_clock").dropna(), deliveries * _SAMPLES_PER_DELIVERY)
+    return sorted({sample[len(sample) * number // deliveries][0] for number in range(1, deliveries) if sample})

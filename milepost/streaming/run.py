@@ -13,8 +13,17 @@ from milepost.sources.filesystem import StoragePath
 # The time of the closing row: beyond any 32-bit time plus any gap or delay.
 END_OF_TIME_S = 2**35
 
-# Each task merges its own part of a session first, so a hot key reaches its state store as a few rows.
-_QUERY_SETTINGS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+_QUERY_SETTINGS = {
+    # Each task merges its own part of a session first, so a hot key reaches its state store as a few rows.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # State may outgrow the heap, and a checkpoint holds only what has changed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows would cost a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 class StreamRun:
@@ -69,7 +78,9 @@ class StreamRun:
         """Add `event_time`, with a watermark that spares reports up to `delay_s` older than the newest one."""
         timed = self.until_end(reports).withColumn("event_time", event_time("clock_s")).drop("clock_s")
         # Spark closes a window when the watermark reaches its end, although more of that second may follow.
-        return timed.withWatermark("event_time", f"{delay_s + 1} seconds")
+        marked = timed.withWatermark("event_time", f"{delay_s + 1} seconds")
+        # Besides adding to the query's progress, this stops later filters from moving up and dropping the closing row.
+        return marked.observe("feed", F.max("time_s").alias("newest_s"))
 
     def end_input(self) -> None:
         """Declare for good that no more input will come, so that the next batch closes all that is open.

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from milepost.functions.clock import day_no
-from milepost.functions.columns import all_of, known
+from milepost.functions.columns import known
+from milepost.operators.joins import balanced_join, broadcast_if_small
 from milepost.schema import ARRIVAL_ORDER, REPORT_FIELDS, SPOT, TABLE_SCHEMAS, TIME_ORDER
 from milepost.sources.stored_table import StoredTable
 from milepost.streaming.run import StreamRun
@@ -39,16 +40,21 @@ def start_report_dedup(reports: DataFrame, run: StreamRun) -> list[StreamingQuer
     """Add to `unique_reports_table` the first copy of each report, however much later the others follow.
 
     Copies agree in all eight report fields, nulls included, whatever their `report_id`. They share their
-    time, so a batch is compared only with the stored days that it mentions. Batches must follow arrival order.
+    time, so only the few reports that are no newer than the table are looked up in it, and only in their
+    own days. Batches must follow arrival order.
     """
     table = unique_reports_table(run)
 
     def insert(batch: DataFrame, batch_no: int) -> None:
         dated = batch.withColumn("day_no", day_no("time_s"))
         days = {row.day_no for row in dated.select("day_no").distinct().collect()}
-        firsts = dated.groupBy("day_no", *REPORT_FIELDS).agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("first"))
-        is_copy = all_of(F.col(f"fresh.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in REPORT_FIELDS)
-        unseen = firsts.alias("fresh").join(table.read(days, before=batch_no).alias("stored"), is_copy, "anti")
-        table.append(unseen.select("day_no", *REPORT_FIELDS, "first.*"), batch_no)
+        stored = table.read(days, before=batch_no)
+        (newest_s,) = stored.agg(F.max("time_s")).first()
+        suspects = dated.where(F.col("time_s") <= F.lit(newest_s)).select("time_s", "vid").distinct()
+        originals = balanced_join(stored, broadcast_if_small(suspects), ["time_s", "vid"], "left_semi")
+
+        rivals = dated.withColumn("is_new", F.lit(True)).unionByName(originals.withColumn("is_new", F.lit(False)))
+        firsts = rivals.groupBy(*REPORT_FIELDS, "day_no").agg(F.min(F.struct("is_new", *ARRIVAL_ORDER)).alias("first"))
+        table.append(firsts.select(*REPORT_FIELDS, "day_no", "first.*").where("is_new"), batch_no)
 
     return [run.for_each_batch(reports, "unique_reports", insert)]

@@ -51,7 +51,7 @@ def run_stream_traffic_control(
         raise ValueError("a final run has to stop, so it takes no interval")
     run = StreamRun(spark, output_folder, interval=interval)
     if run.has_ended() and not final:
-        raise ValueError(f"the input of {output_folder} was declared complete; further reports would be dropped as late")
+        raise ValueError(f"the input of {output_folder} has ended; further reports would be dropped as late")
 
     lines = stream_lines(spark, input_path, max_files_per_batch)
     if not final or max_files_per_batch:

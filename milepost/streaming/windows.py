@@ -7,9 +7,10 @@ state consists of aggregates that are combined on the map side, and none of it o
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from milepost.detectors.multi_zone import VEHICLE_IN_ZONE, fines_per_zone
 from milepost.detectors.radar import is_speeding
 from milepost.detectors.stops import ALERT_COLUMNS, is_stopped
 from milepost.detectors.zone import AVG_FINE_COLUMNS, EXTENTS, fined_passes, in_zone, with_extents
@@ -21,10 +22,14 @@ from milepost.schema import SEGMENT, VEHICLE_AT_SPOT, VEHICLE_ON_ROAD
 
 def avg_speed_fines(zone_reports: DataFrame, zone: ZoneRule = ZoneRule()) -> DataFrame:
     """One fine per pass above the limit, as soon as its session has closed."""
-    sessions = _sessions(with_extents(zone_reports), VEHICLE_ON_ROAD, zone.gap_s).agg(
-        *merged({"time1": F.min, "time2": F.max, **EXTENTS})
-    )
-    return fined_passes(sessions, zone).select(*AVG_FINE_COLUMNS)
+    return fined_passes(_zone_sessions(zone_reports, VEHICLE_ON_ROAD, zone.gap_s), zone).select(*AVG_FINE_COLUMNS)
+
+
+def multi_zone_fines(reports_per_zone: DataFrame) -> DataFrame:
+    """Like `avg_speed_fines`, for reports that carry the settings of their zone."""
+    # The closing row has no zone, and Spark would discard it for having no gap.
+    gap_s = F.coalesce("gap_s", F.lit(1))
+    return fines_per_zone(_zone_sessions(reports_per_zone, VEHICLE_IN_ZONE, gap_s))
 
 
 def silent_in_zone(reports: DataFrame, zone: ZoneRule = ZoneRule()) -> DataFrame:
@@ -85,5 +90,9 @@ def segment_traffic(reports: DataFrame, window_s: int = TRAFFIC_WINDOW_S, speed_
     )
 
 
-def _sessions(reports: DataFrame, keys: Sequence[str], gap_s: int) -> GroupedData:
-    return reports.groupBy(*keys, F.session_window("event_time", f"{gap_s} seconds"))
+def _zone_sessions(reports: DataFrame, keys: Sequence[str], gap_s: Column | int) -> DataFrame:
+    return _sessions(with_extents(reports), keys, gap_s).agg(*merged({"time1": F.min, "time2": F.max, **EXTENTS}))
+
+
+def _sessions(reports: DataFrame, keys: Sequence[str], gap_s: Column | int) -> GroupedData:
+    return reports.groupBy(*keys, F.session_window("event_time", F.make_interval(secs=F.lit(gap_s))))
