@@ -91,9 +91,10 @@ def conflicting_reports(reports: DataFrame) -> DataFrame:
     conflicts = materialize(placed.groupBy(*moment).agg(differs.alias("differs")).where("differs"), "conflicts")
     return (
         balanced_join(placed, conflicts, moment, "left_semi")
+        .distinct()
         .groupBy(*moment)
         .agg(
-            F.count_distinct("report_id").alias("n_reports"),
+            F.count("*").alias("n_reports"),
             F.count_distinct(*SPOT).alias("n_places"),
             F.count_distinct(*ROAD).alias("n_roads"),
             F.min(F.struct(*ARRIVAL_ORDER))["report_id"].alias("first_report_id"),

@@ -5,68 +5,156 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from milepost.jobs import traffic_control
+from milepost.jobs.fine_ledger import FineLedger
 from milepost.jobs.ingest import ingest_reports
-from milepost.jobs.traffic_control import (
-    ACCIDENTS,
-    ACCIDENTS_IN_FILE_ORDER,
-    ALL_RESULTS,
-    AVG_SPEED_FINES,
-    SPEED_FINES,
-    run_traffic_control,
-)
+from milepost.jobs.revisions import ReportStore
 from milepost.plans.catalog import catalog
 from milepost.rules import Rules, RunRule, ZoneRule
 from milepost.session import start_session
+from milepost.sources.tables import read_parquet, stream_reports
+from milepost.streaming import jobs, tables
+from milepost.streaming.accident_warnings import start_accident_warnings
+from milepost.streaming.late_reports import start_punctual_fines
+from milepost.streaming.run import StreamRun
 from milepost.streaming.traffic_control import run_stream_traffic_control
 
 _FILE_JOBS = {
-    "traffic-control": (ALL_RESULTS, "write speed fines, average-speed fines and accident alerts as CSV"),
-    "speed-radar": ([SPEED_FINES], "write only the speed fines"),
-    "average-speed": ([AVG_SPEED_FINES], "write only the average-speed fines"),
-    "accident-reporter": ([ACCIDENTS], "write only the accident alerts"),
+    "traffic-control": (traffic_control.ALL_RESULTS, "write speed fines, average-speed fines and accident alerts"),
+    "speed-radar": ([traffic_control.SPEED_FINES], "write only the speed fines"),
+    "average-speed": ([traffic_control.AVG_SPEED_FINES], "write only the average-speed fines"),
+    "accident-reporter": ([traffic_control.ACCIDENTS], "write only the accident alerts"),
+}
+
+_STREAM_JOBS = {
+    "speed-fines": jobs.start_speed_fines,
+    "avg-speed-fines": jobs.start_avg_speed_fines,
+    "punctual-fines": start_punctual_fines,
+    "accidents": jobs.start_accidents,
+    "reordered-accidents": jobs.start_reordered_accidents,
+    "warnings": start_accident_warnings,
+    "silent-in-zone": jobs.start_silent_in_zone,
+    "segment-traffic": jobs.start_segment_traffic,
+    "positions": tables.start_vehicle_positions,
+    "unique-reports": tables.start_report_dedup,
 }
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    args = _parser().parse_args(argv)
+    parser = argparse.ArgumentParser(prog="milepost", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    for add_commands in (_add_file_jobs, _add_stream_jobs, _add_table_jobs, _add_queries):
+        add_commands(commands)
+    args = parser.parse_args(argv)
     args.command(args)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="milepost", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+def _session() -> SparkSession:
+    return start_session("milepost")
+
 
+def _add_file_jobs(commands: argparse._SubParsersAction) -> None:
     for name, (results, summary) in _FILE_JOBS.items():
         job = commands.add_parser(name, help=summary, parents=[_path_options(), _rule_options()])
         job.add_argument("--strict", action="store_true", help="fail on an invalid line instead of setting it aside")
         job.add_argument("--single-file", action="store_true", help="write one plain file per result, not a folder")
-        if ACCIDENTS in results:
+        if traffic_control.ACCIDENTS in results:
             job.add_argument("--file-order", action="store_true", help="take stopped reports by line, not by time")
         job.set_defaults(command=_file_job, results=results, file_order=False)
 
-    stream = commands.add_parser(
+    ingest = commands.add_parser("ingest", help="load report files into a typed table", parents=[_path_options()])
+    ingest.set_defaults(command=lambda args: ingest_reports(_session(), args.input, args.output))
+
+
+def _file_job(args: argparse.Namespace) -> None:
+    rules = _rules(args)
+    swaps = {traffic_control.ACCIDENTS: traffic_control.ACCIDENTS_IN_FILE_ORDER} if args.file_order else {}
+    results = [swaps.get(result, result) for result in args.results]
+    traffic_control.run_traffic_control(
+        _session(), args.input, args.output, results, rules=rules, strict=args.strict, single_file=args.single_file
+    )
+
+
+def _add_stream_jobs(commands: argparse._SubParsersAction) -> None:
+    control = commands.add_parser(
         "stream-traffic-control",
         help="append to the three CSV results as report files appear",
-        parents=[_path_options(), _rule_options()],
+        parents=[_path_options(), _pace_options(), _rule_options()],
     )
-    stream.add_argument("--delay", type=int, default=0, metavar="SECONDS", help="how long to wait for late reports")
-    stream.add_argument("--max-files", type=int, metavar="N", help="most files to take into one batch")
-    ending = stream.add_mutually_exclusive_group()
-    ending.add_argument("--interval", help='keep running, with a batch every INTERVAL, such as "10 seconds"')
-    ending.add_argument("--final", action="store_true", help="no more files will come: close all that is still open")
-    stream.set_defaults(command=_stream_job)
+    control.add_argument("--delay", type=int, default=0, metavar="SECONDS", help="how long to wait for late reports")
+    control.set_defaults(command=_stream_traffic_control)
+
+    job = commands.add_parser("stream", help="run a streaming job on typed reports", parents=[_pace_options()])
+    job.add_argument("job", choices=_STREAM_JOBS)
+    job.add_argument("input", help="folder in which Parquet files of position reports appear")
+    job.add_argument("output", help="folder for the results and checkpoints")
+    job.set_defaults(command=_stream_job)
 
-    ingest = commands.add_parser("ingest", help="load report files into a typed table", parents=[_path_options()])
-    ingest.set_defaults(command=lambda args: ingest_reports(_session(), args.input, args.output))
 
+def _stream_traffic_control(args: argparse.Namespace) -> None:
+    rules = _rules(args)
+    run_stream_traffic_control(
+        _session(),
+        args.input,
+        args.output,
+        rules=rules,
+        delay_s=args.delay,
+        interval=args.interval,
+        max_files_per_batch=args.max_files,
+        final=args.final,
+    )
+
+
+def _stream_job(args: argparse.Namespace) -> None:
+    run = StreamRun(_session(), args.output, interval=args.interval)
+    reports = stream_reports(run.spark, args.input, args.max_files)
+    run.execute(_STREAM_JOBS[args.job], reports, final=args.final, throttled=bool(args.max_files))
+
+
+def _add_table_jobs(commands: argparse._SubParsersAction) -> None:
+    store = commands.add_parser("update-reports", help="merge new reports and revisions into a stored table")
+    store.add_argument("store", help="folder of the table")
+    store.add_argument("--reports", metavar="PATH", help="Parquet position reports to add")
+    store.add_argument("--revisions", metavar="PATH", help="Parquet revisions to apply")
+    store.set_defaults(command=_update_reports)
+
+    ledger = commands.add_parser("update-fines", help="bring a stored table of average-speed fines up to date")
+    ledger.add_argument("ledger", help="folder of the fines and their sessions")
+    ledger.add_argument("run_no", type=int, help="number of this run; repeating one changes nothing")
+    ledger.add_argument("reports", help="Parquet position reports that arrived since the previous run")
+    ledger.set_defaults(command=_update_fines)
+
+
+def _update_reports(args: argparse.Namespace) -> None:
+    spark = _session()
+    store = ReportStore(spark, args.store)
+    if args.reports:
+        store.add_reports(read_parquet(spark, args.reports, "position_reports"))
+    if args.revisions:
+        store.apply_revisions(read_parquet(spark, args.revisions, "report_revisions"))
+
+
+def _update_fines(args: argparse.Namespace) -> None:
+    spark = _session()
+    FineLedger(spark, args.ledger).run(args.run_no, read_parquet(spark, args.reports, "position_reports"))
+
+
+def _add_queries(commands: argparse._SubParsersAction) -> None:
     query = commands.add_parser("query", help="run a ready-made query and write its result as Parquet")
     query.add_argument("name", choices=catalog(), metavar="NAME", help="see the command `list`")
     query.add_argument("data_dir", help="folder of the Parquet tables")
     query.add_argument("output", help="folder for the result; must not exist yet")
     query.set_defaults(command=_query)
-
     commands.add_parser("list", help="list the ready-made queries").set_defaults(command=_list_queries)
-    return parser
+
+
+def _query(args: argparse.Namespace) -> None:
+    catalog()[args.name].run(_session(), args.data_dir).write.parquet(args.output)
+
+
+def _list_queries(_: argparse.Namespace) -> None:
+    for name, query in catalog().items():
+        print(f"{name:30}{query.summary}")
 
 
 def _path_options() -> argparse.ArgumentParser:
@@ -76,6 +164,15 @@ def _path_options() -> argparse.ArgumentParser:
     return options
 
 
+def _pace_options() -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
+    options.add_argument("--max-files", type=int, metavar="N", help="most files to take into one batch")
+    ending = options.add_mutually_exclusive_group()
+    ending.add_argument("--interval", help='keep running, with a batch every INTERVAL, such as "10 seconds"')
+    ending.add_argument("--final", action="store_true", help="no more files will come: close all that is still open")
+    return options
+
+
 def _rule_options() -> argparse.ArgumentParser:
     usual = Rules()
     options = argparse.ArgumentParser(add_help=False)
@@ -96,38 +193,3 @@ def _rule_options() -> argparse.ArgumentParser:
 
 def _rules(args: argparse.Namespace) -> Rules:
     return Rules(args.speed_limit, ZoneRule(*args.zone, args.avg_limit, args.gap), RunRule(args.run_length, args.span))
-
-
-def _session() -> SparkSession:
-    return start_session("milepost")
-
-
-def _file_job(args: argparse.Namespace) -> None:
-    rules = _rules(args)
-    results = [ACCIDENTS_IN_FILE_ORDER if args.file_order and one is ACCIDENTS else one for one in args.results]
-    run_traffic_control(
-        _session(), args.input, args.output, results, rules=rules, strict=args.strict, single_file=args.single_file
-    )
-
-
-def _stream_job(args: argparse.Namespace) -> None:
-    rules = _rules(args)
-    run_stream_traffic_control(
-        _session(),
-        args.input,
-        args.output,
-        rules=rules,
-        delay_s=args.delay,
-        interval=args.interval,
-        max_files_per_batch=args.max_files,
-        final=args.final,
-    )
-
-
-def _query(args: argparse.Namespace) -> None:
-    catalog()[args.name].run(_session(), args.data_dir).write.parquet(args.output)
-
-
-def _list_queries(_: argparse.Namespace) -> None:
-    for name, query in catalog().items():
-        print(f"{name:30}{query.summary}")

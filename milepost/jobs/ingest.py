@@ -10,10 +10,12 @@ from milepost.operators.joins import balanced_join
 from milepost.schema import PARSED_REPORT_SCHEMA, REPORT_FIELDS
 from milepost.session import run_together
 from milepost.sources.report_lines import diagnosed_lines, invalid_lines, parse_reports, read_lines
+from milepost.sources.results import write_folder
 from milepost.sources.scratch import materialize
 from milepost.sources.stored_table import StoredTable
 
 REPORTS_FOLDER = "reports"
+QUARANTINE_FOLDER = "quarantine"
 
 
 def ingest_reports(spark: SparkSession, input_path: str, output_folder: str) -> DataFrame:
@@ -27,16 +29,17 @@ def ingest_reports(spark: SparkSession, input_path: str, output_folder: str) ->
     reports = parse_reports(lines).withColumn("day_no", day_no("time_s"))
     run_together(
         spark,
-        lambda: reports.write.option("partitionOverwriteMode", "static").parquet(table, "overwrite", "day_no"),
-        lambda: invalid_lines(lines).write.mode("overwrite").text(f"{output_folder}/{REJECTED_FOLDER}"),
+        lambda: write_folder(reports, table, "parquet", partition_by="day_no"),
+        lambda: write_folder(invalid_lines(lines), f"{output_folder}/{REJECTED_FOLDER}", "text"),
     )
     return spark.read.schema(reports.schema).parquet(table).select("day_no", *REPORT_FIELDS)
 
 
-def quarantine_lines(lines: DataFrame, table: str) -> DataFrame:
-    """Replace the Parquet `table` with the invalid lines and their first faults, and return it."""
+def quarantine_lines(lines: DataFrame, output_folder: str) -> DataFrame:
+    """Replace `<output_folder>/quarantine`, a table of the invalid lines and their first faults, and return it."""
+    table = f"{output_folder}/{QUARANTINE_FOLDER}"
     rejected = diagnosed_lines(lines)
-    rejected.write.mode("overwrite").parquet(table)
+    write_folder(rejected, table, "parquet")
     return lines.sparkSession.read.schema(rejected.schema).parquet(table)
 
 

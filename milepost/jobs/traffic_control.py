@@ -14,8 +14,8 @@ from milepost.detectors.zone import in_zone
 from milepost.functions.columns import any_of, known
 from milepost.rules import Rules
 from milepost.session import run_together
-from milepost.sources.csv_results import read_csv, write_csv
 from milepost.sources.report_lines import LINE_ORDER, check_lines, read_lines
+from milepost.sources.results import read_csv, write_csv, write_folder
 from milepost.sources.scratch import materialize
 
 REJECTED_FOLDER = "rejected"
@@ -103,7 +103,7 @@ def run_traffic_control(
         write_csv(result.detect(kept, rules), f"{output_folder}/{result.file_name}", single_file)
 
     def set_aside() -> None:
-        kept.select("rejected").dropna().write.mode("overwrite").text(f"{output_folder}/{REJECTED_FOLDER}")
+        write_folder(kept.select("rejected").dropna(), f"{output_folder}/{REJECTED_FOLDER}", "text")
 
     run_together(spark, *[partial(deliver, result) for result in results], set_aside)
 

@@ -83,13 +83,13 @@ def _links(earlier: DataFrame, later: DataFrame, beats: Sequence[int], hindsight
     """One-to-one links from an earlier `parent` to a later `node`, so many beats apart.
 
     Each earlier sighting proposes its cheapest link, and each later one accepts its cheapest proposal. With
-    `hindsight` the later sightings also forecast backwards, which finds those that reported no usable speed.
+    `hindsight` the later sightings also look one beat back, for those that reported no usable speed.
     """
     forecasts = _forecasts(earlier, list(beats))
     targets = later.withColumn("forwards", F.lit(True))
     if hindsight:
-        forecasts = forecasts.unionByName(_forecasts(later, [-beat for beat in beats]))
-        targets = targets.unionByName(earlier.withColumn("forwards", F.lit(False)))
+        forecasts = forecasts.unionByName(_forecasts(later, [-1]))
+        targets = targets.unionByName(earlier.where(~known("spd")).withColumn("forwards", F.lit(False)))
     targets = targets.withColumns(
         {
             "first_s": wide("time_s") - _SHAKE_S,

@@ -78,8 +78,7 @@ REPORT_INGEST_SQL = f"WITH {PARSED_REPORTS} SELECT {DAY_NO} AS day_no, * EXCLUDE
 
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine of unreadable lines, each with its first faulty field and the reason."""
-    quarantine = f"{scratch_folder(spark, 'quarantine')}/lines"
-    return ingest.quarantine_lines(read_table(spark, data_dir, "report_lines"), quarantine)
+    return ingest.quarantine_lines(read_table(spark, data_dir, "report_lines"), scratch_folder(spark, "rejected"))
 
 
 REJECTED_LINES_SQL = f"""

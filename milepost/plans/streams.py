@@ -18,7 +18,7 @@ from milepost.sources.scratch import scratch_folder
 from milepost.sources.tables import read_reports, read_table
 from milepost.streaming import jobs, tables
 from milepost.streaming.accident_warnings import start_accident_warnings, warnings_table
-from milepost.streaming.late_reports import LateDroppingControl
+from milepost.streaming.late_reports import late_reports_table, punctual_fines_table, start_punctual_fines
 from milepost.streaming.replay import Replay
 from milepost.streaming.run import StreamJob, StreamRun
 from milepost.streaming.traffic_control import run_stream_traffic_control
@@ -77,10 +77,9 @@ STREAM_MULTI_ZONE_FINES_SQL = MULTI_ZONE_FINES_SQL
 
 def stream_avg_speed_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average-speed fines on the feed as it arrived, without the reports whose session time had run out."""
-    run = _replayed(read_reports(spark, data_dir), "arrived_s", lambda feed, run: LateDroppingControl(run).start(feed))
-    control = LateDroppingControl(run)
-    _log.warning("average-speed control dropped %d reports as late", control.dropped())
-    return control.fines.read()
+    run = _replayed(read_reports(spark, data_dir), "arrived_s", start_punctual_fines)
+    _log.warning("average-speed control dropped %d reports as late", late_reports_table(run).read().count())
+    return punctual_fines_table(run).read()
 
 
 STREAM_AVG_SPEED_LATE_DROP_SQL = f"""

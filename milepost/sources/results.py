@@ -1,4 +1,4 @@
-"""Results as CSV: comma-separated and without a header."""
+"""Writing a job's results in place of those of an earlier run."""
 
 import posixpath
 import uuid
@@ -7,19 +7,35 @@ from pyspark.sql import DataFrame, SparkSession
 
 from milepost.sources.filesystem import StoragePath
 
+_OWN_RESULT = "_MILEPOST"
+
+
+def write_folder(rows: DataFrame, path: str, file_format: str, partition_by: str | None = None) -> None:
+    """Write the rows as a folder of parts.
+
+    Only an earlier result is ever replaced. A folder with anything else in it is refused, so that a mistyped
+    output path cannot cost data.
+    """
+    spark = rows.sparkSession
+    present = set(StoragePath(spark, path).names())
+    if _OWN_RESULT not in present and present - {"_temporary"}:
+        raise FileExistsError(f"{path} exists and is not a result folder of an earlier run")
+    rows.write.option("partitionOverwriteMode", "static").save(path, file_format, "overwrite", partition_by)
+    StoragePath(spark, f"{path}/{_OWN_RESULT}").publish_text("")
+
 
 def write_csv(rows: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write the rows in place of an earlier result, as a folder of parts or as one plain file.
+    """Write the rows comma-separated and without a header, as a folder of parts or as one plain file.
 
     The rows are always computed in parallel, but one task has to write a single file, so ask for that
     only where the result is of modest size.
     """
     if not single_file:
-        rows.write.mode("overwrite").csv(path)
+        write_folder(rows, path, "csv")
         return
     spark = rows.sparkSession
     if StoragePath(spark, path).is_folder():
-        raise IsADirectoryError(f"{path} is a folder; remove it or write the single file elsewhere")
+        raise FileExistsError(f"{path} is a folder, which a single file will not replace")
     staging = StoragePath(spark, posixpath.join(posixpath.dirname(path), f"_staging-{uuid.uuid4().hex}"))
     try:
         rows.repartition(1).write.option("maxRecordsPerFile", 0).csv(str(staging))

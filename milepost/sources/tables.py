@@ -1,14 +1,25 @@
-"""The Parquet tables of a data folder."""
+"""The input tables, as Parquet under their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.schema import TABLE_SCHEMAS
 
 
+def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A file, folder or glob with rows of the named table."""
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """`<data_dir>/<name>.parquet`, a file or a folder, under its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """The table `<data_dir>/<name>.parquet`."""
+    return read_parquet(spark, f"{data_dir}/{name}.parquet", name)
 
 
 def read_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "position_reports")
+
+
+def stream_reports(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
+    """The position reports of the files that appear in a folder, oldest file first."""
+    options = {"maxFilesPerTrigger": max_files_per_batch} if max_files_per_batch else {}
+    return spark.readStream.options(**options).schema(TABLE_SCHEMAS["position_reports"]).parquet(folder)

@@ -30,10 +30,10 @@ def accident_alerts_on_arrival(stopped_reports: DataFrame, rule: RunRule = RunRu
     frame = {"length": rule.run_length, "span_s": rule.span_s}
     key = F.to_json(F.struct(*VEHICLE_AT_SPOT)).alias("key")
     key_schema = stopped_reports.select(*VEHICLE_AT_SPOT).schema
-    # Copies of one report are interchangeable, so the input split that they came from may part them too.
-    arrivals = stopped_reports.select(key, *ARRIVAL_ORDER, "time_s", F.spark_partition_id().alias("split"))
+    arrivals = stopped_reports.select(key, *ARRIVAL_ORDER, "time_s")
     alerts = (
-        arrivals.repartitionByRange("key", *ARRIVAL_ORDER, "split")
+        arrivals.mapInPandas(partial(_without_idle_copies, length=rule.run_length), arrivals.schema)
+        .repartitionByRange("key", *ARRIVAL_ORDER)
         .mapInPandas(partial(_parts_of_range, **frame), "key string, part string")
         .groupBy("key")
         .applyInPandasWithState(
@@ -61,6 +61,12 @@ def _alert_starts(times: Sequence[int], length: int, span_s: int) -> list[int]:
     return least[frames.max(axis=0) - least == span_s].tolist()
 
 
+def _without_idle_copies(chunks: Iterable[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
+    """No range can part copies, but beyond `length - 1` they only add frames of their own, which span no time."""
+    for chunk in chunks:
+        yield chunk.groupby("report_id").head(length - 1)
+
+
 def _parts_of_range(chunks: Iterable[pd.DataFrame], length: int, span_s: int) -> Iterator[pd.DataFrame]:
     received = list(chunks)
     if not received:

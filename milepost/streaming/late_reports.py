@@ -10,70 +10,65 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from milepost.detectors.zone import AVG_FINE_SCHEMA, SESSION_SCHEMA, extend_sessions, fined_passes, zone_reports
-from milepost.functions.columns import known, wide
+from milepost.functions.columns import wide
 from milepost.operators.joins import balanced_join, broadcast_if_small
 from milepost.operators.ordered import split_by_hour, with_running
 from milepost.rules import ZoneRule
 from milepost.schema import TABLE_SCHEMAS
 from milepost.session import cached, run_together
 from milepost.sources.stored_table import StoredTable
-from milepost.streaming.run import StreamRun
+from milepost.streaming.run import END_OF_TIME_S, StreamRun
 
 
-class LateDroppingControl:
-    """Appends to the table `fines` as sessions close, and to `late_reports` what it drops.
+def punctual_fines_table(run: StreamRun) -> StoredTable:
+    return StoredTable(run.spark, run.output("punctual_fines"), AVG_FINE_SCHEMA)
 
-    Between batches it keeps the open sessions and the newest time seen. Batches must follow `arrived_s`.
+
+def late_reports_table(run: StreamRun) -> StoredTable:
+    return StoredTable(run.spark, run.output("late_reports"), TABLE_SCHEMAS["position_reports"])
+
+
+def start_punctual_fines(reports: DataFrame, run: StreamRun, zone: ZoneRule = ZoneRule()) -> list[StreamingQuery]:
+    """Append fines to `punctual_fines_table` as sessions close, and all dropped rows to `late_reports_table`.
+
+    Between batches the job keeps the open sessions and the newest time shown. Batches must follow `arrived_s`.
     """
+    fines, late_reports = punctual_fines_table(run), late_reports_table(run)
+    open_sessions = StoredTable(run.spark, run.state("open_sessions"), SESSION_SCHEMA, keep_history=False)
+    clock = StoredTable(run.spark, run.state("clock"), "arrived_s bigint, clock_s bigint", keep_history=False)
 
-    def __init__(self, run: StreamRun, zone: ZoneRule = ZoneRule()) -> None:
-        self._run = run
-        self._zone = zone
-        spark = run.spark
-        self.fines = StoredTable(spark, run.output("punctual_fines"), AVG_FINE_SCHEMA)
-        self.late_reports = StoredTable(spark, run.output("late_reports"), TABLE_SCHEMAS["position_reports"])
-        self._open_sessions = StoredTable(spark, run.state("open_sessions"), SESSION_SCHEMA, keep_history=False)
-        self._clock = StoredTable(spark, run.state("clock"), "arrived_s bigint, clock_s bigint", keep_history=False)
-
-    def start(self, reports: DataFrame) -> list[StreamingQuery]:
-        heard = self._run.until_end(zone_reports(reports, self._zone))
-        return [self._run.for_each_batch(heard, "punctual_fines", self._process)]
-
-    def dropped(self) -> int:
-        """How many rows have been dropped as late so far."""
-        return self.late_reports.read().count()
-
-    def _process(self, batch: DataFrame, batch_no: int) -> None:
-        times = batch.select("arrived_s", "clock_s").unionByName(self._clock.read(before=batch_no))
-        with cached(times.groupBy("arrived_s").agg(F.max("clock_s").alias("clock_s"))) as per_arrival:
-            (last_arrival_s,) = per_arrival.agg(F.max("arrived_s")).first()
-            if last_arrival_s is None:
+    def advance_sessions(punctual: DataFrame, shown_s: int, batch_no: int) -> None:
+        # Punctual reports still to come lie less than one gap behind the time shown, and reach back one more.
+        is_closed = wide("time2") + 2 * zone.gap_s <= shown_s
+        with cached(extend_sessions(open_sessions.read(before=batch_no), punctual, zone)) as sessions:
+            fines.append(fined_passes(sessions.where(is_closed), zone), batch_no)
+            open_sessions.replace(sessions.where(~is_closed), batch_no)
+
+    def process(batch: DataFrame, batch_no: int) -> None:
+        with cached(_arrival_seconds(batch, clock.read(before=batch_no))) as seconds:
+            last = seconds.orderBy(F.desc("arrived_s")).first()
+            if last is None:
                 return
-            # The next batch may continue the last second of arrival, so that second is not yet past for anyone.
-            is_past = ~F.col("arrived_s").eqNullSafe(last_arrival_s)
-            (shown_s,) = per_arrival.where(is_past).agg(F.max("clock_s")).first()
-            last_two = F.greatest("arrived_s", F.lit(last_arrival_s - 1)).alias("arrived_s")
+            # The next batch may continue the last second of arrival, so that one stays apart from all earlier ones.
+            shown_s = END_OF_TIME_S if last.clock_s == END_OF_TIME_S else last.shown_s
+            last_two = seconds.groupBy(F.greatest("arrived_s", F.lit(last.arrived_s - 1)).alias("arrived_s"))
 
-            ticks = per_arrival.where(known("arrived_s"))
-            reports = self._with_lateness(batch, ticks)
+            timed = balanced_join(batch, broadcast_if_small(seconds.drop("clock_s")), ["arrived_s"])
+            is_late = F.col("shown_s") - F.col("time_s") >= zone.gap_s
             run_together(
-                self._run.spark,
-                lambda: self._advance_sessions(reports.where(~F.col("is_late")), shown_s, batch_no),
-                lambda: self.late_reports.append(reports.where("is_late"), batch_no),
-                lambda: self._clock.replace(ticks.groupBy(last_two).agg(F.max("clock_s").alias("clock_s")), batch_no),
+                run.spark,
+                lambda: advance_sessions(timed.where(~is_late), shown_s, batch_no),
+                lambda: late_reports.append(timed.where(is_late), batch_no),
+                lambda: clock.replace(last_two.agg(F.max("clock_s").alias("clock_s")), batch_no),
             )
 
-    def _with_lateness(self, batch: DataFrame, ticks: DataFrame) -> DataFrame:
-        """Add `is_late`, given the newest time per second of arrival."""
-        hours = split_by_hour(ticks.withColumnRenamed("clock_s", "shown_s"), "arrived_s")
-        shown_before = with_running(hours, [], ["arrived_s"], {"shown_s": F.max}, include_row=False)
-        timed = balanced_join(batch, broadcast_if_small(shown_before.select("arrived_s", "shown_s")), ["arrived_s"])
-        is_late = F.coalesce(F.col("shown_s") - F.col("time_s") >= self._zone.gap_s, F.lit(False))
-        return timed.withColumn("is_late", is_late)
+    return [run.for_each_batch(run.until_end(zone_reports(reports, zone)), "punctual_fines", process)]
 
-    def _advance_sessions(self, punctual: DataFrame, shown_s: int | None, batch_no: int) -> None:
-        # Punctual reports still to come lie less than one gap behind the time shown, and reach back one more.
-        is_closed = F.coalesce(wide("time2") + 2 * self._zone.gap_s <= F.lit(shown_s), F.lit(False))
-        with cached(extend_sessions(self._open_sessions.read(before=batch_no), punctual, self._zone)) as sessions:
-            self.fines.append(fined_passes(sessions.where(is_closed), self._zone), batch_no)
-            self._open_sessions.replace(sessions.where(~is_closed), batch_no)
+
+def _arrival_seconds(batch: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Per `arrived_s`, the newest time that arrived in that second (`clock_s`) and before it (`shown_s`)."""
+    closing_last = F.coalesce("arrived_s", F.lit(END_OF_TIME_S)).alias("arrived_s")
+    times = batch.select(closing_last, "clock_s").unionByName(earlier)
+    seconds = times.groupBy("arrived_s").agg(F.max("clock_s").alias("clock_s"), F.max("clock_s").alias("shown_s"))
+    shown = with_running(split_by_hour(seconds, "arrived_s"), [], ["arrived_s"], {"shown_s": F.max}, include_row=False)
+    return shown.select("arrived_s", "clock_s", F.coalesce("shown_s", F.lit(-END_OF_TIME_S)).alias("shown_s"))

@@ -12,7 +12,7 @@ from milepost.operators.search import with_rank
 from milepost.session import shuffle_partitions
 from milepost.sources.filesystem import StoragePath
 from milepost.sources.scratch import QUICK_WRITE, scratch_folder
-from milepost.streaming.run import StreamJob, StreamRun, await_all
+from milepost.streaming.run import StreamJob, StreamRun
 
 _MIN_DELIVERIES = 3
 _SAMPLES_PER_DELIVERY = 100
@@ -63,9 +63,7 @@ class Replay:
     def play(self, start: StreamJob, run: StreamRun) -> None:
         """Let the job catch up after each delivery, resuming from its checkpoint, and end its input with the last."""
         for is_last in self.deliveries():
-            if is_last:
-                run.end_input()
-            await_all(start(self.stream(), run))
+            run.execute(start, self.stream(), final=is_last)
 
 
 def _deliveries_for(recording: DataFrame) -> int:

@@ -23,8 +23,12 @@ _QUERY_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the state's rows would cost a read for every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Without a class loader of its own, a restarted query reuses the code that the executors have compiled.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
+StreamJob = Callable[[DataFrame, "StreamRun"], Sequence[StreamingQuery]]
+
 
 class StreamRun:
     """Starts queries that write below one output folder and resume from their checkpoints.
@@ -46,6 +50,24 @@ class StreamRun:
         self._end_folder = self.state("end_of_input")
         self._end_marker = StoragePath(spark, f"{self._end_folder}/marker")
 
+    def execute(self, start: StreamJob, stream: DataFrame, final: bool = False, throttled: bool = False) -> None:
+        """Start a job on the stream, from where it last stopped, and wait for it to end.
+
+        Args:
+            final: No more input will ever come, so close all that is still open.
+            throttled: The stream limits the size of a batch, so it must catch up before its input can end.
+        """
+        if final and "availableNow" not in self._trigger:
+            raise ValueError("a final run has to stop, so it takes no interval")
+        has_ended = self._end_marker.exists()
+        if has_ended and not final:
+            raise ValueError(f"the input of {self._output_folder} has ended; further reports would be dropped as late")
+        if final and not has_ended:
+            if throttled:
+                _await_all(start(stream, self))
+            self._end_marker.publish_text(str(END_OF_TIME_S))
+        _await_all(start(stream, self))
+
     def output(self, name: str) -> str:
         return f"{self._output_folder}/{name}"
 
@@ -66,7 +88,7 @@ class StreamRun:
         return self._start(rows.writeStream.foreachBatch(handle), name)
 
     def until_end(self, reports: DataFrame) -> DataFrame:
-        """Add `clock_s`, a copy of `time_s`, and after `end_input` one closing row, null but for `END_OF_TIME_S`.
+        """Add `clock_s`, a copy of `time_s`, and in a final run one closing row, null but for `END_OF_TIME_S`.
 
         Filter the reports before this step, or the filter drops the closing row.
         """
@@ -82,26 +104,12 @@ class StreamRun:
         # Besides adding to the query's progress, this stops later filters from moving up and dropping the closing row.
         return marked.observe("feed", F.max("time_s").alias("newest_s"))
 
-    def end_input(self) -> None:
-        """Declare for good that no more input will come, so that the next batch closes all that is open.
-
-        Call this once the queries have caught up, or can do so in a single batch.
-        """
-        if not self.has_ended():
-            self._end_marker.publish_text(str(END_OF_TIME_S))
-
-    def has_ended(self) -> bool:
-        return self._end_marker.exists()
-
     def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         with _settings(self.spark, _QUERY_SETTINGS):
             return writer.option("checkpointLocation", self.state(name)).trigger(**self._trigger).start()
 
 
-StreamJob = Callable[[DataFrame, StreamRun], Sequence[StreamingQuery]]
-
-
-def await_all(queries: Sequence[StreamingQuery]) -> None:
+def _await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait until all the queries have ended. If one fails, stop the others and raise its error."""
     try:
         running = list(queries)

@@ -1,5 +1,7 @@
 """Traffic control on a folder in which report files keep appearing."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,7 +12,7 @@ from milepost.jobs.traffic_control import ACCIDENTS, AVG_SPEED_FINES, REJECTED_F
 from milepost.rules import Rules
 from milepost.sources.report_lines import invalid_lines, parse_reports, stream_lines
 from milepost.streaming import windows
-from milepost.streaming.run import StreamRun, await_all
+from milepost.streaming.run import StreamRun
 
 
 def start_traffic_control(
@@ -47,15 +49,9 @@ def run_stream_traffic_control(
         final: No more files will come, so close the sessions and stops that are still open.
     """
     require_paths(input_path, output_folder)
-    if final and interval:
-        raise ValueError("a final run has to stop, so it takes no interval")
-    run = StreamRun(spark, output_folder, interval=interval)
-    if run.has_ended() and not final:
-        raise ValueError(f"the input of {output_folder} has ended; further reports would be dropped as late")
-
-    lines = stream_lines(spark, input_path, max_files_per_batch)
-    if not final or max_files_per_batch:
-        await_all(start_traffic_control(lines, run, rules, delay_s))
-    if final:
-        run.end_input()
-        await_all(start_traffic_control(lines, run, rules, delay_s))
+    StreamRun(spark, output_folder, interval=interval).execute(
+        partial(start_traffic_control, rules=rules, delay_s=delay_s),
+        stream_lines(spark, input_path, max_files_per_batch),
+        final=final,
+        throttled=bool(max_files_per_batch),
+    )

@@ -6,11 +6,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from milepost.schema import TABLE_SCHEMAS
+from milepost.sources.tables import stream_reports
 from milepost.streaming import jobs, tables
 from milepost.streaming.accident_warnings import start_accident_warnings, warnings_table
-from milepost.streaming.late_reports import LateDroppingControl
+from milepost.streaming.late_reports import late_reports_table, punctual_fines_table, start_punctual_fines
 from milepost.streaming.replay import Replay
-from milepost.streaming.run import StreamRun, await_all
+from milepost.streaming.run import StreamRun
 from tests.support import arrow_table, assert_rows, dash, report, session_with, standstill, table
 
 SCHEMA = TABLE_SCHEMAS["position_reports"]
@@ -23,9 +24,12 @@ class Feed:
         self._folder, self._start, self._files = folder, start, 0
         (folder / "in").mkdir()
         self.run = StreamRun(spark, str(folder / "out"), str(folder / "state"), interval)
+        self.stream = stream_reports(spark, str(folder / "in"))
+        self.queries = []
 
-    def start(self):
-        return self._start(self.run.spark.readStream.schema(SCHEMA).parquet(str(self._folder / "in")), self.run)
+    def start(self, stream, run):
+        self.queries = self._start(stream, run)
+        return self.queries
 
     def put(self, reports):
         self._files += 1
@@ -34,11 +38,7 @@ class Feed:
 
     def deliver(self, reports, end=False):
         self.put(reports)
-        if end:
-            self.run.end_input()
-        queries = self.start()
-        await_all(queries)
-        return queries[0]
+        self.run.execute(self.start, self.stream, final=end)
 
     def forget_last_commit(self):
         """Leave the checkpoint as a crash after the last batch's writes would."""
@@ -63,9 +63,9 @@ def test_sessions_close_after_the_gap_and_the_last_ones_at_the_end(feed_to):
     assert_rows(fined(), [(1,)])
 
     feed.forget_last_commit()
-    query = feed.deliver(dash(-500, vid=3), end=True)
+    feed.deliver(dash(-500, vid=3), end=True)
     assert_rows(fined(), [(1,), (2,)])
-    assert sum(batch.stateOperators[0].numRowsDroppedByWatermark for batch in query.recentProgress) > 0
+    assert sum(batch.stateOperators[0].numRowsDroppedByWatermark for batch in feed.queries[0].recentProgress) > 0
 
 
 def test_every_zone_closes_by_its_own_gap_and_at_the_end(spark, feed_to):
@@ -79,7 +79,7 @@ def test_every_zone_closes_by_its_own_gap_and_at_the_end(spark, feed_to):
 
 def test_a_running_job_flags_silence_without_hearing_from_the_vehicle_again(feed_to):
     feed = feed_to(jobs.start_silent_in_zone, interval="100 milliseconds")
-    (query,) = feed.start()
+    (query,) = feed.start(feed.stream, feed.run)
     try:
         feed.put([report(0, vid=1, pos=285_000), report(0, vid=2, pos=285_000)])
         query.processAllAvailable()
@@ -121,16 +121,16 @@ def test_lateness_is_the_same_inside_a_batch_and_across_a_cut_through_one_second
     def crossing(vid, start_s, arrived_s):
         return dash(start_s, vid, seconds=10, arrived_s=arrived_s)
 
-    feed = feed_to(lambda reports, run: LateDroppingControl(run).start(reports))
-    control = LateDroppingControl(feed.run)
+    feed = feed_to(start_punctual_fines)
+    fines = punctual_fines_table(feed.run)
     feed.deliver(crossing(1, 0, 10) + crossing(2, 490, 500) + crossing(3, 380, 501) + crossing(4, 990, 1000))
-    assert_rows(control.fines.read().select("vid"), [(1,)])
+    assert_rows(fines.read().select("vid"), [(1,)])
 
     feed.forget_last_commit()
     continues = report(600, vid=2, pos=300_000, arrived_s=1000)
     feed.deliver([continues, *crossing(5, 400, 1000), *crossing(6, 400, 1001), *crossing(7, 881, 1001)], end=True)
-    assert_rows(control.fines.read().select("vid", "time2"), [(1, 10), (2, 600), (4, 1000), (5, 410), (7, 891)])
-    assert control.dropped() == 3
+    assert_rows(fines.read().select("vid", "time2"), [(1, 10), (2, 600), (4, 1000), (5, 410), (7, 891)])
+    assert late_reports_table(feed.run).read().count() == 3
 
 
 def test_a_warning_waits_for_an_alert_of_its_own_second_and_remembers_earlier_ones(feed_to):
@@ -163,13 +163,12 @@ def test_a_late_older_report_does_not_replace_a_newer_position(feed_to):
 
 def test_one_failing_query_stops_the_others(feed_to):
     def start(reports, run):
-        queries.extend([run.append(reports, "copy"), run.for_each_batch(reports, "broken", lambda *_: 1 / 0)])
-        return queries
+        return [run.append(reports, "copy"), run.for_each_batch(reports, "broken", lambda *_: 1 / 0)]
 
-    queries = []
+    feed = feed_to(start, interval="100 milliseconds")
     with pytest.raises(Exception, match="ZeroDivisionError"):
-        feed_to(start, interval="100 milliseconds").deliver([report(0)])
-    assert not any(query.isActive for query in queries)
+        feed.deliver([report(0)])
+    assert not any(query.isActive for query in feed.queries)
 
 
 def test_a_replay_delivers_every_row_once_and_in_order(spark):

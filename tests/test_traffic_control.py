@@ -1,4 +1,4 @@
-"""The file jobs, through the library and the command line."""
+"""The jobs from report files to CSV results."""
 
 import os
 
@@ -39,10 +39,11 @@ def test_results_are_written_and_a_rerun_replaces_them(spark, tmp_path, source,
     assert {name for name in os.listdir(out) if not name.endswith(".crc")} == {*RESULTS, "rejected", "notes.txt"}
 
 
-def test_a_single_file_does_not_take_the_place_of_a_folder(spark, source, out):
+@pytest.mark.parametrize("single_file", [True, False])
+def test_a_result_does_not_take_the_place_of_other_data(spark, source, out, single_file):
     write_lines(out / "accidents.csv" / "part-0", ["keep"])
-    with pytest.raises(IsADirectoryError):
-        run_traffic_control(spark, source, str(out), single_file=True)
+    with pytest.raises(FileExistsError):
+        run_traffic_control(spark, source, str(out), single_file=single_file)
     assert lines_of(out / "accidents.csv") == ["keep"]
 
 
@@ -91,36 +92,3 @@ def test_the_stream_resumes_and_closes_open_sessions_only_when_told(spark, tmp_p
 
     with pytest.raises(ValueError, match="has ended"):
         run_stream_traffic_control(spark, str(inbox), str(out))
-
-
-@pytest.mark.usefixtures("spark")
-class TestCommandLine:
-    @pytest.mark.parametrize(
-        ("command", "name"),
-        [("speed-radar", "speedfines"), ("average-speed", "avgspeedfines"), ("accident-reporter", "accidents")],
-    )
-    def test_a_single_detector_writes_only_its_own_file(self, source, out, command, name):
-        main([command, source, str(out), "--single-file"])
-        assert results_in(out) == {f"{name}.csv": RESULTS[f"{name}.csv"]}
-
-    def test_rules_can_be_changed(self, source, out):
-        rules = "--speed-limit 91 --zone 53 56 --avg-limit 390 --gap 90 --run-length 3 --span 10"
-        main(["traffic-control", source, str(out), *rules.split()])
-        assert results_in(out) == {
-            "speedfines.csv": [],
-            "avgspeedfines.csv": ["0,90,5,0,0,397.6782"],
-            "accidents.csv": ["0,10,12,2,13,1,70000"],
-        }
-
-    @pytest.mark.parametrize("arguments", [[], ["traffic-control"], ["traffic-control", "input-only"]])
-    def test_missing_arguments_end_with_usage(self, capsys, arguments):
-        with pytest.raises(SystemExit) as failure:
-            main(arguments)
-        assert failure.value.code != 0
-        assert "usage:" in capsys.readouterr().err
-
-    def test_a_listed_query_can_be_run(self, spark, capsys, data_root, out):
-        main(["list"])
-        assert "top_speeders" in capsys.readouterr().out
-        main(["query", "top_speeders", str(data_root / "sf0.001"), str(out)])
-        assert spark.read.parquet(str(out)).count() > 0
