@@ -38,7 +38,7 @@ class ReportStore:
 
     def add_reports(self, reports: DataFrame) -> None:
         """Insert, once each, the reports whose id the table does not know yet."""
-        unknown = reports.select("report_id", *REPORT_FIELDS).distinct().join(self._table.read(), "report_id", "anti")
+        unknown = reports.dropDuplicates(["report_id"]).join(self._table.read(), "report_id", "left_anti")
         unrevised = {"withdrawn": F.lit(False), "revised_s": F.lit(None), "revision_id": F.lit(None)}
         self._table.append(unknown.withColumns({**unrevised, "day_no": day_no("time_s")}))
 
@@ -57,7 +57,7 @@ class ReportStore:
         # At most one value per day of the table, and null for insertions.
         old_days = {row.old_day for row in changes.select("old_day").distinct().collect()}
         if old_days:
-            untouched = self._table.read(old_days).join(changes, "report_id", "anti")
+            untouched = self._table.read(old_days).join(changes, "report_id", "left_anti")
             changed = changes.drop("old_day").withColumn("day_no", day_no("time_s"))
             self._table.replace(untouched.unionByName(changed), partitions=old_days)
 

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from milepost.detectors.radar import is_speeding
 from milepost.functions.columns import one_if
 from milepost.functions.speed import driving_speed
-from milepost.models.features import feature_vector
+from milepost.models.features import feature_vector, in_fixed_order
 from milepost.rules import SPEED_LIMIT
-from milepost.session import run_together
+from milepost.session import cached, run_together
 from milepost.sources.scratch import materialize
 
 _FEATURES = ("mean_spd", "sd_spd", "speeding_share")
@@ -45,8 +45,9 @@ def driving_styles(profiles: DataFrame, styles: int = 4) -> DataFrame:
         return profiles.withColumn("cluster_no", F.lit(0))
 
     points = profiles.withColumn("features", feature_vector(scaled))
-    starts = [partial(KMeans(k=styles, seed=seed, tol=0.01).fit, points) for seed in range(_STARTS)]
-    model = min(run_together(profiles.sparkSession, *starts), key=lambda fitted: fitted.summary.trainingCost)
+    with cached(in_fixed_order(points, ["vid"])) as training:
+        starts = [partial(KMeans(k=styles, seed=seed, tol=0.01).fit, training) for seed in range(_STARTS)]
+        model = min(run_together(profiles.sparkSession, *starts), key=lambda fitted: fitted.summary.trainingCost)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
     return model.transform(points).select(*profiles.columns, F.get(numbers, "prediction").alias("cluster_no"))

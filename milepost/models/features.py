@@ -1,14 +1,20 @@
 """Shared steps of the Spark ML models."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_ROWS_PER_TASK = 50_000
 # Below every real feature value, so that a tree can tell "unknown" apart with one split.
 _MISSING = -1.0
 
 
 def feature_vector(values: Iterable[Column]) -> Column:
     return array_to_vector(F.array(*[F.coalesce(value.cast("double"), F.lit(_MISSING)) for value in values]))
+
+
+def in_fixed_order(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Spark ML draws its samples by position, so only a fixed order makes a seeded model repeatable."""
+    return rows.repartition(1 + rows.count() // _ROWS_PER_TASK, *key).sortWithinPartitions(*key)

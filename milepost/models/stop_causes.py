@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from milepost.detectors.stops import is_stopped
 from milepost.functions.columns import merged, one_if, wide
 from milepost.functions.speed import driving_speed
-from milepost.models.features import feature_vector
+from milepost.models.features import feature_vector, in_fixed_order
 from milepost.operators.timeline import totals_within
 from milepost.schema import SEGMENT, SHOULDER_LANE
 from milepost.sources.scratch import materialize
@@ -34,7 +34,8 @@ def classify_stops(patrol_log: DataFrame, reports: DataFrame, train_before_s: in
     if training.isEmpty():
         return later.select("log_id", "cause", F.lit(CAUSES[0]).alias("predicted"))
     forest = RandomForestClassifier(numTrees=40, maxDepth=6, minInstancesPerNode=2, seed=0)
-    model = forest.fit(training.withColumn("label", F.array_position(F.lit(CAUSES), F.col("cause")) - 1))
+    labelled = training.withColumn("label", F.array_position(F.lit(CAUSES), F.col("cause")) - 1)
+    model = forest.fit(in_fixed_order(labelled, ["log_id"]))
     predicted = F.get(F.lit(CAUSES), F.col("prediction").cast("int"))
     return model.transform(later).select("log_id", "cause", predicted.alias("predicted"))
 

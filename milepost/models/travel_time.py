@@ -13,8 +13,9 @@ from milepost.detectors.zone import EXTENTS, complete_passes, with_extents, zone
 from milepost.functions.clock import DAY_S
 from milepost.functions.columns import bucket, wide
 from milepost.functions.speed import MPH_PER_M_PER_S, driving_speed
-from milepost.models.features import feature_vector
+from milepost.models.features import feature_vector, in_fixed_order
 from milepost.operators.joins import balanced_join
+from milepost.operators.percentiles import distribution
 from milepost.operators.sessions import sessionize
 from milepost.rules import JAM_MPH, TRAFFIC_WINDOW_S, ZoneRule
 from milepost.schema import ROAD, SEGMENT_M, TIME_ORDER, UNCONFIGURED_VID, VEHICLE_ON_ROAD
@@ -87,7 +88,8 @@ def _with_correction(passes: DataFrame, training: DataFrame) -> DataFrame:
     if training.isEmpty():
         return passes.withColumn("correction", F.lit(0.0))
     tree = DecisionTreeRegressor(maxDepth=_TREE_DEPTH, minInstancesPerNode=_PASSES_PER_SITUATION, seed=0)
-    model = tree.setLeafCol("situation").fit(training)
+    model = tree.setLeafCol("situation").fit(in_fixed_order(training, [*VEHICLE_ON_ROAD, "time1"]))
+    per_mille = distribution(model.transform(training), ["situation"], F.round(1000 * F.col("label")), {"median": 0.5})
     # One row per leaf, so at most 2 ** _TREE_DEPTH.
-    medians = model.transform(training).groupBy("situation").agg(F.percentile_approx("label", 0.5).alias("correction"))
-    return model.transform(passes).join(F.broadcast(medians), "situation")
+    corrections = F.broadcast(per_mille.select("situation", (F.col("median") / 1000).alias("correction")))
+    return model.transform(passes).join(corrections, "situation")

@@ -51,7 +51,7 @@ def split_large_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str
 
 
 def _sample_cuts(places: DataFrame) -> list[Row]:
-    """In ascending order, every so manieth sampled place of each group."""
+    """In ascending order, one sampled place per piece of each group that needs several."""
     pieces = min(shuffle_partitions(places.sparkSession) * _PIECES_PER_PARTITION, _MAX_PIECES)
     groups = groupby(sorted_sample(places, pieces * _SAMPLES_PER_PIECE), key=itemgetter(0))
     return [cut for _, members in groups for cut in list(members)[_SAMPLES_PER_PIECE::_SAMPLES_PER_PIECE]]
@@ -110,7 +110,7 @@ def with_running(
     pieces: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Measures, include_row: bool = True
 ) -> DataFrame:
     """Replace each measure by its aggregate over the group's earlier rows and, by default, the row itself."""
-    earlier_pieces = Window.partitionBy(*keys).orderBy(_PIECE).rowsBetween(Window.unboundedPreceding, -1)
+    earlier_pieces = Window.partitionBy(*keys, _IS_SPLIT).orderBy(_PIECE).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         pieces.where(_IS_SPLIT)
         .groupBy(*keys, _IS_SPLIT, _PIECE)

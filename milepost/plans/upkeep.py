@@ -1,11 +1,12 @@
 """Keeping stored reports and fines right as revisions and late reports come in."""
 
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.functions.clock import day_no
+from milepost.functions.clock import DAY_S
 from milepost.jobs.fine_ledger import FineLedger
 from milepost.jobs.revisions import ReportStore, fine_changes
 from milepost.plans.common_sql import zone_control
@@ -57,10 +58,10 @@ def incremental_avg_speed_fines(spark: SparkSession, data_dir: str, runs: int =
     """The table of average-speed fines after each daily run; the last run takes all remaining arrivals."""
     reports = read_reports(spark, data_dir)
     ledger = FineLedger(spark, scratch_folder(spark, "fine-ledger"))
-    due_in = F.least(F.greatest(day_no("arrived_s") + 1, F.lit(1)), F.lit(runs))
+    deadlines = [-(2**31), *range(DAY_S, runs * DAY_S, DAY_S), 2**31]
     states = []
-    for run_no in range(1, runs + 1):
-        ledger.run(run_no, reports.where(due_in == run_no))
+    for run_no, (since_s, until_s) in enumerate(pairwise(deadlines), start=1):
+        ledger.run(run_no, reports.where(F.col("arrived_s").between(since_s, until_s - 1)))
         states.append(ledger.fines().select(F.lit(run_no).alias("run_no"), "*"))
     return reduce(lambda history, state: history.unionByName(state), states)
 

@@ -16,6 +16,10 @@ def start_session(app_name: str) -> SparkSession:
     return SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -1,8 +1,10 @@
 """The few file operations that DataFrames lack, on whichever file system a path names."""
 
+import posixpath
 import uuid
 from contextlib import closing
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 
@@ -11,9 +13,8 @@ class StoragePath:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
         self._settings = spark._jsc.hadoopConfiguration()
-        self._path = self._hadoop.Path(path)
+        self._path = self._hadoop("fs.Path")(path)
         self._system = self._path.getFileSystem(self._settings)
 
     def __str__(self) -> str:
@@ -29,7 +30,10 @@ class StoragePath:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._system.listStatus(self._path))
+        # Joined on the Java side, because every call across to it costs time.
+        paths = self._hadoop("fs.FileUtil").stat2Paths(self._system.listStatus(self._path))
+        listing = self._spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return sorted(posixpath.basename(path) for path in listing.split("\0") if path)
 
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
@@ -57,13 +61,16 @@ class StoragePath:
 
     def move_to(self, target: str) -> None:
         """Rename to a path that does not exist yet."""
-        if not self._system.rename(self._path, self._hadoop.Path(target)):
+        if not self._system.rename(self._path, self._hadoop("fs.Path")(target)):
             raise OSError(f"could not move {self} to {target}")
 
     def replace(self, target: str) -> None:
         """Rename this file to `target`, taking the place of a file of that name."""
-        rename = getattr(self._hadoop, "Options$Rename")
+        rename = self._hadoop("fs.Options$Rename")
         options = self._spark.sparkContext._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE
-        context = self._hadoop.FileContext.getFileContext(self._system.getUri(), self._settings)
-        context.rename(self._path, self._hadoop.Path(target), options)
+        context = self._hadoop("fs.FileContext").getFileContext(self._system.getUri(), self._settings)
+        context.rename(self._path, self._hadoop("fs.Path")(target), options)
+
+    def _hadoop(self, class_name: str) -> JavaClass:
+        return getattr(self._spark._jvm, f"org.apache.hadoop.{class_name}")

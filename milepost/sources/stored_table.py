@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 
 from milepost.sources.filesystem import StoragePath
 
+_LISTINGS = "_versions"
+
 # Data folder, relative to the table -> its partition value; None in a table without partitions.
 _Folders = dict[str, int | None]
 
@@ -23,7 +25,8 @@ class StoredTable:
 
     Args:
         partition_by: An integer column, never null, by which parts of the table can be read and replaced.
-        keep_history: If false, data that this object wrote is removed once it is two versions out of date.
+        keep_history: If false, only the last two versions need stay readable, and this object removes
+            whatever else it has written itself.
     """
 
     def __init__(
@@ -39,11 +42,11 @@ class StoredTable:
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._partition_by = partition_by
         self._keep_history = keep_history
-        self._own_commits: set[str] = set()
+        self._written: set[str] = set()
 
     def latest_version(self, before: int | None = None) -> int | None:
         """The newest version, or the newest below `before`; None if there is none."""
-        names = self._file("_versions").names()
+        names = self._file(_LISTINGS).names()
         versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
         return max((version for version in versions if before is None or version < before), default=None)
 
@@ -70,34 +73,40 @@ class StoredTable:
         if version is None:
             version = 0 if latest is None else latest + 1
         elif latest is not None and version <= latest:
-            if not self._file(f"_versions/{version}.json").exists():
+            if not self._file(_listing(version)).exists():
                 raise ValueError(f"{self._path} is at version {latest} and cannot take the older version {version}")
             return
         previous = self._folders(latest)
         kept = {} if partitions is None else {name: part for name, part in previous.items() if part not in partitions}
         current = kept | self._write(rows, version)
-        self._file(f"_versions/{version}.json").publish_text(json.dumps(current))
+        self._file(_listing(version)).publish_text(json.dumps(current))
+        self._written.add(_listing(version))
         if not self._keep_history:
-            self._remove_own_commits(still_used=previous | current)
+            commits = {folder.split("/")[0] for folder in previous | current}
+            self._remove_written(but={*commits, _listing(latest), _listing(version)})
 
     def _write(self, rows: DataFrame, version: int) -> _Folders:
         commit = f"commit=v{version}-{uuid.uuid4().hex}"
         typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in self._schema])
         typed.write.parquet(f"{self._path}/{commit}", partitionBy=self._partition_by)
-        self._own_commits.add(commit)
+        self._written.add(commit)
         if self._partition_by is None:
             return {commit: None}
         prefix = f"{self._partition_by}="
         names = [name for name in self._file(commit).names() if name.startswith(prefix)]
         return {f"{commit}/{name}": int(name.removeprefix(prefix)) for name in names}
 
-    def _remove_own_commits(self, still_used: _Folders) -> None:
-        for commit in self._own_commits - {folder.split("/")[0] for folder in still_used}:
-            self._file(commit).remove()
-            self._own_commits.remove(commit)
+    def _remove_written(self, but: set[str]) -> None:
+        for name in self._written - but:
+            self._file(name).remove()
+        self._written &= but
 
     def _folders(self, version: int | None) -> _Folders:
-        return {} if version is None else json.loads(self._file(f"_versions/{version}.json").read_text())
+        return {} if version is None else json.loads(self._file(_listing(version)).read_text())
 
     def _file(self, name: str) -> StoragePath:
         return StoragePath(self._spark, f"{self._path}/{name}")
+
+
+def _listing(version: int | None) -> str:
+    return f"{_LISTINGS}/{version}.json"

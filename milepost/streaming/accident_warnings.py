@@ -17,7 +17,7 @@ _WARNING_SCHEMA = "report_id bigint, time_s int, vid bigint, xway bigint, dir in
 
 
 def warnings_table(run: StreamRun) -> StoredTable:
-    return StoredTable(run.spark, run.output("warnings"), _WARNING_SCHEMA)
+    return run.output_table("warnings", _WARNING_SCHEMA)
 
 
 def start_accident_warnings(
@@ -35,7 +35,7 @@ def start_accident_warnings(
     """
     warnings = warnings_table(run)
     pending_schema = f"report_id bigint, {REPORT_VALUES_SCHEMA}, clock_s bigint"
-    pending = StoredTable(run.spark, run.state("pending_reports"), pending_schema, keep_history=False)
+    pending = run.state_table("pending_reports", pending_schema)
 
     def settle(batch: DataFrame, batch_no: int) -> None:
         held = pending.read(before=batch_no)

@@ -21,11 +21,11 @@ from milepost.streaming.run import END_OF_TIME_S, StreamRun
 
 
 def punctual_fines_table(run: StreamRun) -> StoredTable:
-    return StoredTable(run.spark, run.output("punctual_fines"), AVG_FINE_SCHEMA)
+    return run.output_table("punctual_fines", AVG_FINE_SCHEMA)
 
 
 def late_reports_table(run: StreamRun) -> StoredTable:
-    return StoredTable(run.spark, run.output("late_reports"), TABLE_SCHEMAS["position_reports"])
+    return run.output_table("late_reports", TABLE_SCHEMAS["position_reports"])
 
 
 def start_punctual_fines(reports: DataFrame, run: StreamRun, zone: ZoneRule = ZoneRule()) -> list[StreamingQuery]:
@@ -34,8 +34,8 @@ def start_punctual_fines(reports: DataFrame, run: StreamRun, zone: ZoneRule = Zo
     Between batches the job keeps the open sessions and the newest time shown. Batches must follow `arrived_s`.
     """
     fines, late_reports = punctual_fines_table(run), late_reports_table(run)
-    open_sessions = StoredTable(run.spark, run.state("open_sessions"), SESSION_SCHEMA, keep_history=False)
-    clock = StoredTable(run.spark, run.state("clock"), "arrived_s bigint, clock_s bigint", keep_history=False)
+    open_sessions = run.state_table("open_sessions", SESSION_SCHEMA)
+    clock = run.state_table("clock", "arrived_s bigint, clock_s bigint")
 
     def advance_sessions(punctual: DataFrame, shown_s: int, batch_no: int) -> None:
         # Punctual reports still to come lie less than one gap behind the time shown, and reach back one more.

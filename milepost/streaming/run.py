@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from milepost.functions.clock import event_time
+from milepost.session import is_local
 from milepost.sources.filesystem import StoragePath
+from milepost.sources.stored_table import StoredTable
 
 # The time of the closing row: beyond any 32-bit time plus any gap or delay.
 END_OF_TIME_S = 2**35
@@ -47,7 +49,7 @@ class StreamRun:
         self._checkpoint_folder = checkpoint_folder or f"{output_folder}/_checkpoints"
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
         self._readers: dict[str, DataFrameReader] = {}
-        self._end_folder = self.state("end_of_input")
+        self._end_folder = self._state("end_of_input")
         self._end_marker = StoragePath(spark, f"{self._end_folder}/marker")
 
     def execute(self, start: StreamJob, stream: DataFrame, final: bool = False, throttled: bool = False) -> None:
@@ -68,20 +70,22 @@ class StreamRun:
             self._end_marker.publish_text(str(END_OF_TIME_S))
         _await_all(start(stream, self))
 
-    def output(self, name: str) -> str:
-        return f"{self._output_folder}/{name}"
+    def output_table(self, name: str, schema: str, partition_by: str | None = None) -> StoredTable:
+        """A result that a `for_each_batch` job changes with the batch number as its version."""
+        return StoredTable(self.spark, self._output(name), schema, partition_by, keep_history=False)
 
-    def state(self, name: str) -> str:
-        return f"{self._checkpoint_folder}/{name}"
+    def state_table(self, name: str, schema: str) -> StoredTable:
+        """Like `output_table`, for the rows that such a job hands from one batch to the next."""
+        return StoredTable(self.spark, self._state(name), schema, keep_history=False)
 
     def append(self, rows: DataFrame, name: str, file_format: str = "parquet") -> StreamingQuery:
-        """Append the rows to `output(name)`, each exactly once. Only Spark knows which files there count."""
+        """Append the rows to `<output_folder>/<name>`, each exactly once. Only Spark knows which files there count."""
         self._readers[name] = self.spark.read.format(file_format).schema(rows.schema)
-        return self._start(rows.writeStream.format(file_format).option("path", self.output(name)), name)
+        return self._start(rows.writeStream.format(file_format).option("path", self._output(name)), name)
 
     def read(self, name: str) -> DataFrame:
         """All rows committed so far to an output that this run appends to."""
-        return self._readers[name].load(self.output(name))
+        return self._readers[name].load(self._output(name))
 
     def for_each_batch(self, rows: DataFrame, name: str, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Pass each batch and its number to `handle`, which may get the last batch again after a failure."""
@@ -104,9 +108,15 @@ class StreamRun:
         # Besides adding to the query's progress, this stops later filters from moving up and dropping the closing row.
         return marked.observe("feed", F.max("time_s").alias("newest_s"))
 
+    def _output(self, name: str) -> str:
+        return f"{self._output_folder}/{name}"
+
+    def _state(self, name: str) -> str:
+        return f"{self._checkpoint_folder}/{name}"
+
     def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
-        with _settings(self.spark, _QUERY_SETTINGS):
-            return writer.option("checkpointLocation", self.state(name)).trigger(**self._trigger).start()
+        with _query_settings(self.spark):
+            return writer.option("checkpointLocation", self._state(name)).trigger(**self._trigger).start()
 
 
 def _await_all(queries: Sequence[StreamingQuery]) -> None:
@@ -121,8 +131,12 @@ def _await_all(queries: Sequence[StreamingQuery]) -> None:
 
 
 @contextmanager
-def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+def _query_settings(spark: SparkSession) -> Iterator[None]:
     """Fill in the settings that the session leaves open, just long enough for a query to copy them."""
+    settings = dict(_QUERY_SETTINGS)
+    if is_local(spark):
+        # Stateful queries never merge small partitions, and Spark's usual 200 stores would swamp one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, settings[name])

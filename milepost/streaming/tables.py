@@ -15,7 +15,7 @@ _POSITION_SCHEMA = "vid bigint, report_id bigint, time_s int, spd int, xway bigi
 
 
 def positions_table(run: StreamRun) -> StoredTable:
-    return StoredTable(run.spark, run.output("positions"), _POSITION_SCHEMA, keep_history=False)
+    return run.output_table("positions", _POSITION_SCHEMA)
 
 
 def start_vehicle_positions(reports: DataFrame, run: StreamRun) -> list[StreamingQuery]:
@@ -33,7 +33,7 @@ def start_vehicle_positions(reports: DataFrame, run: StreamRun) -> list[Streamin
 
 def unique_reports_table(run: StreamRun) -> StoredTable:
     schema = f"{TABLE_SCHEMAS['position_reports']}, day_no int"
-    return StoredTable(run.spark, run.output("unique_reports"), schema, partition_by="day_no")
+    return run.output_table("unique_reports", schema, partition_by="day_no")
 
 
 def start_report_dedup(reports: DataFrame, run: StreamRun) -> list[StreamingQuery]:

@@ -34,6 +34,8 @@ def test_stop_causes_are_learned_without_the_later_labels(spark, data_dir):
     log = read_table(spark, data_dir, "patrol_log")
     misleading = log.withColumn("cause", F.when(log.time_s < TRAIN_BEFORE_S, log.cause).otherwise("crash"))
     predicted = classify_stops(misleading, read_reports(spark, data_dir), TRAIN_BEFORE_S).toPandas().set_index("log_id")
+    honest = learning.stop_cause_classifier(spark, data_dir)
+    assert_rows(honest.select("log_id", "predicted"), predicted.predicted.items())
 
     entries = log.toPandas().set_index("log_id")
     earlier, later = entries[entries.time_s < TRAIN_BEFORE_S], entries[entries.time_s >= TRAIN_BEFORE_S]

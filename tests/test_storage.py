@@ -47,6 +47,7 @@ def test_without_history_a_writer_removes_only_its_own_outdated_data(spark, tmp_
     for value in (1, 2, 3):
         stored.replace(frame(spark, [(0, value)], SCHEMA))
     assert sorted(path.name.split("-")[0] for path in tmp_path.glob("commit=*")) == [f"commit=v{n}" for n in (0, 2, 3)]
+    assert sorted(path.stem for path in tmp_path.glob("_versions/*.json")) == ["0", "2", "3"]
     assert_rows(stored.read(before=3), [(0, 2)])
 
 
@@ -56,6 +57,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(file.startswith(Path(spark.conf.get("spark.checkpoint.dir")).as_uri()) for file in stored.inputFiles())
 
 
+def test_a_single_machine_needs_no_shared_folder(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
+    chosen = []
+    monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", chosen.append)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: chosen[0] if chosen else None)
+    assert Path(scratch_folder(spark, "numbers")).parent == Path(*chosen)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
