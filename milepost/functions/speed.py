@@ -26,10 +26,14 @@ def enforced_mph(distance_m: Column, duration_s: Column) -> Column:
     Metres per second are a 32-bit float, which decides the last decimal of about one fine in fifty.
     Spark divides in doubles, and narrowing that quotient gives exactly the 32-bit result.
     """
-    m_per_s = F.try_divide(distance_m.cast("float"), duration_s.cast("float")).cast("float")
-    return m_per_s.cast("double") * MPH_PER_M_PER_S
+    return _float32(F.try_divide(_float32(distance_m), _float32(duration_s))) * MPH_PER_M_PER_S
 
 
 def as_printed(speed: Column) -> Column:
     """The speed as it stands on a fine: half up to four decimals."""
     return F.floor(speed * FINE_SCALE + 0.5) / FINE_SCALE
+
+
+def _float32(value: Column) -> Column:
+    """The nearest 32-bit float, as a double. Spark would optimize away a cast straight from an integer."""
+    return value.cast("double").cast("float").cast("double")

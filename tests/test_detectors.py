@@ -19,8 +19,9 @@ def test_the_radar_fines_strictly_above_the_limit_wherever_the_report_is(spark):
     assert_rows(speed_fines(table(spark, reports)), [(2, 1, None, None, 0, 91), (3, 1, 0, 0, 0, 255)])
 
 
-def test_enforced_speed_is_32_bit_division(spark):
-    pairs = spark.range(200_000).selectExpr("15841 + id * 7 % 10560 AS m", "1 + id % 997 AS s")
+@pytest.mark.parametrize("least_m", [15_841, 2**31], ids=["usual distances", "distances that a float cannot hold"])
+def test_enforced_speed_is_32_bit_division(spark, least_m):
+    pairs = spark.range(200_000).selectExpr(f"{least_m} + id * 7 % 10560 AS m", "1 + id % 997 AS s")
     found = pairs.withColumn("spd", as_printed(enforced_mph(F.col("m"), F.col("s")))).toPandas()
     m_per_s = (found.m.astype(np.float32) / found.s.astype(np.float32)).astype(np.float64)
     assert np.array_equal(found.spd, np.floor(2.23694 * m_per_s * 1e4 + 0.5) / 1e4)
