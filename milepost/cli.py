@@ -82,6 +82,7 @@ def _add_stream_jobs(commands: argparse._SubParsersAction) -> None:
         parents=[_path_options(), _pace_options(), _rule_options()],
     )
     control.add_argument("--delay", type=int, default=0, metavar="SECONDS", help="how long to wait for late reports")
+    control.add_argument("--horizon", type=int, metavar="TIME_S", help="later times are wild and move no watermark")
     control.set_defaults(command=_stream_traffic_control)
 
     job = commands.add_parser("stream", help="run a streaming job on typed reports", parents=[_pace_options()])
@@ -99,6 +100,7 @@ def _stream_traffic_control(args: argparse.Namespace) -> None:
         args.output,
         rules=rules,
         delay_s=args.delay,
+        horizon_s=args.horizon,
         interval=args.interval,
         max_files_per_batch=args.max_files,
         final=args.final,

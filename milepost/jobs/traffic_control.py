@@ -16,7 +16,7 @@ from milepost.rules import Rules
 from milepost.session import run_together
 from milepost.sources.report_lines import LINE_ORDER, check_lines, read_lines
 from milepost.sources.results import read_csv, write_csv, write_folder
-from milepost.sources.scratch import materialize
+from milepost.sources.scratch import temporary_table
 
 REJECTED_FOLDER = "rejected"
 
@@ -97,15 +97,15 @@ def run_traffic_control(
         *lines.drop("line").columns, "report.*", F.when(F.col("report").isNull(), F.col("line")).alias("rejected")
     )
     needed = any_of(result.needs(rules) for result in results)
-    kept = materialize(checked.where(needed | known("rejected")).drop("lane"), "reports")
 
-    def deliver(result: Result) -> None:
+    def deliver(kept: DataFrame, result: Result) -> None:
         write_csv(result.detect(kept, rules), f"{output_folder}/{result.file_name}", single_file)
 
-    def set_aside() -> None:
+    def set_aside(kept: DataFrame) -> None:
         write_folder(kept.select("rejected").dropna(), f"{output_folder}/{REJECTED_FOLDER}", "text")
 
-    run_together(spark, *[partial(deliver, result) for result in results], set_aside)
+    with temporary_table(checked.where(needed | known("rejected")).drop("lane"), "reports") as table:
+        run_together(spark, *[partial(deliver, table, result) for result in results], partial(set_aside, table))
 
 
 def read_results(spark: SparkSession, output_folder: str) -> DataFrame:

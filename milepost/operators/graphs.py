@@ -8,7 +8,7 @@ executor costs at most one pass.
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,30 +29,34 @@ def with_node_ids(rows: DataFrame, locality: Sequence[str]) -> DataFrame:
 
 def with_components(nodes: DataFrame, edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Add to each `node` a `component` id, which it shares with all nodes reached over edges (`src`, `dst`)."""
-    contractions = []
+    levels = [nodes.withColumn("component", F.col("node"))]
     edges = edges.where(F.col("src") != F.col("dst")).select("src", "dst")
     while True:
         edges = materialize(edges, "edges")
         tasks = math.ceil(edges.count() / edges_per_task)
         if tasks == 0:
             break
-        solve = partial(_local_components, seed=len(contractions))
-        local = _per_task(edges.repartitionByRange(tasks, "src", "dst"), solve, ["component", "merged_into"])
+        solve = partial(_local_components, seed=len(levels))
+        local = _per_task(edges.repartitionByRange(tasks, "src", "dst"), solve, ["node", "component"])
         local = materialize(local, "components")
         if tasks == 1:
-            contractions.append(local)
+            levels.append(local)
             break
         # A node seen by several tasks follows one of them, and ties the others' results to that one.
-        chosen = local.groupBy("component").agg(F.min("merged_into").alias("merged_into"))
-        contractions.append(chosen)
-        ties = balanced_join(local.toDF("component", "src"), chosen.toDF("component", "dst"), ["component"])
+        chosen = local.groupBy("node").agg(F.min("component").alias("component"))
+        levels.append(chosen)
+        ties = balanced_join(local.toDF("node", "src"), chosen.toDF("node", "dst"), ["node"])
         edges = ties.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
 
-    labelled = nodes.withColumn("component", F.col("node"))
-    for contraction in contractions:
-        labelled = balanced_join(labelled, contraction, ["component"], "left")
-        labelled = labelled.withColumn("component", F.coalesce("merged_into", "component")).drop("merged_into")
-    return labelled
+    # From the last and smallest graph back to the nodes, so that each level is joined only once.
+    return reduce(lambda later, earlier: _relabelled(earlier, later), reversed(levels))
+
+
+def _relabelled(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """The rows of `earlier`, with each `component` replaced by the one that it has, as a `node`, in `later`."""
+    merges = later.select("node", "component").toDF("component", "merged_into")
+    joined = balanced_join(earlier, merges, ["component"], "left")
+    return joined.withColumn("component", F.coalesce("merged_into", "component")).drop("merged_into")
 
 
 def with_roots(nodes: DataFrame, links: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:

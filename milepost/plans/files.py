@@ -1,5 +1,8 @@
 """The file jobs on `report_lines`, the archive of raw report files. Each writes to a new scratch folder."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.detectors.stops import accident_alerts_in_order, stopped_reports
@@ -14,14 +17,15 @@ from milepost.jobs.traffic_control import (
 )
 from milepost.plans.common_sql import ALERTS, DAY_NO, FINES, PARSED_REPORTS, accident_reporter
 from milepost.sources.report_lines import parse_reports
-from milepost.sources.scratch import materialize, scratch_folder
+from milepost.sources.scratch import materialize, scratch_folder, temporary_folder
 from milepost.sources.tables import read_table
 
 
 def traffic_control_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """All three detectors from report files to three single CSV files, read back as one table."""
     output = scratch_folder(spark, "traffic-control")
-    run_traffic_control(spark, _restored_files(spark, data_dir), output, single_file=True)
+    with _restored_files(spark, data_dir) as files:
+        run_traffic_control(spark, files, output, single_file=True)
     return read_results(spark, output)
 
 
@@ -70,7 +74,8 @@ ACCIDENTS_IN_FILE_ORDER_SQL = f"WITH {PARSED_REPORTS}, {accident_reporter('file_
 
 def report_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report files loaded strictly into a typed table that is split by day."""
-    return ingest.ingest_reports(spark, _restored_files(spark, data_dir), scratch_folder(spark, "ingest"))
+    with _restored_files(spark, data_dir) as files:
+        return ingest.ingest_reports(spark, files, scratch_folder(spark, "ingest"))
 
 
 REPORT_INGEST_SQL = f"WITH {PARSED_REPORTS} SELECT {DAY_NO} AS day_no, * EXCLUDE (line_id, file_id) FROM reports"
@@ -102,14 +107,16 @@ GROUP BY file_id
 """
 
 
-def _restored_files(spark: SparkSession, data_dir: str) -> str:
+@contextmanager
+def _restored_files(spark: SparkSession, data_dir: str) -> Iterator[str]:
     """The archived lines, unchanged, as a folder of text files."""
-    folder = scratch_folder(spark, "report-files")
-    read_table(spark, data_dir, "report_lines").select("line").write.mode("append").text(folder)
-    return folder
+    with temporary_folder(spark, "report-files") as folder:
+        read_table(spark, data_dir, "report_lines").select("line").write.mode("append").text(folder)
+        yield folder
 
 
 def _single_result(spark: SparkSession, data_dir: str, result: Result) -> DataFrame:
     output = scratch_folder(spark, result.kind)
-    run_traffic_control(spark, _restored_files(spark, data_dir), output, [result])
+    with _restored_files(spark, data_dir) as files:
+        run_traffic_control(spark, files, output, [result])
     return result.read(spark, output)

@@ -65,8 +65,8 @@ ACCIDENT_SLOWDOWN_SQL = f"""
 WITH {REPORTS}, {ACCIDENTS}
 SELECT a.vid, a.xway, a.dir, a.seg, a.pos, start_s, end_s,
        count(*) FILTER (time_s BETWEEN start_s AND end_s) AS n_during,
-       avg(spd) FILTER (time_s BETWEEN start_s AND end_s) AS during_spd,
-       avg(spd) FILTER (time_s NOT BETWEEN start_s AND end_s) AS usual_spd
+       sum(spd) FILTER (time_s BETWEEN start_s AND end_s) / n_during AS during_spd,
+       sum(spd) FILTER (time_s NOT BETWEEN start_s AND end_s) / (count(spd) - n_during) AS usual_spd
 FROM accidents a LEFT JOIN reports r ON r.xway = a.xway AND r.dir = a.dir AND r.seg = a.seg AND spd > 0
 GROUP BY ALL
 """

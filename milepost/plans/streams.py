@@ -19,7 +19,7 @@ from milepost.sources.tables import read_reports, read_table
 from milepost.streaming import jobs, tables
 from milepost.streaming.accident_warnings import start_accident_warnings, warnings_table
 from milepost.streaming.late_reports import late_reports_table, punctual_fines_table, start_punctual_fines
-from milepost.streaming.replay import Replay
+from milepost.streaming.replay import replay
 from milepost.streaming.run import StreamJob, StreamRun
 from milepost.streaming.traffic_control import run_stream_traffic_control
 
@@ -31,10 +31,10 @@ _PUNCTUAL = "abs(arrived_s::BIGINT - time_s) <= 120"
 def stream_traffic_control_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """All three detectors on a stream of report files, with their CSV outputs read back as one table."""
     lines = read_table(spark, data_dir, "report_lines").select("line")
-    replay = Replay(lines, F.substring_index("line", ",", 1).try_cast("int"), file_format="text")
     output = scratch_folder(spark, "traffic-control")
-    for is_last in replay.deliveries():
-        run_stream_traffic_control(spark, replay.path, output, final=is_last)
+    with replay(lines, F.substring_index("line", ",", 1).try_cast("int"), file_format="text") as feed:
+        for is_last in feed.deliveries():
+            run_stream_traffic_control(spark, feed.path, output, final=is_last)
     return read_results(spark, output)
 
 
@@ -43,7 +43,7 @@ STREAM_TRAFFIC_CONTROL_JOB_SQL = TRAFFIC_CONTROL_JOB_SQL
 
 def stream_report_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed table that continuous strict ingest makes of the report lines."""
-    run = _replayed(read_table(spark, data_dir, "report_lines"), "file_id", jobs.start_ingest)
+    run = _replayed(read_table(spark, data_dir, "report_lines"), "line_id", jobs.start_ingest)
     return run.read("reports")
 
 
@@ -144,7 +144,7 @@ def stream_segment_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_SEGMENT_TRAFFIC_SQL = f"""
 SELECT xway, dir, seg, floor(time_s / 300)::BIGINT * 300 AS window_s, count(*) AS n_reports,
        count(DISTINCT vid) AS n_vehicles, count(*) FILTER (spd > 90) AS n_speeding,
-       count(*) FILTER (spd = 0) AS n_stopped, avg(spd) AS mean_spd
+       count(*) FILTER (spd = 0) AS n_stopped, sum(spd) / count(spd) AS mean_spd
 FROM position_reports WHERE {_PUNCTUAL} AND {HAS_SPOT} GROUP BY ALL
 """
 
@@ -182,5 +182,6 @@ QUALIFY row_number() OVER (PARTITION BY vid, time_s ORDER BY report_id DESC) = 1
 def _replayed(recording: DataFrame, clock: str, start: StreamJob) -> StreamRun:
     spark = recording.sparkSession
     run = StreamRun(spark, scratch_folder(spark, "stream"))
-    Replay(recording, clock).play(start, run)
+    with replay(recording, clock) as feed:
+        feed.play(start, run)
     return run

@@ -38,7 +38,7 @@ WITH {REPORTS}, {FINES}, timed AS (
          row_number() OVER (PARTITION BY xway, dir, hour_no ORDER BY took_s) AS place
   FROM timed
 )
-SELECT xway, dir, hour_no, count(*) AS n_passes, avg(took_s) AS mean_s,
+SELECT xway, dir, hour_no, count(*) AS n_passes, sum(took_s) / count(*) AS mean_s,
        min(took_s) FILTER (100 * place >= 50 * n) AS p50_s, min(took_s) FILTER (100 * place >= 95 * n) AS p95_s
 FROM ranked GROUP BY ALL
 """

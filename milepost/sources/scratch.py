@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,17 +14,6 @@ from milepost.sources.filesystem import StoragePath
 QUICK_WRITE = {"parquet.enable.dictionary": "false"}
 
 
-def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not is_local(spark):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="milepost-"))
-    return context.getCheckpointDir()
-
-
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder under `spark.checkpoint.dir` that lasts until the application ends."""
     folder = f"{_shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
@@ -30,12 +21,42 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A `scratch_folder` that lasts only for a block."""
+    folder = scratch_folder(spark, label)
+    try:
+        yield folder
+    finally:
+        StoragePath(spark, folder).remove()
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute the rows once into a scratch table and read them from there.
 
     This cuts the lineage, and tells Spark their true size when it chooses how to join them.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, label)
+    return _stored_in(scratch_folder(rows.sparkSession, label), rows)
+
+
+@contextmanager
+def temporary_table(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like `materialize`, for rows that are needed only within a block."""
+    with temporary_folder(rows.sparkSession, label) as folder:
+        yield _stored_in(folder, rows)
+
+
+def _stored_in(folder: str, rows: DataFrame) -> DataFrame:
     rows.write.options(**QUICK_WRITE).mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not is_local(spark):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="milepost-"))
+    return context.getCheckpointDir()

@@ -2,16 +2,18 @@
 
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from milepost.functions.columns import wide
 from milepost.operators.ordered import sorted_sample
 from milepost.operators.search import with_rank
 from milepost.session import shuffle_partitions
 from milepost.sources.filesystem import StoragePath
-from milepost.sources.scratch import QUICK_WRITE, scratch_folder
+from milepost.sources.scratch import QUICK_WRITE, temporary_folder
 from milepost.streaming.run import StreamJob, StreamRun
 
 _MIN_DELIVERIES = 3
@@ -19,28 +21,13 @@ _SAMPLES_PER_DELIVERY = 100
 _ROWS_PER_SHUFFLE_PARTITION = 2_000_000
 
 
-class Replay:
-    """A recording cut into deliveries of about equal size, which appear in a watched folder one by one.
+class Feed:
+    """Numbered deliveries of files that wait in `<folder>/waiting` to appear, one by one, in a watched folder."""
 
-    Args:
-        clock: The integer that orders the recording. Equal values share a delivery, and nulls come first.
-        deliveries: How many to aim for; by default as many as keep a batch within the executors' memory.
-    """
-
-    def __init__(
-        self, recording: DataFrame, clock: Column | str, deliveries: int | None = None, file_format: str = "parquet"
-    ) -> None:
-        self._spark = recording.sparkSession
-        self._schema = recording.schema
-        self._file_format = file_format
-        folder = scratch_folder(self._spark, "replay")
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType, file_format: str) -> None:
+        self._spark = spark
+        self._reader = spark.readStream.schema(schema).format(file_format)
         self._waiting, self._inbox = f"{folder}/waiting", f"{folder}/inbox"
-        StoragePath(self._spark, self._inbox).make_folder()
-
-        clocked = recording.withColumn("replay_clock", wide(clock))
-        cuts = _cuts(clocked, deliveries or _deliveries_for(recording))
-        numbered = with_rank(clocked, "delivery", F.lit(cuts).cast("array<long>"), F.col("replay_clock"), len(cuts))
-        numbered.drop("replay_clock").write.save(self._waiting, file_format, partitionBy="delivery", **QUICK_WRITE)
 
     @property
     def path(self) -> str:
@@ -48,7 +35,7 @@ class Replay:
         return f"{self._inbox}/*"
 
     def stream(self) -> DataFrame:
-        return self._spark.readStream.schema(self._schema).format(self._file_format).load(self.path)
+        return self._reader.load(self.path)
 
     def deliveries(self) -> Iterator[bool]:
         """Release the deliveries in order, and yield after each whether it was the last. Yields at least once."""
@@ -66,6 +53,26 @@ class Replay:
             run.execute(start, self.stream(), final=is_last)
 
 
+@contextmanager
+def replay(
+    recording: DataFrame, clock: Column | str, deliveries: int | None = None, file_format: str = "parquet"
+) -> Iterator[Feed]:
+    """The recording's rows, unchanged, as a `Feed` of deliveries of about equal size.
+
+    Args:
+        clock: The integer that orders the recording. Equal values share a delivery, and nulls come first.
+        deliveries: How many to aim for; by default as many as keep a batch within the executors' memory.
+    """
+    spark = recording.sparkSession
+    clocked = recording.withColumn("replay_clock", wide(clock))
+    cuts = _cuts(clocked, deliveries or _deliveries_for(recording))
+    numbered = with_rank(clocked, "delivery", F.lit(cuts).cast("array<long>"), F.col("replay_clock"), len(cuts))
+    with temporary_folder(spark, "replay") as folder:
+        writer = numbered.drop("replay_clock").write.options(**QUICK_WRITE).partitionBy("delivery")
+        writer.save(f"{folder}/waiting", file_format)
+        yield Feed(spark, folder, recording.schema, file_format)
+
+
 def _deliveries_for(recording: DataFrame) -> int:
     batch_rows = shuffle_partitions(recording.sparkSession) * _ROWS_PER_SHUFFLE_PARTITION
     return max(_MIN_DELIVERIES, math.ceil(recording.count() / batch_rows))

@@ -1,5 +1,6 @@
 """Outputs, checkpoints, triggers and the end of input for the queries of one streaming job."""
 
+import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -12,6 +13,8 @@ from milepost.session import is_local
 from milepost.sources.filesystem import StoragePath
 from milepost.sources.stored_table import StoredTable
 
+_log = logging.getLogger(__name__)
+
 # The time of the closing row: beyond any 32-bit time plus any gap or delay.
 END_OF_TIME_S = 2**35
 
@@ -128,6 +131,9 @@ def _await_all(queries: Sequence[StreamingQuery]) -> None:
     finally:
         for query in queries:
             query.stop()
+    states = [state for query in queries for batch in query.recentProgress for state in batch.stateOperators]
+    if any(state.numRowsDroppedByWatermark for state in states):
+        _log.warning("reports behind the watermark were dropped: the feed is further out of order than the job allows")
 
 
 @contextmanager

@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from milepost.detectors import speed_fines
@@ -16,12 +17,13 @@ from milepost.streaming.run import StreamRun
 
 
 def start_traffic_control(
-    lines: DataFrame, run: StreamRun, rules: Rules = Rules(), delay_s: int = 0
+    lines: DataFrame, run: StreamRun, rules: Rules = Rules(), delay_s: int = 0, horizon_s: int | None = None
 ) -> list[StreamingQuery]:
     """Append to the three CSV results and to `rejected`. Each query has its own checkpoint and recovers alone."""
     reports = parse_reports(lines)
-    in_zone = run.watermarked(zone_reports(reports, rules.zone), delay_s)
-    stopped = run.watermarked(stopped_reports(reports), delay_s)
+    on_clock = reports if horizon_s is None else reports.where(F.col("time_s") <= horizon_s)
+    in_zone = run.watermarked(zone_reports(on_clock, rules.zone), delay_s)
+    stopped = run.watermarked(stopped_reports(on_clock), delay_s)
     return [
         run.append(windows.accident_alerts(stopped, rules.stop), ACCIDENTS.file_name, "csv"),
         run.append(windows.avg_speed_fines(in_zone, rules.zone), AVG_SPEED_FINES.file_name, "csv"),
@@ -37,6 +39,7 @@ def run_stream_traffic_control(
     *,
     rules: Rules = Rules(),
     delay_s: int = 0,
+    horizon_s: int | None = None,
     interval: str | None = None,
     max_files_per_batch: int | None = None,
     final: bool = False,
@@ -45,12 +48,14 @@ def run_stream_traffic_control(
 
     Args:
         delay_s: How far a report may lag behind the newest one of earlier batches.
+        horizon_s: A time that the feed cannot have reached. Reports beyond it meet only the radar, so
+            that a unit with a wild clock does not make all other reports late.
         interval: Keep watching the input, with a batch every interval; by default stop on catching up.
         final: No more files will come, so close the sessions and stops that are still open.
     """
     require_paths(input_path, output_folder)
     StreamRun(spark, output_folder, interval=interval).execute(
-        partial(start_traffic_control, rules=rules, delay_s=delay_s),
+        partial(start_traffic_control, rules=rules, delay_s=delay_s, horizon_s=horizon_s),
         stream_lines(spark, input_path, max_files_per_batch),
         final=final,
         throttled=bool(max_files_per_batch),

@@ -10,7 +10,7 @@ from milepost.sources.tables import stream_reports
 from milepost.streaming import jobs, tables
 from milepost.streaming.accident_warnings import start_accident_warnings, warnings_table
 from milepost.streaming.late_reports import late_reports_table, punctual_fines_table, start_punctual_fines
-from milepost.streaming.replay import Replay
+from milepost.streaming.replay import replay
 from milepost.streaming.run import StreamRun
 from tests.support import arrow_table, assert_rows, dash, report, session_with, standstill, table
 
@@ -52,7 +52,7 @@ def feed_to(spark, tmp_path):
     return partial(Feed, session_with(spark, {"spark.sql.shuffle.partitions": "3"}), tmp_path)
 
 
-def test_sessions_close_after_the_gap_and_the_last_ones_at_the_end(feed_to):
+def test_sessions_close_after_the_gap_and_the_last_ones_at_the_end(feed_to, caplog):
     def fined():
         return feed.run.read("avg_speed_fines").select("vid")
 
@@ -66,6 +66,7 @@ def test_sessions_close_after_the_gap_and_the_last_ones_at_the_end(feed_to):
     feed.deliver(dash(-500, vid=3), end=True)
     assert_rows(fined(), [(1,), (2,)])
     assert sum(batch.stateOperators[0].numRowsDroppedByWatermark for batch in feed.queries[0].recentProgress) > 0
+    assert caplog.text.count("behind the watermark were dropped") == 1
 
 
 def test_every_zone_closes_by_its_own_gap_and_at_the_end(spark, feed_to):
@@ -173,10 +174,10 @@ def test_one_failing_query_stops_the_others(feed_to):
 
 def test_a_replay_delivers_every_row_once_and_in_order(spark):
     recording = table(spark, [report(step % 50) for step in range(200)])
-    replay = Replay(recording, "time_s", deliveries=4)
     sizes = []
-    for is_last in replay.deliveries():
-        delivered = spark.read.parquet(replay.path).collect()
-        assert_rows(delivered, recording.where(recording.time_s <= max(row.time_s for row in delivered)))
-        sizes.append((len(delivered), is_last))
+    with replay(recording, "time_s", deliveries=4) as feed:
+        for is_last in feed.deliveries():
+            delivered = spark.read.parquet(feed.path).collect()
+            assert_rows(delivered, recording.where(recording.time_s <= max(row.time_s for row in delivered)))
+            sizes.append((len(delivered), is_last))
     assert sizes == [(48, False), (100, False), (148, False), (200, True)]

@@ -80,13 +80,15 @@ def test_both_paths_are_required(spark, job, paths):
 
 def test_the_stream_resumes_and_closes_open_sessions_only_when_told(spark, tmp_path, out):
     inbox = tmp_path / "in"
-    write_lines(inbox / "1", LINES[:25] + BAD_LINES)
-    main(["stream-traffic-control", str(inbox), str(out)])
+    command = ["stream-traffic-control", str(inbox), str(out), "--horizon", "1000000"]
+    wild_clock = "1700000000,99,0,0,1,0,54,285120"
+    write_lines(inbox / "1", [*LINES[:25], wild_clock, *BAD_LINES])
+    main(command)
     assert results_in(out) == {**RESULTS, "avgspeedfines.csv": [], "accidents.csv": []}
 
     os.utime(write_lines(inbox / "2", LINES[25:-2]), (0, os.path.getmtime(inbox / "1")))
     write_lines(inbox / "3", LINES[-2:])
-    main(["stream-traffic-control", str(inbox), str(out), "--final", "--max-files", "1"])
+    main([*command, "--final", "--max-files", "1"])
     assert results_in(out) == RESULTS
     assert lines_of(out / "rejected") == BAD_LINES
 
