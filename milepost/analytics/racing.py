@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from milepost.detectors import avg_speed_fines
 from milepost.functions.columns import all_of, bucket, buckets_between, wide
 from milepost.operators.graphs import with_components
-from milepost.operators.joins import balanced_join
+from milepost.operators.joins import balanced_join, never_broadcast
 from milepost.rules import ZoneRule
 from milepost.schema import ROAD
 from milepost.sources.scratch import materialize
@@ -110,4 +110,4 @@ def _close_together(left: DataFrame, right: DataFrame, runs: Sequence[str], with
         *[bucket(time_s, cell_s).alias(cell) for time_s, cell in zip(times, cells)],
     )
     close = all_of(F.abs(F.col("a_times")[axis] - F.col("b_times")[axis]) <= within_s for axis in range(len(times)))
-    return balanced_join(seekers, sought, ["roads", *cells]).where(close)
+    return balanced_join(never_broadcast(seekers), sought, ["roads", *cells]).where(close)

@@ -8,6 +8,7 @@ from milepost.functions.clock import hour_of_day, window_start
 from milepost.functions.columns import known, one_if, wide
 from milepost.functions.speed import mph
 from milepost.operators.graphs import with_components, with_node_ids
+from milepost.operators.joins import never_broadcast
 from milepost.operators.ordered import split_by_hour, with_running
 from milepost.operators.percentiles import distribution
 from milepost.operators.sessions import as_span, sessionize
@@ -102,7 +103,7 @@ def jam_regions(
         (F.col("window_s") + F.col("step")[1] * window_s).alias("window_s"),
         F.col("node").alias("src"),
     )
-    edges = adjacent.join(cells.select(*cell, F.col("node").alias("dst")), cell)
+    edges = never_broadcast(adjacent).join(cells.select(*cell, F.col("node").alias("dst")), cell)
     return (
         with_components(cells, edges)
         .groupBy(*ROAD, "component")

@@ -5,13 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Some 50 MB of rows that hold a handful of numbers.
-MAX_BROADCAST_ROWS = 500_000
+# Some 100 MB of rows that hold a handful of numbers.
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Count the rows, and mark them for a broadcast join if they are few and for a shuffle join if not."""
-    return F.broadcast(rows) if rows.count() <= max_rows else rows.hint("merge")
+    return F.broadcast(rows) if rows.count() <= max_rows else never_broadcast(rows)
+
+
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark the rows for a shuffle join. Exploded rows need this, as Spark sizes them by what they were made from."""
+    return rows.hint("merge")
 
 
 def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

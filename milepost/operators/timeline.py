@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.columns import Measures, bucket, buckets_between, merged, wide
-from milepost.operators.joins import balanced_join
+from milepost.operators.joins import balanced_join, broadcast_if_small, never_broadcast
 from milepost.operators.ordered import split_by_hour, with_running
 
 _BLOCK_S = 300
@@ -45,7 +45,7 @@ def join_seconds(periods: DataFrame, seconds: DataFrame, keys: Sequence[str]) ->
     """
     in_blocks = seconds.withColumn("block", bucket("time_s", _BLOCK_S))
     covered = F.col("time_s").between(F.col("first_s"), F.col("last_s"))
-    return balanced_join(_per_block(periods), in_blocks, [*keys, "block"]).where(covered).drop("block")
+    return balanced_join(never_broadcast(_per_block(periods)), in_blocks, [*keys, "block"]).where(covered).drop("block")
 
 
 def totals_within(periods: DataFrame, events: DataFrame, keys: Sequence[str], measures: Measures) -> DataFrame:
@@ -56,8 +56,8 @@ def totals_within(periods: DataFrame, events: DataFrame, keys: Sequence[str], me
     """
     period = [*keys, "first_s", "last_s"]
     asked = periods.select(*period)
-    in_blocks = events.withColumn("block", bucket("time_s", _BLOCK_S))
-    nearby = balanced_join(in_blocks, _per_block(asked).select(*keys, "block"), [*keys, "block"], "left_semi")
+    blocks = broadcast_if_small(_per_block(asked).select(*keys, "block"))
+    nearby = balanced_join(events.withColumn("block", bucket("time_s", _BLOCK_S)), blocks, blocks.columns, "left_semi")
     seconds = nearby.groupBy(*keys, "time_s").agg(*merged(measures))
     totals = join_seconds(asked.distinct(), seconds, keys).groupBy(*period).agg(*merged(measures))
     return balanced_join(periods, totals, period, "left")

@@ -30,16 +30,11 @@ class StoredTable:
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str,
-        partition_by: str | None = None,
-        keep_history: bool = True,
+        self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None, keep_history: bool = True
     ) -> None:
         self._spark = spark
         self._path = path
-        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._schema = StructType.fromDDL(schema)
         self._partition_by = partition_by
         self._keep_history = keep_history
         self._written: set[str] = set()

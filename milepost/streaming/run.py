@@ -82,7 +82,10 @@ class StreamRun:
         return StoredTable(self.spark, self._state(name), schema, keep_history=False)
 
     def append(self, rows: DataFrame, name: str, file_format: str = "parquet") -> StreamingQuery:
-        """Append the rows to `<output_folder>/<name>`, each exactly once. Only Spark knows which files there count."""
+        """Append the rows to `<output_folder>/<name>`, each exactly once.
+
+        Read the folder with Spark, which skips the files that a failed batch may have left there.
+        """
         self._readers[name] = self.spark.read.format(file_format).schema(rows.schema)
         return self._start(rows.writeStream.format(file_format).option("path", self._output(name)), name)
 
