@@ -1,17 +1,16 @@
-"""How standstills relate to each other and to the traffic that approaches them."""
+"""How standstills relate to each other."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.analytics.safety import ACCIDENT_COLUMNS
-from milepost.detectors.stops import is_moving
-from milepost.functions.columns import bucket, buckets_between, known, wide
+from milepost.detectors.stops import ACCIDENT_COLUMNS
+from milepost.functions.columns import known, wide
 from milepost.operators.graphs import with_components, with_node_ids, with_roots
-from milepost.operators.joins import balanced_join, broadcast_if_small
-from milepost.operators.proximity import with_neighbours
+from milepost.operators.joins import balanced_join
+from milepost.operators.proximity import neighbour_ahead, with_neighbours
 from milepost.operators.sessions import as_span, session_slots, slot_of
-from milepost.rules import RunRule, WarningRule
-from milepost.schema import EAST, ROAD, SPOT, WEST
+from milepost.rules import RunRule
+from milepost.schema import ROAD, SPOT
 from milepost.sources.scratch import materialize
 
 
@@ -74,7 +73,7 @@ def secondary_accident_chains(accidents: DataFrame, within_m: int = 2000) -> Dat
     )
     links = (
         with_neighbours(_beginnings(nodes), standing, ROAD, within_m)
-        .select("node", _ahead()["label"]["node"].alias("parent"))
+        .select("node", neighbour_ahead()["label"]["node"].alias("parent"))
         .where(known("parent"))
     )
     described = {name: f"root_{name}" for name in ("vid", "pos", "start_s")}
@@ -84,36 +83,9 @@ def secondary_accident_chains(accidents: DataFrame, within_m: int = 2000) -> Dat
     )
 
 
-def accident_warnings(reports: DataFrame, alerts: DataFrame, rule: WarningRule = WarningRule()) -> DataFrame:
-    """One warning per moving report with a fresh alert on the road ahead, with the distance to the nearest."""
-    columns = ["report_id", "time_s", "vid", *ROAD, "pos"]
-    moving = reports.where(is_moving() & F.col("dir").isin(EAST, WEST) & known("xway", "pos")).select(*columns)
-    fresh = alerts.withColumns({"first_s": F.col("time2"), "last_s": wide("time2") + rule.live_s, "label": F.lit(0)})
-    # Most reports are nowhere near an alert. A coarse grid drops them before anything is shuffled.
-    west_end = wide("pos") - F.when(F.col("dir") == EAST, rule.reach_m).otherwise(0)
-    warned_tiles = (
-        fresh.withColumn("stretch", F.explode(buckets_between(west_end, west_end + rule.reach_m, rule.reach_m)))
-        .select(*ROAD, "stretch", F.explode(buckets_between(F.col("first_s"), F.col("last_s"), 60)).alias("minute"))
-        .distinct()
-    )
-    tiled = moving.withColumns({"stretch": bucket("pos", rule.reach_m), "minute": bucket("time_s", 60)})
-    approaching = balanced_join(tiled, broadcast_if_small(warned_tiles), warned_tiles.columns, "left_semi")
-    return (
-        with_neighbours(approaching, fresh, ROAD, rule.reach_m)
-        .select(*columns, _ahead()["distance_m"].alias("distance_m"))
-        .where(known("distance_m"))
-        .distinct()
-    )
-
-
 def _as_nodes(accidents: DataFrame) -> DataFrame:
     return with_node_ids(accidents.select(*ACCIDENT_COLUMNS), [*ROAD, "start_s", "pos", "vid"])
 
 
 def _beginnings(nodes: DataFrame) -> DataFrame:
     return nodes.select("node", *ROAD, "pos", F.col("start_s").alias("time_s"))
-
-
-def _ahead() -> Column:
-    """The neighbour in the direction of travel; none for an unknown direction."""
-    return F.when(F.col("dir") == EAST, F.col("above")).when(F.col("dir") == WEST, F.col("below"))

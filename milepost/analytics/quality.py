@@ -146,10 +146,12 @@ def speed_sensor_check(reports: DataFrame, max_step_s: int = MAX_SILENCE_S) -> D
 
 
 def _steps(reports: DataFrame, keys: list[str], remembered: str) -> DataFrame:
-    """Each distinct report with the distance and time since the key's previous one, and one more of its columns."""
+    """Each report with the distance and time since the key's previous one, and one more of that one's columns.
+
+    Copies need not be removed: each only adds a step of no distance and no time.
+    """
     columns = dict.fromkeys([*keys, *TIME_ORDER, "pos", remembered])
     pieces = split_large_groups(reports.where(known(*keys, "pos")).select(*columns), keys, TIME_ORDER)
-    distinct = drop_copies(pieces, keys, TIME_ORDER)
-    return with_previous(distinct, keys, TIME_ORDER, ["time_s", "pos", remembered]).withColumns(
+    return with_previous(pieces, keys, TIME_ORDER, ["time_s", "pos", remembered]).withColumns(
         {"distance_m": F.abs(wide("pos") - previous("pos")), "elapsed_s": wide("time_s") - previous("time_s")}
     )

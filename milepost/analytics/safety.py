@@ -4,17 +4,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.detectors.radar import is_speeding
-from milepost.detectors.stops import is_moving
+from milepost.detectors.stops import ACCIDENT_COLUMNS, is_moving
 from milepost.functions.columns import known, merged, one_if, wide
 from milepost.operators.joins import balanced_join
 from milepost.operators.ordered import split_by_hour, with_running
 from milepost.operators.timeline import totals_as_of, totals_within
 from milepost.rules import SPEED_LIMIT, RunRule
-from milepost.schema import ROAD, SEGMENT, VEHICLE_AT_SPOT, VEHICLE_ON_ROAD
+from milepost.schema import ROAD, SEGMENT, VEHICLE_ON_ROAD
 from milepost.sources.scratch import materialize
 
-ACCIDENT_COLUMNS = (*VEHICLE_AT_SPOT, "start_s", "end_s")
-
 
 def speeding_before_accidents(
     accidents: DataFrame, reports: DataFrame, lookback_s: int = 600, speed_limit: int = SPEED_LIMIT

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from milepost.functions.columns import bucket, wide
 
+MINUTE_S = 60
 HOUR_S = 3600
 DAY_S = 86400
 

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from milepost.detectors.zone import EXTENTS, fined_passes, with_extents, zone_reports
 from milepost.functions.clock import day_no
-from milepost.operators.joins import balanced_join
+from milepost.operators.joins import balanced_join, broadcast_if_small
 from milepost.operators.sessions import sessionize
 from milepost.rules import ZoneRule
 from milepost.schema import REPORT_FIELDS, REPORT_VALUES_SCHEMA, VEHICLE_ON_ROAD
-from milepost.sources.scratch import materialize
+from milepost.sources.scratch import materialize, temporary_table
 from milepost.sources.stored_table import StoredTable
 
 
@@ -44,22 +44,26 @@ class ReportStore:
 
     def apply_revisions(self, revisions: DataFrame) -> None:
         """Insert, update and delete reports. Only days that hold a changed report are written again."""
+        with temporary_table(self._newer_than_stored(revisions), "changes") as changes:
+            # At most one value per day of the table, and null for insertions.
+            old_days = {row.old_day for row in changes.select("old_day").distinct().collect()}
+            if old_days:
+                untouched = self._table.read(old_days).join(changes, "report_id", "left_anti")
+                changed = changes.drop("old_day").withColumn("day_no", day_no("time_s"))
+                self._table.replace(untouched.unionByName(changed), partitions=old_days)
+
+    def _newer_than_stored(self, revisions: DataFrame) -> DataFrame:
+        """The revisions that take effect, each with the `old_day` in which its report is stored, if it is."""
         stamp = F.struct("revised_s", "revision_id")
-        stored = self._table.read().select("report_id", stamp.alias("stored_stamp"), F.col("day_no").alias("old_day"))
-        changes = materialize(
+        meant = self._table.read().join(broadcast_if_small(revisions.select("report_id").distinct()), "report_id")
+        stored = meant.select("report_id", stamp.alias("stored_stamp"), F.col("day_no").alias("old_day"))
+        return (
             latest_revisions(revisions)
             .withColumnRenamed("arrived_s", "revised_s")
             .join(stored, "report_id", "left")
             .where(F.col("stored_stamp.revision_id").isNull() | (stamp > F.col("stored_stamp")))
-            .drop("stored_stamp"),
-            "changes",
+            .drop("stored_stamp")
         )
-        # At most one value per day of the table, and null for insertions.
-        old_days = {row.old_day for row in changes.select("old_day").distinct().collect()}
-        if old_days:
-            untouched = self._table.read(old_days).join(changes, "report_id", "left_anti")
-            changed = changes.drop("old_day").withColumn("day_no", day_no("time_s"))
-            self._table.replace(untouched.unionByName(changed), partitions=old_days)
 
 
 def fine_changes(reports: DataFrame, revisions: DataFrame, zone: ZoneRule = ZoneRule()) -> DataFrame:

@@ -81,10 +81,7 @@ def previous(name: str, steps: int = 1) -> Column:
 def with_previous(
     pieces: DataFrame, keys: Sequence[str], order: Sequence[str], names: Sequence[str], depth: int = 1
 ) -> DataFrame:
-    """`lag` of the named columns by 1 to `depth` rows; read the results with `previous`.
-
-    No two rows of a group may be equal in `order`.
-    """
+    """`lag` of the named columns by 1 to `depth` rows; read the results with `previous`."""
 
     def lags(window: WindowSpec) -> dict[str, Column]:
         return {
@@ -102,7 +99,8 @@ def with_previous(
         }
     )
     near_cuts = marked.where(F.col(_IS_SPLIT) & (F.col("after_cut") | F.col("before_cut")))
-    mended = near_cuts.withColumns(lags(Window.partitionBy(*keys).orderBy(*order))).where("after_cut")
+    in_group = Window.partitionBy(*keys).orderBy(*order, F.desc("after_cut"))
+    mended = near_cuts.withColumns(lags(in_group)).where("after_cut")
     return marked.where(~F.col("after_cut")).unionByName(mended).drop("after_cut", "before_cut")
 
 

@@ -9,6 +9,7 @@ from milepost.functions.columns import bucket, buckets_between, wide
 from milepost.operators.joins import balanced_join
 from milepost.operators.search import with_rank
 from milepost.operators.timeline import join_seconds
+from milepost.schema import EAST, WEST
 
 
 def with_neighbours(points: DataFrame, occupants: DataFrame, keys: Sequence[str], reach_m: int) -> DataFrame:
@@ -51,3 +52,8 @@ def with_neighbours(points: DataFrame, occupants: DataFrame, keys: Sequence[str]
     return ranked.withColumns(
         {"below": occupant(last_below, reach_m), "level": occupant(last, 0), "above": occupant(last + 1, reach_m)}
     ).drop("cell", "positions", "labels", "rank")
+
+
+def neighbour_ahead() -> Column:
+    """After `with_neighbours`, the one in the point's direction of travel; null for an unknown `dir`."""
+    return F.when(F.col("dir") == EAST, F.col("above")).when(F.col("dir") == WEST, F.col("below"))

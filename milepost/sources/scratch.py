@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from milepost.session import is_local
 from milepost.sources.filesystem import StoragePath
 
-# Files that are read only once or twice do not repay the building of dictionaries.
-QUICK_WRITE = {"parquet.enable.dictionary": "false"}
+# Files that are read only once or twice do not repay the building of dictionaries, and small row groups
+# let many tasks share the reading of what a few have written.
+SCRATCH_OPTIONS = {"parquet.enable.dictionary": "false", "parquet.block.size": str(4 * 2**20)}
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -47,7 +48,7 @@ def temporary_table(rows: DataFrame, label: str) -> Iterator[DataFrame]:
 
 
 def _stored_in(folder: str, rows: DataFrame) -> DataFrame:
-    rows.write.options(**QUICK_WRITE).mode("append").parquet(folder)
+    rows.write.options(**SCRATCH_OPTIONS).mode("append").parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from milepost.analytics.incidents import accident_warnings
+from milepost.analytics.hazards import accident_warnings, hazards
 from milepost.detectors.stops import accident_alerts, is_stopped
 from milepost.functions.columns import known
 from milepost.rules import RunRule, WarningRule
@@ -50,10 +50,10 @@ def start_accident_warnings(
 
         usable = both.where(F.col("held") | unsettled)
         due = usable.where(unsettled & complete)
-        with cached(accident_alerts(usable, stop)) as alerts:
+        with cached(hazards(accident_alerts(usable, stop), warning)) as live:
             run_together(
                 run.spark,
-                lambda: warnings.append(accident_warnings(due, alerts, warning), batch_no),
+                lambda: warnings.append(accident_warnings(due, live, warning), batch_no),
                 lambda: pending.replace(usable.where(~complete | still_counts), batch_no),
             )
 

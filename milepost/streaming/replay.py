@@ -13,7 +13,7 @@ from milepost.operators.ordered import sorted_sample
 from milepost.operators.search import with_rank
 from milepost.session import shuffle_partitions
 from milepost.sources.filesystem import StoragePath
-from milepost.sources.scratch import QUICK_WRITE, temporary_folder
+from milepost.sources.scratch import SCRATCH_OPTIONS, temporary_folder
 from milepost.streaming.run import StreamJob, StreamRun
 
 _MIN_DELIVERIES = 3
@@ -68,7 +68,7 @@ def replay(
     cuts = _cuts(clocked, deliveries or _deliveries_for(recording))
     numbered = with_rank(clocked, "delivery", F.lit(cuts).cast("array<long>"), F.col("replay_clock"), len(cuts))
     with temporary_folder(spark, "replay") as folder:
-        writer = numbered.drop("replay_clock").write.options(**QUICK_WRITE).partitionBy("delivery")
+        writer = numbered.drop("replay_clock").write.options(**SCRATCH_OPTIONS).partitionBy("delivery")
         writer.save(f"{folder}/waiting", file_format)
         yield Feed(spark, folder, recording.schema, file_format)
 

@@ -13,11 +13,11 @@ from milepost.models.anomalies import traffic_anomaly_scores
 from milepost.models.driving_styles import driving_styles, speed_profiles
 from milepost.models.stop_causes import CAUSES, classify_stops
 from milepost.models.tracks import avg_speed_fines_per_car, with_tracks
-from milepost.models.travel_time import pass_features
+from milepost.models.travel_time import pass_features, predict_travel_times
 from milepost.plans import learning
 from milepost.plans.learning import TRAIN_BEFORE_S
 from milepost.sources.tables import read_reports, read_table
-from tests.support import assert_rows, connect, report, table
+from tests.support import assert_rows, connect, dash, report, standstill, table
 
 
 @pytest.fixture(scope="module")
@@ -45,6 +45,32 @@ def test_stop_causes_are_learned_without_the_later_labels(spark, data_dir):
     assert (predicted.predicted[truth.index] == truth).mean() >= (truth == earlier.cause.mode()[0]).mean() + 0.25
 
 
+def test_plain_stops_are_told_apart_and_entries_without_reports_still_get_a_cause(spark):
+    looks = {"crash": (80, 1, 12), "breakdown": (30, 4, 12), "queue": (15, 1, 3)}
+    reports, log = [], []
+    for vid in range(45):
+        cause, start_s = CAUSES[vid % 3], 5000 * vid
+        spd, lane, beats = looks[cause]
+        stop = standstill(range(start_s, start_s + 30 * beats, 30), vid, lane=lane)
+        reports += [report(start_s - 30, vid, spd=spd), report(start_s - 5, vid, spd=255), *stop, stop[0]]
+        log.append((vid, start_s + 30, vid, 0, 0, 0, cause, None))
+    log += [(100, 0, None, 0, None, None, "Crash", None), (101, 10**6, None, 77, None, None, None, None)]
+
+    predictions = classify_stops(table(spark, log, "patrol_log"), table(spark, reports), train_before_s=5000 * 39)
+    predicted = {row.log_id: row.predicted for row in predictions.collect()}
+    assert predicted.pop(101) in CAUSES
+    assert predicted == {vid: CAUSES[vid % 3] for vid in range(39, 45)}
+
+
+@pytest.mark.parametrize(("earlier_passes", "expected_s"), [(0, 21_960 * MPH_PER_M_PER_S / 50), (5, 100)])
+def test_the_steady_travel_time_is_corrected_only_by_earlier_passes(spark, earlier_passes, expected_s):
+    earlier = [row for vid in range(earlier_passes) for row in dash(0, vid)]
+    unfinished = dash(990, vid=7, seconds=10)
+    reports = table(spark, earlier * 2 + unfinished + dash(1000, vid=8) + [report(1000, vid=8, pos=None)])
+    (prediction,) = predict_travel_times(reports, train_before_s=1000).collect()
+    assert (prediction.vid, prediction.predicted_s) == (8, pytest.approx(expected_s, rel=1e-3))
+
+
 def test_travel_times_are_predicted_far_better_than_by_the_median(spark, data_dir):
     predictions = learning.zone_travel_time_model(spark, data_dir).toPandas()
     passes = zone_passes(read_reports(spark, data_dir)).toPandas()
@@ -106,6 +132,20 @@ def test_an_unusual_slowdown_is_flagged_and_the_daily_rush_hour_is_not(spark):
     assert_rows(scores.where("anomalous").select("seg", "window_s"), incident)
 
 
+def test_the_usual_speed_blends_other_days_with_the_network(spark):
+    speeds = np.random.default_rng(5).integers(10, 100, size=(4, 3))
+    reports = [report(86_400 * (day - 1), spd=int(spd), seg=seg) for (seg, day), spd in np.ndenumerate(speeds)]
+    scores = traffic_anomaly_scores(table(spark, reports * 2)).collect()
+    assert len(scores) == speeds.size
+    for cell in scores:
+        other_days = np.delete(speeds[cell.seg], cell.window_s // 86_400 + 1)
+        evidence = np.concatenate([other_days, speeds.ravel()])
+        weights = [1] * len(other_days) + [3 / speeds.size] * speeds.size
+        usual = np.average(evidence, weights=weights)
+        spread = np.sqrt(np.average((evidence - usual) ** 2, weights=weights))
+        assert (cell.usual_spd, cell.score) == pytest.approx((usual, (usual - cell.mean_spd) / spread))
+
+
 def test_tracks_recover_the_real_vehicles_after_their_ids_are_erased(spark, data_root):
     real = read_reports(spark, str(data_root / "sf0.01")).where("vid <> 0")
     erased = real.withColumn("car", real.vid).withColumn("vid", F.lit(0).cast("long"))

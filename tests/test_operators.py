@@ -84,6 +84,13 @@ def test_windows_over_split_groups(spark, rng, size, copies):
     assert_rows(with_running(pieces, keys, order, {"value": F.sum}).select("id", "value"), sums)
 
 
+def test_copies_at_a_cut_each_take_up_a_place(spark):
+    rows = frame(spark, [(time_s,) for time_s in range(30) for _ in range(20)], "time_s int")
+    lagged = with_previous(split_large_groups(rows, [], ["time_s"]), [], ["time_s"], ["time_s"], depth=2)
+    times = sorted(row.time_s for row in rows.collect())
+    assert_rows(lagged.select("time_s", previous("time_s", 2)), zip(times, [None, None, *times]))
+
+
 @pytest.mark.parametrize("size", [0, 1, 7, 8])
 def test_rank(spark, size):
     evens = F.lit(list(range(0, 2 * size, 2))).cast("array<long>")

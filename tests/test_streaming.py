@@ -146,6 +146,22 @@ def test_a_warning_waits_for_an_alert_of_its_own_second_and_remembers_earlier_on
     assert_rows(warnings_table(feed.run).read().select("vid", "distance_m"), [(2, 600), (3, 1)])
 
 
+def test_warnings_wait_for_the_chosen_delay_and_no_longer(feed_to):
+    feed = feed_to(partial(start_accident_warnings, delay_s=100))
+    feed.deliver([*standstill([0, 30, 60]), report(120, vid=2, pos=400), report(190, vid=9, pos=9000)])
+    feed.deliver([*standstill([90]), report(225, vid=9, pos=9900)])
+    feed.deliver([report(124, vid=3, pos=400), report(125, vid=4, pos=400)], end=True)
+    assert_rows(warnings_table(feed.run).read().select("vid"), [(2,), (4,)])
+
+
+def test_a_traffic_window_is_written_once_no_punctual_report_can_change_it(feed_to):
+    feed = feed_to(jobs.start_segment_traffic)
+    feed.deliver([report(-300, vid=1, spd=91), report(-1, vid=1, spd=None), report(239, vid=9, arrived_s=119)])
+    assert feed.run.read("segment_traffic").isEmpty()
+    feed.deliver([report(-1, vid=2, spd=0, arrived_s=119), report(-1, vid=3, arrived_s=120), report(241, vid=9)])
+    assert_rows(feed.run.read("segment_traffic"), [(0, 0, 0, -300, 3, 2, 1, 1, 45.5)])
+
+
 def test_copies_are_removed_however_far_apart_they_arrive(feed_to):
     feed = feed_to(tables.start_report_dedup)
     feed.deliver([report(0, spd=None, report_id=8, arrived_s=1), report(0, spd=None, report_id=5, arrived_s=2)])
