@@ -56,7 +56,7 @@ def totals_within(periods: DataFrame, events: DataFrame, keys: Sequence[str], me
     """
     period = [*keys, "first_s", "last_s"]
     asked = periods.select(*period)
-    blocks = broadcast_if_small(_per_block(asked).select(*keys, "block"))
+    blocks = broadcast_if_small(_per_block(asked).select(*keys, "block").distinct())
     nearby = balanced_join(events.withColumn("block", bucket("time_s", _BLOCK_S)), blocks, blocks.columns, "left_semi")
     seconds = nearby.groupBy(*keys, "time_s").agg(*merged(measures))
     totals = join_seconds(asked.distinct(), seconds, keys).groupBy(*period).agg(*merged(measures))

@@ -66,6 +66,9 @@ class StoragePath:
 
     def replace(self, target: str) -> None:
         """Rename this file to `target`, taking the place of a file of that name."""
+        if not StoragePath(self._spark, target).exists():
+            self.move_to(target)
+            return
         rename = self._hadoop("fs.Options$Rename")
         options = self._spark.sparkContext._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE

@@ -1,4 +1,4 @@
-"""What keeps the queries fast on a cluster: the shape of their plans and the spread of hot keys."""
+"""What the queries need on a cluster: lean plans, well-spread hot keys and recovery from lost executors."""
 
 import re
 
@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from milepost.operators.joins import balanced_join
 from milepost.operators.ordered import split_large_groups
-from milepost.plans import detection, enforcement
-from tests.support import executed_plan, session_with
+from milepost.plans import detection, enforcement, quality, safety
+from tests.support import assert_rows, executed_plan, session_with
 
 
 @pytest.mark.parametrize(
@@ -61,3 +61,15 @@ def test_a_skewed_join_is_split_even_between_two_aggregations_on_its_key(spark):
     rows = session_with(spark, settings).range(0, 20_000, 1, 4).withColumn("key", key)
     joined = balanced_join(rows, rows.groupBy("key").agg(F.min("id").alias("least")), ["key"])
     assert "skew=true" in executed_plan(joined.groupBy("key").agg(F.max(F.col("id") - F.col("least"))))
+
+
+@pytest.mark.parametrize("query", [quality.position_jumps, safety.accident_clusters])
+def test_a_result_is_rebuilt_after_losing_all_that_executors_hold(spark, data_root, query):
+    result = query(spark, str(data_root / "sf0.001"))
+    before = result.collect()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for held in spark._jsc.getPersistentRDDs().values():
+        held.unpersist(True)
+    assert before
+    assert_rows(result, before)
