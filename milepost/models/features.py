@@ -12,6 +12,7 @@ _MISSING = -1.0
 
 
 def feature_vector(values: Iterable[Column]) -> Column:
+    """The values as one vector, with a stand-in for those that are null."""
     return array_to_vector(F.array(*[F.coalesce(value.cast("double"), F.lit(_MISSING)) for value in values]))
 
 

@@ -61,7 +61,9 @@ class StoragePath:
 
     def move_to(self, target: str) -> None:
         """Rename to a path that does not exist yet."""
-        if not self._system.rename(self._path, self._hadoop("fs.Path")(target)):
+        destination = self._hadoop("fs.Path")(target)
+        self._system.mkdirs(destination.getParent())
+        if not self._system.rename(self._path, destination):
             raise OSError(f"could not move {self} to {target}")
 
     def replace(self, target: str) -> None:

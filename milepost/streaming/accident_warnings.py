@@ -38,8 +38,8 @@ def start_accident_warnings(
     pending = run.state_table("pending_reports", pending_schema)
 
     def settle(batch: DataFrame, batch_no: int) -> None:
-        held = pending.read(before=batch_no)
-        both = batch.withColumn("held", F.lit(False)).unionByName(held.withColumn("held", F.lit(True)), True)
+        held = pending.read(before=batch_no).withColumn("held", F.lit(True))
+        both = batch.withColumn("held", F.lit(False)).select(*held.columns).unionByName(held)
         clock = F.col("clock_s")
         was_newest_s, newest_s = both.agg(F.max(F.when(F.col("held"), clock)), F.max(clock)).first()
         if newest_s is None:

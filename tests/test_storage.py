@@ -6,7 +6,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from milepost.sources.scratch import materialize, scratch_folder
+from milepost.sources.filesystem import StoragePath
+from milepost.sources.scratch import materialize, scratch_folder, temporary_folder
 from milepost.sources.stored_table import StoredTable
 from tests.support import assert_rows, frame
 
@@ -57,6 +58,22 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(file.startswith(Path(spark.conf.get("spark.checkpoint.dir")).as_uri()) for file in stored.inputFiles())
 
 
+def test_a_temporary_folder_goes_even_if_its_block_fails(spark):
+    with pytest.raises(ZeroDivisionError), temporary_folder(spark, "numbers") as folder:
+        assert Path(folder).is_dir()
+        raise ZeroDivisionError
+    assert not Path(folder).exists()
+    assert Path(folder).parent.exists()
+
+
+def test_moving_into_a_new_folder_renames_instead_of_copying(spark, tmp_path):
+    source, target = tmp_path / "file", tmp_path / "new" / "file"
+    source.write_text("content")
+    inode = source.stat().st_ino
+    StoragePath(spark, str(source)).move_to(str(target))
+    assert target.stat().st_ino == inode
+
+
 def test_a_single_machine_needs_no_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
     chosen = []
