@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.llm.decontamination import find_contamination
+from milepost.llm.katz import fit_katz, score_texts
+from milepost.llm.kneser_ney import fit_kneser_ney, keep_by_quantile, perplexities, trusted_texts
 from milepost.llm.license_templates import FAMILY_NAMES, TEMPLATES
 from milepost.llm.licenses import scan_licenses
 from milepost.llm.near_duplicates import find_near_duplicates
@@ -17,9 +19,41 @@ from milepost.llm.packing import pack_sequences
 from milepost.llm.quality_rules import fit_quality_rules, judge_quality
 from milepost.llm.repeated_spans import remove_repeated_spans
 from milepost.llm.tables import read_table
+from milepost.llm.url_filter import UrlRule, filter_urls, url_path
+from milepost.operators.joins import balanced_join
+from milepost.sources.scratch import temporary_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
+FOLDS, HELD_OUT_FOLD = 7, 2
+URL_RULES = (
+    UrlRule("net", "/", allow=False),
+    UrlRule("example.net", "/en/", allow=True),
+    UrlRule("example.com", "/de/", allow=False),
+    UrlRule("org", "/fr/", allow=True),
+)
+
+
+def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's perplexity under a model of trusted text, and whether it is low enough for its language."""
+    docs = read_table(spark, data_dir, "documents")
+    with temporary_table(trusted_texts(docs, read_table(spark, data_dir, "labels")), "trusted") as trusted:
+        model = fit_kneser_ney(trusted)
+    return keep_by_quantile(perplexities(docs, model))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to allow each page's URL.
+
+    The last number in a page's path is the id of the document that it shows, whose labels it takes: it is bad if that
+    is of low quality or toxic.
+    """
+    pages = read_table(spark, data_dir, "pages")
+    shown = F.regexp_extract(url_path(F.col("url")), "/([0-9]+)[^0-9]*$", 1).try_cast("long")
+    bad = (F.col("quality") == 0) | (F.col("toxic") == 1)
+    labels = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(F.max(bad).alias("bad"))
+    labelled = balanced_join(pages.select("url", shown.alias("doc_id")), labels, ["doc_id"])
+    return filter_urls(pages, labelled, URL_RULES)
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +66,17 @@ def deduplicated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_spans(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a trigram model of the corpus, from which one document in seven is held out."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(HELD_OUT_FOLD)
+    model = fit_katz(docs.where(~held_out))
+    train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
+    return score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses of each document. The `base` columns and word places count only the bare names of families."""
     families = [TEMPLATES.index(template) for template in FAMILY_NAMES]
