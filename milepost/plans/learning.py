@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milepost.detectors.zone import zone_reports
 from milepost.functions.clock import DAY_S
 from milepost.models import anomalies
 from milepost.models.driving_styles import driving_styles, speed_profiles
@@ -41,4 +40,4 @@ def shared_id_track_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def untangled_avg_speed_fines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average-speed fines per car rather than per vehicle id, after untangling the ids that cars share."""
-    return avg_speed_fines_per_car(with_tracks(zone_reports(read_reports(spark, data_dir))))
+    return avg_speed_fines_per_car(with_tracks(read_reports(spark, data_dir)))
