@@ -6,8 +6,11 @@ their number grows with the square of the traffic, so they are not listed:
 
 * vehicles with a single fine cannot be linked and are dropped;
 * vehicles with identical fines form a *convoy*, which is matched once for all its members;
-* a convoy with few fines is matched on two of them at a time, so that only near-links ever meet;
-* only vehicles with too many fines for that are matched fine by fine.
+* a convoy is matched on two of its fines at a time, so that only near-links ever meet;
+* only where a count of the traffic around its fines shows that to be the dearer way, as for an id that
+  thousands of cars share, is it matched fine by fine.
+
+So a convoy never costs more than the pairs of its own fines, however dense the traffic is.
 """
 
 from collections.abc import Sequence
@@ -16,32 +19,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.detectors import avg_speed_fines
-from milepost.functions.columns import all_of, bucket, buckets_between, wide
+from milepost.functions.columns import all_of, buckets_between, wide
 from milepost.operators.graphs import with_components
 from milepost.operators.joins import balanced_join, never_broadcast
 from milepost.rules import ZoneRule
 from milepost.schema import ROAD
 from milepost.sources.scratch import materialize
 
-FEW_FINES = 12
-
 _TIMES = ("time1", "time2")
 
 
 def racing_groups(
-    reports: DataFrame, zone: ZoneRule = ZoneRule(), within_s: int = 20, few_fines: int = FEW_FINES
+    reports: DataFrame, zone: ZoneRule = ZoneRule(), within_s: int = 20, pair_cost: float = 1.0
 ) -> DataFrame:
     """Each linked vehicle with its number of partners and the least `vid` and the size of its group.
 
-    `few_fines` chooses between the two ways of matching and does not change the result.
+    `pair_cost` is what a pair of a convoy's own fines costs, against one meeting with another's fine. It chooses
+    between the two ways of matching and does not change the result.
     """
     if not 0 <= 2 * within_s <= zone.gap_s:
         raise ValueError("within_s must lie between 0 and half the gap, so that a fine joins a vehicle only once")
-    vehicles = materialize(_repeat_speeders(avg_speed_fines(reports, zone), few_fines), "speeders")
-    convoys = vehicles.where(F.col("vid") == F.col("node"))
-    links = materialize(_links(convoys, within_s), "links")
+    members, runs = convoys(avg_speed_fines(reports, zone))
+    evidence = meetings(runs, within_s, pair_cost).groupBy("a", "b").agg(F.sum("joint_runs").alias("joint_runs"))
+    links = materialize(evidence.where(F.col("joint_runs") >= 2), "links")
 
-    members = vehicles.select("vid", "node", "size").distinct()
     sizes = members.where(F.col("vid") == F.col("node")).select("node", "size")
     partners = (
         sizes.withColumn("n_partners", F.col("size") - 1)
@@ -58,56 +59,56 @@ def racing_groups(
     )
 
 
-def _repeat_speeders(avg_fines: DataFrame, few_fines: int) -> DataFrame:
-    """The vehicles with several fines, with the least `vid` (`node`) and the `size` of their convoy.
+def convoys(avg_fines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The vehicles with several fines, with their convoy's least `vid` (`node`) and `size`; and each convoy's runs.
 
-    A vehicle with `few` fines has one row with all of them in `runs`. Any other is a convoy of its own
-    and has one row per fine.
+    A set of fines is known by a 128-bit hash, so no vehicle's fines are ever gathered in one row.
     """
     fines = materialize(avg_fines.select("vid", F.struct(*ROAD, *_TIMES).alias("run")), "fines")
-    repeaters = fines.groupBy("vid").count().where(F.col("count") >= 2)
-    fines = balanced_join(fines, repeaters.select("vid", (F.col("count") <= few_fines).alias("few")), ["vid"])
-
-    occasional = fines.where("few").groupBy("vid", "few").agg(F.sort_array(F.collect_list("run")).alias("runs"))
-    convoys = occasional.groupBy("runs").agg(F.min("vid").alias("node"), F.count("*").alias("size"))
-    frequent = fines.where(~F.col("few")).select(
-        "vid", "few", F.array("run").alias("runs"), F.col("vid").alias("node"), F.lit(1).alias("size")
-    )
-    return balanced_join(occasional, convoys, ["runs"]).unionByName(frequent)
-
-
-def _links(convoys: DataFrame, within_s: int) -> DataFrame:
-    """Each linked pair of convoys once, as structs `a` and `b` of `node` and `size`."""
-    runs = convoys.select(F.struct("node", "size").alias("convoy"), "few", "runs", F.explode("runs").alias("run"))
-    run_pairs = runs.where("few").withColumn("later", F.explode("runs")).where(F.col("run") < F.col("later"))
-    among_few = _close_together(run_pairs, run_pairs, ["run", "later"], within_s).where(F.col("a") < F.col("b"))
-    with_frequent = (
-        _close_together(runs.where(~F.col("few")), runs, ["run"], within_s)
-        .where(F.col("b_has_few") | (F.col("a") < F.col("b")))
-        .groupBy("a", "b")
-        .count()
-        .where(F.col("count") >= 2)
-    )
-    return among_few.select("a", "b").distinct().unionByName(with_frequent.select("a", "b"))
+    signature = F.array(*[F.bit_xor(F.xxhash64(F.lit(half), "run")) for half in range(2)])
+    vehicles = fines.groupBy("vid").agg(F.count("*").alias("n_runs"), signature.alias("signature"))
+    repeaters = vehicles.where(F.col("n_runs") >= 2)
+    leaders = repeaters.groupBy("signature").agg(F.min("vid").alias("node"), F.count("*").alias("size"))
+    members = materialize(balanced_join(repeaters, leaders, ["signature"]).select("vid", "node", "size"), "speeders")
+    runs = balanced_join(fines, members.where(F.col("vid") == F.col("node")), ["vid"])
+    return members, runs.select(F.struct("node", "size").alias("convoy"), "run")
+
+
+def meetings(runs: DataFrame, within_s: int, pair_cost: float = 1.0) -> DataFrame:
+    """One row, with its number of `joint_runs`, each time that convoys `a` and `b` are matched."""
+    runs = materialize(_with_cheaper_way(runs, within_s, pair_cost), "runs")
+    paired = runs.where("by_pairs")
+    later = paired.select("convoy", F.col("run").alias("later"))
+    run_pairs = balanced_join(paired, later, ["convoy"]).where(F.col("run") < F.col("later"))
+    two_at_a_time = _close_together(run_pairs, run_pairs, ["run", "later"], within_s).where(F.col("a") < F.col("b"))
+    one_by_one = _close_together(runs.where(~F.col("by_pairs")), runs, ["run"], within_s)
+    return two_at_a_time.union(one_by_one.where(F.col("by_pairs") | (F.col("a") < F.col("b")))).drop("by_pairs")
+
+
+def _with_cheaper_way(runs: DataFrame, within_s: int, pair_cost: float) -> DataFrame:
+    """Add whether to match the convoy `by_pairs`, from the number of runs in the cells that its own would search."""
+    cell_sizes = _in_cells(runs, ["run"], within_s).groupBy("cell").count()
+    searched = balanced_join(never_broadcast(_in_cells(runs, ["run"], within_s, within_s)), cell_sizes, ["cell"])
+    n_runs = F.count_distinct("run")
+    by_pairs = pair_cost * n_runs * (n_runs - 1) / 2 <= F.sum("count")
+    return balanced_join(runs, searched.groupBy("convoy").agg(by_pairs.alias("by_pairs")), ["convoy"])
 
 
 def _close_together(left: DataFrame, right: DataFrame, runs: Sequence[str], within_s: int) -> DataFrame:
-    """The convoys `a` and `b` of the rows whose named runs are all joint runs, found through a grid over the times."""
-    cell_s = 3 * within_s + 1
-    roads = F.array(*[wide(f"{run}.{name}") for run in runs for name in ROAD]).alias("roads")
+    """The convoys `a` and `b` of the rows whose named runs are all joint runs, and whether `b` goes `by_pairs`."""
+    seekers = _in_cells(left, runs, within_s, within_s).select("cell", "convoy", "times").toDF("cell", "a", "a_times")
+    sought = _in_cells(right, runs, within_s).withColumnRenamed("convoy", "b")
+    axes = range(len(runs) * len(_TIMES))
+    close = all_of(F.abs(F.col("a_times")[axis] - F.col("times")[axis]) <= within_s for axis in axes)
+    matched = balanced_join(never_broadcast(seekers), sought, ["cell"]).where(close)
+    return matched.select("a", "b", "by_pairs", F.lit(len(runs)).alias("joint_runs"))
+
+
+def _in_cells(rows: DataFrame, runs: Sequence[str], within_s: int, reach_s: int = 0) -> DataFrame:
+    """Each row with the `times` of its named runs, once for every `cell` of a grid that is within `reach_s` of them."""
     times = [wide(f"{run}.{name}") for run in runs for name in _TIMES]
-    cells = [f"cell_{axis}" for axis in range(len(times))]
-
-    seekers = left.select(F.col("convoy").alias("a"), roads, F.array(*times).alias("a_times"))
-    for axis, cell in enumerate(cells):
-        time_s = F.col("a_times")[axis]
-        seekers = seekers.withColumn(cell, F.explode(buckets_between(time_s - within_s, time_s + within_s, cell_s)))
-    sought = right.select(
-        F.col("convoy").alias("b"),
-        F.col("few").alias("b_has_few"),
-        roads,
-        F.array(*times).alias("b_times"),
-        *[bucket(time_s, cell_s).alias(cell) for time_s, cell in zip(times, cells)],
-    )
-    close = all_of(F.abs(F.col("a_times")[axis] - F.col("b_times")[axis]) <= within_s for axis in range(len(times)))
-    return balanced_join(never_broadcast(seekers), sought, ["roads", *cells]).where(close)
+    axes = [f"axis_{number}" for number in range(len(times))]
+    for axis, time_s in zip(axes, times):
+        rows = rows.withColumn(axis, F.explode(buckets_between(time_s - reach_s, time_s + reach_s, 3 * within_s + 1)))
+    cell = F.array(*[wide(f"{run}.{name}") for run in runs for name in ROAD], *axes)
+    return rows.withColumns({"cell": cell, "times": F.array(*times)}).drop(*axes)

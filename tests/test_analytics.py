@@ -1,15 +1,16 @@
 """Cases of the studies that the comparison with SQL cannot reach: other parameters and estimates."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from milepost.analytics.enforcement import zone_rule_sweep
-from milepost.analytics.racing import racing_groups
+from milepost.analytics.racing import convoys, meetings, racing_groups
 from milepost.plans.traffic import approx_distinct_vehicles
 from tests.support import assert_rows, connect, dash, report, table, write_tables
 
 
-@pytest.mark.parametrize("few_fines", [0, 2, 12])
-def test_both_ways_of_matching_find_the_same_racers(spark, few_fines):
+@pytest.mark.parametrize("pair_cost", [0, 4, 10**6])
+def test_both_ways_of_matching_find_the_same_racers(spark, pair_cost):
     starts = {
         1: [0, 1000],
         2: [20, 1020, 2000, 3000],
@@ -22,7 +23,22 @@ def test_both_ways_of_matching_find_the_same_racers(spark, few_fines):
     }
     reports = table(spark, [row for vid, times in starts.items() for start_s in times for row in dash(start_s, vid)])
     expected = [(1, 1, 1, 4), (2, 3, 1, 4), (3, 2, 1, 4), (4, 2, 1, 4), (6, 1, 6, 2), (7, 1, 6, 2)]
-    assert_rows(racing_groups(reports, few_fines=few_fines), expected)
+    assert_rows(racing_groups(reports, pair_cost=pair_cost), expected)
+
+
+def test_matches_of_habitual_speeders_grow_with_their_number_and_not_its_square(spark):
+    def matches(n_vehicles):
+        """Thirteen fines each, all in the same daily rush hour, and each vehicle races one other."""
+        vid, day = F.col("id") % n_vehicles, F.floor(F.col("id") / n_vehicles)
+        time1 = 86_400 * day + F.pmod(F.xxhash64(F.floor(vid / 2), day), F.lit(7200)) + vid % 2
+        duration = 400 + F.pmod(F.xxhash64(day, F.floor(vid / 2)), F.lit(400))
+        columns = {"vid": vid, "xway": F.lit(0), "dir": F.lit(0), "time1": time1, "time2": time1 + duration}
+        _, runs = convoys(spark.range(13 * n_vehicles).withColumns(columns))
+        return dict(meetings(runs, within_s=20).groupBy("joint_runs").count().collect())
+
+    fewer, more = matches(2000), matches(4000)
+    assert sum(more.values()) == pytest.approx(2 * sum(fewer.values()), rel=0.1)
+    assert more.keys() == {2}
 
 
 def test_the_sweep_reports_settings_that_catch_nobody(spark):
