@@ -5,6 +5,7 @@ import pyarrow as pa
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _INCREMENT, _FIRST_FACTOR, _SECOND_FACTOR = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
+_VALUES_IN_CACHE = 8192
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
@@ -34,13 +35,18 @@ def run_bounds(values: np.ndarray) -> np.ndarray:
 
 def hash_pairs(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each ordered pair of unsigned 64-bit values."""
-    mixed = (left + np.uint64(1)) * _INCREMENT + right
-    mixed ^= mixed >> np.uint64(30)
-    mixed *= _FIRST_FACTOR
-    mixed ^= mixed >> np.uint64(27)
-    mixed *= _SECOND_FACTOR
-    mixed ^= mixed >> np.uint64(31)
-    return mixed
+    buffered = ["external_loop", "buffered", "zerosize_ok"]
+    with np.nditer([left, right, None], buffered, order="C", buffersize=_VALUES_IN_CACHE) as slabs:
+        for lefts, rights, mixed in slabs:
+            np.add(lefts, np.uint64(1), out=mixed)
+            mixed *= _INCREMENT
+            mixed += rights
+            mixed ^= mixed >> np.uint64(30)
+            mixed *= _FIRST_FACTOR
+            mixed ^= mixed >> np.uint64(27)
+            mixed *= _SECOND_FACTOR
+            mixed ^= mixed >> np.uint64(31)
+        return slabs.operands[2]
 
 
 def hash_ranges(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -50,6 +56,21 @@ def hash_ranges(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) ->
     return np.add.reduceat(terms, bounds_of(lengths)[:-1])
 
 
+def argsort_hashes(hashes: np.ndarray) -> np.ndarray:
+    """A stable `argsort` of evenly spread unsigned values.
+
+    NumPy sorts values much faster than places, so the places ride in the low bits. The second sort finds the
+    hashes all but in order, and takes one pass.
+    """
+    low_bits = np.uint64(2 ** len(hashes).bit_length() - 1)
+    tagged = hashes & ~low_bits
+    tagged |= np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
+    tagged &= low_bits
+    places = tagged.view(np.int64)
+    return places.take(np.argsort(hashes.take(places), kind="stable"))
+
+
 def packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """Each list as one binary value, which Spark moves far more cheaply than rows or arrays."""
     offsets = pa.array(bounds * values.itemsize).cast(pa.int32())

@@ -13,13 +13,14 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.llm.ngrams import EMPTY_CONTEXT, count_ngrams, counts_of_counts, sum_over_tokens
+from milepost.llm.ngrams import EMPTY_CONTEXT, Evidence, count_ngrams, counts_of_counts, sum_over_tokens
 from milepost.llm.tables import short_lived_shuffles
 from milepost.operators.joins import balanced_join
 from milepost.sources.scratch import SCRATCH_OPTIONS, scratch_folder, temporary_folder, temporary_table
 
 MAX_DISCOUNTED_COUNT = 5
-MAX_PASSES = 5
+MAX_COUNTING_PASSES = 3
+MAX_SCORING_PASSES = 5
 
 _ENTRIES_SCHEMA = "key long, count long, total long, weight double, n long"
 _SUMMARY_SCHEMA = "discounts array<array<double>>, train_tokens long, vocabulary long"
@@ -27,7 +28,7 @@ _SUMMARY_SCHEMA = "discounts array<array<double>>, train_tokens long, vocabulary
 
 @dataclass(frozen=True)
 class KatzModel:
-    """`discounts[n - 1][r]` is what Good-Turing takes off an n-gram's count `r`. The last holds for all higher counts."""
+    """`discounts[n - 1][r]` is what Good-Turing takes off an n-gram's count `r`; the last holds from there on."""
 
     entries: DataFrame
     discounts: list[list[float]]
@@ -36,7 +37,11 @@ class KatzModel:
 
 
 def fit_katz(
-    docs: DataFrame, folder: str | None = None, order: int = 3, min_count: int = 2, max_passes: int = MAX_PASSES
+    docs: DataFrame,
+    folder: str | None = None,
+    order: int = 3,
+    min_count: int = 2,
+    max_passes: int = MAX_COUNTING_PASSES,
 ) -> KatzModel:
     """Count every n-gram of every `text` and store the model in the new `folder`, or in scratch.
 
@@ -51,12 +56,10 @@ def fit_katz(
         discounts = list(map(good_turing_discounts, counts_of_counts(counts, order, MAX_DISCOUNTED_COUNT + 1)))
         sums = _listed(counts, 1).agg(F.sum("count"), F.count("*"), F.sum(_discounted("count", discounts[0])))
         train_tokens, vocabulary, kept = sums.fillna(0).first()
-        summary = spark.createDataFrame([(discounts, train_tokens, vocabulary)], _SUMMARY_SCHEMA)
-        summary.coalesce(1).write.parquet(f"{folder}/summary")
+        _one_row(spark, [discounts, train_tokens, vocabulary], _SUMMARY_SCHEMA).write.parquet(f"{folder}/summary")
 
         total = train_tokens + (kept >= train_tokens)
-        root = spark.createDataFrame([(EMPTY_CONTEXT, 0, total, 1 - kept / total, 0)], _ENTRIES_SCHEMA)
-        _append(root.coalesce(1), folder)
+        _append(_one_row(spark, [EMPTY_CONTEXT, 0, total, 1 - kept / total, 0], _ENTRIES_SCHEMA), folder)
         for n in range(1, order):
             with temporary_table(_kept_counts(counts, discounts, n), "contexts") as kept_counts:
                 shorter = _entries(spark, folder).where(F.col("n") == n - 1)
@@ -70,7 +73,7 @@ def load_katz(spark: SparkSession, folder: str) -> KatzModel:
     return KatzModel(_entries(spark, folder), *spark.read.schema(_SUMMARY_SCHEMA).parquet(f"{folder}/summary").first())
 
 
-def score_texts(docs: DataFrame, model: KatzModel, max_passes: int = MAX_PASSES) -> DataFrame:
+def score_texts(docs: DataFrame, model: KatzModel, max_passes: int = MAX_SCORING_PASSES) -> DataFrame:
     """Per row of `docs`: `doc_id`, `n_tokens`, `n_known`, and the log10 probability of its text as `score`.
 
     For comparison, `base_score` is the same under add-one smoothed word counts. A null or empty text is the end mark
@@ -94,6 +97,11 @@ def good_turing_discounts(frequencies: np.ndarray) -> list[float]:
     return [0.0, *np.where((ratios > 0) & (ratios < 1), counts * (1 - ratios), 0).tolist(), 0.0]
 
 
+def _one_row(spark: SparkSession, values: list, schema: str) -> DataFrame:
+    row = F.struct(*map(F.lit, values)).cast(f"struct<{schema}>")
+    return spark.range(1, numPartitions=1).select(row.alias("row")).select("row.*")
+
+
 def _listed(counts: DataFrame, n: int) -> DataFrame:
     return counts.where((F.col("n") == n) & F.col("key").isNotNull())
 
@@ -133,20 +141,18 @@ def _entries(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_ENTRIES_SCHEMA).parquet(f"{folder}/entries")
 
 
-def _token_scores(
-    discounts: np.ndarray, smoothed_total: int, ngrams: list[np.ndarray], contexts: list[np.ndarray]
-) -> dict[str, np.ndarray]:
+def _token_scores(discounts: np.ndarray, smoothed_total: int, evidence: list[Evidence]) -> dict[str, np.ndarray]:
     def probability(n: int) -> np.ndarray | float:
         if n == 0:
             return 1.0
-        count, context = ngrams[n - 1]["count"], contexts[n - 1]
-        discounted = count - discounts[n - 1].take(count, mode="clip")
-        return np.where(count > 0, discounted / context["total"], context["weight"] * probability(n - 1))
+        seen = evidence[n - 1]
+        discounted = seen.count - discounts[n - 1].take(seen.count, mode="clip")
+        return np.where(seen.count > 0, discounted / seen.total, seen.weight * probability(n - 1))
 
-    word_counts = ngrams[0]["count"]
+    word_counts = evidence[0].count
     return {
         "n_tokens": np.ones_like(word_counts),
         "n_known": np.sign(word_counts),
         "base_score": np.log10((word_counts + 1) / smoothed_total),
-        "score": np.log10(probability(len(ngrams))),
+        "score": np.log10(probability(len(evidence))),
     }

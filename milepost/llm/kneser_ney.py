@@ -11,13 +11,13 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from milepost.llm.ngrams import count_ngrams, counts_of_counts, sum_over_tokens
+from milepost.llm.ngrams import Evidence, count_ngrams, counts_of_counts, sum_over_tokens
 from milepost.llm.tables import labelled_sample, short_lived_shuffles
 from milepost.operators.joins import broadcast_if_small
 from milepost.sources.scratch import materialize, temporary_folder, temporary_table
 
 MAX_TRUSTED_DOCS = 5000
-MAX_PASSES = 8
+MAX_PASSES = 10
 STEPS_PER_DECADE = 1000
 FALLBACK_DISCOUNTS = [0.0, 0.5, 1.0, 1.5]
 
@@ -93,7 +93,7 @@ def keep_by_quantile(scored: DataFrame, quantile: float = 0.9) -> DataFrame:
 
 
 def modified_discounts(frequencies: np.ndarray) -> list[float]:
-    """The discounts for counts 0 to 3, given how many n-grams have the counts 0 to 4; fixed ones if those are too few."""
+    """The discounts for counts 0 to 3, from how many n-grams have the counts 0 to 4; fixed ones if too few do."""
     if not frequencies[1:].all():
         return FALLBACK_DISCOUNTS
     counts = np.arange(1, 4)
@@ -109,11 +109,8 @@ def _adjusted(counts: DataFrame) -> DataFrame:
     return counts.join(extended, "key", "left").select("n", "key", "context", adjusted, "ngrams")
 
 
-def _token_scores(
-    discounts: np.ndarray, vocabulary: int, ngrams: list[np.ndarray], contexts: list[np.ndarray]
-) -> dict[str, np.ndarray]:
+def _token_scores(discounts: np.ndarray, vocabulary: int, evidence: list[Evidence]) -> dict[str, np.ndarray]:
     probability = 1 / (vocabulary + 1)
-    for discount, ngram, context in zip(discounts, ngrams, contexts):
-        discounted = ngram["count"] - discount.take(ngram["count"], mode="clip")
-        probability = discounted / context["total"] + context["weight"] * probability
+    for discount, seen in zip(discounts, evidence):
+        probability = (seen.count - discount.take(seen.count, mode="clip")) / seen.total + seen.weight * probability
     return {"n_tokens": np.ones(len(probability), np.int64), "score": np.log10(probability)}

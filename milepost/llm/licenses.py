@@ -41,7 +41,8 @@ def scan_licenses(
     other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    vocabulary = split_words(pa.array([each.text for each in templates], pa.string()), ALPHANUMERIC).spellings.unique()
+    wordings = pa.array([template.text for template in templates], pa.string())
+    vocabulary = split_words(wordings, ALPHANUMERIC).spellings().unique()
     index = _LicenseIndex(templates, vocabulary, _idf(texts, vocabulary), min_score)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,7 +61,7 @@ def scan_licenses(
 def _coded(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Each word's number in the vocabulary, or `OTHER_WORD`, and the bounds between the texts."""
     words = split_words(texts, ALPHANUMERIC)
-    return pc.index_in(words.spellings, vocabulary).fill_null(OTHER_WORD).to_numpy(), words.bounds
+    return pc.index_in(words.spellings(), vocabulary).fill_null(OTHER_WORD).to_numpy(), words.bounds
 
 
 def _idf(texts: DataFrame, vocabulary: pa.Array) -> np.ndarray:

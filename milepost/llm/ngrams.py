@@ -20,27 +20,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from milepost.llm.arrays import bounds_of, hash_pairs, packed, ranges, run_bounds, unpacked
+from milepost.llm.arrays import argsort_hashes, bounds_of, hash_pairs, packed, ranges, run_bounds, unpacked
 from milepost.llm.tables import short_lived_shuffles
-from milepost.llm.words import hash_words, split_words, text_chunks
-from milepost.sources.scratch import SCRATCH_OPTIONS, materialize
+from milepost.llm.words import split_words, text_chunks
+from milepost.sources.scratch import SCRATCH_OPTIONS, materialize, temporary_table
 
 EMPTY_CONTEXT = 0
-BLOCK_BYTES = 4 * 2**20
+BLOCK_BYTES = 2 * 2**20
 KEYS_PER_SHARD = 2**20
 BYTES_PER_TOKEN = 6
 
 # What a model holds for an n-gram: its count, and as a context, what divides the counts after it and what weighs
 # the next lower order.
-ENTRY = np.dtype([("key", np.int64), ("count", np.int64), ("total", np.int64), ("weight", np.float64)])
+ENTRY = np.dtype([("key", np.uint64), ("count", np.int64), ("total", np.int64), ("weight", np.float64)])
 UNSEEN = np.array([(0, 0, 1, 1.0)], ENTRY)
 
 _COUNTED = np.dtype([("context", np.uint64), ("suffix", np.uint64), ("count", np.int64)])
 _COUNTS_SCHEMA = "n long, key long, context long, suffix long, count long, ngrams long"
-_BEFORE_THE_START = 1
+_END_MARK, _BEFORE_THE_START = 0, 1
 
-# From the entries of each token's n-grams and of their contexts, shortest first, to values that are summed per text.
-TokenScorer = Callable[[list[np.ndarray], list[np.ndarray]], dict[str, np.ndarray]]
+
+@dataclass(frozen=True)
+class Evidence:
+    """For each token, the `count` of its n-gram of one order, and that n-gram's context's `total` and `weight`."""
+
+    count: np.ndarray
+    total: np.ndarray
+    weight: np.ndarray
+
+
+# From the evidence of each order, shortest first, to values per token that are then summed per text.
+TokenScorer = Callable[[list[Evidence]], dict[str, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -63,7 +73,7 @@ def token_ngrams(texts: pa.Array | pa.ChunkedArray, order: int) -> tuple[list[Ng
     as the context of its first word. A null text counts as empty.
     """
     words = split_words(texts)
-    suffixes = np.insert(words.hashes(), words.bounds[1:], hash_words([b""]))
+    suffixes = np.insert(words.hashes(), words.bounds[1:], _END_MARK)
     bounds = words.bounds + np.arange(len(words.bounds))
     places = ranges(0, np.diff(bounds))
     contexts = np.full_like(suffixes, EMPTY_CONTEXT)
@@ -88,7 +98,8 @@ def count_ngrams(texts: DataFrame, folder: str, order: int, min_count: int = 1,
     def add_up(group: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n, totals = group[0].as_py(), np.empty(0, _COUNTED)
         for batch in batches:
-            totals = _summed(np.concatenate([totals, unpacked(batch["records"], _COUNTED)[0]]))
+            records = np.concatenate([totals, unpacked(batch["records"], _COUNTED)[0]])
+            _, totals = _summed(_keys_of(records), records["context"], records["suffix"], records["count"])
         yield from _count_rows(n, totals, min_count if n > 1 else 1)
 
     with short_lived_shuffles(texts.sparkSession):
@@ -129,14 +140,14 @@ def sum_over_tokens(
         return pa.table(_with_constant(_dealt(keys, keys, shards), "block", block["block"][0].as_py()))
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        ngrams, contexts, bounds = _looked_up(block["text"], unpacked(answers["records"], ENTRY)[0], order)
-        sums = {name: np.add.reduceat(values, bounds[:-1]) for name, values in scorer(ngrams, contexts).items()}
+        evidence, bounds = _looked_up(block["text"], unpacked(answers["records"], ENTRY)[0], order)
+        sums = {name: np.add.reduceat(values, bounds[:-1]) for name, values in scorer(evidence).items()}
         return pa.table({name: block[name] for name in names} | sums)
 
     placed = docs.withColumn("block", F.pmod(F.xxhash64(*docs.columns), F.lit(blocks)))
-    held = entries.select(*ENTRY.names).mapInArrow(partial(_deal_entries, shards=shards), "shard long, records binary")
+    dealt = entries.select(*ENTRY.names).mapInArrow(partial(_deal_entries, shards=shards), "shard long, records binary")
     results = []
-    with short_lived_shuffles(docs.sparkSession):
+    with short_lived_shuffles(docs.sparkSession), temporary_table(dealt, "shards") as held:
         for turn in range(passes):
             own = placed.where(F.col("block") % passes == turn).groupBy("block")
             asked = own.applyInArrow(ask, "shard long, records binary, block long").groupBy("shard")
@@ -169,12 +180,10 @@ def _of_previous_token(values: np.ndarray, bounds: np.ndarray, n: int, missing:
 
 
 def _dealt(keys: np.ndarray, records: np.ndarray, shards: int) -> pa.RecordBatch:
-    """One row per `shard` with the `records` whose keys belong to it."""
-    homes = ((keys.view(np.uint64) >> np.uint64(32)) % np.uint64(shards)).astype(np.min_scalar_type(shards))
-    by_home = np.argsort(homes, kind="stable")
-    bounds = run_bounds(homes[by_home])
-    shard = homes[by_home[bounds[:-1]]].astype(np.int64)
-    return pa.record_batch({"shard": shard, "records": packed(records.take(by_home), bounds)})
+    """One row per `shard` with the `records` whose keys, which are sorted, lie in its range."""
+    homes = (keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
+    bounds = run_bounds(homes)
+    return pa.record_batch({"shard": homes[bounds[:-1]].view(np.int64), "records": packed(records, bounds)})
 
 
 def _with_constant(batch: pa.RecordBatch, name: str, value: int) -> pa.RecordBatch:
@@ -187,24 +196,26 @@ def _count_blocks(
     for block in text_chunks(batches, BLOCK_BYTES):
         for n, ngrams in enumerate(token_ngrams(block["text"], order)[0], 1):
             own = np.flatnonzero(ngrams.whole & (ngrams.keys.astype(np.uint32) % passes == turn))
-            records = np.ones(len(own), _COUNTED)
-            records["context"], records["suffix"] = ngrams.contexts[own], ngrams.suffixes[own]
-            records = _summed(records)
-            yield _with_constant(_dealt(_keys_of(records), records, shards), "n", n)
+            hashes = (values.take(own) for values in (ngrams.keys, ngrams.contexts, ngrams.suffixes))
+            yield _with_constant(_dealt(*_summed(*hashes, np.ones_like(own)), shards), "n", n)
 
 
 def _keys_of(records: np.ndarray) -> np.ndarray:
     return hash_pairs(records["context"], records["suffix"])
 
 
-def _summed(records: np.ndarray) -> np.ndarray:
-    """One record per n-gram, with the sum of its counts."""
-    keys = _keys_of(records)
-    by_key = np.argsort(keys)
-    starts = run_bounds(keys[by_key])[:-1]
-    totals = records.take(by_key[starts])
-    totals["count"] = np.add.reduceat(records["count"][by_key], starts)
-    return totals
+def _summed(
+    keys: np.ndarray, contexts: np.ndarray, suffixes: np.ndarray, counts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct keys, and for each a record with the sum of its counts."""
+    by_key = argsort_hashes(keys)
+    keys = keys.take(by_key)
+    bounds = run_bounds(keys)
+    firsts = by_key.take(bounds[:-1])
+    records = np.empty(len(firsts), _COUNTED)
+    records["context"], records["suffix"] = contexts[firsts], suffixes[firsts]
+    records["count"] = np.diff(bounds_of(counts[by_key]).take(bounds))
+    return keys.take(bounds[:-1]), records
 
 
 def _count_rows(n: int, totals: np.ndarray, min_count: int) -> Iterator[pa.RecordBatch]:
@@ -221,39 +232,49 @@ def _count_rows(n: int, totals: np.ndarray, min_count: int) -> Iterator[pa.Recor
 def _keys_by_order(texts: pa.ChunkedArray, order: int) -> tuple[list[np.ndarray], np.ndarray]:
     """The empty context, then each token's key of every order; and the bounds between the texts."""
     orders, bounds = token_ngrams(texts, order)
-    return [np.array([EMPTY_CONTEXT]), *(ngrams.keys.view(np.int64) for ngrams in orders)], bounds
+    return [np.array([EMPTY_CONTEXT], np.uint64), *(ngrams.keys for ngrams in orders)], bounds
 
 
 def _deal_entries(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         records = np.empty(batch.num_rows, ENTRY)
         for name in ENTRY.names:
-            records[name] = batch[name]
+            records[name] = batch[name].to_numpy()
+        records = records.take(np.argsort(records["key"]))
         yield _dealt(records["key"], records, shards)
 
 
 def _answer(asked: pa.Table, held: pa.Table) -> pa.Table:
     """For each block that asked, the entries of this shard that it needs."""
-    keys, bounds = unpacked(asked["records"], np.int64)
+    keys, bounds = unpacked(asked["records"], np.uint64)
     entries = unpacked(held["records"], ENTRY)[0]
-    rows = _rows_of(keys, entries)
-    exists = rows < len(entries)
-    return pa.table({"block": asked["block"], "records": packed(entries.take(rows[exists]), bounds_of(exists)[bounds])})
+    found, rows = _find(keys, entries["key"])
+    return pa.table({"block": asked["block"], "records": packed(entries.take(rows), np.searchsorted(found, bounds))})
 
 
-def _looked_up(
-    texts: pa.ChunkedArray, entries: np.ndarray, order: int
-) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
-    """By order, the entries of each token's n-gram and of its context; and the bounds between the texts."""
+def _looked_up(texts: pa.ChunkedArray, entries: np.ndarray, order: int) -> tuple[list[Evidence], np.ndarray]:
+    """The evidence of each order, and the bounds between the texts."""
     keys, bounds = _keys_by_order(texts, order)
-    rows = _rows_of(np.concatenate(keys), entries)
-    ngrams = np.split(rows[1:], order)
-    contexts = [np.full(bounds[-1], rows[0])]
-    contexts += [_of_previous_token(ngrams[n - 1], bounds, n, len(entries)) for n in range(1, order)]
-    entries = np.concatenate([entries, UNSEEN])
-    return [entries.take(each) for each in ngrams], [entries.take(each) for each in contexts], bounds
+    keys = np.concatenate(keys)
+    rows = np.full(len(keys), len(entries))
+    np.put(rows, *_find(keys, entries["key"]))
+
+    counts, totals, weights = (np.append(entries[name], UNSEEN[name]) for name in ("count", "total", "weight"))
+    evidence, contexts = [], rows[0]
+    for n, ngrams in enumerate(np.split(rows[1:], order), 1):
+        evidence.append(Evidence(counts.take(ngrams), totals.take(contexts), weights.take(contexts)))
+        contexts = _of_previous_token(ngrams, bounds, n, len(entries))
+    return evidence, bounds
 
 
-def _rows_of(keys: np.ndarray, entries: np.ndarray) -> np.ndarray:
-    """Each key's row in `entries`; the number of entries if it has none."""
-    return pc.index_in(keys, pa.array(entries["key"])).fill_null(len(entries)).to_numpy()
+def _find(keys: np.ndarray, held: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the keys that are held, and their places in `held`.
+
+    Most long n-grams are in no model, so a table of the low bits in use sifts the keys before they are looked up.
+    """
+    low_bits = 8 * 2 ** len(held).bit_length() - 1
+    in_use = np.zeros(low_bits + 1, bool)
+    in_use[held.view(np.int64) & low_bits] = True
+    likely = np.flatnonzero(in_use.take(keys.view(np.int64) & low_bits))
+    rows = pc.index_in(keys.take(likely), pa.array(held)).fill_null(-1).to_numpy()
+    return likely[rows >= 0], rows[rows >= 0]

@@ -4,8 +4,10 @@ A document is cut by the binary digits of its length, and each piece is a traini
 are drawn from one bucket of equal lengths, so nothing is padded and no sequence crosses documents.
 """
 
-from collections.abc import Callable, Iterator
-from functools import lru_cache
+import re
+import struct
+from collections.abc import Iterator, Sequence
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -18,9 +20,9 @@ from milepost.llm.arrays import bounds_of, packed, unpacked
 from milepost.llm.words import split_words, text_chunks
 
 TOKEN_ID = np.dtype("<u4")
-CACHED_WORDS = 400_000
+CACHED_WORDS = 750_000
 
-Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+_LATIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
 
 
 def pack_sequences(
@@ -31,18 +33,21 @@ def pack_sequences(
     Returns per sequence `doc_id`, `doc_tokens`, `start` (in the document), `length` (its bucket), `ids`
     (little-endian unsigned 32-bit) and a unique `sequence_id`. Nothing is shuffled.
 
-    `tokenizer_file` is a `tokenizers` JSON file that this process can read. Pass `by_word` only if the tokenizer
-    drops white space and never looks across it; then the ids of frequent words are remembered, which is faster.
+    `tokenizer_file` is a `tokenizers` JSON file that this process can read. `by_word` is faster, as it encodes each
+    distinct word only once. It needs a tokenizer that drops white space and parts letters from punctuation.
 
     A null or empty text is the end id alone. Rows with a null or repeated id are packed like any other, and other
     columns are ignored.
     """
     if max_length < 1 or max_length & (max_length - 1):
         raise ValueError(f"max_length must be a power of two, not {max_length}")
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    # A Python worker keeps a broadcast value from task to task, and with it the words that it has encoded.
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(definition, by_word)
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = _Encoder(shared.value["definition"])
+        encode = shared.value["encoder"].by_word if by_word else shared.value["encoder"].by_text
         for chunk in text_chunks(batches):
             ids, bounds = encode(chunk["text"])
             ids, doc_tokens = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
@@ -76,26 +81,62 @@ def binary_pieces(totals: np.ndarray, max_length: int) -> tuple[np.ndarray, np.n
     return np.repeat(np.arange(len(totals)), counts.sum(axis=1)), np.repeat(np.tile(sizes, len(totals)), counts.ravel())
 
 
-def _encoder(definition: str, by_word: bool) -> Encoder:
-    """A function from texts to all their ids and the bounds between the texts."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
+def _as_bytes(ids: Sequence[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
-    def ids_of(text: bytes) -> bytes:
-        return np.array(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids, TOKEN_ID).tobytes()
 
-    remembered_ids_of = lru_cache(CACHED_WORDS)(ids_of)
+def _encode(text: bytes, tokenizer: Tokenizer) -> bytes:
+    return _as_bytes(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
 
-    def encode_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+
+class _WordIds(dict):
+    """The ids of up to `CACHED_WORDS` words, worked out on first use.
+
+    Most of a tokenizer's time goes into normalizing and splitting. A run of Latin letters needs no splitting, and is
+    normalized letter by letter, so it goes straight to the tokenizer's model.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+        normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+        spelled = (tokenizer.pre_tokenizer.pre_tokenize_str(normalize(chr(code))) for code in range(256))
+        self._letters = ["".join(piece for piece, _ in pieces) for pieces in spelled]
+
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) >= CACHED_WORDS:
+            # The words that were seen last are the rarest, as a rule.
+            for _ in range(CACHED_WORDS // 4):
+                self.popitem()
+        latin = _LATIN_WORD.fullmatch(word.decode(errors="replace"))
+        if not latin:
+            ids = _encode(word, self._tokenizer)
+        elif latin[2]:
+            ids = self[latin[1].encode()] + self[latin[2].encode()]
+        else:
+            ids = _as_bytes([token.id for token in self._model.tokenize(latin[1].translate(self._letters))])
+        self[word] = ids
+        return ids
+
+
+class _Encoder:
+    """Two ways from texts to all their ids and the bounds between the texts."""
+
+    def __init__(self, definition: str) -> None:
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+
+    @cached_property
+    def _known(self) -> _WordIds:
+        return _WordIds(self._tokenizer)
+
+    def by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         contents = texts.cast(pa.binary()).fill_null(b"").to_pylist()
-        return unpacked(pa.array(map(ids_of, contents), pa.large_binary()), TOKEN_ID)
+        return unpacked(pa.array([_encode(text, self._tokenizer) for text in contents], pa.large_binary()), TOKEN_ID)
 
-    def encode_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(texts, keep_case=True)
-        encoded = words.spellings.dictionary_encode()
-        known = pa.array(map(remembered_ids_of, encoded.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
-        ids, word_bounds = unpacked(known.take(encoded.indices), TOKEN_ID)
+        encoded = words.spellings().dictionary_encode()
+        distinct = list(map(self._known.__getitem__, encoded.dictionary.to_numpy(zero_copy_only=False)))
+        ids, word_bounds = unpacked(pa.array(distinct, pa.large_binary()).take(encoded.indices), TOKEN_ID)
         return ids, word_bounds[words.bounds]
-
-    return encode_words if by_word else encode_texts

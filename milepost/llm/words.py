@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from milepost.llm.arrays import bounds_of, packed, run_bounds, unpacked
+from milepost.llm.arrays import bounds_of, hash_pairs, packed, run_bounds, unpacked
 
 # What words are made of: all but ASCII white space, or lower-case letters, digits and all beyond ASCII.
 NON_SPACE = r"[^\x20\x09-\x0D]"
@@ -18,6 +18,9 @@ ALPHANUMERIC = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]"
 
 CHUNK_BYTES = 2**20
 
+_SHORT_WORD_BYTES = 32
+_FIRST_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
+
 
 @dataclass(frozen=True)
 class Words:
@@ -31,33 +34,43 @@ class Words:
     starts: np.ndarray
     ends: np.ndarray
     bounds: np.ndarray
-    spellings: pa.Array
+    in_word: np.ndarray
+
+    def spellings(self) -> pa.Array:
+        return packed(self.content[self.in_word], bounds_of(self.ends - self.starts))
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word."""
-        encoded = self.spellings.dictionary_encode()
-        return hash_words(encoded.dictionary.to_numpy(zero_copy_only=False))[encoded.indices.to_numpy()]
+        """A 64-bit hash of each word. Short words are hashed all together, eight bytes at a time."""
+        eight_bytes = np.ndarray(len(self.content) - 7, "<u8", self.content, strides=(1,))
+        lengths = self.ends - self.starts
 
+        def bytes_from(offset: int, words: np.ndarray | slice) -> np.ndarray:
+            return eight_bytes[self.starts[words] + offset] & _FIRST_BYTES.take(lengths[words] - offset, mode="clip")
 
-def hash_words(spellings: Iterable[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)
+        hashes = hash_pairs(lengths.view(np.uint64), bytes_from(0, slice(None)))
+        unfinished = np.flatnonzero(lengths > 8)
+        for offset in range(8, _SHORT_WORD_BYTES, 8):
+            hashes[unfinished] = hash_pairs(hashes[unfinished], bytes_from(offset, unfinished))
+            unfinished = unfinished[lengths[unfinished] > offset + 8]
+        for word in unfinished:
+            hashes[word] = xxhash.xxh3_64_intdigest(self.content[self.starts[word] : self.ends[word]])
+        return hashes
 
 
 def split_words(texts: pa.Array | pa.ChunkedArray, letters: str = NON_SPACE, keep_case: bool = False) -> Words:
     """The runs of `letters` in each text, with A-Z lower-cased unless `keep_case`. A null text has none."""
-    content, text_bounds = unpacked(texts, np.uint8)
-    # A line break around every text keeps words from running on into the next one.
-    raw = np.insert(content, text_bounds, ord("\n")).tobytes()
+    # Line breaks keep words from running on into the next text, and let eight bytes be read from the last word.
+    after_breaks = pc.binary_replace_slice(texts.cast(pa.binary()).fill_null(b""), 0, 0, b"\n")
+    lines, line_bounds = unpacked(after_breaks, np.uint8)
+    raw = lines.tobytes() + 8 * b"\n"
     raw = raw if keep_case else raw.lower()
-    text_starts = text_bounds + np.arange(1, len(text_bounds) + 1)
+    text_starts = line_bounds + 1
 
     is_letter = bytes(bool(match) for match in map(re.compile(letters).match, map(chr, range(256))))
-    inside = np.frombuffer(raw.translate(is_letter), bool)
-    edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
-    starts, ends = edges[::2], edges[1::2]
-    content = np.frombuffer(raw, np.uint8)
-    spellings = packed(content[inside], bounds_of(ends - starts))
-    return Words(content, text_starts, starts, ends, np.searchsorted(starts, text_starts), spellings)
+    in_word = np.frombuffer(raw.translate(is_letter), bool)
+    edges = np.flatnonzero(in_word[1:] != in_word[:-1])
+    starts, ends = edges[::2] + 1, edges[1::2] + 1
+    return Words(np.frombuffer(raw, np.uint8), text_starts, starts, ends, np.searchsorted(starts, text_starts), in_word)
 
 
 def text_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
