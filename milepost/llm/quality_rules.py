@@ -3,6 +3,8 @@
 Judging is a projection of built-in functions, with no shuffle and no Python on the executors.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -79,22 +81,33 @@ def text_statistics(text: Column) -> Column:
 
 
 def _count_repeat_words(words: Column) -> Column:
-    """Sorts the windows by hash, which makes equal ones neighbours."""
-
-    def repeated_starts(windows: Column) -> Column:
-        def has_twin(window: Column, at: Column) -> Column:
-            return window["hash"].isin(F.get(windows, at - 1)["hash"], F.get(windows, at + 1)["hash"])
+    """Sorting makes equal windows neighbours: first all of them by half their hash, then the few twins by the whole."""
 
-        return F.filter(windows, has_twin)["start"]
+    def repeated_starts(hashes: Column) -> Column:
+        # Half a hash and a place fit one number, which sorts far faster than a struct.
+        tagged = F.transform(hashes, lambda value, start: F.shiftleft(value, 32).bitwiseOR(start))
+        twins = _twins(tagged, lambda value: F.shiftright(value, 32))
+        suspects = F.transform(twins, lambda value: value.bitwiseAND(2**32 - 1).cast("int"))
+        windows = F.transform(suspects, lambda start: F.struct(hashes[start].alias("hash"), start.alias("start")))
+        return _twins(windows, lambda window: window["hash"])["start"]
 
-    def hashed(start: Column, members: list[Column]) -> Column:
-        return F.struct(F.xxhash64(*members).alias("hash"), start.alias("start"))
-
-    starts = let(F.sort_array(sliding(words, REPEAT_WIDTH, hashed)), repeated_starts)
+    starts = let(sliding(words, REPEAT_WIDTH, lambda _, members: F.xxhash64(*members)), repeated_starts)
     places = F.transform(starts, lambda start: F.array(*(start + step for step in range(REPEAT_WIDTH))))
     return F.size(F.array_distinct(F.flatten(places)))
 
 
+def _twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values that, once sorted, have a neighbour with the same key."""
+
+    def with_twin(ordered: Column) -> Column:
+        def has_twin(value: Column, at: Column) -> Column:
+            return (key(value) == key(F.get(ordered, at - 1))) | (key(value) == key(F.get(ordered, at + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(values), with_twin)
+
+
 def _features(statistics: Column) -> dict[str, Column]:
     def per(count: str, whole: str) -> Column:
         return statistics[count] / F.greatest(statistics[whole], F.lit(1))
