@@ -10,7 +10,7 @@ from milepost.operators.joins import balanced_join
 from milepost.schema import PARSED_REPORT_SCHEMA, REPORT_FIELDS
 from milepost.session import run_together
 from milepost.sources.report_lines import diagnosed_lines, invalid_lines, parse_reports, read_lines
-from milepost.sources.results import write_folder
+from milepost.sources.results import replacing_results
 from milepost.sources.scratch import materialize
 from milepost.sources.stored_table import StoredTable
 
@@ -27,11 +27,12 @@ def ingest_reports(spark: SparkSession, input_path: str, output_folder: str) ->
     table = f"{output_folder}/{REPORTS_FOLDER}"
     lines = read_lines(spark, input_path)
     reports = parse_reports(lines).withColumn("day_no", day_no("time_s"))
-    run_together(
-        spark,
-        lambda: write_folder(reports, table, "parquet", partition_by="day_no"),
-        lambda: write_folder(invalid_lines(lines), f"{output_folder}/{REJECTED_FOLDER}", "text"),
-    )
+    with replacing_results(spark, output_folder, [REPORTS_FOLDER, REJECTED_FOLDER]) as staging:
+        run_together(
+            spark,
+            lambda: reports.write.parquet(f"{staging}/{REPORTS_FOLDER}", partitionBy="day_no"),
+            lambda: invalid_lines(lines).write.text(f"{staging}/{REJECTED_FOLDER}"),
+        )
     return spark.read.schema(reports.schema).parquet(table).select("day_no", *REPORT_FIELDS)
 
 
@@ -39,7 +40,8 @@ def quarantine_lines(lines: DataFrame, output_folder: str) -> DataFrame:
     """Replace `<output_folder>/quarantine`, a table of the invalid lines and their first faults, and return it."""
     table = f"{output_folder}/{QUARANTINE_FOLDER}"
     rejected = diagnosed_lines(lines)
-    write_folder(rejected, table, "parquet")
+    with replacing_results(lines.sparkSession, output_folder, [QUARANTINE_FOLDER]) as staging:
+        rejected.write.parquet(f"{staging}/{QUARANTINE_FOLDER}")
     return lines.sparkSession.read.schema(rejected.schema).parquet(table)
 
 

@@ -15,7 +15,7 @@ from milepost.functions.columns import any_of, known
 from milepost.rules import Rules
 from milepost.session import run_together
 from milepost.sources.report_lines import LINE_ORDER, check_lines, read_lines
-from milepost.sources.results import read_csv, write_csv, write_folder
+from milepost.sources.results import read_csv, replacing_results, write_csv
 from milepost.sources.scratch import temporary_table
 
 REJECTED_FOLDER = "rejected"
@@ -72,6 +72,17 @@ def require_paths(input_path: str, output_folder: str) -> None:
         raise ValueError("both an input path and an output folder are required")
 
 
+def parsed_or_rejected(lines: DataFrame, strict: bool = False) -> DataFrame:
+    """In place of each `line`, its eight report fields if it is valid, and its text as `rejected` if not."""
+    rejected = F.when(F.col("report").isNull(), F.col("line")).alias("rejected")
+    return check_lines(lines, strict).select(*lines.drop("line").columns, "report.*", rejected)
+
+
+def is_needed(results: Sequence[Result], rules: Rules) -> Column:
+    """Whether a row of `parsed_or_rejected` is to be set aside or bears on one of the results."""
+    return known("rejected") | any_of(result.needs(rules) for result in results)
+
+
 def run_traffic_control(
     spark: SparkSession,
     input_path: str,
@@ -85,27 +96,23 @@ def run_traffic_control(
     """Write the chosen results for the report lines under `input_path`, in place of earlier ones.
 
     The text is read and parsed once, whatever the number of results. Invalid lines go unchanged to
-    `<output_folder>/rejected`.
+    `<output_folder>/rejected`. Earlier results stay in place until all new ones are written.
 
     Args:
-        strict: Fail on an invalid line instead, before any earlier output is touched.
+        strict: Fail on an invalid line instead.
         single_file: Deliver each result as one plain file rather than as a folder of parts.
     """
     require_paths(input_path, output_folder)
     lines = read_lines(spark, input_path, numbered=any(result.needs_line_order for result in results))
-    checked = check_lines(lines, strict).select(
-        *lines.drop("line").columns, "report.*", F.when(F.col("report").isNull(), F.col("line")).alias("rejected")
-    )
-    needed = any_of(result.needs(rules) for result in results)
-
-    def deliver(kept: DataFrame, result: Result) -> None:
-        write_csv(result.detect(kept, rules), f"{output_folder}/{result.file_name}", single_file)
+    needed = parsed_or_rejected(lines, strict).where(is_needed(results, rules)).drop("lane")
+    names = [*(result.file_name for result in results), REJECTED_FOLDER]
+    with replacing_results(spark, output_folder, names) as staging, temporary_table(needed, "reports") as kept:
 
-    def set_aside(kept: DataFrame) -> None:
-        write_folder(kept.select("rejected").dropna(), f"{output_folder}/{REJECTED_FOLDER}", "text")
+        def deliver(result: Result) -> None:
+            write_csv(result.detect(kept, rules), f"{staging}/{result.file_name}", single_file)
 
-    with temporary_table(checked.where(needed | known("rejected")).drop("lane"), "reports") as table:
-        run_together(spark, *[partial(deliver, table, result) for result in results], partial(set_aside, table))
+        set_aside = partial(kept.select("rejected").dropna().write.text, f"{staging}/{REJECTED_FOLDER}")
+        run_together(spark, *[partial(deliver, result) for result in results], set_aside)
 
 
 def read_results(spark: SparkSession, output_folder: str) -> DataFrame:

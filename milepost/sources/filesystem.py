@@ -23,11 +23,8 @@ class StoragePath:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
-    def is_folder(self) -> bool:
-        return self._system.isDirectory(self._path)
-
     def names(self) -> list[str]:
-        """The sorted names in this folder; none if it does not exist."""
+        """The sorted names in this folder; none if it does not exist, and its own if it is a file."""
         if not self.exists():
             return []
         # Joined on the Java side, because every call across to it costs time.
@@ -66,16 +63,5 @@ class StoragePath:
         if not self._system.rename(self._path, destination):
             raise OSError(f"could not move {self} to {target}")
 
-    def replace(self, target: str) -> None:
-        """Rename this file to `target`, taking the place of a file of that name."""
-        if not StoragePath(self._spark, target).exists():
-            self.move_to(target)
-            return
-        rename = self._hadoop("fs.Options$Rename")
-        options = self._spark.sparkContext._gateway.new_array(rename, 1)
-        options[0] = rename.OVERWRITE
-        context = self._hadoop("fs.FileContext").getFileContext(self._system.getUri(), self._settings)
-        context.rename(self._path, self._hadoop("fs.Path")(target), options)
-
     def _hadoop(self, class_name: str) -> JavaClass:
         return getattr(self._spark._jvm, f"org.apache.hadoop.{class_name}")

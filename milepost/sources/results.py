@@ -1,50 +1,72 @@
-"""Writing a job's results in place of those of an earlier run."""
+"""Publishing a job's results, each either whole or not at all."""
 
 import posixpath
 import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.sources.filesystem import StoragePath
 
-_OWN_RESULT = "_MILEPOST"
+SUPERSEDED_FOLDER = "_superseded"
 
+_CLAIMS_FOLDER = "_results"
 
-def write_folder(rows: DataFrame, path: str, file_format: str, partition_by: str | None = None) -> None:
-    """Write the rows as a folder of parts.
 
-    Only an earlier result is ever replaced. A folder with anything else in it is refused, so that a mistyped
-    output path cannot cost data.
+@contextmanager
+def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder, hidden from readers of `parent`, that lasts for a block. Move finished output out of it."""
+    folder = StoragePath(spark, f"{parent}/_staging-{uuid.uuid4().hex}")
+    try:
+        yield str(folder)
+    finally:
+        folder.remove()
+
+
+@contextmanager
+def replacing_results(spark: SparkSession, folder: str, names: Sequence[str]) -> Iterator[str]:
+    """A staging folder to write the named results to. When the block ends, they replace those in `folder`.
+
+    The earlier results, files or folders alike, are kept in `_superseded` for whoever owns the folder to prune. Each
+    name is claimed in `_results` before anything is put there. If an unclaimed name holds data, the block is refused
+    before it starts, so a mistyped output path disturbs nothing.
     """
-    spark = rows.sparkSession
-    present = set(StoragePath(spark, path).names())
-    if _OWN_RESULT not in present and present - {"_temporary"}:
-        raise FileExistsError(f"{path} exists and is not a result folder of an earlier run")
-    rows.write.option("partitionOverwriteMode", "static").save(path, file_format, "overwrite", partition_by)
-    StoragePath(spark, f"{path}/{_OWN_RESULT}").publish_text("")
+
+    def path(*parts: str) -> StoragePath:
+        return StoragePath(spark, posixpath.join(folder, *parts))
+
+    unclaimed = sorted(set(names) - set(path(_CLAIMS_FOLDER).names()))
+    if foreign := [name for name in unclaimed if path(name).names()]:
+        raise FileExistsError(f"{folder} holds {', '.join(foreign)}, which no earlier run has written")
+    with staging_folder(spark, folder) as staging:
+        yield staging
+        for name in unclaimed:
+            path(_CLAIMS_FOLDER, name).publish_text("")
+        moment = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%fZ}"
+        for name in names:
+            if path(name).exists():
+                path(name).move_to(str(path(SUPERSEDED_FOLDER, moment, name)))
+            StoragePath(spark, f"{staging}/{name}").move_to(str(path(name)))
 
 
 def write_csv(rows: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write the rows comma-separated and without a header, as a folder of parts or as one plain file.
+    """Write the rows to a new path, comma-separated and without a header, as a folder of parts or as one plain file.
 
     The rows are always computed in parallel, but one task has to write a single file, so ask for that
     only where the result is of modest size.
     """
     if not single_file:
-        write_folder(rows, path, "csv")
+        rows.write.csv(path)
         return
     spark = rows.sparkSession
-    if StoragePath(spark, path).is_folder():
-        raise FileExistsError(f"{path} is a folder, which a single file will not replace")
-    staging = StoragePath(spark, posixpath.join(posixpath.dirname(path), f"_staging-{uuid.uuid4().hex}"))
-    try:
-        rows.repartition(1).write.option("maxRecordsPerFile", 0).csv(str(staging))
-        (part,) = (name for name in staging.names() if name.startswith("part-"))
-        StoragePath(spark, f"{staging}/{part}").replace(path)
-    finally:
-        staging.remove()
+    with staging_folder(spark, posixpath.dirname(path)) as staging:
+        rows.repartition(1).write.option("maxRecordsPerFile", 0).csv(staging)
+        (part,) = (name for name in StoragePath(spark, staging).names() if name.startswith("part-"))
+        StoragePath(spark, f"{staging}/{part}").move_to(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a result back, whether it is a file, a folder of parts or the output of a stream."""
-    return spark.read.schema(schema).option("mode", "FAILFAST").csv(path)
+    return spark.read.schema(schema).options(mode="FAILFAST", recursiveFileLookup=True).csv(path)
