@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.detectors.radar import is_speeding
@@ -21,7 +21,7 @@ from milepost.functions.clock import DAY_S, day_no
 from milepost.functions.columns import known, wide
 from milepost.functions.speed import mph
 from milepost.operators.joins import balanced_join
-from milepost.operators.ordered import drop_copies, previous, split_large_groups, with_previous, with_running
+from milepost.operators.ordered import previous, split_large_groups, with_previous, with_running
 from milepost.operators.sessions import as_span, merge_spans, session_slots, sessionize, slot_of
 from milepost.operators.timeline import totals_as_of
 from milepost.rules import MAX_SILENCE_S, SPEED_LIMIT, ZoneRule
@@ -71,20 +71,33 @@ def fine_evidence(reports: DataFrame, zone: ZoneRule = ZoneRule()) -> DataFrame:
 def doubtful_fines(reports: DataFrame, zone: ZoneRule = ZoneRule()) -> DataFrame:
     """The average-speed fines whose evidence holds an impossible move, as a shared id or a position fault causes.
 
-    `plausible_spd` is the speed over the other steps, null if they take no time, and the fine is `upheld` if
-    even that is above the limit.
+    `plausible_spd` is the net progress of the other steps over their time, null if they take none. The fine is `upheld`
+    if those steps alone show a crossing: they touch both end segments, take at least half of the fine's time, and are
+    above the limit.
     """
-    distance_m, elapsed_s = F.abs(wide("pos") - previous("pos")), wide("time_s") - previous("time_s")
-    is_jump = distance_m > MAX_PLAUSIBLE_M_PER_S * elapsed_s
+    progress_m, elapsed_s = wide("pos") - previous("pos"), wide("time_s") - previous("time_s")
+    is_jump = F.abs(progress_m) > MAX_PLAUSIBLE_M_PER_S * elapsed_s
+
+    def plausible(value: Column) -> Column:
+        return F.when(~is_jump & (elapsed_s > 0), value)
+
+    plausible_s = F.sum(plausible(elapsed_s))
+    plausible_spd = mph(F.abs(F.sum(plausible(progress_m))), plausible_s)
+    upheld = (
+        (F.min(plausible(F.least("seg", previous("seg")))) == zone.first_seg)
+        & (F.max(plausible(F.greatest("seg", previous("seg")))) == zone.last_seg)
+        & (2 * plausible_s >= wide("time2") - F.col("time1"))
+        & (plausible_spd > zone.avg_limit)
+    )
     return (
-        with_previous(_evidence_pieces(reports, zone), _FINE_KEY, TIME_ORDER, ["time_s", "pos"])
+        with_previous(_evidence_pieces(reports, zone), _FINE_KEY, TIME_ORDER, ["time_s", "seg", "pos"])
         .groupBy(*AVG_FINE_COLUMNS)
         .agg(
             F.count_if(is_jump).alias("n_jumps"),
-            mph(F.sum(F.when(~is_jump, distance_m)), F.sum(F.when(~is_jump, elapsed_s))).alias("plausible_spd"),
+            plausible_spd.alias("plausible_spd"),
+            upheld.eqNullSafe(True).alias("upheld"),
         )
         .where(F.col("n_jumps") > 0)
-        .withColumn("upheld", F.coalesce(F.col("plausible_spd") > zone.avg_limit, F.lit(False)))
     )
 
 
@@ -95,7 +108,7 @@ def _evidence_pieces(reports: DataFrame, zone: ZoneRule) -> DataFrame:
     fined_slots = materialize(fined_passes(slots, zone).select(*AVG_FINE_COLUMNS, "slot"), "fined-slots")
     slotted = heard.withColumn("slot", slot_of("time_s", zone.gap_s))
     evidence = materialize(balanced_join(slotted, fined_slots, [*VEHICLE_ON_ROAD, "slot"]).drop("slot"), "evidence")
-    return drop_copies(split_large_groups(evidence, _FINE_KEY, TIME_ORDER), _FINE_KEY, TIME_ORDER)
+    return split_large_groups(evidence, _FINE_KEY, TIME_ORDER, distinct=True)
 
 
 def fine_notices(offences: DataFrame, keepers: DataFrame) -> DataFrame:

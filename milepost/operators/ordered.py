@@ -2,8 +2,8 @@
 
 A `Window.partitionBy(key)` sends each key to a single task. Here a group is first cut into pieces
 that follow each other in its order (`split_large_groups` or `split_by_hour`), which adds the columns
-`is_split` and `piece`. The window runs per piece, and only what crosses a cut, a few rows per piece,
-meets again per group.
+`is_split` and `piece`. The window runs per piece, and what it needs from before the cut, a few rows per
+piece, is worked out apart and carried into it.
 """
 
 import json
@@ -18,6 +18,7 @@ from milepost.functions.clock import HOUR_S
 from milepost.functions.columns import Measures, all_of, bucket, merged, wide
 from milepost.operators.search import with_rank
 from milepost.session import shuffle_partitions
+from milepost.sources.scratch import materialize
 
 _IS_SPLIT = "is_split"
 _PIECE = "piece"
@@ -27,39 +28,41 @@ _MAX_PIECES = 20_000
 _SAMPLES_PER_PIECE = 20
 
 
-def split_large_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def split_large_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], distinct: bool = False) -> DataFrame:
     """Cut every group that would overfill its share of a shuffle into pieces of about equal size.
 
     The cuts come from a sample whose size depends on the number of shuffle partitions, not on the input.
-    They only balance the work. Sampling reads the rows, so call this close to the scan.
+    They only balance the work, and never decide which rows are returned. Sampling reads the rows, so call this
+    close to the scan.
 
-    The `order` columns must be integers and never null, and rows of a group that agree in them must be
-    copies. No cut can part copies, so where they would fill a piece they are collapsed here, on the map
-    side; `drop_copies` removes the rest.
+    The `order` columns must be integers or strings and never null, and rows of a group that agree in them must be
+    copies. If `distinct`, one of them stays. Otherwise all stay, in one piece, as no cut can part them.
     """
     group = F.xxhash64(*keys) if keys else wide(F.lit(0))
-    place = F.struct(group.alias("group"), *[wide(name).alias(name) for name in order])
+    place = F.struct(group.alias("group"), *order)
     places = rows.select(place.alias("place")).select("place.*")
     proposed = _sample_cuts(places)
     cuts = [cut.asDict() for cut in dict.fromkeys(proposed)]
-    if len(cuts) < len(proposed):
+    if distinct and len(cuts) < len(proposed):
+        # Copies that would fill a piece are worth a shuffle of their own, which merges them on the map side.
         rows = rows.distinct()
     is_split = group.isin(sorted({cut["group"] for cut in cuts})) if cuts else F.lit(False)
     cut_array = F.from_json(F.lit(json.dumps(cuts)), f"array<{places.schema.simpleString()}>")
     placed = rows.withColumns({_IS_SPLIT: is_split, "place": F.when(is_split, place)})
-    return with_rank(placed, _PIECE, cut_array, F.col("place"), len(cuts)).drop("place")
+    pieces = with_rank(placed, _PIECE, cut_array, F.col("place"), len(cuts)).drop("place")
+    return _without_copies(pieces, keys, order) if distinct else pieces
 
 
 def _sample_cuts(places: DataFrame) -> list[Row]:
     """In ascending order, one sampled place per piece of each group that needs several."""
     pieces = min(shuffle_partitions(places.sparkSession) * _PIECES_PER_PARTITION, _MAX_PIECES)
-    groups = groupby(sorted_sample(places, pieces * _SAMPLES_PER_PIECE), key=itemgetter(0))
+    groups = groupby(sorted_sample(places, pieces * _SAMPLES_PER_PIECE, places.count()), key=itemgetter(0))
     return [cut for _, members in groups for cut in list(members)[_SAMPLES_PER_PIECE::_SAMPLES_PER_PIECE]]
 
 
-def sorted_sample(rows: DataFrame, size: int) -> list[Row]:
-    """About `size` of the rows, which must hold no nulls."""
-    return sorted(rows.sample(size / max(rows.count(), size), seed=0).collect())
+def sorted_sample(rows: DataFrame, size: int, total: int) -> list[Row]:
+    """About `size` of the `total` rows, which must hold no nulls."""
+    return sorted(rows.sample(size / max(total, size), seed=0).collect())
 
 
 def split_by_hour(seconds: DataFrame, time_s: str) -> DataFrame:
@@ -67,7 +70,7 @@ def split_by_hour(seconds: DataFrame, time_s: str) -> DataFrame:
     return seconds.withColumns({_IS_SPLIT: F.lit(True), _PIECE: bucket(time_s, HOUR_S)})
 
 
-def drop_copies(pieces: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def _without_copies(pieces: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep one of a group's rows that agree in `order`. This shares its shuffle and sort with the other windows."""
     is_copy = all_of(F.lag(name).over(_in_piece(keys, order)).eqNullSafe(F.col(name)) for name in order)
     return pieces.withColumn("is_copy", is_copy).where(~F.col("is_copy")).drop("is_copy")
@@ -79,29 +82,34 @@ def previous(name: str, steps: int = 1) -> Column:
 
 
 def with_previous(
-    pieces: DataFrame, keys: Sequence[str], order: Sequence[str], names: Sequence[str], depth: int = 1
+    pieces: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    names: Sequence[str],
+    depth: int = 1,
+    store_carried: bool = False,
 ) -> DataFrame:
-    """`lag` of the named columns by 1 to `depth` rows; read the results with `previous`."""
+    """`lag` of the named columns by 1 to `depth` rows; read the results with `previous`.
 
-    def lags(window: WindowSpec) -> dict[str, Column]:
-        return {
-            _previous_name(name, steps): F.lag(name, steps).over(window)
-            for name in names
-            for steps in range(1, depth + 1)
-        }
+    With `store_carried`, the rows before each cut are found at once, so that the result reads `pieces` only once.
+    """
+    from_end = F.row_number().over(Window.partitionBy(*keys, _IS_SPLIT, _PIECE).orderBy(*map(F.desc, order)))
+    ends = pieces.where(_IS_SPLIT).withColumn("from_end", from_end).where(F.col("from_end") <= depth)
+    in_group = Window.partitionBy(*keys).orderBy(_PIECE, F.desc("from_end"))
+    reached = F.array(*[F.lead(_PIECE, steps).over(in_group) for steps in range(1, depth + 1)])
+    later_pieces = F.array_except(F.array_compact("reached"), F.array(_PIECE))
+    carried = ends.withColumn("reached", reached).withColumn(_PIECE, F.explode(later_pieces)).select(*pieces.columns)
+    if store_carried:
+        carried = materialize(carried, "carried")
 
     in_piece = _in_piece(keys, order)
-    marked = pieces.withColumns(
-        {
-            "after_cut": F.col(_IS_SPLIT) & F.lag(_PIECE, depth).over(in_piece).isNull(),
-            "before_cut": F.lead(_PIECE, depth).over(in_piece).isNull(),
-            **lags(in_piece),
-        }
-    )
-    near_cuts = marked.where(F.col(_IS_SPLIT) & (F.col("after_cut") | F.col("before_cut")))
-    in_group = Window.partitionBy(*keys).orderBy(*order, F.desc("after_cut"))
-    mended = near_cuts.withColumns(lags(in_group)).where("after_cut")
-    return marked.where(~F.col("after_cut")).unionByName(mended).drop("after_cut", "before_cut")
+    lags = {
+        _previous_name(name, steps): F.lag(name, steps).over(in_piece)
+        for name in names
+        for steps in range(1, depth + 1)
+    }
+    both = pieces.withColumn("is_own", F.lit(True)).union(carried.withColumn("is_own", F.lit(False)))
+    return both.withColumns(lags).where("is_own").drop("is_own")
 
 
 def with_running(

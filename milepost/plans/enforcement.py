@@ -73,14 +73,17 @@ def doubtful_fines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DOUBTFUL_FINES_SQL = f"""
 WITH steps AS (
-  SELECT *, abs(pos::BIGINT - lag(pos) OVER w) AS distance_m, time_s::BIGINT - lag(time_s) OVER w AS elapsed_s,
-         distance_m > 100 * elapsed_s AS is_jump
+  SELECT *, pos::BIGINT - lag(pos) OVER w AS progress_m, time_s::BIGINT - lag(time_s) OVER w AS elapsed_s,
+         lag(seg) OVER w AS from_seg, abs(progress_m) > 100 * elapsed_s AS is_jump,
+         NOT is_jump AND elapsed_s > 0 AS plausible
   FROM ({FINE_EVIDENCE_SQL}) WINDOW w AS (PARTITION BY vid, xway, dir, time1 ORDER BY step_no)
 )
 SELECT time1, time2, vid, xway, dir, avg_spd, count(*) FILTER (is_jump) AS n_jumps,
-       2.23694e0 * sum(distance_m) FILTER (NOT is_jump) / nullif(sum(elapsed_s) FILTER (NOT is_jump), 0)
-         AS plausible_spd,
-       coalesce(plausible_spd > 60, false) AS upheld
+       2.23694e0 * abs(sum(progress_m) FILTER (plausible)) / sum(elapsed_s) FILTER (plausible) AS plausible_spd,
+       coalesce(min(least(seg, from_seg)) FILTER (plausible) = 52
+                AND max(greatest(seg, from_seg)) FILTER (plausible) = 56
+                AND 2 * sum(elapsed_s) FILTER (plausible) >= time2::BIGINT - time1
+                AND plausible_spd > 60, false) AS upheld
 FROM steps GROUP BY time1, time2, vid, xway, dir, avg_spd HAVING n_jumps > 0
 """
 

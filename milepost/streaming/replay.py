@@ -2,18 +2,19 @@
 
 import math
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from milepost.functions.columns import wide
-from milepost.operators.ordered import sorted_sample
+from milepost.operators.joins import balanced_join
+from milepost.operators.ordered import sorted_sample, split_large_groups, with_running
 from milepost.operators.search import with_rank
 from milepost.session import shuffle_partitions
 from milepost.sources.filesystem import StoragePath
-from milepost.sources.scratch import SCRATCH_OPTIONS, temporary_folder
+from milepost.sources.scratch import SCRATCH_OPTIONS, materialize, temporary_folder
 from milepost.streaming.run import StreamJob, StreamRun
 
 _MIN_DELIVERIES = 3
@@ -53,32 +54,45 @@ class Feed:
             run.execute(start, self.stream(), final=is_last)
 
 
-@contextmanager
 def replay(
     recording: DataFrame, clock: Column | str, deliveries: int | None = None, file_format: str = "parquet"
-) -> Iterator[Feed]:
+) -> AbstractContextManager[Feed]:
     """The recording's rows, unchanged, as a `Feed` of deliveries of about equal size.
 
     Args:
         clock: The integer that orders the recording. Equal values share a delivery, and nulls come first.
         deliveries: How many to aim for; by default as many as keep a batch within the executors' memory.
     """
-    spark = recording.sparkSession
     clocked = recording.withColumn("replay_clock", wide(clock))
-    cuts = _cuts(clocked, deliveries or _deliveries_for(recording))
+    cuts = _cuts(clocked, deliveries)
     numbered = with_rank(clocked, "delivery", F.lit(cuts).cast("array<long>"), F.col("replay_clock"), len(cuts))
-    with temporary_folder(spark, "replay") as folder:
-        writer = numbered.drop("replay_clock").write.options(**SCRATCH_OPTIONS).partitionBy("delivery")
-        writer.save(f"{folder}/waiting", file_format)
-        yield Feed(spark, folder, recording.schema, file_format)
+    return replay_deliveries(numbered.drop("replay_clock"), file_format)
+
 
+def replay_files(lines: DataFrame, deliveries: int = _MIN_DELIVERIES) -> AbstractContextManager[Feed]:
+    """Archived lines as text files, in deliveries of equally many `file_id`s. Names and lines keep their order."""
+    files = lines.select("file_id").distinct()
+    pieces = split_large_groups(files.withColumn("rank", F.lit(1)), [], ["file_id"])
+    delivery = F.floor(deliveries * (F.col("rank") - 1) / max(files.count(), 1)).alias("delivery")
+    dealt = with_running(pieces, [], ["file_id"], {"rank": F.sum}).select("file_id", delivery)
+    order = ["delivery", "file_id", "line_id"]
+    numbered = balanced_join(lines, materialize(dealt, "deliveries"), ["file_id"])
+    in_order = numbered.repartitionByRange(*order).sortWithinPartitions(*order)
+    return replay_deliveries(in_order.select("delivery", "line"), "text")
 
-def _deliveries_for(recording: DataFrame) -> int:
-    batch_rows = shuffle_partitions(recording.sparkSession) * _ROWS_PER_SHUFFLE_PARTITION
-    return max(_MIN_DELIVERIES, math.ceil(recording.count() / batch_rows))
+
+@contextmanager
+def replay_deliveries(numbered: DataFrame, file_format: str = "parquet") -> Iterator[Feed]:
+    """A `Feed` of rows that carry the number of their `delivery`."""
+    spark = numbered.sparkSession
+    with temporary_folder(spark, "replay") as folder:
+        numbered.write.options(**SCRATCH_OPTIONS).partitionBy("delivery").save(f"{folder}/waiting", file_format)
+        yield Feed(spark, folder, numbered.drop("delivery").schema, file_format)
 
 
-def _cuts(clocked: DataFrame, deliveries: int) -> list[int]:
+def _cuts(clocked: DataFrame, deliveries: int | None) -> list[int]:
     """The clock values at which the second and later deliveries begin."""
-    sample = sorted_sample(clocked.select("replay_clock").dropna(), deliveries * _SAMPLES_PER_DELIVERY)
+    total, batch_rows = clocked.count(), shuffle_partitions(clocked.sparkSession) * _ROWS_PER_SHUFFLE_PARTITION
+    deliveries = deliveries or max(_MIN_DELIVERIES, math.ceil(total / batch_rows))
+    sample = sorted_sample(clocked.select("replay_clock").dropna(), deliveries * _SAMPLES_PER_DELIVERY, total)
     return sorted({sample[len(sample) * number // deliveries][0] for number in range(1, deliveries) if sample})

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from milepost.operators.frames import count_per_second, frames_spanning, trailing_frames
 from milepost.operators.graphs import with_components, with_roots
-from milepost.operators.ordered import drop_copies, previous, split_large_groups, with_previous, with_running
+from milepost.operators.ordered import previous, split_large_groups, with_previous, with_running
 from milepost.operators.percentiles import distribution
 from milepost.operators.proximity import with_neighbours
 from milepost.operators.search import with_rank
@@ -70,7 +70,7 @@ def test_windows_over_split_groups(spark, rng, size, copies):
     distinct = [(hot_key(rng), rng.choice([0, rng.randrange(-99, 99)]), n, rng.randrange(99)) for n in range(size)]
     rows = frame(spark, distinct + distinct[:50] + distinct[:1] * copies, "key int, time_s int, id bigint, value int")
     keys, order = ["key"], ["time_s", "id"]
-    pieces = drop_copies(split_large_groups(rows, keys, order), keys, order)
+    pieces = split_large_groups(rows, keys, order, distinct=True)
     assert pieces.select("piece").distinct().count() > 2
 
     lags, sums = [], []
@@ -85,7 +85,7 @@ def test_windows_over_split_groups(spark, rng, size, copies):
 
 
 def test_copies_at_a_cut_each_take_up_a_place(spark):
-    rows = frame(spark, [(time_s,) for time_s in range(30) for _ in range(20)], "time_s int")
+    rows = frame(spark, [(time_s,) for time_s in range(30) for _ in range(300 if time_s == 7 else 20)], "time_s int")
     lagged = with_previous(split_large_groups(rows, [], ["time_s"]), [], ["time_s"], ["time_s"], depth=2)
     times = sorted(row.time_s for row in rows.collect())
     assert_rows(lagged.select("time_s", previous("time_s", 2)), zip(times, [None, None, *times]))
