@@ -40,8 +40,10 @@ def restricted_speed_fines(
 
     index = stretch_index(restrictions, max_broadcast_rows)
     limit = F.coalesce("posted.speed_limit", F.lit(speed_limit))
+    (lowest_limit,) = restrictions.agg(F.least(F.min("speed_limit"), F.lit(speed_limit))).first()
     return (
-        reports.alias("report")
+        reports.where(is_speeding(lowest_limit))
+        .alias("report")
         .join(index.alias("posted"), in_force("posted"), "left")
         .where(is_speeding(limit))
         .join(index.alias("rival"), in_force("rival") & (precedence("rival") < precedence("posted")), "left_anti")

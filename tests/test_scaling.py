@@ -15,7 +15,7 @@ from tests.support import assert_rows, executed_plan, session_with
     ("query", "shuffles", "pushed", "unread"),
     [
         (detection.speed_fines, 0, "GreaterThan(spd,90)", ["lane", "pos"]),
-        (detection.restricted_speed_fines, 0, "IsNotNull(spd)", ["lane", "pos"]),
+        (detection.restricted_speed_fines, 0, "GreaterThan(spd,", ["lane", "pos"]),
         (detection.avg_speed_fines, 2, "GreaterThanOrEqual(seg,52)", ["lane", "spd"]),
         (detection.accidents, 2, "EqualTo(spd,0)", ["lane"]),
     ],
@@ -37,6 +37,11 @@ def test_reports_are_aggregated_before_their_first_shuffle(spark, data_root, que
     assert "Window" not in below_last_exchange
 
 
+def test_steps_between_reports_take_one_scan_and_one_shuffle(spark, data_root):
+    plan = executed_plan(quality.position_jumps(spark, str(data_root / "sf0.001")))
+    assert (plan.count("position_reports"), plan.count("Exchange")) == (1, 1)
+
+
 @pytest.mark.parametrize(
     "hot",
     [{"key": 0}, {"key": 0, "time_s": 0}, {"key": 0, "time_s": 0, "report_id": 0}],
@@ -46,7 +51,7 @@ def test_no_piece_holds_much_of_a_hot_third(spark, hot):
     usual = {"key": 1 + F.col("id") % 5000, "time_s": F.col("id") % 86_400, "report_id": F.col("id")}
     is_hot = F.col("id") % 3 == 0
     columns = [F.when(is_hot, hot.get(name, value)).otherwise(value).alias(name) for name, value in usual.items()]
-    pieces = split_large_groups(spark.range(90_000).select(*columns), ["key"], ["time_s", "report_id"])
+    pieces = split_large_groups(spark.range(90_000).select(*columns), ["key"], ["time_s", "report_id"], distinct=True)
     (largest,) = pieces.groupBy("key", "piece").count().agg(F.max("count")).first()
     assert largest < 7000
 
