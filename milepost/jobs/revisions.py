@@ -1,5 +1,7 @@
 """Revisions: corrected, recovered and withdrawn reports that come in after the fact."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from milepost.functions.clock import day_no
 from milepost.operators.joins import balanced_join, broadcast_if_small
 from milepost.operators.sessions import sessionize
 from milepost.rules import ZoneRule
-from milepost.schema import REPORT_FIELDS, REPORT_VALUES_SCHEMA, VEHICLE_ON_ROAD
+from milepost.schema import REPORT_FIELDS, REPORT_VALUES_SCHEMA, TABLE_SCHEMAS, VEHICLE_ON_ROAD
 from milepost.sources.scratch import materialize, temporary_table
 from milepost.sources.stored_table import StoredTable
 
@@ -20,50 +22,47 @@ def latest_revisions(revisions: DataFrame) -> DataFrame:
 
 
 class ReportStore:
-    """A stored table with one row per `report_id`, split by day, that takes revisions in any order.
+    """A stored table with one row per `report_id` that takes reports and revisions in any order.
 
-    A row remembers the revision that it came from, and a withdrawn report stays as a hidden row. So a
-    revision that is repeated, or older than the stored one, changes nothing.
+    Reports are kept as they came, split by day, beside a much smaller table of the revision that counts for each
+    revised id. Reading merges the two. So a load reads only its own days, a revision rewrites no report, and one that
+    is repeated, or older than the stored one, changes nothing.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        origin = "withdrawn boolean, revised_s int, revision_id bigint"
-        schema = f"report_id bigint, {REPORT_VALUES_SCHEMA}, {origin}, day_no int"
-        self._table = StoredTable(spark, path, schema, partition_by="day_no")
+        schema = f"report_id bigint, {REPORT_VALUES_SCHEMA}, day_no int"
+        self._originals = StoredTable(spark, f"{path}/originals", schema, partition_by="day_no")
+        self._revisions = StoredTable(
+            spark, f"{path}/revisions", TABLE_SCHEMAS["report_revisions"], resolve=latest_revisions
+        )
 
-    def reports(self) -> DataFrame:
-        """The current reports; `revised` tells whether their values come from a revision."""
-        revised = F.col("revision_id").isNotNull().alias("revised")
-        return self._table.read().where(~F.col("withdrawn")).select("report_id", *REPORT_FIELDS, revised)
+    def reports(self, days: Collection[int] | None = None) -> DataFrame:
+        """The current reports of all days or the given ones; `revised` tells whether they come from a revision."""
+        revisions = self._revisions.read()
+        unrevised = self._originals.read(days).join(
+            broadcast_if_small(revisions.select("report_id")), "report_id", "left_anti"
+        )
+        in_days = F.lit(True) if days is None else day_no("time_s").isin(list(days))
+        revised = revisions.where(~F.col("withdrawn") & in_days).select("report_id", *REPORT_FIELDS, F.lit(True))
+        return unrevised.select("report_id", *REPORT_FIELDS, F.lit(False).alias("revised")).union(revised)
 
     def add_reports(self, reports: DataFrame) -> None:
-        """Insert, once each, the reports whose id the table does not know yet."""
-        unknown = reports.dropDuplicates(["report_id"]).join(self._table.read(), "report_id", "left_anti")
-        unrevised = {"withdrawn": F.lit(False), "revised_s": F.lit(None), "revision_id": F.lit(None)}
-        self._table.append(unknown.withColumns({**unrevised, "day_no": day_no("time_s")}))
+        """Insert, once each, the reports that the table does not know yet. A copy lies in its original's day."""
+        dated = reports.select("report_id", *REPORT_FIELDS, day_no("time_s").alias("day_no"))
+        stored = self._originals.read({row.day_no for row in dated.select("day_no").distinct().collect()})
+        self._originals.append(dated.dropDuplicates(["report_id"]).join(stored, "report_id", "left_anti"))
 
     def apply_revisions(self, revisions: DataFrame) -> None:
-        """Insert, update and delete reports. Only days that hold a changed report are written again."""
-        with temporary_table(self._newer_than_stored(revisions), "changes") as changes:
-            # At most one value per day of the table, and null for insertions.
-            old_days = {row.old_day for row in changes.select("old_day").distinct().collect()}
-            if old_days:
-                untouched = self._table.read(old_days).join(changes, "report_id", "left_anti")
-                changed = changes.drop("old_day").withColumn("day_no", day_no("time_s"))
-                self._table.replace(untouched.unionByName(changed), partitions=old_days)
-
-    def _newer_than_stored(self, revisions: DataFrame) -> DataFrame:
-        """The revisions that take effect, each with the `old_day` in which its report is stored, if it is."""
-        stamp = F.struct("revised_s", "revision_id")
-        meant = self._table.read().join(broadcast_if_small(revisions.select("report_id").distinct()), "report_id")
-        stored = meant.select("report_id", stamp.alias("stored_stamp"), F.col("day_no").alias("old_day"))
-        return (
-            latest_revisions(revisions)
-            .withColumnRenamed("arrived_s", "revised_s")
-            .join(stored, "report_id", "left")
-            .where(F.col("stored_stamp.revision_id").isNull() | (stamp > F.col("stored_stamp")))
-            .drop("stored_stamp")
-        )
+        """Insert, update and delete reports."""
+        stamp = F.struct("arrived_s", "revision_id")
+        meant = broadcast_if_small(revisions.select("report_id").distinct())
+        stored = self._revisions.read(only=lambda rows: rows.join(meant, "report_id", "left_semi"))
+        stamps = stored.select("report_id", stamp.alias("stored"))
+        compared = latest_revisions(revisions).join(stamps, "report_id", "left")
+        is_newer = F.col("stored").isNull() | (stamp > F.col("stored"))
+        with temporary_table(compared.where(is_newer), "changes") as changes:
+            if not changes.isEmpty():
+                self._revisions.append(changes)
 
 
 def fine_changes(reports: DataFrame, revisions: DataFrame, zone: ZoneRule = ZoneRule()) -> DataFrame:

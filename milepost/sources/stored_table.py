@@ -1,8 +1,10 @@
 """A Parquet table that jobs can change safely, although they may be retried or die halfway."""
 
 import json
+import re
 import uuid
-from collections.abc import Container
+from collections import Counter
+from collections.abc import Callable, Container, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +13,18 @@ from pyspark.sql.types import StructType
 from milepost.sources.filesystem import StoragePath
 
 _LISTINGS = "_versions"
+_MERGE_FACTOR = 4
+
+Transform = Callable[[DataFrame], DataFrame]
 
 # Data folder, relative to the table -> its partition value; None in a table without partitions.
 _Folders = dict[str, int | None]
 
 
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 class StoredTable:
     """A table changed in numbered versions by one writer at a time.
 
@@ -27,16 +36,24 @@ class StoredTable:
         partition_by: An integer column, never null, by which parts of the table can be read and replaced.
         keep_history: If false, only the last two versions need stay readable, and this object removes
             whatever else it has written itself.
+        resolve: For a table in which later rows supersede earlier ones, reduces rows to those that count.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None, keep_history: bool = True
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_by: str | None = None,
+        keep_history: bool = True,
+        resolve: Transform = _unchanged,
     ) -> None:
         self._spark = spark
         self._path = path
         self._schema = StructType.fromDDL(schema)
         self._partition_by = partition_by
         self._keep_history = keep_history
+        self._resolve = resolve
         self._written: set[str] = set()
 
     def latest_version(self, before: int | None = None) -> int | None:
@@ -45,25 +62,35 @@ class StoredTable:
         versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
         return max((version for version in versions if before is None or version < before), default=None)
 
-    def read(self, partitions: Container[int] | None = None, before: int | None = None) -> DataFrame:
-        """The rows of `latest_version(before)`, from all partitions or the given ones."""
-        paths = [
-            f"{self._path}/{folder}"
-            for folder, partition in self._folders(self.latest_version(before)).items()
-            if partitions is None or partition in partitions
-        ]
-        if not paths:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
-            return self._spark.range(0).select(*nulls).limit(0)
-        reader = self._spark.read.schema(self._schema).option("basePath", self._path)
-        return reader.parquet(*paths).select(*self._schema.names)
+    def read(
+        self, partitions: Container[int] | None = None, before: int | None = None, only: Transform = _unchanged
+    ) -> DataFrame:
+        """The rows of `latest_version(before)`, from all partitions or the given ones.
+
+        `only` narrows the rows down by their keys before they are resolved.
+        """
+        folders = self._folders(self.latest_version(before))
+        return self._resolve(only(self._rows_in(_of_partitions(folders, partitions))))
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
-        """Add the rows as the given version, or as the next one."""
-        self.replace(rows, version, partitions=())
+        """Add the rows as the given version, or as the next one.
+
+        Every 4th, 16th, 64th ... version takes in the folders of that many versions, where a partition has several.
+        So both the folders of a partition and the times that a row is written grow only with the logarithm.
+        """
+
+        def with_recent(folders: _Folders, number: int) -> tuple[DataFrame, list[str]]:
+            merged = _due_for_merging(folders, number)
+            return self._typed(rows).union(self._rows_in(merged)) if merged else rows, merged
+
+        self._commit(with_recent, version)
 
     def replace(self, rows: DataFrame, version: int | None = None, partitions: Container[int] | None = None) -> None:
         """Put the rows in place of the whole table or of the given partitions."""
+        self._commit(lambda folders, _: (rows, _of_partitions(folders, partitions)), version)
+
+    def _commit(self, change: Callable[[_Folders, int], tuple[DataFrame, list[str]]], version: int | None) -> None:
+        """`change` gives the rows to write and the folders whose place they take."""
         latest = self.latest_version()
         if version is None:
             version = 0 if latest is None else latest + 1
@@ -72,18 +99,31 @@ class StoredTable:
                 raise ValueError(f"{self._path} is at version {latest} and cannot take the older version {version}")
             return
         previous = self._folders(latest)
-        kept = {} if partitions is None else {name: part for name, part in previous.items() if part not in partitions}
-        current = kept | self._write(rows, version)
+        rows, outdated = change(previous, version)
+        current = {name: previous[name] for name in previous.keys() - outdated} | self._write(rows, version)
         self._file(_listing(version)).publish_text(json.dumps(current))
         self._written.add(_listing(version))
         if not self._keep_history:
             commits = {folder.split("/")[0] for folder in previous | current}
             self._remove_written(but={*commits, _listing(latest), _listing(version)})
 
+    def _rows_in(self, folders: Iterable[str]) -> DataFrame:
+        paths = [f"{self._path}/{folder}" for folder in folders]
+        if not paths:
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
+            return self._spark.range(0).select(*nulls).limit(0)
+        reader = self._spark.read.schema(self._schema).option("basePath", self._path)
+        return reader.parquet(*paths).select(*self._schema.names)
+
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*[F.col(field.name).cast(field.dataType) for field in self._schema])
+
     def _write(self, rows: DataFrame, version: int) -> _Folders:
         commit = f"commit=v{version}-{uuid.uuid4().hex}"
-        typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in self._schema])
-        typed.write.parquet(f"{self._path}/{commit}", partitionBy=self._partition_by)
+        rows = self._typed(self._resolve(rows))
+        if self._partition_by:
+            rows = rows.hint("rebalance", self._partition_by)
+        rows.write.parquet(f"{self._path}/{commit}", partitionBy=self._partition_by)
         self._written.add(commit)
         if self._partition_by is None:
             return {commit: None}
@@ -103,5 +143,18 @@ class StoredTable:
         return StoragePath(self._spark, f"{self._path}/{name}")
 
 
+def _of_partitions(folders: _Folders, partitions: Container[int] | None) -> list[str]:
+    return [name for name, partition in folders.items() if partitions is None or partition in partitions]
+
+
+def _due_for_merging(folders: _Folders, version: int) -> list[str]:
+    span = 1
+    while span <= version and (version + 1) % (span * _MERGE_FACTOR) == 0:
+        span *= _MERGE_FACTOR
+    recent = [name for name in folders if int(re.match(r"commit=v(-?\d+)", name)[1]) > version - span]
+    per_partition = Counter(folders[name] for name in recent)
+    return [name for name in recent if per_partition[folders[name]] > 1]
+
+
 def _listing(version: int | None) -> str:
     return f"{_LISTINGS}/{version}.json"

@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from milepost.sources.stored_table import StoredTable
+
 pytest.register_assert_rewrite("tests.support")
 
 
@@ -24,7 +26,23 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def files_read(monkeypatch):
+    """Collects the files behind every read of a stored table."""
+    files, read = [], StoredTable.read
+
+    def recorded_read(*arguments, **options):
+        rows = read(*arguments, **options)
+        files.extend(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(StoredTable, "read", recorded_read)
+    return files
+
+
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])

@@ -55,6 +55,16 @@ def test_revisions_give_the_same_table_in_any_order_and_any_number_of_times(spar
     assert_rows(store.reports().select("report_id", "time_s", "revised"), expected)
 
 
+def test_a_load_reads_only_its_own_days_and_a_revision_no_reports(spark, tmp_path, files_read):
+    store, reports = ReportStore(spark, str(tmp_path)), [report(day * DAY) for day in range(3)]
+    store.add_reports(table(spark, reports))
+    store.add_reports(table(spark, [reports[2], report(2 * DAY + 1)]))
+    moved = reports[0] | {"time_s": 2 * DAY + 2, "revision_id": 1, "withdrawn": False}
+    store.apply_revisions(table(spark, [moved], "report_revisions"))
+    assert [file.split("/")[-2] for file in files_read] == ["day_no=2"]
+    assert_rows(store.reports(days=[0, 2]).select("time_s"), [(2 * DAY + second,) for second in range(3)])
+
+
 def test_later_runs_add_change_and_remove_fines(spark, tmp_path):
     over_midnight = dash(DAY - 50, vid=1)
     lengthening = [report(DAY - 1010, vid=2, pos=275_000)]

@@ -52,6 +52,29 @@ def test_without_history_a_writer_removes_only_its_own_outdated_data(spark, tmp_
     assert_rows(stored.read(before=3), [(0, 2)])
 
 
+def test_many_appends_leave_few_folders_and_spare_the_partitions_that_are_complete(spark, tmp_path):
+    stored = StoredTable(spark, str(tmp_path), SCHEMA, partition_by="day", keep_history=False)
+    stored.append(frame(spark, [(0, value) for value in range(99)], SCHEMA).repartition(5))
+    (first_file,) = stored.read().inputFiles()
+    for value in range(15):
+        stored.append(frame(spark, [(1, value)], SCHEMA))
+        assert len(stored.read([1]).inputFiles()) <= 6
+    assert stored.read([0]).inputFiles() == [first_file]
+    assert len(stored.read([1]).inputFiles()) == 1
+    assert_rows(stored.read([1]), [(1, value) for value in range(15)])
+
+
+def test_merging_keeps_only_the_rows_that_count(spark, tmp_path):
+    def greatest(rows):
+        return rows.groupBy("day").agg(F.max("value").alias("value"))
+
+    stored = StoredTable(spark, str(tmp_path), SCHEMA, resolve=greatest)
+    for rows in [(0, 5), (1, 1)], [(0, 7)], [(0, 6)], [(1, 2)]:
+        stored.append(frame(spark, rows, SCHEMA))
+    assert_rows(stored.read(before=3), [(0, 7), (1, 1)])
+    assert_rows(spark.read.parquet(*stored.read().inputFiles()), [(0, 7), (1, 2)])
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     stored = materialize(spark.range(3), "numbers")
     assert_rows(stored, [(0,), (1,), (2,)])
