@@ -2,6 +2,7 @@
 
 import argparse
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -39,6 +40,17 @@ _STREAM_JOBS = {
     "unique-reports": tables.start_report_dedup,
 }
 
+# The streaming jobs that wait for delayed reports, and their parameter for how long.
+_DELAY_PARAMETERS = {
+    **dict.fromkeys(["avg-speed-fines", "warnings", "silent-in-zone"], "delay_s"),
+    **dict.fromkeys(["reordered-accidents", "segment-traffic"], "max_delay_s"),
+}
+
+_FILE_STREAMS = {
+    "stream-traffic-control": (traffic_control.ALL_RESULTS, "append to the three CSV results as report files appear"),
+    "stream-accident-reporter": ([traffic_control.ACCIDENTS_IN_FILE_ORDER], "append only alerts, going by line order"),
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="milepost", description=__doc__)
@@ -76,20 +88,18 @@ def _file_job(args: argparse.Namespace) -> None:
 
 
 def _add_stream_jobs(commands: argparse._SubParsersAction) -> None:
-    control = commands.add_parser(
-        "stream-traffic-control",
-        help="append to the three CSV results as report files appear",
-        parents=[_path_options(), _pace_options(), _rule_options()],
-    )
-    control.add_argument("--delay", type=int, default=0, metavar="SECONDS", help="how long to wait for late reports")
-    control.add_argument("--horizon", type=int, metavar="TIME_S", help="later times are wild and move no watermark")
-    control.set_defaults(command=_stream_traffic_control)
+    for name, (results, summary) in _FILE_STREAMS.items():
+        control = commands.add_parser(name, help=summary, parents=[_path_options(), _pace_options(), _rule_options()])
+        if traffic_control.AVG_SPEED_FINES in results:
+            control.add_argument("--delay", type=int, metavar="SECONDS", help="how long to wait for late zone reports")
+        control.set_defaults(command=_stream_traffic_control, results=results, delay=0)
 
     job = commands.add_parser("stream", help="run a streaming job on typed reports", parents=[_pace_options()])
     job.add_argument("job", choices=_STREAM_JOBS)
     job.add_argument("input", help="folder in which Parquet files of position reports appear")
     job.add_argument("output", help="folder for the results and checkpoints")
-    job.set_defaults(command=_stream_job)
+    job.add_argument("--delay", type=int, metavar="SECONDS", help=f"how long {', '.join(_DELAY_PARAMETERS)} wait")
+    job.set_defaults(command=_stream_job, refuse=job.error)
 
 
 def _stream_traffic_control(args: argparse.Namespace) -> None:
@@ -98,9 +108,9 @@ def _stream_traffic_control(args: argparse.Namespace) -> None:
         _session(),
         args.input,
         args.output,
+        args.results,
         rules=rules,
         delay_s=args.delay,
-        horizon_s=args.horizon,
         interval=args.interval,
         max_files_per_batch=args.max_files,
         final=args.final,
@@ -108,9 +118,14 @@ def _stream_traffic_control(args: argparse.Namespace) -> None:
 
 
 def _stream_job(args: argparse.Namespace) -> None:
+    start = _STREAM_JOBS[args.job]
+    if args.delay is not None:
+        if args.job not in _DELAY_PARAMETERS:
+            args.refuse(f"{args.job} takes no --delay")
+        start = partial(start, **{_DELAY_PARAMETERS[args.job]: args.delay})
     run = StreamRun(_session(), args.output, interval=args.interval)
     reports = stream_reports(run.spark, args.input, args.max_files)
-    run.execute(_STREAM_JOBS[args.job], reports, final=args.final, throttled=bool(args.max_files))
+    run.execute(start, reports, final=args.final, throttled=bool(args.max_files))
 
 
 def _add_table_jobs(commands: argparse._SubParsersAction) -> None:

@@ -18,6 +18,7 @@ from milepost.rules import RunRule
 from milepost.schema import SPOT, VEHICLE_AT_SPOT
 
 ALERT_COLUMNS = ("time1", "time2", "vid", "xway", "seg", "dir", "pos")
+ALERT_SCHEMA = "time1 int, time2 int, vid bigint, xway bigint, seg int, dir int, pos int"
 ACCIDENT_COLUMNS = (*VEHICLE_AT_SPOT, "start_s", "end_s")
 
 
@@ -48,11 +49,14 @@ def accident_alerts(reports: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
 def accident_alerts_in_order(reports: DataFrame, order: Sequence[str], rule: RunRule = RunRule()) -> DataFrame:
     """The alerts that a single reader would raise on meeting the reports in `order`, whatever their times.
 
-    The `order` columns must be integers that tell all rows apart. For reports in time order the result equals
-    `accident_alerts`.
+    The `order` columns must tell all rows apart. For reports in time order the result equals `accident_alerts`.
     """
+    return alerts_in_order(stopped_reports(reports).select(*VEHICLE_AT_SPOT, *order, "time_s"), order, rule)
+
+
+def alerts_in_order(stopped: DataFrame, order: Sequence[str], rule: RunRule) -> DataFrame:
+    """`accident_alerts_in_order` for rows that are known to be stopped reports."""
     steps = rule.run_length - 1
-    stopped = stopped_reports(reports).select(*VEHICLE_AT_SPOT, *order, "time_s")
     runs = with_previous(split_large_groups(stopped, VEHICLE_AT_SPOT, order), VEHICLE_AT_SPOT, order, ["time_s"], steps)
     times = [F.col("time_s"), *(previous("time_s", back) for back in range(1, steps + 1))]
     return (

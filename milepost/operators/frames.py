@@ -27,7 +27,7 @@ def frames_spanning(seconds: DataFrame, keys: Sequence[str], length: int, span_s
     Each hour of a key is sorted on its own, together with the `span_s` seconds before it.
     """
     time_s = wide("time_s")
-    rows = _with_leading_copies(seconds, length).withColumn(
+    rows = with_leading_copies(seconds, length).withColumn(
         "hour", F.explode(buckets_between(time_s, time_s + span_s, HOUR_S))
     )
     first = F.lag("time_s", length - 1).over(Window.partitionBy(*keys, "hour").orderBy("time_s"))
@@ -40,7 +40,7 @@ def frames_spanning(seconds: DataFrame, keys: Sequence[str], length: int, span_s
 
 def trailing_frames(seconds: DataFrame, keys: Sequence[str], length: int) -> DataFrame:
     """For every row, the `size`, `time1` and `time2` of the frame that ends in it; a key's first frames are short."""
-    pieces = split_by_hour(_with_leading_copies(seconds, length), "time_s")
+    pieces = split_by_hour(with_leading_copies(seconds, length), "time_s")
     oldest_first = [*(previous("time_s", steps) for steps in range(length - 1, 0, -1)), F.col("time_s")]
     mixed = with_previous(pieces, keys, ["time_s", "copy_no"], ["time_s"], length - 1).select(
         *keys,
@@ -54,7 +54,8 @@ def trailing_frames(seconds: DataFrame, keys: Sequence[str], length: int) -> Dat
     return mixed.unionByName(within_one_second)
 
 
-def _with_leading_copies(seconds: DataFrame, length: int) -> DataFrame:
+def with_leading_copies(seconds: DataFrame, length: int) -> DataFrame:
+    """Each row once per `copy_no`, for as many of its `copies` as can share a frame with another row."""
     return seconds.withColumn("copy_no", F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(length - 1)))))
 
 

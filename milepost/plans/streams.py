@@ -5,21 +5,23 @@ catch-up run would be. Each query returns the job's final output.
 """
 
 import logging
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.jobs.traffic_control import read_results
+from milepost.jobs.traffic_control import ACCIDENTS, ACCIDENTS_IN_FILE_ORDER, read_results
 from milepost.plans.common_sql import ALERTS, FINES, HAS_SPOT, PARSED_REPORTS, REPORTS, accident_reporter
 from milepost.plans.detection import AVG_SPEED_FINES_SQL, MULTI_ZONE_FINES_SQL, SPEED_FINES_SQL
 from milepost.plans.files import TRAFFIC_CONTROL_JOB_SQL
+from milepost.sources.filesystem import StoragePath
+from milepost.sources.results import read_csv
 from milepost.sources.scratch import scratch_folder
 from milepost.sources.tables import read_reports, read_table
 from milepost.streaming import jobs, tables
 from milepost.streaming.accident_warnings import start_accident_warnings, warnings_table
 from milepost.streaming.late_reports import late_reports_table, punctual_fines_table, start_punctual_fines
-from milepost.streaming.replay import replay
+from milepost.streaming.replay import replay, replay_files
 from milepost.streaming.run import StreamJob, StreamRun
 from milepost.streaming.traffic_control import run_stream_traffic_control
 
@@ -41,6 +43,33 @@ def stream_traffic_control_job(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_TRAFFIC_CONTROL_JOB_SQL = TRAFFIC_CONTROL_JOB_SQL
 
 
+def stream_accident_reporter_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accident alerts from the report files as they were delivered, unsorted, each with the delivery that raised it."""
+    output = scratch_folder(spark, "accident-reporter")
+    alerts, raised_by = f"{output}/{ACCIDENTS.file_name}", {}
+    with replay_files(read_table(spark, data_dir, "report_lines")) as feed:
+        for delivery_no, is_last in enumerate(feed.deliveries(), start=1):
+            run_stream_traffic_control(spark, feed.path, output, [ACCIDENTS_IN_FILE_ORDER], final=is_last)
+            raised_by = dict.fromkeys(StoragePath(spark, alerts).names(), delivery_no) | raised_by
+    batches = [
+        read_csv(spark, f"{alerts}/{batch}", ACCIDENTS.schema).select(F.lit(delivery_no).alias("delivery_no"), "*")
+        for batch, delivery_no in raised_by.items()
+    ]
+    return reduce(DataFrame.union, batches)
+
+
+STREAM_ACCIDENT_REPORTER_JOB_SQL = f"""
+WITH {PARSED_REPORTS}, deliveries AS (
+  SELECT file_id, (1 + 3 * (row_number() OVER (ORDER BY file_id) - 1) // count(*) OVER ())::INT AS delivery_no
+  FROM (SELECT DISTINCT file_id FROM report_lines)
+)
+SELECT delivery_no, min(time_s) OVER w AS time1, max(time_s) OVER w AS time2, vid, xway, seg, dir, pos
+FROM reports JOIN deliveries USING (file_id) WHERE spd = 0
+WINDOW w AS (PARTITION BY vid, xway, dir, seg, pos ORDER BY file_id, line_id ROWS 3 PRECEDING)
+QUALIFY count(*) OVER w = 4 AND time2::BIGINT - time1 = 90
+"""
+
+
 def stream_report_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed table that continuous strict ingest makes of the report lines."""
     run = _replayed(read_table(spark, data_dir, "report_lines"), "line_id", jobs.start_ingest)
@@ -115,7 +144,7 @@ SELECT * FROM alerts
 def stream_report_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table of reports kept free of repeats and resends as the feed arrives."""
     run = _replayed(read_reports(spark, data_dir), "arrived_s", tables.start_report_dedup)
-    return tables.unique_reports_table(run).read().drop("day_no")
+    return tables.unique_reports_table(run).read().drop("hour_no")
 
 
 STREAM_REPORT_DEDUP_SQL = """

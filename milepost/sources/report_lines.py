@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from milepost.functions.lines import first_fault, is_valid, split_fields, typed_fields
 
 LINE_ORDER = ("file_ms", "file_key", "block_start", "line_no")
+STREAM_LINE_ORDER = ("file", "block_start", "line_no")
 
 
 def read_lines(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
@@ -25,9 +26,14 @@ def read_lines(spark: SparkSession, path: str, numbered: bool = False) -> DataFr
 
 
 def stream_lines(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """One row per `line` of the files that appear in a folder, oldest file first."""
+    """One row per `line` of the files that appear in a folder, oldest file first.
+
+    Each has its `file` and `block_start`. Numbering a batch's rows as `line_no` completes `STREAM_LINE_ORDER`.
+    """
     options = {"maxFilesPerTrigger": max_files_per_batch} if max_files_per_batch else {}
-    return spark.readStream.options(**options).text(folder).toDF("line")
+    lines = spark.readStream.options(**options).text(folder)
+    placed = lines.select("value", "_metadata.file_path", "_metadata.file_block_start")
+    return placed.toDF("line", "file", "block_start")
 
 
 def check_lines(lines: DataFrame, strict: bool = False) -> DataFrame:

@@ -27,7 +27,7 @@ def start_accident_warnings(
     warning: WarningRule = WarningRule(),
     delay_s: int = 0,
 ) -> list[StreamingQuery]:
-    """Append to `warnings_table`, for a feed at most `delay_s` out of time order; older reports are dropped.
+    """Append to `warnings_table`, for a feed at most `delay_s` out of time order; older reports are set aside.
 
     A stream-stream join would hold every moving report in state and pair it with every alert in reach.
     Instead, each batch settles the seconds that are complete with a nearest-neighbour search, and hands
@@ -54,6 +54,7 @@ def start_accident_warnings(
             run_together(
                 run.spark,
                 lambda: warnings.append(accident_warnings(due, live, warning), batch_no),
+                lambda: run.set_aside(batch.where(~unsettled).drop("clock_s"), batch_no),
                 lambda: pending.replace(usable.where(~complete | still_counts), batch_no),
             )
 

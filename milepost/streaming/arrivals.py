@@ -1,108 +1,83 @@
-"""Accident alerts in arrival order: a count window that fires in the batch of its last report.
+"""Accident alerts from a count window that fires in the batch of its last report.
 
-The state is the last few times of each vehicle and spot. So that a hot key never lands whole in one task,
-a batch is first cut into even ranges of key and arrival. Each range settles the frames that lie inside it
-and boils every key down to a *part*: those alerts, and the key's first and last few times. Only the parts
-meet the state. Keys and parts travel as JSON, because stateful pandas functions pay per key and column.
+The state is the last few times of each vehicle and spot. It never expires and has no clock, so no vehicle can delay
+or lose another's alert. A batch puts the stored times of its own keys before its reports, runs the batch detector on
+both, and appends the new last times of those keys.
 """
 
-import json
-from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
+from collections.abc import Callable, Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from milepost.detectors.stops import ALERT_COLUMNS
+from milepost.detectors.stops import alerts_in_order, stopped_reports
+from milepost.operators.frames import with_leading_copies
+from milepost.operators.joins import balanced_join
 from milepost.rules import RunRule
-from milepost.schema import ARRIVAL_ORDER, VEHICLE_AT_SPOT
-
-
-def accident_alerts_on_arrival(stopped_reports: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
-    """An alert whenever a stopped report and those that arrived just before it, however long ago, satisfy the rule.
-
-    Batches must follow `arrived_s`, then `report_id`. No report is late, so the state never expires.
-    """
-    frame = {"length": rule.run_length, "span_s": rule.span_s}
-    key = F.to_json(F.struct(*VEHICLE_AT_SPOT)).alias("key")
-    key_schema = stopped_reports.select(*VEHICLE_AT_SPOT).schema
-    arrivals = stopped_reports.select(key, *ARRIVAL_ORDER, "time_s")
-    alerts = (
-        arrivals.mapInPandas(partial(_without_idle_copies, length=rule.run_length), arrivals.schema)
-        .repartitionByRange("key", *ARRIVAL_ORDER)
-        .mapInPandas(partial(_parts_of_range, **frame), "key string, part string")
-        .groupBy("key")
-        .applyInPandasWithState(
-            partial(_join_parts, **frame),
-            outputStructType="key string, starts array<int>",
-            stateStructType="times array<int>",
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
-    )
-    return (
-        alerts.select(F.from_json("key", key_schema).alias("key"), F.explode("starts").alias("time1"))
-        .select("key.*", "time1", (F.col("time1") + rule.span_s).alias("time2"))
-        .select(*ALERT_COLUMNS)
-    )
-
-
-def _alert_starts(times: Sequence[int], length: int, span_s: int) -> list[int]:
-    """The least time of every `length` successive times that span exactly `span_s`."""
-    count = len(times) - length + 1
-    if count < 1:
-        return []
-    frames = np.array([times[offset : offset + count] for offset in range(length)], dtype=np.int64)
-    least = frames.min(axis=0)
-    return least[frames.max(axis=0) - least == span_s].tolist()
-
-
-def _without_idle_copies(chunks: Iterable[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
-    """No range can part copies, but beyond `length - 1` they only add frames of their own, which span no time."""
-    for chunk in chunks:
-        yield chunk.groupby("report_id").head(length - 1)
-
-
-def _parts_of_range(chunks: Iterable[pd.DataFrame], length: int, span_s: int) -> Iterator[pd.DataFrame]:
-    received = list(chunks)
-    if not received:
-        return
-    reports = pd.concat(received).sort_values(list(ARRIVAL_ORDER))
-    all_times = reports["time_s"].to_numpy()
-    parts = []
-    for key, rows in reports.groupby("key").indices.items():
-        times = all_times[rows]
-        part = {
-            "range": TaskContext.get().partitionId(),
-            "head": times[: length - 1].tolist(),
-            "tail": times[1 - length :].tolist(),
-            "starts": _alert_starts(times, length, span_s),
-        }
-        parts.append((key, json.dumps(part)))
-    yield pd.DataFrame(parts, columns=["key", "part"])
-
-
-def _join_parts(
-    key: tuple[str], chunks: Iterable[pd.DataFrame], state: GroupState, length: int, span_s: int
-) -> Iterator[pd.DataFrame]:
-    """Pass on one key's settled alerts, and test the frames that reach into an earlier range or batch."""
-
-    def alerts(starts: list[int]) -> Iterator[pd.DataFrame]:
-        if starts:
-            yield pd.DataFrame({"key": key, "starts": [starts]})
-
-    ends = {}
-    for chunk in chunks:
-        for part in map(json.loads, chunk["part"]):
-            ends[part["range"]] = part["head"], part["tail"]
-            yield from alerts(part["starts"])
-
-    recent = list(state.get[0]) if state.exists else []
-    for _, (head, tail) in sorted(ends.items()):
-        yield from alerts(_alert_starts(recent + head, length, span_s))
-        recent = (recent + tail)[1 - length :]
-    state.update((recent,))
+from milepost.schema import VEHICLE_AT_SPOT
+from milepost.session import cached, run_together
+from milepost.sources.stored_table import StoredTable
+from milepost.streaming.run import StreamRun
+
+_STATE_SCHEMA = "vid bigint, xway bigint, dir int, seg int, pos int, batch_no bigint, times array<int>"
+
+
+def recent_stops_table(run: StreamRun) -> StoredTable:
+    """Per vehicle and spot, the `times` of its last stopped reports, oldest first."""
+
+    def newest(states: DataFrame) -> DataFrame:
+        latest = F.max(F.struct("batch_no", "times")).alias("latest")
+        return states.groupBy(*VEHICLE_AT_SPOT).agg(latest).select(*VEHICLE_AT_SPOT, "latest.*")
+
+    return run.state_table("recent_stops", _STATE_SCHEMA, resolve=newest)
+
+
+class StopWindow:
+    """One batch of a stream as it meets the count windows."""
+
+    def __init__(self, recent_stops: StoredTable, reports: DataFrame, batch_no: int) -> None:
+        self._table, self._batch_no = recent_stops, batch_no
+        self._stopped = stopped_reports(reports)
+        keys = self._stopped.select(*VEHICLE_AT_SPOT).distinct()
+        touched = recent_stops.read(before=batch_no, only=lambda rows: rows.join(keys, keys.columns, "left_semi"))
+        self._recent = touched.select(*VEHICLE_AT_SPOT, "times")
+
+    def take_out_overtaken(self) -> DataFrame:
+        """Remove and return the reports that are older than one of their own vehicle and spot in an earlier batch."""
+        columns = self._stopped.columns
+        compared = balanced_join(self._stopped, self._recent, VEHICLE_AT_SPOT, "left")
+        overtaken = (F.col("time_s") < F.array_max("times")).eqNullSafe(True)
+        self._stopped = compared.where(~overtaken).select(*columns)
+        return compared.where(overtaken).select(*columns)
+
+    def advance(self, order: Sequence[str], rule: RunRule, deliver: Callable[[DataFrame], None]) -> None:
+        """Take the reports in `order`, `deliver` the alerts that they complete, and store where each key stands.
+
+        Reports of one vehicle and spot that agree in `order` must be copies.
+        """
+        places = ["is_new", *(f"place_{name}" for name in order), "copy_no"]
+        spark = self._stopped.sparkSession
+        with cached(self._sequence(order, rule).toDF(*VEHICLE_AT_SPOT, *places, "time_s")) as sequence:
+            run_together(
+                spark,
+                lambda: deliver(alerts_in_order(sequence, places, rule)),
+                lambda: self._table.append(self._last_times(sequence, places, rule), self._batch_no),
+            )
+
+    def _sequence(self, order: Sequence[str], rule: RunRule) -> DataFrame:
+        """The stored times and the new reports, each with the values that put it in its place."""
+
+        def any_value(name: str) -> Column:
+            return F.lit(0).cast(self._stopped.schema[name].dataType)
+
+        distinct = self._stopped.groupBy(*dict.fromkeys([*VEHICLE_AT_SPOT, *order, "time_s"]))
+        copies = with_leading_copies(distinct.agg(F.count("*").alias("copies")), rule.run_length)
+        stored = self._recent.select(*VEHICLE_AT_SPOT, F.lit(0), *map(any_value, order), F.posexplode("times"))
+        return copies.select(*VEHICLE_AT_SPOT, F.lit(1), *order, "copy_no", "time_s").union(stored)
+
+    def _last_times(self, sequence: DataFrame, places: Sequence[str], rule: RunRule) -> DataFrame:
+        """Spark keeps only the last few rows of a key in each task before it shuffles them."""
+        age = F.row_number().over(Window.partitionBy(*VEHICLE_AT_SPOT).orderBy(*map(F.desc, places)))
+        last = sequence.withColumn("age", age).where(F.col("age") < rule.run_length)
+        times = F.sort_array(F.collect_list(F.struct("age", "time_s")), asc=False)["time_s"]
+        return last.groupBy(*VEHICLE_AT_SPOT).agg(times.alias("times"), F.lit(self._batch_no).alias("batch_no"))

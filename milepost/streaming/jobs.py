@@ -1,20 +1,23 @@
 """Streaming jobs that append their results to files, exactly once across restarts."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from milepost.detectors import speed_fines
 from milepost.detectors.multi_zone import reports_per_zone
-from milepost.detectors.stops import stopped_reports
+from milepost.detectors.stops import ALERT_SCHEMA, stopped_reports
 from milepost.detectors.zone import zone_reports
 from milepost.functions.clock import delay
 from milepost.functions.columns import known
 from milepost.rules import MAX_DELAY_S, SPEED_LIMIT, TRAFFIC_WINDOW_S, RunRule, ZoneRule
-from milepost.schema import SPOT
+from milepost.schema import ARRIVAL_ORDER, SPOT
+from milepost.session import cached
 from milepost.sources.report_lines import diagnosed_lines, parse_reports
 from milepost.streaming import windows
-from milepost.streaming.arrivals import accident_alerts_on_arrival
+from milepost.streaming.arrivals import StopWindow, recent_stops_table
 from milepost.streaming.run import StreamRun
 
 
@@ -52,8 +55,19 @@ def start_silent_in_zone(
 
 
 def start_accidents(reports: DataFrame, run: StreamRun, rule: RunRule = RunRule()) -> list[StreamingQuery]:
-    """Append alerts to `accidents` without any wait, taking the reports in the order of their arrival."""
-    return [run.append(accident_alerts_on_arrival(stopped_reports(reports), rule), "accidents")]
+    """Append alerts to `accidents` without any wait, taking the reports in the order of their arrival.
+
+    Batches must follow `arrived_s`, then `report_id`. No report is late.
+    """
+    recent_stops = recent_stops_table(run)
+    run.declare("accidents", ALERT_SCHEMA)
+
+    def process(batch: DataFrame, batch_no: int) -> None:
+        deliver = partial(run.append_batch, name="accidents", batch_no=batch_no)
+        with cached(batch) as stopped:
+            StopWindow(recent_stops, stopped, batch_no).advance(ARRIVAL_ORDER, rule, deliver)
+
+    return [run.for_each_batch(stopped_reports(reports).drop("lane"), "accidents", process)]
 
 
 def start_reordered_accidents(

@@ -4,13 +4,16 @@ import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from milepost.functions.clock import event_time
+from milepost.functions.columns import wide
 from milepost.session import is_local
 from milepost.sources.filesystem import StoragePath
+from milepost.sources.results import staging_folder
 from milepost.sources.stored_table import StoredTable
 
 _log = logging.getLogger(__name__)
@@ -18,6 +21,8 @@ _log = logging.getLogger(__name__)
 # The time of the closing row: beyond any 32-bit time plus any gap or delay.
 END_OF_TIME_S = 2**35
 
+LATE_FOLDER = "late_reports"
+
 _QUERY_SETTINGS = {
     # Each task merges its own part of a session first, so a hot key reaches its state store as a few rows.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
@@ -73,22 +78,41 @@ class StreamRun:
             self._end_marker.publish_text(str(END_OF_TIME_S))
         _await_all(start(stream, self))
 
-    def output_table(self, name: str, schema: str, partition_by: str | None = None) -> StoredTable:
+    def output_table(self, name: str, schema: str, **layout: object) -> StoredTable:
         """A result that a `for_each_batch` job changes with the batch number as its version."""
-        return StoredTable(self.spark, self._output(name), schema, partition_by, keep_history=False)
+        return StoredTable(self.spark, self._output(name), schema, keep_history=False, **layout)
 
-    def state_table(self, name: str, schema: str) -> StoredTable:
+    def state_table(self, name: str, schema: str, **layout: object) -> StoredTable:
         """Like `output_table`, for the rows that such a job hands from one batch to the next."""
-        return StoredTable(self.spark, self._state(name), schema, keep_history=False)
+        return StoredTable(self.spark, self._state(name), schema, keep_history=False, **layout)
 
     def append(self, rows: DataFrame, name: str, file_format: str = "parquet") -> StreamingQuery:
         """Append the rows to `<output_folder>/<name>`, each exactly once.
 
         Read the folder with Spark, which skips the files that a failed batch may have left there.
         """
-        self._readers[name] = self.spark.read.format(file_format).schema(rows.schema)
+        self.declare(name, rows.schema, file_format)
         return self._start(rows.writeStream.format(file_format).option("path", self._output(name)), name)
 
+    def append_batch(self, rows: DataFrame, name: str, batch_no: int, file_format: str = "parquet") -> None:
+        """Like `append`, from a `for_each_batch` job. A batch's subfolder appears whole, and a retry skips it."""
+        target = f"{self._output(name)}/batch-{batch_no:010d}"
+        if not StoragePath(self.spark, target).exists():
+            with staging_folder(self.spark, self._output(name)) as staging:
+                rows.write.save(f"{staging}/rows", file_format)
+                StoragePath(self.spark, f"{staging}/rows").move_to(target)
+
+    def set_aside(self, late_reports: DataFrame, batch_no: int) -> None:
+        """Append the reports that a batch could no longer use to `late_reports`, and log their number."""
+        if count := late_reports.count():
+            self.append_batch(late_reports, LATE_FOLDER, batch_no)
+            _log.warning("batch %d: %d late reports were set aside in %s", batch_no, count, self._output(LATE_FOLDER))
+
+    def declare(self, name: str, schema: StructType | str, file_format: str = "parquet") -> None:
+        """Make an output known to `read`, which works even before its first batch."""
+        StoragePath(self.spark, self._output(name)).make_folder()
+        self._readers[name] = self.spark.read.format(file_format).schema(schema).option("recursiveFileLookup", True)
+
     def read(self, name: str) -> DataFrame:
         """All rows committed so far to an output that this run appends to."""
         return self._readers[name].load(self._output(name))
@@ -97,14 +121,14 @@ class StreamRun:
         """Pass each batch and its number to `handle`, which may get the last batch again after a failure."""
         return self._start(rows.writeStream.foreachBatch(handle), name)
 
-    def until_end(self, reports: DataFrame) -> DataFrame:
-        """Add `clock_s`, a copy of `time_s`, and in a final run one closing row, null but for `END_OF_TIME_S`.
+    def until_end(self, reports: DataFrame, clock: Column | str = "time_s") -> DataFrame:
+        """Add `clock_s`, a copy of `clock`, and in a final run one closing row, null but for `END_OF_TIME_S`.
 
         Filter the reports before this step, or the filter drops the closing row.
         """
         StoragePath(self.spark, self._end_folder).make_folder()
         closing = self.spark.readStream.text(self._end_folder).select(F.col("value").cast("long").alias("clock_s"))
-        return reports.withColumn("clock_s", F.col("time_s")).unionByName(closing, allowMissingColumns=True)
+        return reports.withColumn("clock_s", wide(clock)).unionByName(closing, allowMissingColumns=True)
 
     def watermarked(self, reports: DataFrame, delay_s: int) -> DataFrame:
         """Add `event_time`, with a watermark that spares reports up to `delay_s` older than the newest one."""
@@ -127,16 +151,30 @@ class StreamRun:
 
 def _await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait until all the queries have ended. If one fails, stop the others and raise its error."""
+    reported = dict.fromkeys(queries, -1)
     try:
         running = list(queries)
         while running:
             running = [query for query in running if not query.awaitTermination(1)]
+            reported = {query: _report_drops(query, batch_no) for query, batch_no in reported.items()}
     finally:
         for query in queries:
             query.stop()
-    states = [state for query in queries for batch in query.recentProgress for state in batch.stateOperators]
-    if any(state.numRowsDroppedByWatermark for state in states):
-        _log.warning("reports behind the watermark were dropped: the feed is further out of order than the job allows")
+
+
+def _report_drops(query: StreamingQuery, after: int) -> int:
+    """Log what the watermark has dropped in each batch since `after`, and return the last batch seen.
+
+    Spark counts after merging each task's rows, so the number is a lower bound on the reports.
+    """
+    last = query.lastProgress
+    if last is None or last.batchId <= after or not last.stateOperators:
+        return after
+    batches = [batch for batch in query.recentProgress if batch.batchId > after and "addBatch" in batch.durationMs]
+    for batch in batches:
+        if dropped := sum(state.numRowsDroppedByWatermark for state in batch.stateOperators):
+            _log.warning("batch %d: at least %d reports behind the watermark were dropped", batch.batchId, dropped)
+    return max((batch.batchId for batch in batches), default=after)
 
 
 @contextmanager

@@ -4,57 +4,69 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from milepost.functions.clock import day_no
-from milepost.functions.columns import known
+from milepost.functions.clock import HOUR_S
+from milepost.functions.columns import bucket, known
 from milepost.operators.joins import balanced_join, broadcast_if_small
 from milepost.schema import ARRIVAL_ORDER, REPORT_FIELDS, SPOT, TABLE_SCHEMAS, TIME_ORDER
+from milepost.session import cached, run_together
 from milepost.sources.stored_table import StoredTable
 from milepost.streaming.run import StreamRun
 
 _POSITION_SCHEMA = "vid bigint, report_id bigint, time_s int, spd int, xway bigint, lane int, dir int, seg int, pos int"
+_POSITION_COLUMNS = ("report_id", "time_s", "spd", "xway", "lane", "dir", "seg", "pos")
 
 
 def positions_table(run: StreamRun) -> StoredTable:
-    return run.output_table("positions", _POSITION_SCHEMA)
+    def newest_per_vehicle(reports: DataFrame) -> DataFrame:
+        newest = F.max(F.struct(*TIME_ORDER, "spd", "lane", *SPOT)).alias("newest")
+        return reports.groupBy("vid").agg(newest).select("vid", *[f"newest.{name}" for name in _POSITION_COLUMNS])
 
+    return run.output_table("positions", _POSITION_SCHEMA, resolve=newest_per_vehicle)
 
-def start_vehicle_positions(reports: DataFrame, run: StreamRun) -> list[StreamingQuery]:
-    """Keep in `positions_table` each vehicle's newest report from a known spot."""
-    table = positions_table(run)
 
-    def upsert(batch: DataFrame, batch_no: int) -> None:
-        stored = table.read(before=batch_no)
-        newest = F.max(F.struct(*TIME_ORDER, "spd", "lane", *SPOT)).alias("newest")
-        candidates = batch.select(*stored.columns).unionByName(stored)
-        table.replace(candidates.groupBy("vid").agg(newest).select("vid", "newest.*"), batch_no)
+def start_vehicle_positions(reports: DataFrame, run: StreamRun) -> list[StreamingQuery]:
+    """Keep in `positions_table` each vehicle's newest report from a known spot.
 
-    return [run.for_each_batch(reports.where(known(*SPOT)), "positions", upsert)]
+    A batch only appends one row for each of its own vehicles. Reading and merging keep the newest.
+    """
+    return [run.for_each_batch(reports.where(known(*SPOT)), "positions", positions_table(run).append)]
 
 
 def unique_reports_table(run: StreamRun) -> StoredTable:
-    schema = f"{TABLE_SCHEMAS['position_reports']}, day_no int"
-    return run.output_table("unique_reports", schema, partition_by="day_no")
+    schema = f"{TABLE_SCHEMAS['position_reports']}, hour_no int"
+    return run.output_table("unique_reports", schema, partition_by="hour_no")
 
 
 def start_report_dedup(reports: DataFrame, run: StreamRun) -> list[StreamingQuery]:
     """Add to `unique_reports_table` the first copy of each report, however much later the others follow.
 
-    Copies agree in all eight report fields, nulls included, whatever their `report_id`. They share their
-    time, so only the few reports that are no newer than the table are looked up in it, and only in their
-    own days. Batches must follow arrival order.
+    Copies agree in all eight report fields, nulls included, whatever their `report_id`. They share their time, so
+    the job remembers the newest time stored in each hour, and looks up only the few reports that are no newer, in
+    their own hours. Batches must follow arrival order.
     """
+
+    def newest_per_hour(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("hour_no").agg(F.max("newest_s").alias("newest_s"))
+
     table = unique_reports_table(run)
+    newest_times = run.state_table("newest_times", "hour_no int, newest_s int", resolve=newest_per_hour)
 
     def insert(batch: DataFrame, batch_no: int) -> None:
-        dated = batch.withColumn("day_no", day_no("time_s"))
-        days = {row.day_no for row in dated.select("day_no").distinct().collect()}
-        stored = table.read(days, before=batch_no)
-        (newest_s,) = stored.agg(F.max("time_s")).first()
-        suspects = dated.where(F.col("time_s") <= F.lit(newest_s)).select("time_s", "vid").distinct()
-        originals = balanced_join(stored, broadcast_if_small(suspects), ["time_s", "vid"], "left_semi")
-
-        rivals = dated.withColumn("is_new", F.lit(True)).unionByName(originals.withColumn("is_new", F.lit(False)))
-        firsts = rivals.groupBy(*REPORT_FIELDS, "day_no").agg(F.min(F.struct("is_new", *ARRIVAL_ORDER)).alias("first"))
-        table.append(firsts.select(*REPORT_FIELDS, "day_no", "first.*").where("is_new"), batch_no)
+        dated = batch.withColumn("hour_no", bucket("time_s", HOUR_S).cast("int"))
+        # 32-bit times have just over a million hours, which bounds this broadcast and the set below.
+        compared = dated.join(F.broadcast(newest_times.read(before=batch_no)), "hour_no")
+        is_suspect = F.col("time_s") <= F.col("newest_s")
+        with cached(compared.where(is_suspect).select("hour_no", "time_s", "vid")) as suspects:
+            stored = table.read({row.hour_no for row in suspects.select("hour_no").distinct().collect()}, batch_no)
+            originals = balanced_join(stored, broadcast_if_small(suspects.distinct()), suspects.columns, "left_semi")
+
+            rivals = dated.withColumn("is_new", F.lit(True)).unionByName(originals.withColumn("is_new", F.lit(False)))
+            first = F.min(F.struct("is_new", *ARRIVAL_ORDER)).alias("first")
+            firsts = rivals.groupBy(*REPORT_FIELDS, "hour_no").agg(first).select(*REPORT_FIELDS, "hour_no", "first.*")
+            run_together(
+                run.spark,
+                lambda: table.append(firsts.where("is_new"), batch_no),
+                lambda: newest_times.append(dated.withColumnRenamed("time_s", "newest_s"), batch_no),
+            )
 
     return [run.for_each_batch(reports, "unique_reports", insert)]

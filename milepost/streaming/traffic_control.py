@@ -1,61 +1,94 @@
 """Traffic control on a folder in which report files keep appearing."""
 
-from functools import partial
+from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from milepost.detectors import speed_fines
-from milepost.detectors.stops import stopped_reports
-from milepost.detectors.zone import zone_reports
-from milepost.jobs.traffic_control import ACCIDENTS, AVG_SPEED_FINES, REJECTED_FOLDER, SPEED_FINES, require_paths
+from milepost.functions.columns import known
+from milepost.jobs.traffic_control import (
+    ACCIDENTS,
+    ALL_RESULTS,
+    AVG_SPEED_FINES,
+    REJECTED_FOLDER,
+    Result,
+    is_needed,
+    parsed_or_rejected,
+    require_paths,
+)
 from milepost.rules import Rules
-from milepost.sources.report_lines import invalid_lines, parse_reports, stream_lines
-from milepost.streaming import windows
+from milepost.schema import REPORT_FIELDS
+from milepost.session import run_together
+from milepost.sources.report_lines import STREAM_LINE_ORDER, stream_lines
+from milepost.sources.scratch import temporary_table
+from milepost.streaming.arrivals import StopWindow, recent_stops_table
 from milepost.streaming.run import StreamRun
+from milepost.streaming.zone_clocks import ZoneControl
 
 
 def start_traffic_control(
-    lines: DataFrame, run: StreamRun, rules: Rules = Rules(), delay_s: int = 0, horizon_s: int | None = None
+    lines: DataFrame, run: StreamRun, results: Sequence[Result] = ALL_RESULTS, rules: Rules = Rules(), delay_s: int = 0
 ) -> list[StreamingQuery]:
-    """Append to the three CSV results and to `rejected`. Each query has its own checkpoint and recovers alone."""
-    reports = parse_reports(lines)
-    on_clock = reports if horizon_s is None else reports.where(F.col("time_s") <= horizon_s)
-    in_zone = run.watermarked(zone_reports(on_clock, rules.zone), delay_s)
-    stopped = run.watermarked(stopped_reports(on_clock), delay_s)
-    return [
-        run.append(windows.accident_alerts(stopped, rules.stop), ACCIDENTS.file_name, "csv"),
-        run.append(windows.avg_speed_fines(in_zone, rules.zone), AVG_SPEED_FINES.file_name, "csv"),
-        run.append(speed_fines(reports, rules.speed_limit), SPEED_FINES.file_name, "csv"),
-        run.append(invalid_lines(lines), REJECTED_FOLDER, "text"),
-    ]
+    """Parse each batch of `stream_lines` once, and append to the CSV results, `rejected` and `late_reports`."""
+    zone_control, recent_stops = ZoneControl(run, rules.zone, delay_s), recent_stops_table(run)
+
+    def detect(result: Result, parsed: DataFrame, batch_no: int) -> DataFrame:
+        """Append to one result, and return the reports that came too late for it."""
+        deliver = partial(run.append_batch, name=result.file_name, batch_no=batch_no, file_format="csv")
+        reports = parsed.drop("clock_s")
+        late = reports.limit(0)
+        if result.kind == AVG_SPEED_FINES.kind:
+            late = zone_control.late_reports(reports, batch_no)
+            zone_control.advance(reports, batch_no, not parsed.where(known("clock_s")).isEmpty(), deliver)
+        elif result.kind == ACCIDENTS.kind:
+            window = StopWindow(recent_stops, reports, batch_no)
+            late = late if result.needs_line_order else window.take_out_overtaken()
+            window.advance(STREAM_LINE_ORDER if result.needs_line_order else ["time_s"], rules.stop, deliver)
+        else:
+            deliver(result.detect(reports, rules))
+        return late.select(*REPORT_FIELDS, F.lit(result.kind).alias("late_for"))
+
+    def process(batch: DataFrame, batch_no: int) -> None:
+        checked = parsed_or_rejected(batch.withColumn("line_no", F.monotonically_increasing_id()))
+        with temporary_table(checked.where(is_needed(results, rules) | known("clock_s")), "reports") as parsed:
+            _, *late = run_together(
+                run.spark,
+                partial(run.append_batch, parsed.select("rejected").dropna(), REJECTED_FOLDER, batch_no, "text"),
+                *[partial(detect, result, parsed, batch_no) for result in results],
+            )
+            run.set_aside(reduce(DataFrame.union, late), batch_no)
+
+    return [run.for_each_batch(run.until_end(lines, clock=F.lit(None)), "traffic_control", process)]
 
 
 def run_stream_traffic_control(
     spark: SparkSession,
     input_path: str,
     output_folder: str,
+    results: Sequence[Result] = ALL_RESULTS,
     *,
     rules: Rules = Rules(),
     delay_s: int = 0,
-    horizon_s: int | None = None,
     interval: str | None = None,
     max_files_per_batch: int | None = None,
     final: bool = False,
 ) -> None:
     """Process the files that earlier runs with this output folder have not seen.
 
+    Fines and alerts are those of the batch job, but for late reports, which go to `late_reports` and are counted in
+    the log. A stopped report is late only if an earlier batch held a newer one of its own vehicle and spot. For
+    `ACCIDENTS_IN_FILE_ORDER` none is: a batch's files are taken in the order of their names, line by line.
+
     Args:
-        delay_s: How far a report may lag behind the newest one of earlier batches.
-        horizon_s: A time that the feed cannot have reached. Reports beyond it meet only the radar, so
-            that a unit with a wild clock does not make all other reports late.
+        delay_s: How much longer than the zone's gap to wait for zone reports.
         interval: Keep watching the input, with a batch every interval; by default stop on catching up.
-        final: No more files will come, so close the sessions and stops that are still open.
+        final: No more files will come, so close the sessions that are still open.
     """
     require_paths(input_path, output_folder)
     StreamRun(spark, output_folder, interval=interval).execute(
-        partial(start_traffic_control, rules=rules, delay_s=delay_s, horizon_s=horizon_s),
+        partial(start_traffic_control, results=results, rules=rules, delay_s=delay_s),
         stream_lines(spark, input_path, max_files_per_batch),
         final=final,
         throttled=bool(max_files_per_batch),

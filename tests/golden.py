@@ -52,8 +52,8 @@ def write_lines(path, lines):
 
 
 def lines_of(path):
-    """The sorted lines of a plain file or of a folder of parts."""
-    files = [path] if path.is_file() else path.glob("part-*")
+    """The sorted lines of a plain file or of all parts below a folder."""
+    files = [path] if path.is_file() else path.rglob("part-*")
     return sorted(line for file in files for line in file.read_text(encoding="utf-8").split("\n")[:-1])
 
 

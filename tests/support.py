@@ -78,6 +78,14 @@ def executed_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def forget_last_commit(checkpoints):
+    """Leave each query's checkpoint as a crash after the last batch's writes would."""
+    for commits in checkpoints.glob("*/commits"):
+        last = max(commits.glob("[0-9]*"), key=lambda path: int(path.name))
+        last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
+        last.unlink()
+
+
 def session_with(spark, settings):
     session = spark.newSession()
     for name, value in settings.items():

@@ -47,10 +47,10 @@ def test_rules_can_be_changed(source, out):
     }
 
 
-@pytest.mark.parametrize("arguments", [[], ["traffic-control"], ["traffic-control", "input-only"]])
-def test_missing_arguments_end_with_usage(capsys, arguments):
+@pytest.mark.parametrize("arguments", ["", "traffic-control", "traffic-control a", "stream accidents a b --delay 5"])
+def test_wrong_arguments_end_with_usage(capsys, arguments):
     with pytest.raises(SystemExit) as failure:
-        main(arguments)
+        main(arguments.split())
     assert failure.value.code != 0
     assert "usage:" in capsys.readouterr().err
 
@@ -65,6 +65,15 @@ def test_a_streaming_job(spark, data_dir, out):
     assert_rows(spark.read.parquet(str(out / "avg_speed_fines")), [(0, 100, 1, 0, 0, 380.2798)])
 
 
+def test_a_streaming_job_waits_for_the_chosen_delay(spark, tmp_path, out):
+    command = ["stream", "avg-speed-fines", f"{tmp_path}/in/*/position_*", str(out), "--delay", "1000"]
+    for name, reports, options in [("first", dash(900), []), ("second", dash(0, vid=2), ["--final"])]:
+        (tmp_path / "in" / name).mkdir(parents=True)
+        write_tables(tmp_path / "in" / name, position_reports=reports)
+        main([*command, *options])
+    assert spark.read.parquet(str(out / "avg_speed_fines")).count() == 2
+
+
 def test_stored_tables_are_updated(spark, data_dir, out):
     reports, revisions = f"{data_dir}/position_reports.parquet", f"{data_dir}/report_revisions.parquet"
     main(["update-reports", str(out / "store"), "--reports", reports, "--revisions", revisions])

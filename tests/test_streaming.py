@@ -6,25 +6,23 @@ import pyarrow.parquet as pq
 import pytest
 
 from milepost.schema import TABLE_SCHEMAS
-from milepost.sources.tables import stream_reports
 from milepost.streaming import jobs, tables
 from milepost.streaming.accident_warnings import start_accident_warnings, warnings_table
 from milepost.streaming.late_reports import late_reports_table, punctual_fines_table, start_punctual_fines
 from milepost.streaming.replay import replay
 from milepost.streaming.run import StreamRun
-from tests.support import arrow_table, assert_rows, dash, report, session_with, standstill, table
-
-SCHEMA = TABLE_SCHEMAS["position_reports"]
+from tests.support import arrow_table, assert_rows, dash, forget_last_commit, report, session_with, standstill, table
 
 
 class Feed:
     """Delivers reports to a job, which is started from its checkpoint for each delivery."""
 
-    def __init__(self, spark, folder, start, interval=None):
+    def __init__(self, spark, folder, start, interval=None, rows_of="position_reports"):
         self._folder, self._start, self._files = folder, start, 0
         (folder / "in").mkdir()
         self.run = StreamRun(spark, str(folder / "out"), str(folder / "state"), interval)
-        self.stream = stream_reports(spark, str(folder / "in"))
+        self._schema = TABLE_SCHEMAS[rows_of]
+        self.stream = spark.readStream.schema(self._schema).parquet(str(folder / "in"))
         self.queries = []
 
     def start(self, stream, run):
@@ -33,7 +31,7 @@ class Feed:
 
     def put(self, reports):
         self._files += 1
-        pq.write_table(arrow_table(reports, SCHEMA), self._folder / "draft")
+        pq.write_table(arrow_table(reports, self._schema), self._folder / "draft")
         (self._folder / "draft").rename(self._folder / "in" / f"{self._files}.parquet")
 
     def deliver(self, reports, end=False):
@@ -41,10 +39,7 @@ class Feed:
         self.run.execute(self.start, self.stream, final=end)
 
     def forget_last_commit(self):
-        """Leave the checkpoint as a crash after the last batch's writes would."""
-        last = max(self._folder.glob("state/*/commits/[0-9]*"), key=lambda path: int(path.name))
-        last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
-        last.unlink()
+        forget_last_commit(self._folder / "state")
 
 
 @pytest.fixture
@@ -52,6 +47,24 @@ def feed_to(spark, tmp_path):
     return partial(Feed, session_with(spark, {"spark.sql.shuffle.partitions": "3"}), tmp_path)
 
 
+def test_every_line_is_once_in_the_table_or_the_quarantine_after_a_crash(feed_to):
+    # Lines 2 and 4 are deliberately corrupted.
+    feed = feed_to(jobs.start_ingest, rows_of="report_lines")
+    feed.deliver([(1, 0, "0,1,2,3,4,5,6,7"), (2, 0, "0,1,x,3,4,5,6,7")])
+    feed.forget_last_commit()
+    feed.deliver([(3, 0, "0,1,2,3,4,5,6,7"), (4, 0, "")])
+    assert_rows(feed.run.read("reports").select("line_id", "pos"), [(1, 7), (3, 7)])
+    assert_rows(feed.run.read("rejected").select("line_id", "line"), [(2, "0,1,x,3,4,5,6,7"), (4, "")])
+
+
+def test_every_radar_fine_is_issued_once_after_a_crash(feed_to):
+    feed = feed_to(jobs.start_speed_fines)
+    feed.deliver([report(30, spd=91)] * 2 + [report(60, spd=90)])
+    feed.forget_last_commit()
+    feed.deliver([report(0, spd=92)])
+    assert_rows(feed.run.read("speed_fines").select("spd"), [(91,), (91,), (92,)])
+
+
 def test_sessions_close_after_the_gap_and_the_last_ones_at_the_end(feed_to, caplog):
     def fined():
         return feed.run.read("avg_speed_fines").select("vid")
@@ -146,12 +159,13 @@ def test_a_warning_waits_for_an_alert_of_its_own_second_and_remembers_earlier_on
     assert_rows(warnings_table(feed.run).read().select("vid", "distance_m"), [(2, 600), (3, 1)])
 
 
-def test_warnings_wait_for_the_chosen_delay_and_no_longer(feed_to):
+def test_warnings_wait_for_the_chosen_delay_and_no_longer(feed_to, caplog):
     feed = feed_to(partial(start_accident_warnings, delay_s=100))
     feed.deliver([*standstill([0, 30, 60]), report(120, vid=2, pos=400), report(190, vid=9, pos=9000)])
     feed.deliver([*standstill([90]), report(225, vid=9, pos=9900)])
     feed.deliver([report(124, vid=3, pos=400), report(125, vid=4, pos=400)], end=True)
     assert_rows(warnings_table(feed.run).read().select("vid"), [(2,), (4,)])
+    assert "batch 2: 1 late reports were set aside" in caplog.text
 
 
 def test_a_traffic_window_is_written_once_no_punctual_report_can_change_it(feed_to):
@@ -170,6 +184,24 @@ def test_copies_are_removed_however_far_apart_they_arrive(feed_to):
     assert_rows(tables.unique_reports_table(feed.run).read().select("report_id"), [(8,), (2,)])
 
 
+def test_a_batch_looks_for_copies_only_in_the_hours_of_its_delayed_reports(feed_to, files_read):
+    feed = feed_to(tables.start_report_dedup)
+    feed.deliver([report(3600 * hour) for hour in range(4)])
+    feed.deliver([report(3600, arrived_s=11_000), report(11_000)])
+    assert [file.split("/")[-2] for file in files_read if "unique_reports" in file] == ["hour_no=1"]
+    assert tables.unique_reports_table(feed.run).read().count() == 5
+
+
+def test_a_batch_of_positions_neither_reads_nor_rewrites_other_vehicles(spark, feed_to, files_read):
+    feed = feed_to(tables.start_vehicle_positions)
+    feed.deliver([report(0, vid) for vid in range(50)])
+    feed.deliver([report(30, vid=1), report(60, vid=1)])
+    assert not files_read
+    before, after = (set(tables.positions_table(feed.run).read(before=batch).inputFiles()) for batch in (1, 2))
+    assert before < after
+    assert_rows(spark.read.parquet(*after - before).select("vid", "time_s"), [(1, 60)])
+
+
 def test_a_late_older_report_does_not_replace_a_newer_position(feed_to):
     feed = feed_to(tables.start_vehicle_positions)
     feed.deliver([report(60, vid=1, pos=600), report(60, vid=2, pos=600)])

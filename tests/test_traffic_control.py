@@ -2,13 +2,15 @@
 
 import os
 
+import pyarrow.parquet as pq
 import pytest
 
 from milepost.cli import main
 from milepost.jobs.traffic_control import ACCIDENTS_IN_FILE_ORDER, read_results, run_traffic_control
+from milepost.sources.filesystem import StoragePath
 from milepost.streaming.traffic_control import run_stream_traffic_control
 from tests.golden import LINES, RESULTS, lines_of, results_in, write_lines
-from tests.support import session_with
+from tests.support import assert_rows, forget_last_commit, session_with
 
 # Deliberately corrupted for the tests.
 BAD_LINES = ["", ' 1,2,"95",4,5,6,7,8 ', "5,77,50,0,x,0,10,52800"]
@@ -25,7 +27,7 @@ def source(tmp_path):
 
 
 @pytest.mark.parametrize("single_file", [True, False])
-def test_results_are_written_and_a_rerun_replaces_them(spark, tmp_path, source, out, single_file):
+def test_results_are_written_and_reruns_replace_them_in_either_form(spark, tmp_path, source, out, single_file):
     run_traffic_control(spark, source, str(out), single_file=single_file)
     assert results_in(out) == RESULTS
     assert lines_of(out / "rejected") == BAD_LINES
@@ -36,17 +38,38 @@ def test_results_are_written_and_a_rerun_replaces_them(spark, tmp_path, source,
     assert results_in(out) == {name: [] for name in RESULTS}
     assert lines_of(out / "rejected") == []
     assert read_results(spark, str(out)).isEmpty()
-    assert {name for name in os.listdir(out) if not name.endswith(".crc")} == {*RESULTS, "rejected", "notes.txt"}
 
+    run_traffic_control(spark, source, str(out), single_file=not single_file)
+    assert results_in(out) == results_in(min((out / "_superseded").iterdir())) == RESULTS
+    assert all((out / name).is_file() != single_file for name in RESULTS)
+    present = {name for name in os.listdir(out) if not name.endswith(".crc")}
+    assert present == {*RESULTS, "rejected", "notes.txt", "_results", "_superseded"}
 
-@pytest.mark.parametrize("single_file", [True, False])
-def test_a_result_does_not_take_the_place_of_other_data(spark, source, out, single_file):
-    write_lines(out / "accidents.csv" / "part-0", ["keep"])
+
+@pytest.mark.parametrize("foreign", ["accidents.csv", "accidents.csv/part-0"])
+def test_a_run_that_would_displace_other_data_is_refused_and_changes_nothing(spark, source, out, foreign):
+    write_lines(out / foreign, ["keep"])
     with pytest.raises(FileExistsError):
-        run_traffic_control(spark, source, str(out), single_file=single_file)
+        run_traffic_control(spark, source, str(out))
+    assert os.listdir(out) == ["accidents.csv"]
     assert lines_of(out / "accidents.csv") == ["keep"]
 
 
+def test_a_run_that_died_while_publishing_can_be_repeated(spark, source, out, monkeypatch):
+    move_to = StoragePath.move_to
+
+    def dying_move(path, target):
+        if target == str(out / "accidents.csv"):
+            raise InterruptedError
+        move_to(path, target)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(StoragePath, "move_to", dying_move)
+        run_traffic_control(spark, source, str(out))
+    run_traffic_control(spark, source, str(out))
+    assert results_in(out) == RESULTS
+
+
 def test_strict_mode_fails_on_a_line_that_no_detector_needs_and_keeps_earlier_output(spark, tmp_path, out):
     run_traffic_control(spark, write_lines(tmp_path / "good.txt", LINES), str(out), strict=True)
     with pytest.raises(Exception, match="invalid report line '5,77,50,0,x.*bad.txt"):
@@ -78,15 +101,16 @@ def test_both_paths_are_required(spark, job, paths):
         job(spark, *paths)
 
 
-def test_the_stream_resumes_and_closes_open_sessions_only_when_told(spark, tmp_path, out):
+def test_the_stream_alerts_at_once_resumes_and_closes_open_sessions_only_when_told(spark, tmp_path, out):
     inbox = tmp_path / "in"
-    command = ["stream-traffic-control", str(inbox), str(out), "--horizon", "1000000"]
-    wild_clock = "1700000000,99,0,0,1,0,54,285120"
-    write_lines(inbox / "1", [*LINES[:25], wild_clock, *BAD_LINES])
+    command = ["stream-traffic-control", str(inbox), str(out)]
+    early = [line for line in LINES if int(line.split(",")[0]) <= 90]
+    write_lines(inbox / "1", [*early, *BAD_LINES])
     main(command)
-    assert results_in(out) == {**RESULTS, "avgspeedfines.csv": [], "accidents.csv": []}
+    assert results_in(out) == {**RESULTS, "avgspeedfines.csv": [], "accidents.csv": RESULTS["accidents.csv"][:2]}
 
-    os.utime(write_lines(inbox / "2", LINES[25:-2]), (0, os.path.getmtime(inbox / "1")))
+    forget_last_commit(out / "_checkpoints")
+    os.utime(write_lines(inbox / "2", LINES[len(early) : -2]), (0, os.path.getmtime(inbox / "1")))
     write_lines(inbox / "3", LINES[-2:])
     main([*command, "--final", "--max-files", "1"])
     assert results_in(out) == RESULTS
@@ -94,3 +118,51 @@ def test_the_stream_resumes_and_closes_open_sessions_only_when_told(spark, tmp_p
 
     with pytest.raises(ValueError, match="has ended"):
         run_stream_traffic_control(spark, str(inbox), str(out))
+
+
+def test_wrong_clocks_cost_no_result_and_late_reports_are_set_aside(spark, tmp_path, out, caplog):
+    def crossing(vid, start_s):
+        return [f"{start_s},{vid},50,0,1,0,52,279000", f"{start_s + 100},{vid},50,0,1,0,56,296000"]
+
+    def stop(vid, *times):
+        return [f"{time_s},{vid},0,0,1,0,11,60000" for time_s in times]
+
+    def deliver(name, *groups, final=False):
+        write_lines(tmp_path / "in" / name, [line for group in groups for line in group])
+        run_stream_traffic_control(spark, str(tmp_path / "in"), str(out), final=final)
+        return read_results(spark, str(out)).select("vid")
+
+    wild_s = 1_700_000_000
+    usual = [crossing(1, 0), crossing(2, 1000), crossing(3, 1000), stop(7, 1000, 1030)]
+    wrong = [crossing(4, 30_000), crossing(5, wild_s)[:1], stop(8, wild_s, wild_s + 30, wild_s + 60)]
+    assert_rows(deliver("1", *usual, *wrong), [(1,)])
+
+    punctual = [crossing(6, 930), stop(7, 1090, 1060), stop(9, 0, 1, 2, 90)]
+    punctual += [crossing(5, wild_s)[1:], stop(8, wild_s + 90)]
+    results = deliver("2", *punctual, crossing(10, 929)[:1], stop(7, 1029), final=True)
+    assert_rows(results, [(vid,) for vid in range(1, 10)])
+    late = spark.read.parquet(f"{out}/late_reports/*").select("vid", "time_s", "late_for")
+    assert_rows(late, [(10, 929, "avgspeedfines"), (7, 1029, "accidents")])
+    assert "batch 1: 2 late reports were set aside" in caplog.text
+
+
+def test_recorded_files_in_their_own_order_give_the_batch_results_but_for_late_reports(spark, data_root, tmp_path, out):
+    archive = pq.read_table(data_root / "sf0.1" / "report_lines.parquet").to_pandas()
+    cuts = [0, 4_000_000, 12_000_000, 2**62]
+    for first, after in zip(cuts, cuts[1:]):
+        write_lines(tmp_path / "in" / str(first), archive.line[archive.file_id.between(first, after - 1)])
+        run_stream_traffic_control(spark, str(tmp_path / "in"), str(out), final=after == cuts[-1])
+    run_traffic_control(spark, str(tmp_path / "in"), str(tmp_path / "batch"))
+
+    late = [vid for part in out.glob("late_reports/*/part-*") for vid in pq.read_table(part)["vid"].to_pylist()]
+    streamed, batch = (read_results(spark, str(folder)).collect() for folder in (out, tmp_path / "batch"))
+    assert len(late) < len(archive) / 1000
+    assert_rows(*([row for row in rows if row.vid not in late] for rows in (streamed, batch)))
+
+
+def test_the_accident_reporter_stream_goes_by_file_name_and_line(spark, tmp_path, out):
+    for delivery in {"b": [0], "a": [500, 90]}, {"c": [60, 30, 120]}:
+        for name, times in delivery.items():
+            write_lines(tmp_path / "in" / name, [f"{time_s},1,0,0,1,0,11,60000" for time_s in times])
+        main(["stream-accident-reporter", str(tmp_path / "in"), str(out)])
+    assert results_in(out) == {"accidents.csv": ["0,90,1,0,11,0,60000"]}
