@@ -37,7 +37,7 @@ def with_components(nodes: DataFrame, edges: DataFrame, edges_per_task: int = ED
         if tasks == 0:
             break
         solve = partial(_local_components, seed=len(levels))
-        local = _per_task(edges.repartitionByRange(tasks, "src", "dst"), solve, ["node", "component"])
+        local = _per_task(_in_ranges(edges, tasks, "src", "dst"), solve, ["node", "component"])
         local = materialize(local, "components")
         if tasks == 1:
             levels.append(local)
@@ -67,7 +67,7 @@ def with_roots(nodes: DataFrame, links: DataFrame, edges_per_task: int = EDGES_P
     paths = links.select("node", F.col("parent").alias("root"), F.lit(1).cast("long").alias("depth"))
     paths = materialize(paths, "links")
     tasks = max(1, math.ceil(paths.count() / edges_per_task))
-    paths = materialize(_per_task(paths.repartitionByRange(tasks, "node"), _local_roots, paths.columns), "paths")
+    paths = materialize(_per_task(_in_ranges(paths, tasks, "node"), _local_roots, paths.columns), "paths")
     while tasks > 1:
         onward = paths.toDF("root", "next_root", "next_depth")
         if balanced_join(paths, onward, ["root"], "left_semi").isEmpty():
@@ -83,6 +83,11 @@ def with_roots(nodes: DataFrame, links: DataFrame, edges_per_task: int = EDGES_P
     )
 
 
+def _in_ranges(rows: DataFrame, tasks: int, *keys: str) -> DataFrame:
+    """The stored rows in so many ranges of the keys. What is few enough for one task needs no shuffle to get there."""
+    return rows.coalesce(1) if tasks == 1 else rows.repartitionByRange(tasks, *keys)
+
+
 def _per_task(rows: DataFrame, solve: Callable[..., Sequence[np.ndarray]], names: Sequence[str]) -> DataFrame:
     """Apply `solve` to the 64-bit integer columns of each partition."""
 
