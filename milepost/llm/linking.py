@@ -1,4 +1,4 @@
-"""Connected components of a similarity graph, found within groups of candidates and without listing pairs.
+"""The links that connect a similarity graph, found within groups of candidates and without listing pairs.
 
 Groups are cut into blocks of bounded weight. A task compares only members that are not yet known to be connected,
 and returns at most one link per member.
@@ -28,26 +28,25 @@ Matcher = Callable[[pa.StructArray], LinkTest]
 
 
 def link_within_groups(members: DataFrame, contents: DataFrame, matcher: Matcher, block_weight: int) -> DataFrame:
-    """Each `node` of the stored `members` (`group`, `node`, `weight`) with its `component`.
+    """Stored edges (`src`, `dst`) that connect all linked nodes of the stored `members` (`group`, `node`, `weight`).
 
     `contents` has one row per `node`. `matcher` gets those rows for the members of a task and returns their test.
     """
-    nodes = members.select("node").distinct()
+    node, blocks = F.col("node"), F.col("blocks")
     sizes = members.groupBy("group").agg(
-        F.ceil(F.sum("weight") / block_weight).alias("blocks"), F.min("node").alias("shared")
+        F.ceil(F.sum("weight") / block_weight).alias("blocks"), F.min(node).alias("shared")
     )
-    block = F.pmod(F.xxhash64("group", "node"), F.col("blocks"))
-    blocks = F.when(F.col("node") == F.col("shared"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(block))
+    own_block = F.array(F.pmod(F.xxhash64("group", node), blocks))
+    tile = F.explode(F.when(node == F.col("shared"), F.sequence(F.lit(0), blocks - 1)).otherwise(own_block))
     with temporary_table(balanced_join(members, sizes, ["group"]), "members") as sized:
-        tiles = sized.select("group", F.explode(blocks).alias("tile"), "node", F.col("node").alias("component"))
+        tiles = sized.select("group", tile.alias("tile"), node, node.alias("component"))
         links = materialize(_links(tiles, contents, matcher), "links")
-        components = materialize(with_components(nodes, links), "components")
-
-        split = sized.where(F.col("blocks") > 1)
+        split = sized.where(blocks > 1)
         if split.isEmpty():
-            return components
-        tiles = _remaining_tiles(materialize(balanced_join(split, components, ["node"]), "members"), block_weight)
-        return materialize(with_components(nodes, links.union(_links(tiles, contents, matcher))), "components")
+            return links
+        with temporary_table(with_components(split, links), "members") as labelled:
+            tiles = _remaining_tiles(labelled, block_weight)
+            return links.union(materialize(_links(tiles, contents, matcher), "links"))
 
 
 def _remaining_tiles(members: DataFrame, block_weight: int) -> DataFrame:

@@ -22,6 +22,7 @@ from milepost.llm.columns import text_digest
 from milepost.llm.linking import LinkTest, link_within_groups
 from milepost.llm.tables import short_lived_shuffles, texts_of, unused_name
 from milepost.llm.words import split_words, text_chunks
+from milepost.operators.graphs import with_components
 from milepost.operators.joins import balanced_join, broadcast_if_small, never_broadcast
 from milepost.sources.scratch import materialize, temporary_table
 
@@ -99,9 +100,9 @@ def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
         families = _families(texts, similarity)
         with temporary_table(texts_of(docs, families.select("digest", "node")).drop("digest"), "texts") as contents:
             members = families.select("group", "node", "weight")
-            linked = link_within_groups(members, contents, partial(_exact_test, similarity), similarity.block_size)
+            links = link_within_groups(members, contents, partial(_exact_test, similarity), similarity.block_size)
 
-        linked = linked.join(families, "node")
+        linked = with_components(families, links)
         leaders = linked.groupBy("component").agg(F.min("first_id").alias("leader"))
         led = balanced_join(linked, leaders, ["component"]).select("digest", "leader")
         placed = texts.join(led, "digest", "left").select("digest", F.coalesce("leader", "first_id").alias("leader"))
@@ -144,9 +145,9 @@ def _families(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The texts whose sketch resembles another, in `group`s that no likely link leaves."""
     with temporary_table(_shared_bands(texts, similarity), "bands") as candidates:
         contents = texts.select("node", "n_shingles", "registers")
-        likely = link_within_groups(candidates, contents, partial(_sketch_test, similarity), similarity.block_size)
-    families = likely.groupBy("component").count().where(F.col("count") > 1)
-    members = balanced_join(likely, families, ["component"], "left_semi").join(texts, "node")
+        links = link_within_groups(candidates, contents, partial(_sketch_test, similarity), similarity.block_size)
+    linked_nodes = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    members = with_components(texts.join(linked_nodes, "node"), links)
     weight = F.least(F.ceil(F.col("n_shingles") / SHINGLES_PER_WEIGHT), F.lit(similarity.block_size))
     return materialize(
         members.select(F.col("component").alias("group"), "node", weight.alias("weight"), "digest", "first_id"),
