@@ -1,4 +1,4 @@
-"""Decision lists over numeric features, learned by sequential covering (Cohen 1995, "Fast effective rule induction")."""
+"""Decision lists over numeric features, learned by sequential covering with pruning (Cohen 1995)."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass

@@ -129,11 +129,13 @@ def _cuts(spans: DataFrame) -> DataFrame:
 
 
 def _without(text: Column, cuts: Column) -> Column:
-    """The text between the byte ranges. No shortest span lies strictly inside another, so their ends are in order too."""
+    """The text between the byte ranges. No span lies strictly inside another, so their ends are in order too."""
 
     def gaps(content: Column) -> Column:
         starts, ends = F.array_prepend(cuts["end"], 0), F.array_append(cuts["start"], F.length(content))
-        pieces = F.zip_with(starts, ends, lambda start, end: F.when(end > start, content.substr(start + 1, end - start)))
+        pieces = F.zip_with(
+            starts, ends, lambda start, end: F.when(end > start, content.substr(start + 1, end - start))
+        )
         return F.array_join(pieces.cast("array<string>"), "")
 
     return let(text.cast("binary"), gaps)

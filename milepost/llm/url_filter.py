@@ -109,7 +109,8 @@ def _descend(shapes: DataFrame, level: int, settings: TreeSettings) -> DataFrame
     step = F.coalesce(F.concat(F.lit("/"), F.get("segments", level)), F.lit(""))
     stepping = shapes.withColumnRenamed("node", "parent").withColumn("step", step)
     branches = stepping.groupBy(*keys).agg(F.sum("labels").alias("labels"), F.sum("bad").alias("bad"))
-    branches = branches.withColumn("child", F.when((F.col("step") == "") | _differs(settings), F.col("step")).otherwise("*"))
+    stands_alone = (F.col("step") == "") | _differs(settings)
+    branches = branches.withColumn("child", F.when(stands_alone, F.col("step")).otherwise("*"))
 
     parent = F.col("parent")
     name = F.when(F.count("*") == 1, F.min("step")).otherwise("/*")
