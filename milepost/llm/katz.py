@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.llm.ngrams import EMPTY_CONTEXT, Evidence, count_ngrams, counts_of_counts, sum_over_tokens
-from milepost.llm.tables import short_lived_shuffles
+from milepost.llm.tables import hash_joins_where_they_fit, short_lived_shuffles
 from milepost.operators.joins import balanced_join
 from milepost.sources.scratch import SCRATCH_OPTIONS, scratch_folder, temporary_folder, temporary_table
 
@@ -51,7 +51,7 @@ def fit_katz(
     """
     spark = docs.sparkSession
     folder = folder or scratch_folder(spark, "katz")
-    with short_lived_shuffles(spark), temporary_folder(spark, "counts") as scratch:
+    with short_lived_shuffles(spark), hash_joins_where_they_fit(spark), temporary_folder(spark, "counts") as scratch:
         counts = count_ngrams(docs, scratch, order, min_count, max_passes)
         discounts = list(map(good_turing_discounts, counts_of_counts(counts, order, MAX_DISCOUNTED_COUNT + 1)))
         sums = _listed(counts, 1).agg(F.sum("count"), F.count("*"), F.sum(_discounted("count", discounts[0])))

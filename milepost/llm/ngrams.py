@@ -2,20 +2,19 @@
 
 An n-gram is known by a 64-bit `key`, the hash of the keys of its `context` (all but its last word) and its `suffix`
 (all but its first). Keys are dealt to shards by their value, and a block of text sends each of its keys only once,
-so frequent words cause no skew. All keys from one block to one shard travel as one binary value.
+so frequent words cause no skew. All that goes from one block to one shard is one row of binary columns.
 
 A corpus has several times its own size in n-grams. Both jobs therefore run in passes, and free the shuffle files of
 one pass before they start the next. The number of passes does not change a result.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -32,12 +31,15 @@ BYTES_PER_TOKEN = 6
 
 # What a model holds for an n-gram: its count, and as a context, what divides the counts after it and what weighs
 # the next lower order.
-ENTRY = np.dtype([("key", np.uint64), ("count", np.int64), ("total", np.int64), ("weight", np.float64)])
-UNSEEN = np.array([(0, 0, 1, 1.0)], ENTRY)
+_ENTRY = {"key": np.uint64, "count": np.int64, "total": np.int64, "weight": np.float64}
+_UNSEEN = {"count": 0, "total": 1, "weight": 1.0}
 
-_COUNTED = np.dtype([("context", np.uint64), ("suffix", np.uint64), ("count", np.int64)])
+_COUNTED = {"context": np.uint64, "suffix": np.uint64, "count": np.uint32}
 _COUNTS_SCHEMA = "n long, key long, context long, suffix long, count long, ngrams long"
 _END_MARK, _BEFORE_THE_START = 0, 1
+_FREE, _SHARED = -1, -2
+
+Columns = dict[str, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -96,18 +98,19 @@ def count_ngrams(texts: DataFrame, folder: str, order: int, min_count: int = 1,
     shards = _shards(size / BYTES_PER_TOKEN / passes)
 
     def add_up(group: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n, totals = group[0].as_py(), np.empty(0, _COUNTED)
+        n, totals = group[0].as_py(), {}
         for batch in batches:
-            records = np.concatenate([totals, unpacked(batch["records"], _COUNTED)[0]])
-            _, totals = _summed(_keys_of(records), records["context"], records["suffix"], records["count"])
-        yield from _count_rows(n, totals, min_count if n > 1 else 1)
+            counted = _received(batch, _COUNTED)
+            counted |= {name: np.append(earlier, counted[name]) for name, earlier in totals.items()}
+            keys, totals = _summed(hash_pairs(counted["context"], counted["suffix"]), counted)
+        yield from _count_rows(n, {"key": keys, **totals}, min_count if n > 1 else 1)
 
     with short_lived_shuffles(texts.sparkSession):
         for turn in range(passes):
             count = partial(_count_blocks, order=order, shards=shards, turn=turn, passes=passes)
-            partial_counts = texts.select("text").mapInArrow(count, "shard long, records binary, n long")
+            partial_counts = texts.select("text").mapInArrow(count, _schema("shard", _COUNTED, "n"))
             counts = partial_counts.groupBy("n", "shard").applyInArrow(add_up, _COUNTS_SCHEMA)
-            counts.write.options(**SCRATCH_OPTIONS).mode("append").partitionBy("n").parquet(folder)
+            counts.write.options(**SCRATCH_OPTIONS).mode("append").parquet(folder)
     return texts.sparkSession.read.schema(_COUNTS_SCHEMA).parquet(folder)
 
 
@@ -124,8 +127,8 @@ def sum_over_tokens(
 ) -> DataFrame:
     """Each row of `docs`, with the sums of what `scorer` gives for its tokens in place of its `text`.
 
-    `entries` is a stored table with the columns of `ENTRY`. Documents are dealt into blocks by a hash of the row. A
-    block sends its distinct keys to their shards and gets back the entries that exist.
+    `entries` is a stored table of `key`, `count`, `total` and `weight`. Documents are dealt into blocks by a hash of
+    the row. A block sends its distinct keys to their shards and gets back the entries that exist.
     """
     size, n_entries = _text_bytes(docs), entries.count()
     passes = _passes(docs, size, max_passes)
@@ -137,21 +140,21 @@ def sum_over_tokens(
     def ask(block: pa.Table) -> pa.Table:
         keys = np.sort(np.concatenate(_keys_by_order(block["text"], order)[0]))
         keys = keys[run_bounds(keys)[:-1]]
-        return pa.table(_with_constant(_dealt(keys, keys, shards), "block", block["block"][0].as_py()))
+        return pa.table(_dealt(keys, {"key": keys}, shards, block=block["block"][0].as_py()))
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        evidence, bounds = _looked_up(block["text"], unpacked(answers["records"], ENTRY)[0], order)
+        evidence, bounds = _looked_up(block["text"], _received(answers, _ENTRY), order)
         sums = {name: np.add.reduceat(values, bounds[:-1]) for name, values in scorer(evidence).items()}
         return pa.table({name: block[name] for name in names} | sums)
 
     placed = docs.withColumn("block", F.pmod(F.xxhash64(*docs.columns), F.lit(blocks)))
-    dealt = entries.select(*ENTRY.names).mapInArrow(partial(_deal_entries, shards=shards), "shard long, records binary")
+    dealt = entries.select(*_ENTRY).mapInArrow(partial(_deal_entries, shards=shards), _schema("shard", _ENTRY))
     results = []
     with short_lived_shuffles(docs.sparkSession), temporary_table(dealt, "shards") as held:
         for turn in range(passes):
             own = placed.where(F.col("block") % passes == turn).groupBy("block")
-            asked = own.applyInArrow(ask, "shard long, records binary, block long").groupBy("shard")
-            answers = asked.cogroup(held.groupBy("shard")).applyInArrow(_answer, "block long, records binary")
+            asked = own.applyInArrow(ask, _schema("shard", ["key"], "block")).groupBy("shard")
+            answers = asked.cogroup(held.groupBy("shard")).applyInArrow(_answer, _schema("block", _ENTRY))
             results.append(materialize(own.cogroup(answers.groupBy("block")).applyInArrow(score, schema), "scores"))
     return reduce(DataFrame.union, results)
 
@@ -179,15 +182,29 @@ def _of_previous_token(values: np.ndarray, bounds: np.ndarray, n: int, missing:
     return shifted
 
 
-def _dealt(keys: np.ndarray, records: np.ndarray, shards: int) -> pa.RecordBatch:
-    """One row per `shard` with the `records` whose keys, which are sorted, lie in its range."""
+def _schema(address: str, columns: Iterable[str], *constants: str) -> str:
+    fields = [f"{address} long", *(f"{name} binary" for name in columns), *(f"{name} long" for name in constants)]
+    return ", ".join(fields)
+
+
+def _dealt(keys: np.ndarray, columns: Columns, shards: int, **constants: int) -> pa.RecordBatch:
+    """One row per `shard` with the values whose keys, which are sorted, lie in its range."""
     homes = (keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
     bounds = run_bounds(homes)
-    return pa.record_batch({"shard": homes[bounds[:-1]].view(np.int64), "records": packed(records, bounds)})
+    repeated = {name: np.full(len(bounds) - 1, value) for name, value in constants.items()}
+    return pa.record_batch({"shard": homes[bounds[:-1]].view(np.int64), **_packed(columns, bounds), **repeated})
+
+
+def _packed(columns: Columns, bounds: np.ndarray) -> dict[str, pa.Array]:
+    return {name: packed(values, bounds) for name, values in columns.items()}
 
 
-def _with_constant(batch: pa.RecordBatch, name: str, value: int) -> pa.RecordBatch:
-    return batch.append_column(name, pa.repeat(value, batch.num_rows))
+def _received(rows: pa.RecordBatch | pa.Table, types: dict[str, type]) -> Columns:
+    return {name: unpacked(rows[name], dtype)[0] for name, dtype in types.items()}
+
+
+def _taken(columns: Columns, places: np.ndarray) -> Columns:
+    return {name: values.take(places) for name, values in columns.items()}
 
 
 def _count_blocks(
@@ -196,37 +213,32 @@ def _count_blocks(
     for block in text_chunks(batches, BLOCK_BYTES):
         for n, ngrams in enumerate(token_ngrams(block["text"], order)[0], 1):
             own = np.flatnonzero(ngrams.whole & (ngrams.keys.astype(np.uint32) % passes == turn))
-            hashes = (values.take(own) for values in (ngrams.keys, ngrams.contexts, ngrams.suffixes))
-            yield _with_constant(_dealt(*_summed(*hashes, np.ones_like(own)), shards), "n", n)
-
+            counted = _taken({"context": ngrams.contexts, "suffix": ngrams.suffixes}, own)
+            keys, totals = _summed(ngrams.keys.take(own), counted)
+            yield _dealt(keys, totals | {"count": totals["count"].astype(_COUNTED["count"])}, shards, n=n)
 
-def _keys_of(records: np.ndarray) -> np.ndarray:
-    return hash_pairs(records["context"], records["suffix"])
 
-
-def _summed(
-    keys: np.ndarray, contexts: np.ndarray, suffixes: np.ndarray, counts: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted distinct keys, and for each a record with the sum of its counts."""
+def _summed(keys: np.ndarray, columns: Columns) -> tuple[np.ndarray, Columns]:
+    """The sorted distinct keys, each with its context, its suffix and the sum of its counts, which default to 1."""
     by_key = argsort_hashes(keys)
     keys = keys.take(by_key)
     bounds = run_bounds(keys)
-    firsts = by_key.take(bounds[:-1])
-    records = np.empty(len(firsts), _COUNTED)
-    records["context"], records["suffix"] = contexts[firsts], suffixes[firsts]
-    records["count"] = np.diff(bounds_of(counts[by_key]).take(bounds))
-    return keys.take(bounds[:-1]), records
+    running = bounds_of(columns["count"].take(by_key)).take(bounds) if "count" in columns else bounds
+    parts = _taken({name: columns[name] for name in ("context", "suffix")}, by_key.take(bounds[:-1]))
+    return keys.take(bounds[:-1]), parts | {"count": np.diff(running)}
 
 
-def _count_rows(n: int, totals: np.ndarray, min_count: int) -> Iterator[pa.RecordBatch]:
-    names = ["n", "key", "context", "suffix", "count", "ngrams"]
+def _count_rows(n: int, totals: Columns, min_count: int) -> Iterator[pa.RecordBatch]:
     is_rare = totals["count"] < min_count
-    listed = totals.compress(~is_rare)
-    suffixes = listed["suffix"] if n > 1 else np.full(len(listed), EMPTY_CONTEXT)
-    hashes = (values.astype(np.int64) for values in (_keys_of(listed), listed["context"], suffixes))
-    yield pa.record_batch([np.full(len(listed), n), *hashes, listed["count"], np.full(len(listed), 1)], names)
-    counts, tallies = np.unique(totals["count"][is_rare], return_counts=True)
-    yield pa.record_batch([np.full(len(counts), n), *[pa.nulls(len(counts), pa.int64())] * 3, counts, tallies], names)
+    listed = {name: values.view(np.int64) for name, values in _taken(totals, np.flatnonzero(~is_rare)).items()}
+    if n == 1:
+        listed["suffix"] = np.full_like(listed["key"], EMPTY_CONTEXT)
+    yield pa.record_batch({"n": np.full_like(listed["key"], n), **listed, "ngrams": np.ones_like(listed["key"])})
+
+    tallies = np.bincount(totals["count"][is_rare])
+    counts = np.flatnonzero(tallies)
+    unlisted = dict.fromkeys(["key", "context", "suffix"], pa.nulls(len(counts), pa.int64()))
+    yield pa.record_batch({"n": np.full_like(counts, n), **unlisted, "count": counts, "ngrams": tallies[counts]})
 
 
 def _keys_by_order(texts: pa.ChunkedArray, order: int) -> tuple[list[np.ndarray], np.ndarray]:
@@ -237,44 +249,51 @@ def _keys_by_order(texts: pa.ChunkedArray, order: int) -> tuple[list[np.ndarray]
 
 def _deal_entries(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        records = np.empty(batch.num_rows, ENTRY)
-        for name in ENTRY.names:
-            records[name] = batch[name].to_numpy()
-        records = records.take(np.argsort(records["key"]))
-        yield _dealt(records["key"], records, shards)
+        entries = {name: batch[name].to_numpy().view(dtype) for name, dtype in _ENTRY.items()}
+        entries = _taken(entries, argsort_hashes(entries["key"]))
+        yield _dealt(entries["key"], entries, shards)
 
 
 def _answer(asked: pa.Table, held: pa.Table) -> pa.Table:
     """For each block that asked, the entries of this shard that it needs."""
-    keys, bounds = unpacked(asked["records"], np.uint64)
-    entries = unpacked(held["records"], ENTRY)[0]
+    keys, bounds = unpacked(asked["key"], np.uint64)
+    entries = _received(held, _ENTRY)
     found, rows = _find(keys, entries["key"])
-    return pa.table({"block": asked["block"], "records": packed(entries.take(rows), np.searchsorted(found, bounds))})
+    return pa.table({"block": asked["block"], **_packed(_taken(entries, rows), np.searchsorted(found, bounds))})
 
 
-def _looked_up(texts: pa.ChunkedArray, entries: np.ndarray, order: int) -> tuple[list[Evidence], np.ndarray]:
+def _looked_up(texts: pa.ChunkedArray, entries: Columns, order: int) -> tuple[list[Evidence], np.ndarray]:
     """The evidence of each order, and the bounds between the texts."""
     keys, bounds = _keys_by_order(texts, order)
-    keys = np.concatenate(keys)
-    rows = np.full(len(keys), len(entries))
+    keys, unseen = np.concatenate(keys), len(entries["key"])
+    rows = np.full(len(keys), unseen)
     np.put(rows, *_find(keys, entries["key"]))
 
-    counts, totals, weights = (np.append(entries[name], UNSEEN[name]) for name in ("count", "total", "weight"))
+    counts, totals, weights = (np.append(entries[name], default) for name, default in _UNSEEN.items())
     evidence, contexts = [], rows[0]
     for n, ngrams in enumerate(np.split(rows[1:], order), 1):
         evidence.append(Evidence(counts.take(ngrams), totals.take(contexts), weights.take(contexts)))
-        contexts = _of_previous_token(ngrams, bounds, n, len(entries))
+        contexts = _of_previous_token(ngrams, bounds, n, unseen)
     return evidence, bounds
 
 
 def _find(keys: np.ndarray, held: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The places of the keys that are held, and their places in `held`.
 
-    Most long n-grams are in no model, so a table of the low bits in use sifts the keys before they are looked up.
+    Keys are hashes already, so their low bits address a sparse table. Only the few that share a slot are searched for.
     """
-    low_bits = 8 * 2 ** len(held).bit_length() - 1
-    in_use = np.zeros(low_bits + 1, bool)
-    in_use[held.view(np.int64) & low_bits] = True
-    likely = np.flatnonzero(in_use.take(keys.view(np.int64) & low_bits))
-    rows = pc.index_in(keys.take(likely), pa.array(held)).fill_null(-1).to_numpy()
-    return likely[rows >= 0], rows[rows >= 0]
+    low_bits = 4 * 2 ** len(held).bit_length() - 1
+    slots, own_rows = held.view(np.int64) & low_bits, np.arange(len(held), dtype=np.int32)
+    table = np.full(low_bits + 1, _FREE, np.int32)
+    table[slots] = own_rows
+    table[slots[table.take(slots) != own_rows]] = _SHARED
+
+    rows = table.take(keys.view(np.int64) & low_bits)
+    crowded, unsettled = np.flatnonzero(table.take(slots) == _SHARED), np.flatnonzero(rows == _SHARED)
+    crowded = crowded.take(argsort_hashes(held.take(crowded)))
+    rows[unsettled] = crowded.take(np.searchsorted(held.take(crowded), keys.take(unsettled)), mode="clip")
+
+    likely = np.flatnonzero(rows != _FREE)
+    rows = rows.take(likely)
+    is_held = held.take(rows) == keys.take(likely)
+    return likely[is_held], rows[is_held]

@@ -1,7 +1,7 @@
 """Steps on whole tables that several operators share."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 from milepost.llm.columns import text_digest
 from milepost.operators.joins import broadcast_if_small
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table `<data_dir>/<name>.parquet`, with whatever columns it has."""
@@ -47,12 +45,22 @@ def with_lookup(docs: DataFrame, name: str, key: Column, values: DataFrame) -> D
     return docs.join(values.toDF(key_name, name), key == F.col(key_name), "left").drop(key_name)
 
 
-@contextmanager
-def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the block, Spark frees an action's shuffle files when it ends, not at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    return _setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
+def hash_joins_where_they_fit(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, a join skips its sorts if Spark measures that no partition of one side is oversized."""
+    usual_size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return _setting(spark, "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", usual_size)
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(name, before)
