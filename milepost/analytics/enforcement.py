@@ -21,7 +21,7 @@ from milepost.functions.clock import DAY_S, day_no
 from milepost.functions.columns import known, wide
 from milepost.functions.speed import mph
 from milepost.operators.joins import balanced_join
-from milepost.operators.ordered import previous, split_large_groups, with_previous, with_running
+from milepost.operators.ordered import distinct_pieces, distinct_with_previous, previous, with_running
 from milepost.operators.sessions import as_span, merge_spans, session_slots, sessionize, slot_of
 from milepost.operators.timeline import totals_as_of
 from milepost.rules import MAX_SILENCE_S, SPEED_LIMIT, ZoneRule
@@ -62,7 +62,7 @@ def top_speeders(speed_fines: DataFrame, top: int = 10) -> DataFrame:
 
 def fine_evidence(reports: DataFrame, zone: ZoneRule = ZoneRule()) -> DataFrame:
     """The distinct reports behind every average-speed fine, numbered in time order, for answering appeals."""
-    steps = _evidence_pieces(reports, zone).withColumn("step_no", F.lit(1))
+    steps = distinct_pieces(_evidence(reports, zone), _FINE_KEY, TIME_ORDER).withColumn("step_no", F.lit(1))
     return with_running(steps, _FINE_KEY, TIME_ORDER, {"step_no": F.sum}).select(
         "report_id", *AVG_FINE_COLUMNS, F.col("step_no").cast("int"), "time_s", "seg", "pos", "spd"
     )
@@ -90,7 +90,7 @@ def doubtful_fines(reports: DataFrame, zone: ZoneRule = ZoneRule()) -> DataFrame
         & (plausible_spd > zone.avg_limit)
     )
     return (
-        with_previous(_evidence_pieces(reports, zone), _FINE_KEY, TIME_ORDER, ["time_s", "seg", "pos"])
+        distinct_with_previous(_evidence(reports, zone), _FINE_KEY, TIME_ORDER, ["time_s", "seg", "pos"])
         .groupBy(*AVG_FINE_COLUMNS)
         .agg(
             F.count_if(is_jump).alias("n_jumps"),
@@ -101,14 +101,13 @@ def doubtful_fines(reports: DataFrame, zone: ZoneRule = ZoneRule()) -> DataFrame
     )
 
 
-def _evidence_pieces(reports: DataFrame, zone: ZoneRule) -> DataFrame:
-    """The distinct reports of fined passes with their fine, cut into pieces: a shared id's pass can last for days."""
+def _evidence(reports: DataFrame, zone: ZoneRule) -> DataFrame:
+    """The reports of fined passes, each with its fine. A shared id's pass can last for days."""
     heard = zone_reports(reports, zone).select(*VEHICLE_ON_ROAD, *TIME_ORDER, "seg", "pos", "spd")
     slots = session_slots(with_extents(heard), VEHICLE_ON_ROAD, zone.gap_s, EXTENTS)
     fined_slots = materialize(fined_passes(slots, zone).select(*AVG_FINE_COLUMNS, "slot"), "fined-slots")
     slotted = heard.withColumn("slot", slot_of("time_s", zone.gap_s))
-    evidence = materialize(balanced_join(slotted, fined_slots, [*VEHICLE_ON_ROAD, "slot"]).drop("slot"), "evidence")
-    return split_large_groups(evidence, _FINE_KEY, TIME_ORDER, distinct=True)
+    return materialize(balanced_join(slotted, fined_slots, [*VEHICLE_ON_ROAD, "slot"]).drop("slot"), "evidence")
 
 
 def fine_notices(offences: DataFrame, keepers: DataFrame) -> DataFrame:

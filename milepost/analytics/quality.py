@@ -9,7 +9,7 @@ from milepost.functions.columns import any_of, bucket, known, merged, wide
 from milepost.functions.speed import mph
 from milepost.operators.frames import frames_spanning
 from milepost.operators.joins import balanced_join
-from milepost.operators.ordered import previous, split_large_groups, with_previous, with_running
+from milepost.operators.ordered import distinct_pieces, distinct_with_previous, previous, with_running
 from milepost.operators.percentiles import distribution
 from milepost.rules import MAX_DELAY_S, MAX_SILENCE_S, RunRule
 from milepost.schema import (
@@ -70,8 +70,10 @@ def feed_delay(reports: DataFrame) -> DataFrame:
 
 def out_of_order_audit(reports: DataFrame, expiry_s: int = MAX_SILENCE_S) -> DataFrame:
     """Per hour of arrival and highway, how far reports lag behind the newest time that the whole feed has shown."""
-    arrivals = split_large_groups(reports.select(*ARRIVAL_ORDER, "xway", "time_s"), [], ARRIVAL_ORDER, distinct=True)
-    clocked = with_running(arrivals.withColumn("newest_s", F.col("time_s")), [], ARRIVAL_ORDER, {"newest_s": F.max})
+    arrivals = reports.select(*ARRIVAL_ORDER, "xway", "time_s", F.col("time_s").alias("newest_s"))
+    clocked = distinct_pieces(
+        arrivals, [], ARRIVAL_ORDER, first=lambda pieces: with_running(pieces, [], ARRIVAL_ORDER, {"newest_s": F.max})
+    )
     lag_s = wide("newest_s") - F.col("time_s")
     return clocked.groupBy(bucket("arrived_s", HOUR_S).cast("int").alias("arrival_hour"), "xway").agg(
         F.count("*").alias("n_reports"),
@@ -147,7 +149,7 @@ def speed_sensor_check(reports: DataFrame, max_step_s: int = MAX_SILENCE_S) -> D
 def _steps(reports: DataFrame, keys: list[str], remembered: str) -> DataFrame:
     """Each distinct report with the distance and time since the key's previous one, and that one's `remembered`."""
     columns = dict.fromkeys([*keys, *TIME_ORDER, "pos", remembered])
-    pieces = split_large_groups(reports.where(known(*keys, "pos")).select(*columns), keys, TIME_ORDER, distinct=True)
-    return with_previous(pieces, keys, TIME_ORDER, ["time_s", "pos", remembered], store_carried=True).withColumns(
+    placed = reports.where(known(*keys, "pos")).select(*columns)
+    return distinct_with_previous(placed, keys, TIME_ORDER, ["time_s", "pos", remembered]).withColumns(
         {"distance_m": F.abs(wide("pos") - previous("pos")), "elapsed_s": wide("time_s") - previous("time_s")}
     )

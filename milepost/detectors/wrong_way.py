@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.columns import all_of, known, wide
-from milepost.operators.ordered import previous, split_large_groups, with_previous
+from milepost.operators.ordered import distinct_with_previous, previous
 from milepost.rules import RunRule
 from milepost.schema import EAST, TIME_ORDER, VEHICLE_ON_ROAD, WEST
 
@@ -16,8 +16,7 @@ def wrong_way_alerts(reports: DataFrame, rule: RunRule = RunRule()) -> DataFrame
     steps = rule.run_length - 1
     placed = reports.where(F.col("dir").isin(EAST, WEST) & known("xway", "pos"))
     track_points = placed.select(*VEHICLE_ON_ROAD, *TIME_ORDER, "pos")
-    distinct = split_large_groups(track_points, VEHICLE_ON_ROAD, TIME_ORDER, distinct=True)
-    runs = with_previous(distinct, VEHICLE_ON_ROAD, TIME_ORDER, ["time_s", "pos"], steps)
+    runs = distinct_with_previous(track_points, VEHICLE_ON_ROAD, TIME_ORDER, ["time_s", "pos"], steps)
 
     track = [*(previous("pos", back) for back in range(steps, 0, -1)), F.col("pos")]
     backwards = all_of(

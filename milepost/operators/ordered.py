@@ -7,7 +7,7 @@ piece, is worked out apart and carried into it.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import groupby
 from operator import itemgetter
 
@@ -28,29 +28,43 @@ _MAX_PIECES = 20_000
 _SAMPLES_PER_PIECE = 20
 
 
-def split_large_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], distinct: bool = False) -> DataFrame:
+def split_large_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Cut every group that would overfill its share of a shuffle into pieces of about equal size.
 
     The cuts come from a sample whose size depends on the number of shuffle partitions, not on the input.
-    They only balance the work, and never decide which rows are returned. Sampling reads the rows, so call this
-    close to the scan.
+    They only balance the work. Sampling reads the rows, so call this close to the scan.
 
     The `order` columns must be integers or strings and never null, and rows of a group that agree in them must be
-    copies. If `distinct`, one of them stays. Otherwise all stay, in one piece, as no cut can part them.
+    copies. All rows stay, and copies share a piece, as no cut can part them.
     """
+    return _split(rows, keys, order, keep_copies=True)
+
+
+def distinct_pieces(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], first: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """Like `split_large_groups`, but of each set of copies one row stays.
+
+    A step to which copies make no difference can be applied to the pieces `first`, and then shares the shuffle.
+    """
+    pieces = _split(rows, keys, order, keep_copies=False)
+    is_copy = all_of(F.lag(name).over(_in_piece(keys, order)).eqNullSafe(F.col(name)) for name in order)
+    return (first(pieces) if first else pieces).withColumn("is_copy", is_copy).where(~F.col("is_copy")).drop("is_copy")
+
+
+def _split(rows: DataFrame, keys: Sequence[str], order: Sequence[str], keep_copies: bool) -> DataFrame:
     group = F.xxhash64(*keys) if keys else wide(F.lit(0))
     place = F.struct(group.alias("group"), *order)
     places = rows.select(place.alias("place")).select("place.*")
     proposed = _sample_cuts(places)
     cuts = [cut.asDict() for cut in dict.fromkeys(proposed)]
-    if distinct and len(cuts) < len(proposed):
+    if not keep_copies and len(cuts) < len(proposed):
         # Copies that would fill a piece are worth a shuffle of their own, which merges them on the map side.
         rows = rows.distinct()
     is_split = group.isin(sorted({cut["group"] for cut in cuts})) if cuts else F.lit(False)
     cut_array = F.from_json(F.lit(json.dumps(cuts)), f"array<{places.schema.simpleString()}>")
     placed = rows.withColumns({_IS_SPLIT: is_split, "place": F.when(is_split, place)})
-    pieces = with_rank(placed, _PIECE, cut_array, F.col("place"), len(cuts)).drop("place")
-    return _without_copies(pieces, keys, order) if distinct else pieces
+    return with_rank(placed, _PIECE, cut_array, F.col("place"), len(cuts)).drop("place")
 
 
 def _sample_cuts(places: DataFrame) -> list[Row]:
@@ -70,46 +84,61 @@ def split_by_hour(seconds: DataFrame, time_s: str) -> DataFrame:
     return seconds.withColumns({_IS_SPLIT: F.lit(True), _PIECE: bucket(time_s, HOUR_S)})
 
 
-def _without_copies(pieces: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keep one of a group's rows that agree in `order`. This shares its shuffle and sort with the other windows."""
-    is_copy = all_of(F.lag(name).over(_in_piece(keys, order)).eqNullSafe(F.col(name)) for name in order)
-    return pieces.withColumn("is_copy", is_copy).where(~F.col("is_copy")).drop("is_copy")
-
-
 def previous(name: str, steps: int = 1) -> Column:
     """The column in which `with_previous` leaves the value of `name` from `steps` rows earlier."""
     return F.col(_previous_name(name, steps))
 
 
 def with_previous(
-    pieces: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    names: Sequence[str],
-    depth: int = 1,
-    store_carried: bool = False,
+    pieces: DataFrame, keys: Sequence[str], order: Sequence[str], names: Sequence[str], depth: int = 1
+) -> DataFrame:
+    """`lag` of the named columns by 1 to `depth` rows; read the results with `previous`."""
+    carried = _carried(_last_rows(pieces, keys, order, F.row_number(), depth), keys, depth)
+    return _with_lags(_beside(pieces, carried), keys, order, names, depth)
+
+
+def distinct_with_previous(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], names: Sequence[str], depth: int = 1
 ) -> DataFrame:
-    """`lag` of the named columns by 1 to `depth` rows; read the results with `previous`.
+    """`with_previous` over the `distinct_pieces` of the rows.
 
-    With `store_carried`, the rows before each cut are found at once, so that the result reads `pieces` only once.
+    The few rows before each cut are found and stored at once, so the result scans and shuffles the rows only once.
     """
-    from_end = F.row_number().over(Window.partitionBy(*keys, _IS_SPLIT, _PIECE).orderBy(*map(F.desc, order)))
-    ends = pieces.where(_IS_SPLIT).withColumn("from_end", from_end).where(F.col("from_end") <= depth)
+
+    def with_carried(pieces: DataFrame) -> DataFrame:
+        last_rows = _last_rows(pieces, keys, order, F.dense_rank(), depth).distinct()
+        return _beside(pieces, materialize(_carried(last_rows, keys, depth), "carried"))
+
+    return _with_lags(distinct_pieces(rows, keys, order, with_carried), keys, order, names, depth)
+
+
+def _last_rows(pieces: DataFrame, keys: Sequence[str], order: Sequence[str], rank: Column, depth: int) -> DataFrame:
+    """The last rows of each piece of a split group. Spark picks them in each task before it shuffles."""
+    from_end = rank.over(Window.partitionBy(*keys, _PIECE).orderBy(*map(F.desc, order)))
+    return pieces.where(_IS_SPLIT).withColumn("from_end", from_end).where(F.col("from_end") <= depth)
+
+
+def _carried(last_rows: DataFrame, keys: Sequence[str], depth: int) -> DataFrame:
+    """The rows again, in each later piece that begins within `depth` rows of them."""
     in_group = Window.partitionBy(*keys).orderBy(_PIECE, F.desc("from_end"))
     reached = F.array(*[F.lead(_PIECE, steps).over(in_group) for steps in range(1, depth + 1)])
-    later_pieces = F.array_except(F.array_compact("reached"), F.array(_PIECE))
-    carried = ends.withColumn("reached", reached).withColumn(_PIECE, F.explode(later_pieces)).select(*pieces.columns)
-    if store_carried:
-        carried = materialize(carried, "carried")
+    later_piece = F.explode(F.array_except(F.array_compact("reached"), F.array(_PIECE)))
+    return last_rows.withColumn("reached", reached).withColumn(_PIECE, later_piece).drop("reached", "from_end")
+
 
-    in_piece = _in_piece(keys, order)
+def _beside(pieces: DataFrame, carried: DataFrame) -> DataFrame:
+    return pieces.withColumn("is_own", F.lit(True)).unionByName(carried.withColumn("is_own", F.lit(False)))
+
+
+def _with_lags(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], names: Sequence[str], depth: int
+) -> DataFrame:
     lags = {
-        _previous_name(name, steps): F.lag(name, steps).over(in_piece)
+        _previous_name(name, steps): F.lag(name, steps).over(_in_piece(keys, order))
         for name in names
         for steps in range(1, depth + 1)
     }
-    both = pieces.withColumn("is_own", F.lit(True)).union(carried.withColumn("is_own", F.lit(False)))
-    return both.withColumns(lags).where("is_own").drop("is_own")
+    return rows.withColumns(lags).where("is_own").drop("is_own")
 
 
 def with_running(

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 
 from milepost.operators.frames import count_per_second, frames_spanning, trailing_frames
 from milepost.operators.graphs import with_components, with_roots
-from milepost.operators.ordered import previous, split_large_groups, with_previous, with_running
+from milepost.operators.ordered import (
+    distinct_pieces,
+    distinct_with_previous,
+    previous,
+    split_large_groups,
+    with_previous,
+    with_running,
+)
 from milepost.operators.percentiles import distribution
 from milepost.operators.proximity import with_neighbours
 from milepost.operators.search import with_rank
@@ -70,7 +77,7 @@ def test_windows_over_split_groups(spark, rng, size, copies):
     distinct = [(hot_key(rng), rng.choice([0, rng.randrange(-99, 99)]), n, rng.randrange(99)) for n in range(size)]
     rows = frame(spark, distinct + distinct[:50] + distinct[:1] * copies, "key int, time_s int, id bigint, value int")
     keys, order = ["key"], ["time_s", "id"]
-    pieces = split_large_groups(rows, keys, order, distinct=True)
+    pieces = distinct_pieces(rows, keys, order)
     assert pieces.select("piece").distinct().count() > 2
 
     lags, sums = [], []
@@ -79,8 +86,9 @@ def test_windows_over_split_groups(spark, rng, size, copies):
         for index, (_, row_id, _) in enumerate(members):
             lags.append((row_id, *(values[index - back] if index >= back else None for back in (1, 25))))
             sums.append((row_id, sum(values[: index + 1])))
-    lagged = with_previous(pieces, keys, order, ["value"], depth=25)
-    assert_rows(lagged.select("id", previous("value"), previous("value", 25)), lags)
+    for lagging, source in (with_previous, pieces), (distinct_with_previous, rows):
+        lagged = lagging(source, keys, order, ["value"], depth=25)
+        assert_rows(lagged.select("id", previous("value"), previous("value", 25)), lags)
     assert_rows(with_running(pieces, keys, order, {"value": F.sum}).select("id", "value"), sums)
 
 

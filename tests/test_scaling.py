@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from milepost.operators.joins import balanced_join
-from milepost.operators.ordered import split_large_groups
+from milepost.operators.ordered import distinct_pieces
 from milepost.plans import detection, enforcement, quality, safety
 from tests.support import assert_rows, executed_plan, session_with
 
@@ -51,7 +51,7 @@ def test_no_piece_holds_much_of_a_hot_third(spark, hot):
     usual = {"key": 1 + F.col("id") % 5000, "time_s": F.col("id") % 86_400, "report_id": F.col("id")}
     is_hot = F.col("id") % 3 == 0
     columns = [F.when(is_hot, hot.get(name, value)).otherwise(value).alias(name) for name, value in usual.items()]
-    pieces = split_large_groups(spark.range(90_000).select(*columns), ["key"], ["time_s", "report_id"], distinct=True)
+    pieces = distinct_pieces(spark.range(90_000).select(*columns), ["key"], ["time_s", "report_id"])
     (largest,) = pieces.groupBy("key", "piece").count().agg(F.max("count")).first()
     assert largest < 7000
 
