@@ -1,6 +1,7 @@
 """Building small inputs and comparing results."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from itertools import count
 from pathlib import Path
 
@@ -78,6 +79,17 @@ def executed_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def computed_ahead(request, test, compute):
+    """Yield futures of `compute` for the selected cases of a test, by their parameters in alphabetical order.
+
+    They run a few at a time, because small queries spend most of their time waiting.
+    """
+    cases = [dict(sorted(item.callspec.params.items())) for item in request.session.items if item.function is test]
+    pool = ThreadPoolExecutor(4)
+    yield {tuple(case.values()): pool.submit(compute, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 def forget_last_commit(checkpoints):
     """Leave each query's checkpoint as a crash after the last batch's writes would."""
     for commits in checkpoints.glob("*/commits"):

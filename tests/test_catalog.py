@@ -1,12 +1,10 @@
 """Every ready-made query against its SQL, on recorded, awkward and empty tables."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from milepost.plans.catalog import catalog
 from tests.awkward import awkward_tables
-from tests.support import bag, connect, session_with, write_tables
+from tests.support import bag, computed_ahead, connect, session_with, write_tables
 
 QUERIES = catalog()
 DATASETS = ["recorded", "awkward", "empty"]
@@ -30,21 +28,16 @@ def folders(data_root, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def results(request, spark, folders):
-    """The selected cases, computed a few at a time, because small queries spend most of their time waiting."""
-
     def compute(name, dataset):
         return QUERIES[name].run(session_with(spark, SETTINGS[dataset]), folders[dataset]).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.function is test_query_matches_its_sql]
-    pool = ThreadPoolExecutor(4)
-    yield {(case["name"], case["dataset"]): pool.submit(compute, **case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+    yield from computed_ahead(request, test_query_matches_its_sql, compute)
 
 
 @pytest.mark.parametrize("name", QUERIES)
 @pytest.mark.parametrize("dataset", DATASETS)
 def test_query_matches_its_sql(results, folders, dataset, name):
-    actual = results[name, dataset].result()
+    actual = results[dataset, name].result()
     assert dataset == "empty" or actual.num_rows > 0
     if QUERIES[name].sql is None:
         return

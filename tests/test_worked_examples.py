@@ -4,16 +4,27 @@ import pytest
 
 from milepost.plans.catalog import catalog
 from tests import worked_examples
-from tests.support import assert_rows, write_tables
+from tests.support import assert_rows, computed_ahead, write_tables
 
 QUERIES = {name: query for name, query in catalog().items() if hasattr(worked_examples, name)}
+EXAMPLES = {name: getattr(worked_examples, name)() for name in QUERIES}
 
 
 def rounded(rows):
     return [[round(value, 9) if isinstance(value, float) else value for value in row] for row in rows]
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, tmp_path_factory):
+    folders = {name: tmp_path_factory.mktemp(name) for name in QUERIES}
+
+    def compute(name):
+        tables, expected = EXAMPLES[name]
+        return QUERIES[name].run(spark, write_tables(folders[name], **tables)).collect(), expected
+
+    yield from computed_ahead(request, test_query_gives_the_worked_rows, compute)
+
+
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_gives_the_worked_rows(spark, tmp_path, name):
-    tables, expected = getattr(worked_examples, name)()
-    assert_rows(rounded(QUERIES[name].run(spark, write_tables(tmp_path, **tables)).collect()), rounded(expected))
+def test_query_gives_the_worked_rows(results, name):
+    assert_rows(*map(rounded, results[(name,)].result()))
