@@ -45,7 +45,7 @@ def test_every_url_is_judged(spark, data_dir):
         assert (judged[page_id].rule == "net/") == (".net/" in url and "/en/" not in url)
 
 
-def test_near_duplicates(spark, data_dir, docs):
+def test_components_are_those_of_all_pairs(spark, data_dir, docs):
     assert_rows(queries.near_duplicate_components(spark, data_dir), test_near_duplicates.brute_force(docs))
 
 
@@ -65,7 +65,7 @@ def test_the_language_model_beats_word_counts_on_held_out_documents(spark, data_
     assert sum(row.score - row.base_score for row in scored if row.held_out) > 0
 
 
-def test_licenses(spark, data_dir, docs):
+def test_license_names_are_counted_and_placed(spark, data_dir, docs):
     found = {row.doc_id: row for row in queries.license_labels(spark, data_dir).collect()}
     for doc_id, text in docs:
         places = dict(test_licenses.named_families(text))
@@ -75,20 +75,20 @@ def test_licenses(spark, data_dir, docs):
         assert set(labels) <= set(found[doc_id].labels.split(","))
 
 
-def test_packing(spark, data_dir, docs):
+def test_pieces_carry_the_checksums_of_their_ids(spark, data_dir, docs):
     pieces = test_packing.brute_force(docs, queries.TOKENIZER_FILE, 2048)
     expected = [(doc_id, start, length, zlib.crc32(ids), total, 0) for doc_id, total, start, length, ids in pieces]
     assert_rows(queries.packed_pieces(spark, data_dir).drop("sequence_id"), expected)
 
 
-def test_quality_rules(spark, data_dir, docs):
+def test_quality_verdicts_agree_with_the_labels(spark, data_dir, docs):
     judged = {row.doc_id: row for row in queries.quality_verdicts(spark, data_dir).collect()}
     assert_rows([row[:7] for row in judged.values()], [test_quality_rules.brute_force(*row) for row in docs])
     for doc_id, quality in recorded(data_dir, "labels", "doc_id", "quality"):
         assert judged[doc_id].kept == (quality == 1 and not judged[doc_id].base_failed)
 
 
-def test_contamination(spark, data_dir, docs):
+def test_contamination_is_that_of_a_full_search(spark, data_dir, docs):
     found = test_decontamination.brute_force(docs, recorded(data_dir, "benchmark", "item_id", "text"))
     expected = [
         (doc_id, n_words, n_hit, len(ids), hashlib.sha256(",".join(sorted(map(str, ids))).encode()).hexdigest(), is_hit)
