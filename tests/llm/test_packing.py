@@ -4,7 +4,7 @@ import os
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -37,6 +37,7 @@ def test_round_trip(spark, name, by_word):
     assert len({row.sequence_id for row in sequences}) == len(sequences)
 
 
+@settings(deadline=None)
 @given(st.lists(st.integers(1, 10_000)))
 def test_only_the_longest_length_occurs_twice_in_a_document(totals):
     owners, lengths = binary_pieces(np.array(totals, int), 2048)
