@@ -2,8 +2,8 @@
 
 A `Window.partitionBy(key)` sends each key to a single task. Here a group is first cut into pieces
 that follow each other in its order (`split_large_groups` or `split_by_hour`), which adds the columns
-`is_split` and `piece`. The window runs per piece, and what it needs from before the cut, a few rows per
-piece, is worked out apart and carried into it.
+`is_split` and `piece`. The window runs per piece, and only what crosses a cut, a few rows per piece,
+meets again per group.
 """
 
 import json
@@ -92,53 +92,54 @@ def previous(name: str, steps: int = 1) -> Column:
 def with_previous(
     pieces: DataFrame, keys: Sequence[str], order: Sequence[str], names: Sequence[str], depth: int = 1
 ) -> DataFrame:
-    """`lag` of the named columns by 1 to `depth` rows; read the results with `previous`."""
-    carried = _carried(_last_rows(pieces, keys, order, F.row_number(), depth), keys, depth)
-    return _with_lags(_beside(pieces, carried), keys, order, names, depth)
+    """`lag` of the named columns by 1 to `depth` rows; read the results with `previous`.
+
+    The rows just after a cut are mended afterwards, so the result reads `pieces` twice.
+    """
+    in_piece = _in_piece(keys, order)
+    marked = pieces.withColumns(
+        {
+            "after_cut": F.col(_IS_SPLIT) & F.lag(_PIECE, depth).over(in_piece).isNull(),
+            "before_cut": F.lead(_PIECE, depth).over(in_piece).isNull(),
+            **_lags(names, depth, in_piece),
+        }
+    )
+    near_cuts = marked.where(F.col(_IS_SPLIT) & (F.col("after_cut") | F.col("before_cut")))
+    in_group = Window.partitionBy(*keys).orderBy(*order, F.desc("after_cut"))
+    mended = near_cuts.withColumns(_lags(names, depth, in_group)).where("after_cut")
+    return marked.where(~F.col("after_cut")).unionByName(mended).drop("after_cut", "before_cut")
 
 
 def distinct_with_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], names: Sequence[str], depth: int = 1
 ) -> DataFrame:
-    """`with_previous` over the `distinct_pieces` of the rows.
+    """`with_previous` over the `distinct_pieces` of a large table.
 
-    The few rows before each cut are found and stored at once, so the result scans and shuffles the rows only once.
+    The few rows before each cut are found and stored at once, so the result scans and shuffles the table only once.
     """
 
     def with_carried(pieces: DataFrame) -> DataFrame:
-        last_rows = _last_rows(pieces, keys, order, F.dense_rank(), depth).distinct()
-        return _beside(pieces, materialize(_carried(last_rows, keys, depth), "carried"))
-
-    return _with_lags(distinct_pieces(rows, keys, order, with_carried), keys, order, names, depth)
+        carried = materialize(_carried_over_cuts(pieces, keys, order, depth), "carried")
+        return pieces.withColumn("is_own", F.lit(True)).unionByName(carried.withColumn("is_own", F.lit(False)))
 
+    both = distinct_pieces(rows, keys, order, first=with_carried)
+    return both.withColumns(_lags(names, depth, _in_piece(keys, order))).where("is_own").drop("is_own")
 
-def _last_rows(pieces: DataFrame, keys: Sequence[str], order: Sequence[str], rank: Column, depth: int) -> DataFrame:
-    """The last rows of each piece of a split group. Spark picks them in each task before it shuffles."""
-    from_end = rank.over(Window.partitionBy(*keys, _PIECE).orderBy(*map(F.desc, order)))
-    return pieces.where(_IS_SPLIT).withColumn("from_end", from_end).where(F.col("from_end") <= depth)
 
-
-def _carried(last_rows: DataFrame, keys: Sequence[str], depth: int) -> DataFrame:
-    """The rows again, in each later piece that begins within `depth` rows of them."""
-    in_group = Window.partitionBy(*keys).orderBy(_PIECE, F.desc("from_end"))
+def _carried_over_cuts(pieces: DataFrame, keys: Sequence[str], order: Sequence[str], depth: int) -> DataFrame:
+    """The last `depth` distinct rows before each piece, moved into it. Spark picks them in each task first."""
+    from_end = F.dense_rank().over(Window.partitionBy(*keys, _PIECE).orderBy(*map(F.desc, order)))
+    ends = pieces.where(_IS_SPLIT).withColumn("from_end", from_end).where(F.col("from_end") <= depth).distinct()
+    in_group = Window.partitionBy(*keys).orderBy(*order)
     reached = F.array(*[F.lead(_PIECE, steps).over(in_group) for steps in range(1, depth + 1)])
     later_piece = F.explode(F.array_except(F.array_compact("reached"), F.array(_PIECE)))
-    return last_rows.withColumn("reached", reached).withColumn(_PIECE, later_piece).drop("reached", "from_end")
-
+    return ends.withColumn("reached", reached).withColumn(_PIECE, later_piece).select(*pieces.columns)
 
-def _beside(pieces: DataFrame, carried: DataFrame) -> DataFrame:
-    return pieces.withColumn("is_own", F.lit(True)).unionByName(carried.withColumn("is_own", F.lit(False)))
 
-
-def _with_lags(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], names: Sequence[str], depth: int
-) -> DataFrame:
-    lags = {
-        _previous_name(name, steps): F.lag(name, steps).over(_in_piece(keys, order))
-        for name in names
-        for steps in range(1, depth + 1)
+def _lags(names: Sequence[str], depth: int, window: WindowSpec) -> dict[str, Column]:
+    return {
+        _previous_name(name, steps): F.lag(name, steps).over(window) for name in names for steps in range(1, depth + 1)
     }
-    return rows.withColumns(lags).where("is_own").drop("is_own")
 
 
 def with_running(
