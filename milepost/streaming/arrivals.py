@@ -16,30 +16,25 @@ from milepost.operators.joins import balanced_join
 from milepost.rules import RunRule
 from milepost.schema import VEHICLE_AT_SPOT
 from milepost.session import cached, run_together
-from milepost.sources.stored_table import StoredTable
 from milepost.streaming.run import StreamRun
 
+# Per vehicle and spot, the times of its last stopped reports, oldest first, as of a batch.
 _STATE_SCHEMA = "vid bigint, xway bigint, dir int, seg int, pos int, batch_no bigint, times array<int>"
 
 
-def recent_stops_table(run: StreamRun) -> StoredTable:
-    """Per vehicle and spot, the `times` of its last stopped reports, oldest first."""
-
-    def newest(states: DataFrame) -> DataFrame:
-        latest = F.max(F.struct("batch_no", "times")).alias("latest")
-        return states.groupBy(*VEHICLE_AT_SPOT).agg(latest).select(*VEHICLE_AT_SPOT, "latest.*")
-
-    return run.state_table("recent_stops", _STATE_SCHEMA, resolve=newest)
+def _newest(states: DataFrame) -> DataFrame:
+    latest = F.max(F.struct("batch_no", "times")).alias("latest")
+    return states.groupBy(*VEHICLE_AT_SPOT).agg(latest).select(*VEHICLE_AT_SPOT, "latest.*")
 
 
 class StopWindow:
     """One batch of a stream as it meets the count windows."""
 
-    def __init__(self, recent_stops: StoredTable, reports: DataFrame, batch_no: int) -> None:
-        self._table, self._batch_no = recent_stops, batch_no
+    def __init__(self, run: StreamRun, reports: DataFrame, batch_no: int) -> None:
+        self._table, self._batch_no = run.state_table("recent_stops", _STATE_SCHEMA, resolve=_newest), batch_no
         self._stopped = stopped_reports(reports)
         keys = self._stopped.select(*VEHICLE_AT_SPOT).distinct()
-        touched = recent_stops.read(before=batch_no, only=lambda rows: rows.join(keys, keys.columns, "left_semi"))
+        touched = self._table.read(before=batch_no, only=lambda rows: rows.join(keys, keys.columns, "left_semi"))
         self._recent = touched.select(*VEHICLE_AT_SPOT, "times")
 
     def take_out_overtaken(self) -> DataFrame:

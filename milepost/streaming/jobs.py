@@ -17,7 +17,7 @@ from milepost.schema import ARRIVAL_ORDER, SPOT
 from milepost.session import cached
 from milepost.sources.report_lines import diagnosed_lines, parse_reports
 from milepost.streaming import windows
-from milepost.streaming.arrivals import StopWindow, recent_stops_table
+from milepost.streaming.arrivals import StopWindow
 from milepost.streaming.run import StreamRun
 
 
@@ -59,13 +59,12 @@ def start_accidents(reports: DataFrame, run: StreamRun, rule: RunRule = RunRule(
 
     Batches must follow `arrived_s`, then `report_id`. No report is late.
     """
-    recent_stops = recent_stops_table(run)
     run.declare("accidents", ALERT_SCHEMA)
 
     def process(batch: DataFrame, batch_no: int) -> None:
         deliver = partial(run.append_batch, name="accidents", batch_no=batch_no)
         with cached(batch) as stopped:
-            StopWindow(recent_stops, stopped, batch_no).advance(ARRIVAL_ORDER, rule, deliver)
+            StopWindow(run, stopped, batch_no).advance(ARRIVAL_ORDER, rule, deliver)
 
     return [run.for_each_batch(stopped_reports(reports).drop("lane"), "accidents", process)]
 

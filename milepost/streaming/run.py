@@ -57,6 +57,7 @@ class StreamRun:
         self._checkpoint_folder = checkpoint_folder or f"{output_folder}/_checkpoints"
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
         self._readers: dict[str, DataFrameReader] = {}
+        self._state_tables: dict[str, StoredTable] = {}
         self._end_folder = self._state("end_of_input")
         self._end_marker = StoragePath(spark, f"{self._end_folder}/marker")
 
@@ -83,8 +84,10 @@ class StreamRun:
         return StoredTable(self.spark, self._output(name), schema, keep_history=False, **layout)
 
     def state_table(self, name: str, schema: str, **layout: object) -> StoredTable:
-        """Like `output_table`, for the rows that such a job hands from one batch to the next."""
-        return StoredTable(self.spark, self._state(name), schema, keep_history=False, **layout)
+        """Like `output_table`, for the rows that such a job hands from one batch to the next. A name has one writer."""
+        if name not in self._state_tables:
+            self._state_tables[name] = StoredTable(self.spark, self._state(name), schema, keep_history=False, **layout)
+        return self._state_tables[name]
 
     def append(self, rows: DataFrame, name: str, file_format: str = "parquet") -> StreamingQuery:
         """Append the rows to `<output_folder>/<name>`, each exactly once.

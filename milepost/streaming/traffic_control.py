@@ -1,6 +1,6 @@
 """Traffic control on a folder in which report files keep appearing."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +23,7 @@ from milepost.schema import REPORT_FIELDS
 from milepost.session import run_together
 from milepost.sources.report_lines import STREAM_LINE_ORDER, stream_lines
 from milepost.sources.scratch import temporary_table
-from milepost.streaming.arrivals import StopWindow, recent_stops_table
+from milepost.streaming.arrivals import StopWindow
 from milepost.streaming.run import StreamRun
 from milepost.streaming.zone_clocks import ZoneControl
 
@@ -32,33 +32,35 @@ def start_traffic_control(
     lines: DataFrame, run: StreamRun, results: Sequence[Result] = ALL_RESULTS, rules: Rules = Rules(), delay_s: int = 0
 ) -> list[StreamingQuery]:
     """Parse each batch of `stream_lines` once, and append to the CSV results, `rejected` and `late_reports`."""
-    zone_control, recent_stops = ZoneControl(run, rules.zone, delay_s), recent_stops_table(run)
 
-    def detect(result: Result, parsed: DataFrame, batch_no: int) -> DataFrame:
-        """Append to one result, and return the reports that came too late for it."""
+    def plan(result: Result, parsed: DataFrame, batch_no: int) -> tuple[Callable[[], None], DataFrame]:
+        """The action that appends to one result, and the reports that have come too late for it."""
         deliver = partial(run.append_batch, name=result.file_name, batch_no=batch_no, file_format="csv")
         reports = parsed.drop("clock_s")
         late = reports.limit(0)
         if result.kind == AVG_SPEED_FINES.kind:
-            late = zone_control.late_reports(reports, batch_no)
-            zone_control.advance(reports, batch_no, not parsed.where(known("clock_s")).isEmpty(), deliver)
+            zone = ZoneControl(run, reports, batch_no, rules.zone, delay_s)
+            is_final = not parsed.where(known("clock_s")).isEmpty()
+            late, action = zone.late_reports(), partial(zone.advance, is_final, deliver)
+        elif result.needs_line_order:
+            action = partial(StopWindow(run, reports, batch_no).advance, STREAM_LINE_ORDER, rules.stop, deliver)
         elif result.kind == ACCIDENTS.kind:
-            window = StopWindow(recent_stops, reports, batch_no)
-            late = late if result.needs_line_order else window.take_out_overtaken()
-            window.advance(STREAM_LINE_ORDER if result.needs_line_order else ["time_s"], rules.stop, deliver)
+            window = StopWindow(run, reports, batch_no)
+            late, action = window.take_out_overtaken(), partial(window.advance, ["time_s"], rules.stop, deliver)
         else:
-            deliver(result.detect(reports, rules))
-        return late.select(*REPORT_FIELDS, F.lit(result.kind).alias("late_for"))
+            action = partial(deliver, result.detect(reports, rules))
+        return action, late.select(*REPORT_FIELDS, F.lit(result.kind).alias("late_for"))
 
     def process(batch: DataFrame, batch_no: int) -> None:
         checked = parsed_or_rejected(batch.withColumn("line_no", F.monotonically_increasing_id()))
         with temporary_table(checked.where(is_needed(results, rules) | known("clock_s")), "reports") as parsed:
-            _, *late = run_together(
+            actions, late = zip(*(plan(result, parsed, batch_no) for result in results))
+            run_together(
                 run.spark,
+                *actions,
                 partial(run.append_batch, parsed.select("rejected").dropna(), REJECTED_FOLDER, batch_no, "text"),
-                *[partial(detect, result, parsed, batch_no) for result in results],
+                partial(run.set_aside, reduce(DataFrame.union, late), batch_no),
             )
-            run.set_aside(reduce(DataFrame.union, late), batch_no)
 
     return [run.for_each_batch(run.until_end(lines, clock=F.lit(None)), "traffic_control", process)]
 

@@ -2,68 +2,76 @@
 
 Spark's watermark follows the greatest time, so a single unit that counts from 1970 would make all others late. Here
 each run of consecutive days with zone reports is an *era* with a clock of its own, and that clock follows the median
-time of a batch's reports in the era. A few wrong clocks move nothing, and their own crossings are still fined.
+time on the day on which a batch has most of the era's reports. A few wrong clocks move nothing, and their own crossings
+are still fined.
 """
 
 from collections.abc import Callable
+from itertools import groupby
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.detectors.zone import AVG_FINE_COLUMNS, SESSION_SCHEMA, extend_sessions, fined_passes, zone_reports
 from milepost.functions.clock import DAY_S, day_no
-from milepost.functions.columns import buckets_between, wide
 from milepost.rules import ZoneRule
 from milepost.session import cached, run_together
-from milepost.streaming.run import StreamRun
+from milepost.streaming.run import END_OF_TIME_S, StreamRun
 
 
 class ZoneControl:
-    """The open sessions and the clocks of one stream.
+    """One batch of a stream as it meets the open sessions and the clocks.
 
     A report is late if its clock, as earlier batches left it, is more than the zone's gap and `delay_s` beyond it.
-    There is a clock for each day, and 32-bit times have fewer than 50,000 days, so they fit one task or a broadcast.
+    Clocks are kept per day, and 32-bit times have fewer than 50,000 days, so they can be collected and broadcast.
     """
 
-    def __init__(self, run: StreamRun, zone: ZoneRule = ZoneRule(), delay_s: int = 0) -> None:
+    def __init__(self, run: StreamRun, reports: DataFrame, batch_no: int, zone: ZoneRule, delay_s: int = 0) -> None:
+        self._heard, self._batch_no = zone_reports(reports, zone), batch_no
         self._zone, self._wait_s = zone, zone.gap_s + delay_s
-        self._sessions = run.state_table("open_sessions", SESSION_SCHEMA)
-        self._clocks = run.state_table("clocks", "day_no int, clock_s bigint")
+        self._session_table = run.state_table("open_sessions", SESSION_SCHEMA)
+        self._clock_table = run.state_table("clocks", "day_no int, clock_s bigint")
+        earlier_clocks = self._clock_table.read(before=batch_no)
+        self._clocks = dict(earlier_clocks.collect())
+        self._judged = _with_expiry(self._heard, "time_s", self._wait_s, earlier_clocks)
 
-    def late_reports(self, reports: DataFrame, batch_no: int) -> DataFrame:
-        """The zone reports of the batch that `advance` leaves out."""
-        return self._heard(reports, batch_no).where("expired").drop("expired")
+    def late_reports(self) -> DataFrame:
+        """The zone reports that `advance` leaves out."""
+        return self._judged.where("expired").drop("expired")
 
-    def advance(self, reports: DataFrame, batch_no: int, final: bool, deliver: Callable[[DataFrame], None]) -> None:
+    def advance(self, final: bool, deliver: Callable[[DataFrame], None]) -> None:
         """`deliver` the fines of the sessions that no punctual report can reach any more; if `final`, of all."""
-        self._clocks.replace(self._advanced_clocks(zone_reports(reports, self._zone), batch_no), batch_no)
-        punctual = self._heard(reports, batch_no).where(~F.col("expired"))
-        extended = extend_sessions(self._sessions.read(before=batch_no), punctual, self._zone)
-        timed = _with_expiry(extended, "time2", self._wait_s + self._zone.gap_s, self._clocks.read())
+        spark, advanced = self._heard.sparkSession, self._advanced_clocks()
+        columns = [pa.array(values, pa.int64()) for values in (advanced.keys(), advanced.values())]
+        clocks = spark.createDataFrame(pa.table(columns, ["day_no", "clock_s"]))
+        punctual = self._judged.where(~F.col("expired"))
+        extended = extend_sessions(self._session_table.read(before=self._batch_no), punctual, self._zone)
         is_closed = F.col("expired") | final
-        with cached(timed) as sessions:
+        with cached(_with_expiry(extended, "time2", self._wait_s + self._zone.gap_s, clocks)) as sessions:
             run_together(
-                reports.sparkSession,
+                spark,
                 lambda: deliver(fined_passes(sessions.where(is_closed), self._zone).select(*AVG_FINE_COLUMNS)),
-                lambda: self._sessions.replace(sessions.where(~is_closed), batch_no),
+                lambda: self._session_table.replace(sessions.where(~is_closed), self._batch_no),
+                lambda: self._clock_table.replace(clocks.coalesce(1), self._batch_no),
             )
 
-    def _heard(self, reports: DataFrame, batch_no: int) -> DataFrame:
-        clocks = self._clocks.read(before=batch_no)
-        return _with_expiry(zone_reports(reports, self._zone), "time_s", self._wait_s, clocks)
+    def _advanced_clocks(self) -> dict[int, int]:
+        median_s = F.floor(F.percentile("time_s", 0.5, F.col("count")))
+        per_day = self._heard.groupBy("time_s").count().groupBy(day_no("time_s"))
+        summaries = per_day.agg(F.min("time_s"), F.max("time_s"), F.sum("count"), median_s).collect()
+        clocks, medians = dict(self._clocks), {}
+        for day, first_s, last_s, n_reports, median in summaries:
+            medians[day] = (n_reports, median)
+            # The days within a gap count too, because their reports could join a session that this clock closes.
+            for near_day in range((first_s - self._zone.gap_s) // DAY_S, (last_s + self._zone.gap_s) // DAY_S + 1):
+                clocks.setdefault(near_day, -END_OF_TIME_S)
 
-    def _advanced_clocks(self, heard: DataFrame, batch_no: int) -> DataFrame:
-        seconds = heard.groupBy("time_s").count()
-        # The days within a gap count too, because their reports could join a session that this clock closes.
-        near_days = buckets_between(wide("time_s") - self._zone.gap_s, wide("time_s") + self._zone.gap_s, DAY_S)
-        days = self._clocks.read(before=batch_no).union(seconds.select(F.explode(near_days), F.lit(None)))
-        era = F.col("day_no") - F.row_number().over(Window.orderBy("day_no"))
-        eras = days.groupBy("day_no").agg(F.max("clock_s").alias("clock_s")).withColumn("era", era)
-
-        in_eras = seconds.withColumn("day_no", day_no("time_s")).join(F.broadcast(eras), "day_no")
-        medians = in_eras.groupBy("era").agg(F.floor(F.percentile("time_s", 0.5, F.col("count"))).alias("median_s"))
-        advanced = F.greatest("clock_s", "median_s").alias("clock_s")
-        return eras.join(F.broadcast(medians), "era", "left").select("day_no", advanced)
+        for _, numbered in groupby(enumerate(sorted(clocks)), key=lambda pair: pair[1] - pair[0]):
+            era = [day for _, day in numbered]
+            _, reached_s = max(medians.get(day, (0, -END_OF_TIME_S)) for day in era)
+            clocks |= {day: max(clocks[day], reached_s) for day in era}
+        return clocks
 
 
 def _with_expiry(rows: DataFrame, time_s: str, wait_s: int, clocks: DataFrame) -> DataFrame:
