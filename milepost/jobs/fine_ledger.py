@@ -1,5 +1,7 @@
 """A table of average-speed fines, kept current by runs that each see only their new reports."""
 
+from bisect import bisect_left, bisect_right
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ class FineLedger:
     A late report can lengthen a crossing or join two, and so add, change or remove a fine. Its effect
     depends only on the extents of the sessions around it, so the ledger stores sessions, not reports.
     Both sessions and fines are split by the day on which they end, and a run rewrites only the days
-    from its earliest report onwards.
+    of its reports and those on which a session from such a day ends.
     """
 
     def __init__(self, spark: SparkSession, folder: str, zone: ZoneRule = ZoneRule()) -> None:
@@ -39,10 +41,19 @@ class FineLedger:
     def run(self, run_no: int, new_reports: DataFrame) -> None:
         """Take in new reports. Run numbers must rise; repeating a run completes it or changes nothing."""
         heard = zone_reports(new_reports, self._zone)
-        (earliest_s,) = heard.agg(F.min("time_s")).first()
-        first_day = _BEYOND_LAST_DAY if earliest_s is None else (earliest_s - self._zone.gap_s) // DAY_S
-        days = range(first_day, _BEYOND_LAST_DAY)
-
+        days = self._affected_days(heard, run_no)
         sessions = extend_sessions(self._sessions.read(days, before=run_no), heard, self._zone)
         self._sessions.replace(sessions.withColumn("end_day", day_no("time2")), run_no, days)
         self._fines.replace(fined_passes(self._sessions.read(days), self._zone), run_no, days)
+
+    def _affected_days(self, heard: DataFrame, run_no: int) -> set[int]:
+        """The days whose sessions the reports can change, of the fewer than 50,000 that 32-bit times have."""
+        gap_s = self._zone.gap_s
+        spans = heard.groupBy(day_no("time_s")).agg(F.min("time_s"), F.max("time_s")).collect()
+        reaches = (range((first_s - gap_s) // DAY_S, (last_s + gap_s) // DAY_S + 1) for _, first_s, last_s in spans)
+        near = sorted(set().union(*reaches))
+        if not near:
+            return set()
+        later = self._sessions.read(range(near[0], _BEYOND_LAST_DAY), before=run_no)
+        extents = later.groupBy("end_day").agg(F.min(day_no("time1"))).collect()
+        return {*near, *(end for end, start in extents if bisect_left(near, start) < bisect_right(near, end))}

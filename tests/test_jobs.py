@@ -87,3 +87,14 @@ def test_a_run_that_died_between_its_two_tables_is_completed_by_repeating_it(spa
     assert ledger.fines().isEmpty()
     ledger.run(1, reports)
     assert ledger.fines().count() == 1
+
+
+def test_an_old_report_rewrites_only_the_days_that_its_sessions_reach(spark, tmp_path):
+    parked_for_days = [report(time_s, vid=2, pos=279_000) for time_s in range(1000, 3 * DAY, 100)]
+    ledger = FineLedger(spark, str(tmp_path))
+    ledger.run(1, table(spark, parked_for_days + dash(5 * DAY + 1000, vid=3)))
+    later_files = {file for file in ledger.fines().inputFiles() if "end_day=5" in file}
+
+    ledger.run(2, table(spark, dash(2000, vid=1) + dash(2000, vid=2)))
+    assert_rows(ledger.fines().select("vid"), [(1,), (3,)])
+    assert later_files and later_files < set(ledger.fines().inputFiles())
