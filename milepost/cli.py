@@ -10,6 +10,7 @@ from milepost.jobs import traffic_control
 from milepost.jobs.fine_ledger import FineLedger
 from milepost.jobs.ingest import ingest_reports
 from milepost.jobs.revisions import ReportStore
+from milepost.jobs.track_repair import repair_tracks
 from milepost.plans.catalog import catalog
 from milepost.rules import Rules, RunRule, ZoneRule
 from milepost.session import start_session
@@ -141,6 +142,11 @@ def _add_table_jobs(commands: argparse._SubParsersAction) -> None:
     ledger.add_argument("reports", help="Parquet position reports that arrived since the previous run")
     ledger.set_defaults(command=_update_fines)
 
+    repair = commands.add_parser("repair-tracks", help="write clean vehicle tracks and set faulty positions aside")
+    repair.add_argument("reports", help="Parquet position reports")
+    repair.add_argument("output", help="folder for the tracks and the faulty reports")
+    repair.set_defaults(command=_repair_tracks)
+
 
 def _update_reports(args: argparse.Namespace) -> None:
     spark = _session()
@@ -156,6 +162,10 @@ def _update_fines(args: argparse.Namespace) -> None:
     FineLedger(spark, args.ledger).run(args.run_no, read_parquet(spark, args.reports, "position_reports"))
 
 
+def _repair_tracks(args: argparse.Namespace) -> None:
+    repair_tracks(read_parquet(_session(), args.reports, "position_reports"), args.output)
+
+
 def _add_queries(commands: argparse._SubParsersAction) -> None:
     query = commands.add_parser("query", help="run a ready-made query and write its result as Parquet")
     query.add_argument("name", choices=catalog(), metavar="NAME", help="see the command `list`")

@@ -1,4 +1,4 @@
-"""Keeping stored reports and fines right as revisions and late reports come in."""
+"""Keeping stored reports, tracks and fines right as revisions and late reports come in."""
 
 from functools import reduce
 from itertools import pairwise
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from milepost.functions.clock import DAY_S
 from milepost.jobs.fine_ledger import FineLedger
 from milepost.jobs.revisions import ReportStore, fine_changes
+from milepost.jobs.track_repair import repair_tracks
 from milepost.plans.common_sql import zone_control
 from milepost.sources.scratch import scratch_folder
 from milepost.sources.tables import read_reports, read_table
@@ -74,3 +75,30 @@ WITH reports AS (
 ), {zone_control("run_no, vid, xway, dir")}
 SELECT run_no, time1, time2, vid, xway, dir, avg_spd FROM fines
 """
+
+
+def track_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean vehicle tracks: repeats removed, lone faulty positions set aside, and lost reports filled in."""
+    return repair_tracks(read_reports(spark, data_dir), scratch_folder(spark, "track-repair"))
+
+
+TRACK_REPAIR_JOB_SQL = """
+WITH seconds AS (
+  SELECT vid, xway, dir, time_s::BIGINT AS t, pos::BIGINT AS p, report_id FROM position_reports
+  WHERE xway IS NOT NULL AND dir IS NOT NULL AND pos IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY vid, xway, dir, time_s ORDER BY arrived_s, report_id) = 1
+), sound AS (
+  SELECT * FROM seconds WINDOW track AS (PARTITION BY vid, xway, dir ORDER BY t)
+  QUALIFY (abs(p - lag(p) OVER track) > 100 * (t - lag(t) OVER track)
+       AND abs(lead(p) OVER track - p) > 100 * (lead(t) OVER track - t)
+       AND abs(lead(p) OVER track - lag(p) OVER track) <= 100 * (lead(t) OVER track - lag(t) OVER track)) IS NOT TRUE
+), moves AS (
+  SELECT *, lead(t) OVER track - t AS duration_s, lead(p) OVER track - p AS distance_m
+  FROM sound WINDOW track AS (PARTITION BY vid, xway, dir ORDER BY t)
+)
+SELECT vid, xway, dir, t::INT AS time_s, p::INT AS pos, report_id FROM sound
+UNION ALL
+SELECT vid, xway, dir, (t + elapsed_s)::INT, (p + floor(distance_m * elapsed_s / duration_s))::INT, NULL
+FROM moves, range(30, 120, 30) AS beats(elapsed_s)
+WHERE duration_s BETWEEN elapsed_s + 15 AND 120 AND abs(distance_m) <= 100 * duration_s
+"""
