@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milepost.analytics import enforcement, racing, summaries
+from milepost.analytics import enforcement, racing, summaries, zone_sites
 from milepost.detectors import avg_speed_fines, speed_fines
 from milepost.plans.common_sql import (
     ALERTS,
@@ -10,6 +10,7 @@ from milepost.plans.common_sql import (
     DAY_NO,
     FINES,
     HAS_SPOT,
+    PASS_COLUMNS,
     REPORTS,
     numbered_sessions,
     zone_control,
@@ -168,6 +169,37 @@ FROM settings LEFT JOIN passes USING (gap_s) GROUP BY ALL
 """
 
 
+def new_zone_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten places for further average-speed zones, each catching the most speeders whom the zones so far miss."""
+    return zone_sites.new_zone_sites(read_reports(spark, data_dir))
+
+
+_NEXT_ZONE = """
+, zones_{pick_no} AS MATERIALIZED (
+  SELECT * FROM zones_{before} UNION ALL (
+    SELECT {pick_no}, xway, first_seg, count(*), count(*) - count(caught.vid) AS n_new
+    FROM catches c LEFT JOIN (SELECT DISTINCT vid FROM catches JOIN zones_{before} USING (xway, first_seg)) caught
+      ON caught.vid = c.vid
+    WHERE NOT EXISTS (FROM zones_{before} z WHERE z.xway = c.xway AND abs(z.first_seg - c.first_seg) <= 4)
+    GROUP BY xway, first_seg HAVING n_new > 0 ORDER BY n_new DESC, xway, first_seg LIMIT 1)
+)"""
+
+NEW_ZONE_SITES_SQL = f"""
+WITH site_reports AS (
+  SELECT *, unnest(range(greatest(seg::BIGINT - 4, 0), least(seg, 95) + 1))::INT AS first_seg
+  FROM position_reports WHERE {HAS_SPOT}
+), passes AS (
+  SELECT vid, xway, first_seg, {PASS_COLUMNS}
+  FROM {numbered_sessions("site_reports", "vid, xway, dir, first_seg")}
+  GROUP BY vid, xway, dir, first_seg, session_no
+  HAVING min(seg) = first_seg AND max(seg) = first_seg + 4 AND min(time_s) < max(time_s)
+), catches AS MATERIALIZED (SELECT DISTINCT vid, xway, first_seg FROM passes WHERE mph > 60),
+zones_0 AS (SELECT DISTINCT 0 AS pick_no, xway, 52 AS first_seg, 0 AS n_caught, 0 AS n_new FROM catches)
+{"".join(_NEXT_ZONE.format(pick_no=before + 1, before=before) for before in range(10))}
+SELECT * FROM zones_10 WHERE pick_no > 0
+"""
+
+
 def vehicle_offence_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record per vehicle across all three detectors."""
     return summaries.vehicle_offence_summary(read_reports(spark, data_dir))

@@ -41,7 +41,7 @@ _ODD_LINES = [
 
 def awkward_tables(seed):
     rng = random.Random(seed)
-    reports = _delivered(rng, _crossings(rng) + _races(rng) + _standstills(rng) + _drives(rng))
+    reports = _delivered(rng, _crossings(rng) + _races(rng) + _standstills(rng) + _drives(rng) + _tours())
     return {
         "position_reports": reports,
         "report_lines": _lines(reports),
@@ -84,6 +84,16 @@ def _races(rng):
     return reports
 
 
+def _tours():
+    """Drives just under and well over the average limit, beside the zone and beyond both ends of the highway."""
+    return [
+        report(50_000 + 500 * first_seg + 120 * step, vid, xway=vid % 3, pos=first_seg * SEGMENT_M + step_m * step)
+        for vid, step_m in enumerate([3218, 3219, 4000, 5280, 5280, 7000], start=500)
+        for first_seg in [(-2, 44, 94), (56, 1)][vid % 2]
+        for step in range(9)
+    ]
+
+
 def _stop_position(rng):
     return 283_000 + 250 * rng.randrange(24) + rng.choice([0, 0, 0, 1])
 

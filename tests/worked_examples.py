@@ -237,3 +237,14 @@ def wrong_way_alerts():
     wrong, pausing = drive(0, 1, 900, 1, 3, dir=1), [*drive(0, 3, 900, -1, 2), report(90, 3, pos=898)]
     reports = wrong * 2 + drive(0, 2, 900, 1, 3) + pausing + drive(0, 4, 900, -1, 3, dir=2)
     return {"position_reports": reports}, [(wrong[3]["report_id"], 1, 0, 1, 0, 90, 900, 903)]
+
+
+def new_zone_sites():
+    def race(vid, xway, first_seg):
+        start_s = 1000 * first_seg
+        return [report(start_s + 25 * ahead, vid, xway=xway, pos=5280 * (first_seg + ahead)) for ahead in (0, 4)]
+
+    # Vehicle 1 is caught already, segment 14 overlaps the first pick, and 48 the present zone.
+    speeders = {(0, 52): [1], (1, 10): [1, 2, 3], (1, 14): [4, 5], (1, 15): [3, 6], (0, 95): [7], (0, 48): [8, 9, 10]}
+    reports = [row for site, vids in speeders.items() for vid in vids for row in race(vid, *site)]
+    return {"position_reports": reports}, [(1, 1, 10, 3, 2), (2, 0, 95, 1, 1), (3, 1, 15, 2, 1)]
