@@ -40,14 +40,15 @@ def fit_katz(
     docs: DataFrame,
     folder: str | None = None,
     order: int = 3,
-    min_count: int = 2,
+    min_count: int = 1,
     max_passes: int = MAX_COUNTING_PASSES,
 ) -> KatzModel:
     """Count every n-gram of every `text` and store the model in the new `folder`, or in scratch.
 
-    As Katz proposes, an n-gram of several words that is seen fewer than `min_count` times is discounted to nothing,
-    so it takes no room and its mass goes to backing off. A null text is an end mark alone, and repeated rows count
-    each time. A model of no documents gives every token the probability 1.
+    By default every n-gram keeps its discounted count, even if it is seen only once. A higher `min_count` gives a
+    smaller and worse model, in which rarer n-grams of several words leave all their mass to backing off. A null text
+    is an end mark alone, and repeated rows count each time. A model of no documents gives every token the
+    probability 1.
     """
     spark = docs.sparkSession
     folder = folder or scratch_folder(spark, "katz")

@@ -7,7 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from milepost.llm import queries
-from tests.llm import test_decontamination, test_licenses, test_near_duplicates, test_packing, test_quality_rules
+from tests.llm import (
+    test_decontamination,
+    test_language_models,
+    test_licenses,
+    test_near_duplicates,
+    test_packing,
+    test_quality_rules,
+)
 from tests.llm.support import words
 from tests.support import assert_rows
 
@@ -65,6 +72,14 @@ def test_the_language_model_beats_word_counts_on_held_out_documents(spark, data_
     assert sum(row.score - row.base_score for row in scored if row.held_out) > 0
 
 
+def test_the_language_model_keeps_ngrams_seen_once(spark, data_dir, docs):
+    training = [(doc_id, text) for doc_id, text in docs if zlib.crc32(b"%d" % doc_id) % 7 != 2]
+    probability = test_language_models.katz(training, min_count=1)
+    expected = [(doc_id, test_language_models.log_probability(probability, text)) for doc_id, text in docs]
+    scored = queries.language_model_scores(spark, data_dir)
+    test_language_models.assert_close(scored.select("doc_id", "score"), expected)
+
+
 def test_license_names_are_counted_and_placed(spark, data_dir, docs):
     found = {row.doc_id: row for row in queries.license_labels(spark, data_dir).collect()}
     for doc_id, text in docs:
