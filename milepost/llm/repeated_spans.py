@@ -1,18 +1,23 @@
-"""Substring deduplication by sliding spans of sentences.
+"""Substring deduplication by sliding spans of sentences, and by sliding windows of words for what starts or ends in one.
 
 Every span is hashed, one aggregation finds the first document of each hash, and all other occurrences are cut out.
-Only hashes and offsets are shuffled to find them.
+
+Windows are cut the same way, but one starts at every word, so they travel in stretches. A window's seed is the
+smallest hash of a few consecutive words in it, and a stretch is all windows whose seed stands in the same place. A
+repeated stretch is cut as a whole. Equal windows have equal seeds, so any other repeat lies in stretches that differ
+and yet share a seed, and only these are compared window by window.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.llm.arrays import hash_pairs, hash_ranges, owners_of
+from milepost.llm.arrays import bounds_of, hash_pairs, hash_ranges, owners_of, ranges
 from milepost.llm.columns import let
 from milepost.llm.tables import short_lived_shuffles, unused_name, with_lookup
 from milepost.llm.words import Words, split_words, text_chunks
@@ -22,6 +27,8 @@ from milepost.sources.scratch import materialize, temporary_table
 _SENTENCE_MARKS = np.frombuffer(b".!?", np.uint8)
 _CLOSING_MARKS = np.frombuffer(b"\"')]", np.uint8)
 _LAST_RANK = 2**63 - 1
+_SEED_WORDS = 16
+_HASHED_SCHEMA = "rank long, text_hash long, hash long, start int, end int, earlier boolean"
 
 
 @dataclass(frozen=True)
@@ -29,32 +36,31 @@ class SpanRule:
     """A span is `sentences` consecutive sentences, or more until it has `min_words`, or fewer once it has `long_words`.
 
     The lower bound spares short sentences that meet by chance, and the upper one catches passages made of one or two
-    long sentences. Any repeated run of sentences that is a span, or longer, is covered in full.
+    long sentences. Any repeated run of sentences that is a span, or longer, is covered in full. So is any repeated
+    passage of `window_words` words or more, wherever in a sentence it starts and ends.
     """
 
     sentences: int = 3
     min_words: int = 20
     long_words: int = 30
+    window_words: int = 50
 
 
 def remove_repeated_spans(
     docs: DataFrame, rule: SpanRule = SpanRule(), removed_column: str = "removed_chars"
 ) -> DataFrame:
-    """The rows of `docs` without the sentences of spans that occurred before, and the number of characters removed.
+    """The rows of `docs` without the spans and windows that occurred before, and the number of characters removed.
 
     A sentence ends at a line break, or with a word that ends in `.`, `!` or `?`, and goes with the white space after
-    it. Spans are equal if the 64-bit hashes of their words are, whatever the spacing and the case of A-Z. The first
-    occurrence is the earliest one in the document with the smallest id; null ids come last, and rows that share an id
-    take nothing from each other. Null and empty texts stay as they are, and a text that loses everything becomes
-    empty. Other columns are kept, except for one that has the name `removed_column`.
+    it, as does a window. Both are equal if the 64-bit hashes of their words are, whatever the spacing and the case of
+    A-Z. The first occurrence is the earliest one in the document with the smallest id; null ids come last, and rows
+    that share an id take nothing from each other. Null and empty texts stay as they are, and a text that loses
+    everything becomes empty. Other columns are kept, except for one that has the name `removed_column`.
     """
     rank = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_RANK))
     identity = (rank.alias("rank"), F.xxhash64("text").alias("text_hash"))
-    with (
-        short_lived_shuffles(docs.sparkSession),
-        temporary_table(_hashed_spans(docs.select(*identity, "text"), rule), "spans") as spans,
-    ):
-        cuts = materialize(_cuts(spans), "cuts")
+    with short_lived_shuffles(docs.sparkSession):
+        cuts = _cuts(docs.select(*identity, "text"), rule)
 
     cuts_name, rest_name = unused_name(docs, "span_cuts"), unused_name(docs, "span_rest")
     rest = F.when(F.col(cuts_name).isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col(cuts_name)))
@@ -63,31 +69,94 @@ def remove_repeated_spans(
     return cut.withColumns({"text": F.col(rest_name), removed_column: removed}).drop(cuts_name, rest_name)
 
 
-def _hashed_spans(texts: DataFrame, rule: SpanRule) -> DataFrame:
-    """Each span's `hash`, its `start` and `end` in bytes, and whether it has occurred `earlier` in its own text."""
+def _cuts(texts: DataFrame, rule: SpanRule) -> DataFrame:
+    """The identity of each text with repeats, and their byte ranges in the order of their starts."""
+    with temporary_table(_hashed_spans(texts, rule), "spans") as spans:
+        found = [_repeats(spans)]
+    with temporary_table(_hashed_stretches(texts, rule.window_words), "stretches") as stretches:
+        found.append(_repeats(stretches))
+        suspects = texts.join(_partial_matches(stretches), ["rank", "text_hash"])
+    with temporary_table(_hashed_windows(suspects, rule.window_words), "windows") as windows:
+        found.append(_repeats(windows))
+    by_text = reduce(DataFrame.union, found).groupBy(F.struct("rank", "text_hash").alias("identity"))
+    return materialize(by_text.agg(F.sort_array(F.flatten(F.collect_list("ranges"))).alias("cuts")), "cuts")
+
 
+def _hashed_spans(texts: DataFrame, rule: SpanRule) -> DataFrame:
     def hash_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             words = split_words(chunk["text"])
             sentences = _sentence_bounds(words)
-            owners, first, after = _spans(sentences, np.searchsorted(sentences, words.bounds), rule)
+            first, after = _spans(sentences, np.searchsorted(sentences, words.bounds), rule)
             hashes = hash_ranges(hash_ranges(words.hashes(), sentences[:-1], np.diff(sentences)), first, after - first)
-            earlier = np.ones(len(hashes), bool)
-            earlier[np.unique(hash_pairs(owners.view(np.uint64), hashes), return_index=True)[1]] = False
-            offsets = np.append(words.starts, len(words.content))[sentences]
-            text_starts, text_ends = words.text_starts[owners], words.text_starts[owners + 1] - 1
-            yield pa.record_batch(
-                {
-                    "rank": chunk["rank"].take(owners),
-                    "text_hash": chunk["text_hash"].take(owners),
-                    "hash": hashes.view(np.int64),
-                    "start": (offsets[first] - text_starts).astype(np.int32),
-                    "end": (np.minimum(offsets[after], text_ends) - text_starts).astype(np.int32),
-                    "earlier": earlier,
-                }
-            )
+            yield pa.record_batch(_located(chunk, words, sentences[first], sentences[after], hashes))
+
+    return texts.mapInArrow(hash_spans, _HASHED_SCHEMA)
+
+
+def _hashed_stretches(texts: DataFrame, window_words: int) -> DataFrame:
+    """Each stretch with its `seed`. Of equal seeds in a window the first counts, so no stretch holds a window twice."""
+    seed_words = min(_SEED_WORDS, window_words)
+
+    def hash_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            words = split_words(chunk["text"])
+            word_hashes = words.hashes()
+            windows = ranges(words.bounds[:-1], np.maximum(np.diff(words.bounds) - window_words + 1, 0))
+            phrases = _sliding(hash_pairs, word_hashes, seed_words)
+            seeds = _sliding(np.minimum, phrases, window_words - seed_words + 1)[windows]
+            is_bound = np.ones(len(windows) + 1, bool)
+            is_bound[1:-1] = (np.diff(windows) > 1) | (seeds[1:] != seeds[:-1]) | (phrases[windows] == seeds)[:-1]
+            bounds = np.flatnonzero(is_bound)
+            first, after = windows[bounds[:-1]], windows[bounds[1:] - 1] + window_words
+            located = _located(chunk, words, first, after, hash_ranges(word_hashes, first, after - first))
+            yield pa.record_batch(located | {"seed": seeds[bounds[:-1]].view(np.int64)})
 
-    return texts.mapInArrow(hash_spans, "rank long, text_hash long, hash long, start int, end int, earlier boolean")
+    return texts.mapInArrow(hash_stretches, f"{_HASHED_SCHEMA}, seed long")
+
+
+def _hashed_windows(texts: DataFrame, window_words: int) -> DataFrame:
+    """Each window that lies within one of its text's `ranges`."""
+
+    def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            words = split_words(chunk["text"])
+            text_starts = words.text_starts[owners_of(bounds_of(chunk["ranges"].value_lengths().to_numpy()))]
+            starts, ends = (
+                np.searchsorted(words.starts, text_starts + offsets.to_numpy())
+                for offsets in chunk["ranges"].flatten().flatten()
+            )
+            first = ranges(starts, ends - starts - window_words + 1)
+            hashes = _sliding(hash_pairs, words.hashes(), window_words)[first]
+            yield pa.record_batch(_located(chunk, words, first, first + window_words, hashes))
+
+    return texts.mapInArrow(hash_windows, _HASHED_SCHEMA)
+
+
+def _sliding(combine: Callable[[np.ndarray, np.ndarray], np.ndarray], values: np.ndarray, length: int) -> np.ndarray:
+    """One value for every `length` consecutive ones, combined from those of two parts that may overlap."""
+    covered = 1
+    while covered < length:
+        step = min(covered, length - covered)
+        values, covered = combine(values[:-step], values[step:]), covered + step
+    return values
+
+
+def _located(chunk: pa.RecordBatch, words: Words, first: np.ndarray, after: np.ndarray, hashes: np.ndarray) -> dict:
+    """For runs of words in order: `hash`, `start` and `end` in bytes, and whether it occurred `earlier` in its text."""
+    owners = np.searchsorted(words.bounds, first, "right") - 1
+    earlier = np.ones(len(hashes), bool)
+    earlier[np.unique(hash_pairs(owners.view(np.uint64), hashes), return_index=True)[1]] = False
+    offsets = np.append(words.starts, len(words.content))
+    text_starts, text_ends = words.text_starts[owners], words.text_starts[owners + 1] - 1
+    return {
+        "rank": chunk["rank"].take(owners),
+        "text_hash": chunk["text_hash"].take(owners),
+        "hash": hashes.view(np.int64),
+        "start": (offsets[first] - text_starts).astype(np.int32),
+        "end": (np.minimum(offsets[after], text_ends) - text_starts).astype(np.int32),
+        "earlier": earlier,
+    }
 
 
 def _sentence_bounds(words: Words) -> np.ndarray:
@@ -100,7 +169,7 @@ def _sentence_bounds(words: Words) -> np.ndarray:
 
 
 def _spans(sentences: np.ndarray, text_bounds: np.ndarray, rule: SpanRule) -> tuple[np.ndarray, ...]:
-    """The text, first sentence and following sentence of the shortest span from, and up to, each sentence, in order."""
+    """The first sentence and following sentence of the shortest span from, and up to, each sentence, in order."""
     owners = owners_of(text_bounds)
     own = np.arange(len(owners))
 
@@ -116,23 +185,34 @@ def _spans(sentences: np.ndarray, text_bounds: np.ndarray, rule: SpanRule) -> tu
     backward = (starts >= text_bounds[owners]) & (ends.take(starts, mode="clip") != own + 1)
     first, after = np.append(own[forward], starts[backward]), np.append(ends[forward], own[backward] + 1)
     order = np.lexsort((after, first))
-    return owners[first[order]], first[order], after[order]
+    return first[order], after[order]
+
+
+def _repeats(hashed: DataFrame) -> DataFrame:
+    """For each text with repeats, the `ranges` whose hash occurred before."""
+    firsts = hashed.groupBy("hash").agg(F.min("rank").alias("first_rank"), F.count("*").alias("count"))
+    repeated = balanced_join(hashed, firsts.where(F.col("count") > 1).drop("count"), ["hash"])
+    return _ranges_by_text(repeated.where(F.col("earlier") | (F.col("rank") > F.col("first_rank"))))
+
+
+def _partial_matches(stretches: DataFrame) -> DataFrame:
+    """For each text, the `ranges` of the stretches that occur there first and share their seed with a different one."""
+    seeds = stretches.groupBy("seed").agg((F.min("hash") != F.max("hash")).alias("shared")).where("shared")
+    with temporary_table(balanced_join(stretches.where(~F.col("earlier")), seeds, ["seed"]), "matches") as matches:
+        firsts = matches.groupBy("hash").agg(F.min("rank").alias("rank"))
+        return _ranges_by_text(balanced_join(matches, firsts, ["hash", "rank"]))
 
 
-def _cuts(spans: DataFrame) -> DataFrame:
-    """The identity of each text with repeats, and their byte ranges in order."""
-    firsts = spans.groupBy("hash").agg(F.min("rank").alias("first_rank"), F.count("*").alias("count"))
-    repeated = balanced_join(spans, firsts.where(F.col("count") > 1).drop("count"), ["hash"])
-    later = repeated.where(F.col("earlier") | (F.col("rank") > F.col("first_rank")))
-    cuts = later.groupBy("rank", "text_hash").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("cuts"))
-    return cuts.select(F.struct("rank", "text_hash").alias("identity"), "cuts")
+def _ranges_by_text(hashed: DataFrame) -> DataFrame:
+    in_order = F.sort_array(F.collect_set(F.struct("start", "end")))
+    return materialize(hashed.groupBy("rank", "text_hash").agg(in_order.alias("ranges")), "ranges")
 
 
 def _without(text: Column, cuts: Column) -> Column:
-    """The text between the byte ranges. No span lies strictly inside another, so their ends are in order too."""
+    """The text between the byte ranges. Sorting their ends apart from their starts leaves the same bytes covered."""
 
     def gaps(content: Column) -> Column:
-        starts, ends = F.array_prepend(cuts["end"], 0), F.array_append(cuts["start"], F.length(content))
+        starts, ends = F.array_prepend(F.sort_array(cuts["end"]), 0), F.array_append(cuts["start"], F.length(content))
         pieces = F.zip_with(
             starts, ends, lambda start, end: F.when(end > start, content.substr(start + 1, end - start))
         )

@@ -1,7 +1,8 @@
-"""Removing repeated spans, against one reader that remembers every run of sentences."""
+"""Removing repeated spans, against one reader that remembers every run of sentences and every window of words."""
 
 import random
 import re
+from itertools import accumulate
 
 import pytest
 
@@ -24,14 +25,21 @@ def brute_force(rows, rule):
     for doc_id, text in sorted(rows):
         opening, sentences = split_sentences(text)
         normal, covered = [tuple(words(lower(sentence))) for sentence in sentences], set()
+        bounds = [0, *accumulate(map(len, normal))]
         for start in range(len(sentences)):
             for end in range(start + 1, len(sentences) + 1):
                 run = tuple(normal[start:end])
                 n_words = sum(map(len, run))
                 if n_words >= rule.long_words or (len(run) >= rule.sentences and n_words >= rule.min_words):
-                    covered.update(range(start, end) if run in seen else ())
+                    covered.update(range(bounds[start], bounds[end]) if run in seen else ())
                     seen.add(run)
-        rest = opening + "".join(sentence for at, sentence in enumerate(sentences) if at not in covered)
+        all_words = words(lower(text))
+        for start in range(len(all_words) - rule.window_words + 1):
+            window = tuple(all_words[start : start + rule.window_words])
+            covered.update(range(start, start + rule.window_words) if window in seen else ())
+            seen.add(window)
+        spaced = re.findall(r"\S+\s*", text, re.ASCII)
+        rest = opening + "".join(word for at, word in enumerate(spaced) if at not in covered)
         yield doc_id, rest, len(text) - len(rest)
 
 
@@ -50,6 +58,36 @@ def test_equal_to_brute_force(spark, rule):
     assert_rows(result, brute_force(rows, rule))
 
 
+def test_passages_that_start_and_end_inside_sentences(spark):
+    rows, expected = [], []
+    for n_words, sentence_words in [(49, 99), (50, 99), (51, 26), (53, 18), (92, 47), (120, 35), (400, 999)]:
+        passage = prose(n_words, n_words, sentence_words=sentence_words)
+        for copy in range(3):
+            doc_id = len(rows)
+            before, after = (prose(f"{side} {doc_id}", 5 + doc_id, sentence_words=99) for side in ("before", "after"))
+            rows.append((doc_id, f"{before} {passage} {after}"))
+            expected.append((doc_id, f"{before} {after}") if copy and n_words >= 50 else rows[-1])
+    passage = prose("twice", 55, sentence_words=99)
+    rows.append((99, f"é {passage} between {passage.upper()} end"))
+    expected.append((99, f"é {passage} between end"))
+    assert_rows(remove_repeated_spans(documents(spark, rows)).select("doc_id", "text"), expected)
+
+
+@pytest.mark.parametrize("rule", [SpanRule(), SpanRule(window_words=19)])
+def test_overlapping_and_periodic_passages_equal_brute_force(spark, rule):
+    rng = random.Random(1)
+    sources = [words(prose(n, 200, sentence_words=length)) for n, length in enumerate([7, 28, 45, 999])]
+    sources += [words(prose(period, period, sentence_words=99)) * (200 // period) for period in (1, 3, 20, 40)]
+
+    def excerpt():
+        start = rng.randrange(150)
+        return " ".join(rng.choice(sources)[start : start + rng.randrange(1, 110)])
+
+    rows = [(doc_id, " ".join(excerpt() for _ in range(rng.randrange(4)))) for doc_id in rng.sample(range(999), 80)]
+    result = remove_repeated_spans(documents(spark, rows), rule).select("doc_id", "text", "removed_chars")
+    assert_rows(result, brute_force(rows, rule))
+
+
 def test_odd_rows_and_other_columns(spark):
     passage, own = prose("passage", 56), prose("own", 16)
     stay = [*odd_rows(), (1, f"{own} {passage}"), (1, f"{passage}\n"), (5, "No. Yes. No."), (6, "No. Yes. No.")]
