@@ -7,13 +7,14 @@ all others merge into `*`. A template is rejected if its smoothed share of bad l
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.llm.columns import lower_ascii
 from milepost.operators.joins import balanced_join
-from milepost.sources.scratch import materialize
+from milepost.sources.scratch import materialize, temporary_table
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _HEX_ID = r"(?i)(?<![0-9a-z-])(?=[0-9-]*+[a-f])(?=[a-f-]*+[0-9])[0-9a-f-]{12,}+(?![a-z])"
@@ -36,14 +37,14 @@ class TreeSettings:
     """A branch stands alone with `min_labels` labels that are `min_z` standard errors from those of its siblings.
 
     A template's purity is its share of bad labels, after adding `smoothing` labels at the rate of the tree around it.
-    Segments below `max_depth` share their parent's template.
+    Every segment of a path counts, unless `max_depth` is given: segments below it share their parent's template.
     """
 
     min_labels: int = 5
     min_z: float = 3.0
     smoothing: float = 5.0
     reject_purity: float = 0.6
-    max_depth: int = 8
+    max_depth: int | None = None
 
 
 def filter_urls(
@@ -89,13 +90,20 @@ def _decision(rule: str | None, allow: Column) -> Column:
 def _templates(urls: DataFrame, settings: TreeSettings) -> DataFrame:
     """Each `host` and `shape` with its `template` and that template's `purity`."""
     counted = urls.groupBy("host", "shape").agg(F.count("bad").alias("labels"), F.count_if("bad").alias("bad"))
-    shapes = materialize(counted.withColumn("segments", F.array_remove(F.split("shape", "/"), "")), "shapes")
-    labels, bad, depth = shapes.agg(F.sum("labels"), F.sum("bad"), F.max(F.size("segments"))).fillna(0).first()
+    segments = F.transform(F.array_remove(F.split("shape", "/"), ""), lambda segment: F.concat(F.lit("/"), segment))
+    if settings.max_depth is not None:
+        segments = F.slice(segments, 1, settings.max_depth)
+    shapes = materialize(counted.withColumn("steps", F.array_append(segments, "")), "shapes")
+    labels, bad = shapes.agg(F.sum("labels"), F.sum("bad")).fillna(0).first()
 
     root = _node(F.lit(""), F.lit(bad / (labels + settings.smoothing)))
-    placed = balanced_join(shapes, shapes.groupBy("host").agg(root), ["host"])
-    for level in range(min(depth, settings.max_depth)):
-        placed = materialize(_descend(placed, level, settings), "shapes")
+    moving, arrived = balanced_join(shapes, shapes.groupBy("host").agg(root), ["host"]), []
+    while not arrived or not moving.isEmpty():
+        with temporary_table(_advance_to_fork(moving, settings), "forks") as at_forks:
+            moved = materialize(_descend(at_forks, settings), "shapes")
+        arrived.append(moved.where(F.size("steps") == 0))
+        moving = moved.where(F.size("steps") > 0)
+    placed = reduce(DataFrame.union, arrived)
 
     node = F.col("node")
     template = F.when(node["template"] == "", "/").otherwise(node["template"])
@@ -103,20 +111,35 @@ def _templates(urls: DataFrame, settings: TreeSettings) -> DataFrame:
     return placed.select("host", "shape", template.alias("template"), purity.alias("purity"))
 
 
-def _descend(shapes: DataFrame, level: int, settings: TreeSettings) -> DataFrame:
+def _advance_to_fork(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Take at once all `steps` in which the shapes of a `node` stay together, so that only forks cost a pass each."""
+    keys = ["host", "parent"]
+    waiting = shapes.withColumnRenamed("node", "parent")
+    ahead = waiting.select(*keys, "labels", "bad", F.posexplode("steps").alias("level", "step"))
+    branches = ahead.groupBy(*keys, "level", "step").agg(F.sum("labels").alias("labels"), F.sum("bad").alias("bad"))
+    levels = branches.groupBy(*keys, "level").agg(_name().alias("name"), F.max(_stands_alone(settings)).alias("forks"))
+    forks = levels.groupBy(*keys).agg(
+        F.min(F.when(F.col("forks"), F.col("level"))).alias("fork"),
+        F.sort_array(F.collect_list(F.struct("level", "name")))["name"].alias("names"),
+    )
+    passed = F.array_join(F.slice("names", 1, F.col("fork")), "")
+    node = F.col("parent").withField("template", F.concat("parent.template", passed))
+    advanced = balanced_join(waiting, forks.select(*keys, "fork", node.alias("node")), keys)
+    return advanced.withColumn("steps", F.slice("steps", F.col("fork") + 1, F.size("steps"))).select(*shapes.columns)
+
+
+def _descend(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
     """Move each shape from its `node` to the child for its next segment. Paths that have ended are a child apart."""
     keys = ["host", "parent", "step"]
-    step = F.coalesce(F.concat(F.lit("/"), F.get("segments", level)), F.lit(""))
-    stepping = shapes.withColumnRenamed("node", "parent").withColumn("step", step)
+    step, rest = F.get("steps", 0), F.slice("steps", 2, F.size("steps"))
+    stepping = shapes.withColumnRenamed("node", "parent").withColumns({"step": step, "steps": rest})
     branches = stepping.groupBy(*keys).agg(F.sum("labels").alias("labels"), F.sum("bad").alias("bad"))
-    stands_alone = (F.col("step") == "") | _differs(settings)
-    branches = branches.withColumn("child", F.when(stands_alone, F.col("step")).otherwise("*"))
+    branches = branches.withColumn("child", F.when(_stands_alone(settings), F.col("step")).otherwise("*"))
 
     parent = F.col("parent")
-    name = F.when(F.count("*") == 1, F.min("step")).otherwise("/*")
     # The prior leaves out the child's own labels, so that a long chain of only children does not count them again.
     prior = _smoothed(parent["bad"] - F.sum("bad"), parent["labels"] - F.sum("labels"), parent["prior"], settings)
-    children = branches.groupBy("host", "parent", "child").agg(_node(F.concat(parent["template"], name), prior))
+    children = branches.groupBy("host", "parent", "child").agg(_node(F.concat(parent["template"], _name()), prior))
     routes = balanced_join(branches, children, ["host", "parent", "child"]).select(*keys, "node")
     return balanced_join(stepping, routes, keys).select(*shapes.columns)
 
@@ -126,6 +149,14 @@ def _node(template: Column, prior: Column) -> Column:
     return F.struct(template.alias("template"), *counts, prior.alias("prior")).alias("node")
 
 
+def _name() -> Column:
+    return F.when(F.count("*") == 1, F.min("step")).otherwise("/*")
+
+
+def _stands_alone(settings: TreeSettings) -> Column:
+    return (F.col("step") == "") | _differs(settings)
+
+
 def _differs(settings: TreeSettings) -> Column:
     """A two-proportion z-test of a branch against all its siblings together."""
     parent, labels, bad = F.col("parent"), F.col("labels"), F.col("bad")

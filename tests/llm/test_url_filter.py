@@ -56,5 +56,21 @@ def test_templates_generalise_to_urls_without_labels(spark):
     assert [row.purity for row in judged[2:]] == pytest.approx(smoothed)
 
 
+@pytest.mark.parametrize("depth", [8, 1000])
+def test_a_bad_branch_is_found_at_any_depth(spark, depth):
+    trunk = "/a" * depth
+    labelled = [(f"http://site{trunk}/{part}/{n}", part == "ads") for part in ("ads", "news") for n in range(20)]
+    expected = {
+        f"http://site{trunk}/ads/77": ("block", f"{trunk}/ads/{{n}}"),
+        f"http://site{trunk}/news/77": ("allow", f"{trunk}/news/{{n}}"),
+        f"http://site{trunk}": ("allow", trunk),
+        f"http://other{trunk}/x/end": ("allow", f"{trunk}/*/end"),
+        f"http://other{trunk}/y/end": ("allow", f"{trunk}/*/end"),
+    }
+    pages = documents(spark, list(enumerate(expected)), PAGES)
+    judged = sorted(filter_urls(pages, documents(spark, labelled, LABELLED)).collect())
+    assert [(row.verdict, row.template) for row in judged] == list(expected.values())
+
+
 def test_empty_tables(spark):
     assert filter_urls(documents(spark, [], PAGES), documents(spark, [], LABELLED), URL_RULES).isEmpty()
