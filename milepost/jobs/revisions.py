@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 from milepost.detectors.zone import EXTENTS, fined_passes, with_extents, zone_reports
 from milepost.functions.clock import day_no
-from milepost.operators.joins import balanced_join, broadcast_if_small
+from milepost.operators.joins import balanced_join, broadcast_if_small, without_keys
 from milepost.operators.sessions import sessionize
 from milepost.rules import ZoneRule
 from milepost.schema import REPORT_FIELDS, REPORT_VALUES_SCHEMA, TABLE_SCHEMAS, VEHICLE_ON_ROAD
+from milepost.session import bounded_tasks
 from milepost.sources.scratch import materialize, temporary_table
 from milepost.sources.stored_table import StoredTable
 
+# Up to this many days in a load, a file per task and day is cheaper than a second shuffle of all its reports.
+_MAX_UNGATHERED_DAYS = 8
+
 
 def latest_revisions(revisions: DataFrame) -> DataFrame:
     """Per `report_id` the revision that counts: the last to arrive, then the greatest `revision_id`."""
@@ -39,9 +43,7 @@ class ReportStore:
     def reports(self, days: Collection[int] | None = None) -> DataFrame:
         """The current reports of all days or the given ones; `revised` tells whether they come from a revision."""
         revisions = self._revisions.read()
-        unrevised = self._originals.read(days).join(
-            broadcast_if_small(revisions.select("report_id")), "report_id", "left_anti"
-        )
+        unrevised = without_keys(self._originals.read(days), revisions.select("report_id"))
         in_days = F.lit(True) if days is None else day_no("time_s").isin(list(days))
         revised = revisions.where(~F.col("withdrawn") & in_days).select("report_id", *REPORT_FIELDS, F.lit(True))
         return unrevised.select("report_id", *REPORT_FIELDS, F.lit(False).alias("revised")).union(revised)
@@ -49,8 +51,10 @@ class ReportStore:
     def add_reports(self, reports: DataFrame) -> None:
         """Insert, once each, the reports that the table does not know yet. A copy lies in its original's day."""
         dated = reports.select("report_id", *REPORT_FIELDS, day_no("time_s").alias("day_no"))
-        stored = self._originals.read({row.day_no for row in dated.select("day_no").distinct().collect()})
-        self._originals.append(dated.dropDuplicates(["report_id"]).join(stored, "report_id", "left_anti"))
+        days = {row.day_no for row in dated.select("day_no").distinct().collect()}
+        new = dated.dropDuplicates(["report_id"]).join(self._originals.read(days), "report_id", "left_anti")
+        with bounded_tasks(dated):
+            self._originals.append(new, gather=len(days) > _MAX_UNGATHERED_DAYS)
 
     def apply_revisions(self, revisions: DataFrame) -> None:
         """Insert, update and delete reports."""

@@ -1,13 +1,16 @@
 """Joins that survive a hot key and a side that has outgrown broadcasting."""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Some 100 MB of rows that hold a handful of numbers.
 MAX_BROADCAST_ROWS = 1_000_000
 
+_BITS_PER_KEY = 4
+
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Count the rows, and mark them for a broadcast join if they are few and for a shuffle join if not."""
@@ -29,3 +32,26 @@ def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: s
     key_hash = F.hash(*[F.col(key).try_cast(left.schema[key].dataType) for key in keys])
     hashed_left, hashed_right = (side.withColumn("key_hash", key_hash) for side in (left, right))
     return hashed_left.join(hashed_right, [*keys, "key_hash"], how).drop("key_hash")
+
+
+def without_keys(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """An anti join on all columns of `unwanted`, which is much the smaller table, that spares most rows the shuffle.
+
+    Keys too many to broadcast are folded into a Bloom filter of `MAX_BROADCAST_ROWS` 64-bit words. Rows that it rules
+    out pass straight through and the others are joined exactly, so the result then reads `rows` twice.
+    """
+    keys = unwanted.columns
+    if unwanted.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(unwanted), keys, "left_anti").select(*rows.columns)
+
+    def hashed(salt: int, size: int) -> Column:
+        typed = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
+        return F.pmod(F.xxhash64(*typed, F.lit(salt)), F.lit(size)).cast("int")
+
+    one_bits = [F.call_function("shiftleft", F.lit(1).cast("long"), hashed(salt, 64)) for salt in range(_BITS_PER_KEY)]
+    word, bits = hashed(_BITS_PER_KEY, MAX_BROADCAST_ROWS), reduce(Column.bitwiseOR, one_bits)
+    bloom = unwanted.groupBy(word.alias("bloom_word")).agg(F.bit_or(bits).alias("bloom_bits"))
+    probed = rows.withColumn("bloom_word", word).join(F.broadcast(bloom), "bloom_word", "left")
+    may_match = F.coalesce("bloom_bits", F.lit(0)).bitwiseAND(bits) == bits
+    cleared = probed.where(may_match).select(*rows.columns).join(never_broadcast(unwanted), keys, "left_anti")
+    return probed.where(~may_match).select(*rows.columns).unionByName(cleared)

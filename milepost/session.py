@@ -1,8 +1,10 @@
-"""Starting Spark and running several actions on it at once."""
+"""Starting Spark, sizing its tasks and running several actions on it at once."""
 
-from collections.abc import Callable, Iterator
+import math
+import re
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -10,6 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 Outcome = TypeVar("Outcome")
 
+# Reports take some ten times the room in a sort that they take in a Parquet file.
+BYTES_PER_TASK = 16 * 2**20
+ROWS_PER_TASK = 500_000
+
 
 def start_session(app_name: str) -> SparkSession:
     """A session without a web page. The master and all sizing come from `spark-submit`."""
@@ -24,6 +30,43 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the actions of a block."""
+    before = {name: was for name, value in settings.items() if (was := spark.conf.get(name, None)) != value}
+    for name in before:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name, was in before.items():
+            if was is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, was)
+
+
+def small_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, Spark packs file splits and shuffle partitions into tasks of at most `BYTES_PER_TASK`."""
+    names = ["spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"]
+    too_large = [name for name in names if _bytes(spark.conf.get(name)) > BYTES_PER_TASK]
+    return session_settings(spark, dict.fromkeys(too_large, str(BYTES_PER_TASK)))
+
+
+@contextmanager
+def bounded_tasks(rows: DataFrame) -> Iterator[None]:
+    """Count the rows, and size scans and shuffles within the block so that more rows mean more tasks, not larger."""
+    spark, partitions = rows.sparkSession, math.ceil(rows.count() / ROWS_PER_TASK)
+    more = {"spark.sql.shuffle.partitions": str(partitions)} if partitions > shuffle_partitions(spark) else {}
+    with small_splits(spark), session_settings(spark, more):
+        yield
+
+
+def _bytes(size: str) -> int:
+    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", size.lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Share the rows between the actions of a block. Their lineage stays, so lost partitions are computed again."""

@@ -72,24 +72,29 @@ class StoredTable:
         folders = self._folders(self.latest_version(before))
         return self._resolve(only(self._rows_in(_of_partitions(folders, partitions))))
 
-    def append(self, rows: DataFrame, version: int | None = None) -> None:
+    def append(self, rows: DataFrame, version: int | None = None, gather: bool = True) -> None:
         """Add the rows as the given version, or as the next one.
 
         Every 4th, 16th, 64th ... version takes in the folders of that many versions, where a partition has several.
         So both the folders of a partition and the times that a row is written grow only with the logarithm.
+
+        Args:
+            gather: Shuffle the rows of a partition together. If false, each task writes a file per partition it holds.
         """
 
         def with_recent(folders: _Folders, number: int) -> tuple[DataFrame, list[str]]:
             merged = _due_for_merging(folders, number)
             return self._typed(rows).union(self._rows_in(merged)) if merged else rows, merged
 
-        self._commit(with_recent, version)
+        self._commit(with_recent, version, gather)
 
     def replace(self, rows: DataFrame, version: int | None = None, partitions: Container[int] | None = None) -> None:
         """Put the rows in place of the whole table or of the given partitions."""
         self._commit(lambda folders, _: (rows, _of_partitions(folders, partitions)), version)
 
-    def _commit(self, change: Callable[[_Folders, int], tuple[DataFrame, list[str]]], version: int | None) -> None:
+    def _commit(
+        self, change: Callable[[_Folders, int], tuple[DataFrame, list[str]]], version: int | None, gather: bool = True
+    ) -> None:
         """`change` gives the rows to write and the folders whose place they take."""
         latest = self.latest_version()
         if version is None:
@@ -100,7 +105,7 @@ class StoredTable:
             return
         previous = self._folders(latest)
         rows, outdated = change(previous, version)
-        current = {name: previous[name] for name in previous.keys() - outdated} | self._write(rows, version)
+        current = {name: previous[name] for name in previous.keys() - outdated} | self._write(rows, version, gather)
         self._file(_listing(version)).publish_text(json.dumps(current))
         self._written.add(_listing(version))
         if not self._keep_history:
@@ -118,10 +123,10 @@ class StoredTable:
     def _typed(self, rows: DataFrame) -> DataFrame:
         return rows.select(*[F.col(field.name).cast(field.dataType) for field in self._schema])
 
-    def _write(self, rows: DataFrame, version: int) -> _Folders:
+    def _write(self, rows: DataFrame, version: int, gather: bool) -> _Folders:
         commit = f"commit=v{version}-{uuid.uuid4().hex}"
         rows = self._typed(self._resolve(rows))
-        if self._partition_by:
+        if self._partition_by and gather:
             rows = rows.hint("rebalance", self._partition_by)
         rows.write.parquet(f"{self._path}/{commit}", partitionBy=self._partition_by)
         self._written.add(commit)

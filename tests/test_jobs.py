@@ -1,10 +1,14 @@
 """The jobs that keep tables: running them again, and feeding them out of order."""
 
+import pytest
+from pyspark.sql import DataFrameWriter
+
 from milepost.jobs.fine_ledger import FineLedger
 from milepost.jobs.ingest import ingest_reports, load_whole_files, loaded_files_table
 from milepost.jobs.revisions import ReportStore
+from milepost.operators import joins
 from tests.golden import lines_of, write_lines
-from tests.support import assert_rows, dash, report, table
+from tests.support import assert_rows, dash, executed_plan, frame, report, table
 
 DAY = 86_400
 
@@ -65,6 +69,40 @@ def test_a_load_reads_only_its_own_days_and_a_revision_no_reports(spark, tmp_pat
     assert_rows(store.reports(days=[0, 2]).select("time_s"), [(2 * DAY + second,) for second in range(3)])
 
 
+@pytest.mark.parametrize(("days", "shuffles"), [(3, 1), (20, 2)])
+def test_a_load_is_gathered_by_day_only_if_it_spans_many(spark, tmp_path, monkeypatch, days, shuffles):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded_write(writer, *arguments, **options):
+        plans.append(executed_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded_write)
+    store = ReportStore(spark, str(tmp_path))
+    store.add_reports(table(spark, [report(day * DAY) for day in range(days)] * 2))
+    assert [plan.count("Exchange hashpartitioning") for plan in plans] == [shuffles]
+    assert_rows(store.reports().select("time_s"), [(day * DAY,) for day in range(days)])
+
+
+def test_reports_are_sifted_before_they_meet_revisions_too_many_to_broadcast(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 4)
+    store, reports = ReportStore(spark, str(tmp_path)), [report(0, report_id=number) for number in range(1000)]
+    withdrawals = [row | {"revision_id": row["report_id"], "withdrawn": True} for row in reports[::10]]
+    store.add_reports(table(spark, reports))
+    store.apply_revisions(table(spark, withdrawals, "report_revisions"))
+    assert "bloom_bits" in executed_plan(store.reports())
+    assert_rows(store.reports().select("report_id"), [(number,) for number in range(1000) if number % 10])
+
+
+@pytest.mark.parametrize("max_rows", [1, 50, 1000], ids=["full filter", "sparse filter", "broadcast"])
+def test_sifting_gives_the_rows_of_an_anti_join(spark, monkeypatch, max_rows):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", max_rows)
+    rows = [(1, key) for key in [None, *range(-200, 200)]] * 2
+    unwanted = frame(spark, [(key,) for key in [None, 0, *range(-300, 300, 3)]], "key int")
+    kept = joins.without_keys(frame(spark, rows, "value int, key bigint"), unwanted)
+    assert_rows(kept, [(value, key) for value, key in rows if key is None or key % 3])
+
+
 def test_later_runs_add_change_and_remove_fines(spark, tmp_path):
     over_midnight = dash(DAY - 50, vid=1)
     lengthening = [report(DAY - 1010, vid=2, pos=275_000)]
