@@ -14,13 +14,19 @@ from milepost.operators.percentiles import distribution
 from milepost.operators.sessions import as_span, sessionize
 from milepost.rules import JAM_MPH, MAX_SILENCE_S, TRAFFIC_WINDOW_S
 from milepost.schema import ROAD, SEGMENT, SPOT, TIME_ORDER, VEHICLE_ON_ROAD
+from milepost.session import bounded_tasks
+from milepost.sources.scratch import materialize
 
 # Steps in (segment, window) to half of a cell's eight neighbours; the other half find the cell themselves.
 _NEIGHBOUR_STEPS = [[1, 0], [-1, 1], [0, 1], [1, 1]]
 
 
 def vehicle_trips(reports: DataFrame, gap_s: int = MAX_SILENCE_S) -> DataFrame:
-    """Each vehicle's reports on one road cut into trips, with entry, exit, distance and average speed."""
+    """Each vehicle's reports on one road cut into trips, with entry, exit, distance and average speed.
+
+    Finding entries and exits makes every task sort all its rows. So the trips, which are few, are computed at once in
+    tasks of a bounded size, and kept in a scratch table.
+    """
     waypoint = F.struct(*TIME_ORDER, "seg")
     values = {
         "entry": (waypoint, F.min),
@@ -33,8 +39,11 @@ def vehicle_trips(reports: DataFrame, gap_s: int = MAX_SILENCE_S) -> DataFrame:
     spans = reports.where(known(*SPOT)).select(
         *VEHICLE_ON_ROAD, *as_span(), *[value.alias(name) for name, (value, _) in values.items()]
     )
+    measures = {name: merge for name, (_, merge) in values.items()}
+    with bounded_tasks(reports):
+        trips = materialize(sessionize(spans, VEHICLE_ON_ROAD, gap_s, measures), "trips")
     distance_m = wide("pos_max") - F.col("pos_min")
-    return sessionize(spans, VEHICLE_ON_ROAD, gap_s, {name: merge for name, (_, merge) in values.items()}).select(
+    return trips.select(
         *VEHICLE_ON_ROAD,
         "time1",
         "time2",

@@ -103,3 +103,12 @@ def session_with(spark, settings):
     for name, value in settings.items():
         session.conf.set(name, value)
     return session
+
+
+def tasks_per_stage(spark, job_group):
+    """How many tasks each stage of a job group has run, in the order of the stages."""
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup(job_group) for stage in tracker.getJobInfo(job).stageIds}
+    infos = map(tracker.getStageInfo, sorted(stages))
+    return [info.numCompletedTasks for info in infos if info and info.numCompletedTasks]

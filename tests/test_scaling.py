@@ -5,10 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from milepost.analytics.traffic import vehicle_trips
 from milepost.operators.joins import balanced_join
 from milepost.operators.ordered import distinct_pieces
 from milepost.plans import detection, enforcement, quality, safety
-from tests.support import assert_rows, executed_plan, session_with
+from milepost.sources.tables import read_reports
+from tests.support import assert_rows, executed_plan, report, session_with, tasks_per_stage, write_tables
 
 
 @pytest.mark.parametrize(
@@ -78,3 +80,21 @@ def test_a_result_is_rebuilt_after_losing_all_that_executors_hold(spark, data_ro
         held.unpersist(True)
     assert before
     assert_rows(result, before)
+
+
+def test_trips_take_as_many_tasks_as_their_reports_need(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("milepost.session.BYTES_PER_TASK", 1000)
+    monkeypatch.setattr("milepost.session.ROWS_PER_TASK", 200)
+    tiny = {"spark.sql.shuffle.partitions": "2", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "100"}
+    session = session_with(spark, tiny)
+    data_dir = write_tables(tmp_path, position_reports=[report(0, vid) for vid in range(2000)])
+    settings = session.conf.getAll
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "trips")
+    try:
+        trips = vehicle_trips(read_reports(session, data_dir))
+        assert_rows(trips.select("vid", "n_reports"), [(vid, 1) for vid in range(2000)])
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    scan, slots, sessions = tasks_per_stage(spark, "trips")[-4:-1]
+    assert min(scan, slots, sessions) >= 10
+    assert session.conf.getAll == settings
