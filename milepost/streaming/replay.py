@@ -12,7 +12,7 @@ from milepost.functions.columns import wide
 from milepost.operators.joins import balanced_join
 from milepost.operators.ordered import sorted_sample, split_large_groups, with_running
 from milepost.operators.search import with_rank
-from milepost.session import shuffle_partitions
+from milepost.session import session_settings, shuffle_partitions, small_splits
 from milepost.sources.filesystem import StoragePath
 from milepost.sources.scratch import SCRATCH_OPTIONS, materialize, temporary_folder
 from milepost.streaming.run import StreamJob, StreamRun
@@ -20,6 +20,7 @@ from milepost.streaming.run import StreamJob, StreamRun
 _MIN_DELIVERIES = 3
 _SAMPLES_PER_DELIVERY = 100
 _ROWS_PER_SHUFFLE_PARTITION = 2_000_000
+_MAX_OPEN_FILES = 32
 
 
 class Feed:
@@ -78,15 +79,23 @@ def replay_files(lines: DataFrame, deliveries: int = _MIN_DELIVERIES) -> Abstrac
     order = ["delivery", "file_id", "line_id"]
     numbered = balanced_join(lines, materialize(dealt, "deliveries"), ["file_id"])
     in_order = numbered.repartitionByRange(*order).sortWithinPartitions(*order)
-    return replay_deliveries(in_order.select("delivery", "line"), "text")
+    return replay_deliveries(in_order.select("delivery", "line"), "text", open_files=0)
 
 
 @contextmanager
-def replay_deliveries(numbered: DataFrame, file_format: str = "parquet") -> Iterator[Feed]:
-    """A `Feed` of rows that carry the number of their `delivery`."""
-    spark = numbered.sparkSession
+def replay_deliveries(
+    numbered: DataFrame, file_format: str = "parquet", open_files: int = _MAX_OPEN_FILES
+) -> Iterator[Feed]:
+    """A `Feed` of rows that carry the number of their `delivery`.
+
+    Args:
+        open_files: A task writes its rows straight to the files of this many deliveries, and only sorts what it has
+            left if it meets more. Give 0 for rows that are sorted by delivery already.
+    """
+    spark, writers = numbered.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": str(open_files)}
     with temporary_folder(spark, "replay") as folder:
-        numbered.write.options(**SCRATCH_OPTIONS).partitionBy("delivery").save(f"{folder}/waiting", file_format)
+        with small_splits(spark), session_settings(spark, writers):
+            numbered.write.options(**SCRATCH_OPTIONS).partitionBy("delivery").save(f"{folder}/waiting", file_format)
         yield Feed(spark, folder, numbered.drop("delivery").schema, file_format)
 
 
