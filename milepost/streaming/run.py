@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from milepost.functions.clock import event_time
 from milepost.functions.columns import wide
-from milepost.session import is_local
+from milepost.session import is_local, small_splits
 from milepost.sources.filesystem import StoragePath
 from milepost.sources.results import staging_folder
 from milepost.sources.stored_table import StoredTable
@@ -73,11 +73,14 @@ class StreamRun:
         has_ended = self._end_marker.exists()
         if has_ended and not final:
             raise ValueError(f"the input of {self._output_folder} has ended; further reports would be dropped as late")
-        if final and not has_ended:
-            if throttled:
-                _await_all(start(stream, self))
-            self._end_marker.publish_text(str(END_OF_TIME_S))
-        _await_all(start(stream, self))
+        # A task that merges sessions sorts all that it reads. File sources size their splits batch by batch from this
+        # session, not from the query's copy of it, so the bound has to hold for the whole run.
+        with small_splits(self.spark):
+            if final and not has_ended:
+                if throttled:
+                    _await_all(start(stream, self))
+                self._end_marker.publish_text(str(END_OF_TIME_S))
+            _await_all(start(stream, self))
 
     def output_table(self, name: str, schema: str, **layout: object) -> StoredTable:
         """A result that a `for_each_batch` job changes with the batch number as its version."""
