@@ -19,6 +19,7 @@ from milepost.sources.report_lines import diagnosed_lines, parse_reports
 from milepost.streaming import windows
 from milepost.streaming.arrivals import StopWindow
 from milepost.streaming.run import StreamRun
+from milepost.streaming.segment_traffic import TRAFFIC_SCHEMA, advance_segment_traffic
 
 
 def start_ingest(lines: DataFrame, run: StreamRun) -> list[StreamingQuery]:
@@ -73,7 +74,7 @@ def start_reordered_accidents(
     reports: DataFrame, run: StreamRun, rule: RunRule = RunRule(), max_delay_s: int = MAX_DELAY_S
 ) -> list[StreamingQuery]:
     """Append alerts to `reordered_accidents`, waiting for delayed reports so as to take them in time order."""
-    stopped = _punctual(stopped_reports(reports), run, max_delay_s)
+    stopped = run.watermarked(_punctual(stopped_reports(reports), max_delay_s), _disorder_s(max_delay_s))
     return [run.append(windows.accident_alerts(stopped, rule), "reordered_accidents")]
 
 
@@ -81,14 +82,21 @@ def start_segment_traffic(
     reports: DataFrame, run: StreamRun, window_s: int = TRAFFIC_WINDOW_S, max_delay_s: int = MAX_DELAY_S
 ) -> list[StreamingQuery]:
     """Append each window of each segment to `segment_traffic` once no punctual report can change it."""
-    placed = _punctual(reports.where(known(*SPOT)), run, max_delay_s)
-    return [run.append(windows.segment_traffic(placed, window_s), "segment_traffic")]
+    run.declare("segment_traffic", TRAFFIC_SCHEMA)
+    placed = run.until_end(_punctual(reports.where(known(*SPOT)), max_delay_s))
+    advance = partial(advance_segment_traffic, run, window_s=window_s, delay_s=_disorder_s(max_delay_s))
+    return [run.for_each_batch(placed, "segment_traffic", advance)]
 
 
-def _punctual(reports: DataFrame, run: StreamRun, max_delay_s: int) -> DataFrame:
-    """The reports whose two clocks differ by at most `max_delay_s`, with a watermark that drops none of them.
+def _punctual(reports: DataFrame, max_delay_s: int) -> DataFrame:
+    """The reports whose two clocks differ by at most `max_delay_s`."""
+    return reports.where(F.abs(delay()) <= max_delay_s)
+
+
+def _disorder_s(max_delay_s: int) -> int:
+    """How long to wait so as to lose no punctual report.
 
     The newest time may come from a clock that runs ahead and the next report may be delayed, so a feed in
     arrival order is out of time order by up to twice the tolerance.
     """
-    return run.watermarked(reports.where(F.abs(delay()) <= max_delay_s), 2 * max_delay_s)
+    return 2 * max_delay_s

@@ -1,4 +1,4 @@
-"""Detectors and statistics on event-time windows.
+"""Detectors on event-time windows.
 
 Each takes a stream from `StreamRun.watermarked` and emits a row once, when the watermark has passed it.
 Reports behind the watermark are dropped, and Spark counts them as `numRowsDroppedByWatermark`. All
@@ -11,13 +11,12 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from milepost.detectors.multi_zone import VEHICLE_IN_ZONE, fines_per_zone
-from milepost.detectors.radar import is_speeding
-from milepost.detectors.stops import ALERT_COLUMNS, is_stopped
+from milepost.detectors.stops import ALERT_COLUMNS
 from milepost.detectors.zone import AVG_FINE_COLUMNS, EXTENTS, fined_passes, in_zone, with_extents
 from milepost.functions.clock import event_window, feed_time
 from milepost.functions.columns import merged, wide
-from milepost.rules import SPEED_LIMIT, TRAFFIC_WINDOW_S, RunRule, ZoneRule
-from milepost.schema import SEGMENT, VEHICLE_AT_SPOT, VEHICLE_ON_ROAD
+from milepost.rules import RunRule, ZoneRule
+from milepost.schema import VEHICLE_AT_SPOT, VEHICLE_ON_ROAD
 
 
 def avg_speed_fines(zone_reports: DataFrame, zone: ZoneRule = ZoneRule()) -> DataFrame:
@@ -66,30 +65,6 @@ def accident_alerts(stopped_reports: DataFrame, rule: RunRule = RunRule()) -> Da
     )
 
 
-def segment_traffic(reports: DataFrame, window_s: int = TRAFFIC_WINDOW_S, speed_limit: int = SPEED_LIMIT) -> DataFrame:
-    """Traffic per segment and window. Totalling per vehicle first makes the count of vehicles exact."""
-    per_vehicle = reports.groupBy(event_window("event_time", window_s), *SEGMENT, "vid").agg(
-        F.count("*").alias("n_reports"),
-        F.count_if(is_speeding(speed_limit)).alias("n_speeding"),
-        F.count_if(is_stopped()).alias("n_stopped"),
-        F.count("spd").alias("n_speeds"),
-        F.sum("spd").alias("spd"),
-    )
-    per_segment = per_vehicle.groupBy("window", *SEGMENT).agg(
-        *merged(dict.fromkeys(["n_reports", "n_speeding", "n_stopped", "n_speeds", "spd"], F.sum)),
-        F.count("*").alias("n_vehicles"),
-    )
-    return per_segment.select(
-        *SEGMENT,
-        feed_time(F.col("window.start")).alias("window_s"),
-        "n_reports",
-        "n_vehicles",
-        "n_speeding",
-        "n_stopped",
-        F.try_divide("spd", "n_speeds").alias("mean_spd"),
-    )
-
-
 def _zone_sessions(reports: DataFrame, keys: Sequence[str], gap_s: Column | int) -> DataFrame:
     return _sessions(with_extents(reports), keys, gap_s).agg(*merged({"time1": F.min, "time2": F.max, **EXTENTS}))
 

@@ -176,6 +176,25 @@ def test_a_traffic_window_is_written_once_no_punctual_report_can_change_it(feed_
     assert_rows(feed.run.read("segment_traffic"), [(0, 0, 0, -300, 3, 2, 1, 1, 45.5)])
 
 
+def test_traffic_windows_that_close_in_their_own_batch_never_enter_the_state(spark, tmp_path, feed_to):
+    feed = feed_to(jobs.start_segment_traffic)
+    feed.deliver([report(0, vid) for vid in range(50)] + [report(1000, vid=7)])
+    assert_rows(feed.run.read("segment_traffic"), [(0, 0, 0, 0, 50, 50, 0, 0, 50.0)])
+    assert not any(state.numRowsUpdated for batch in feed.queries[0].recentProgress for state in batch.stateOperators)
+    assert_rows(spark.read.parquet(str(tmp_path / "state" / "open_windows")).select("window_s", "vid"), [(900, 7)])
+
+
+def test_a_traffic_window_counts_a_vehicle_once_across_a_crash_and_never_reopens(feed_to, caplog):
+    feed = feed_to(jobs.start_segment_traffic)
+    feed.deliver([report(0, vid=1), report(540, vid=9)])
+    feed.deliver([report(30, vid=1), report(30, vid=2), report(541, vid=9)])
+    feed.forget_last_commit()
+    feed.deliver([report(60, vid=3), report(300, vid=3)], end=True)
+    counts = feed.run.read("segment_traffic").select("window_s", "n_reports", "n_vehicles")
+    assert_rows(counts, [(0, 3, 2), (300, 3, 2)])
+    assert "1 late reports were set aside" in caplog.text
+
+
 def test_copies_are_removed_however_far_apart_they_arrive(feed_to):
     feed = feed_to(tables.start_report_dedup)
     feed.deliver([report(0, spd=None, report_id=8, arrived_s=1), report(0, spd=None, report_id=5, arrived_s=2)])
