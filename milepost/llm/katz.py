@@ -1,39 +1,44 @@
 """Language-model scoring with Katz backoff (Katz 1987).
 
-The model is a Parquet table, partitioned by order, that grows with the corpus and is never broadcast. An n-gram in it
-has the probability `discounted count / total of its context`. Any other has its context's `weight` times the
-probability after the next shorter context. The weights make every context's probabilities add up to exactly 1, over
-all known words and one unknown word.
+The model is an `NgramTable` that grows with the corpus and is never broadcast. An n-gram in it has the probability
+`discounted count / total of its context`. Any other has its context's weight times the probability after the next
+shorter context. The weights make every context's probabilities add up to exactly 1, over all known words and one
+unknown word.
 """
 
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.llm.ngrams import EMPTY_CONTEXT, Evidence, count_ngrams, counts_of_counts, sum_over_tokens
-from milepost.llm.tables import hash_joins_where_they_fit, short_lived_shuffles
-from milepost.operators.joins import balanced_join
-from milepost.sources.scratch import SCRATCH_OPTIONS, scratch_folder, temporary_folder, temporary_table
+from milepost.llm.backoff_counts import CONTEXT_VALUES, LEAF_VALUES, count_leaves, sum_contexts
+from milepost.llm.ngram_table import NgramTable
+from milepost.llm.ngrams import BYTES_PER_TOKEN, Columns, of_previous_token, pass_count, shard_count, text_bytes
+from milepost.llm.tables import short_lived_shuffles
+from milepost.sources.filesystem import StoragePath
+from milepost.sources.scratch import scratch_folder
 
 MAX_DISCOUNTED_COUNT = 5
 MAX_COUNTING_PASSES = 3
 MAX_SCORING_PASSES = 5
 
-_ENTRIES_SCHEMA = "key long, count long, total long, weight double, n long"
-_SUMMARY_SCHEMA = "discounts array<array<double>>, train_tokens long, vocabulary long"
+_SUMMARY_SCHEMA = "shards long, discounts array<array<double>>, train_tokens long, vocabulary long, freed double"
 
 
 @dataclass(frozen=True)
 class KatzModel:
-    """`discounts[n - 1][r]` is what Good-Turing takes off an n-gram's count `r`; the last holds from there on."""
+    """`discounts[n - 1][r]` is what Good-Turing takes off an n-gram's count `r`; the last holds from there on.
 
-    entries: DataFrame
+    `freed` is what it takes off all single words together, and leaves to the unknown word.
+    """
+
+    entries: NgramTable
     discounts: list[list[float]]
     train_tokens: int
     vocabulary: int
+    freed: float
 
 
 def fit_katz(
@@ -52,26 +57,28 @@ def fit_katz(
     """
     spark = docs.sparkSession
     folder = folder or scratch_folder(spark, "katz")
-    with short_lived_shuffles(spark), hash_joins_where_they_fit(spark), temporary_folder(spark, "counts") as scratch:
-        counts = count_ngrams(docs, scratch, order, min_count, max_passes)
-        discounts = list(map(good_turing_discounts, counts_of_counts(counts, order, MAX_DISCOUNTED_COUNT + 1)))
-        sums = _listed(counts, 1).agg(F.sum("count"), F.count("*"), F.sum(_discounted("count", discounts[0])))
-        train_tokens, vocabulary, kept = sums.fillna(0).first()
-        _one_row(spark, [discounts, train_tokens, vocabulary], _SUMMARY_SCHEMA).write.parquet(f"{folder}/summary")
-
-        total = train_tokens + (kept >= train_tokens)
-        _append(_one_row(spark, [EMPTY_CONTEXT, 0, total, 1 - kept / total, 0], _ENTRIES_SCHEMA), folder)
-        for n in range(1, order):
-            with temporary_table(_kept_counts(counts, discounts, n), "contexts") as kept_counts:
-                shorter = _entries(spark, folder).where(F.col("n") == n - 1)
-                _append(_normalised(_listed(counts, n), kept_counts, shorter), folder)
-        _append(_listed(counts, order).withColumns({"total": F.lit(1).cast("long"), "weight": F.lit(1.0)}), folder)
+    if any(StoragePath(spark, f"{folder}/{part}").exists() for part in ("entries", "summary")):
+        raise FileExistsError(f"{folder} holds a model already")
+    size = text_bytes(docs)
+    passes = pass_count(docs, size, max_passes)
+    entries = NgramTable(spark, f"{folder}/entries", CONTEXT_VALUES, shard_count(size / BYTES_PER_TOKEN))
+    with short_lived_shuffles(spark):
+        tallies = count_leaves(docs, entries, order, min_count, MAX_DISCOUNTED_COUNT + 1, passes)
+        discounts = list(map(good_turing_discounts, tallies.frequencies))
+        for n in range(2, order + 1):
+            sum_contexts(docs, entries, np.array(discounts[:n]), tallies.frequent, min_count, passes)
+    freed = float(tallies.frequencies[0] @ discounts[0])
+    summary = [entries.shards, discounts, tallies.tokens, tallies.vocabulary, freed]
+    _one_row(spark, summary, _SUMMARY_SCHEMA).write.parquet(f"{folder}/summary")
     return load_katz(spark, folder)
 
 
 def load_katz(spark: SparkSession, folder: str) -> KatzModel:
     """The model that `fit_katz` stored in the folder."""
-    return KatzModel(_entries(spark, folder), *spark.read.schema(_SUMMARY_SCHEMA).parquet(f"{folder}/summary").first())
+    shards, *summary = spark.read.schema(_SUMMARY_SCHEMA).parquet(f"{folder}/summary").first()
+    if shards is None:
+        raise ValueError(f"the model in {folder} has an earlier layout; fit it again")
+    return KatzModel(NgramTable(spark, f"{folder}/entries", CONTEXT_VALUES, shards), *summary)
 
 
 def score_texts(docs: DataFrame, model: KatzModel, max_passes: int = MAX_SCORING_PASSES) -> DataFrame:
@@ -80,9 +87,11 @@ def score_texts(docs: DataFrame, model: KatzModel, max_passes: int = MAX_SCORING
     For comparison, `base_score` is the same under add-one smoothed word counts. A null or empty text is the end mark
     alone. Null ids and repeated rows pass through, and other columns are ignored.
     """
-    scorer = partial(_token_scores, np.array(model.discounts), model.train_tokens + model.vocabulary + 1)
+    empty_context = {"count": model.train_tokens, "freed": model.freed, "lower_kept": 0.0}
+    scorer = partial(_token_scores, np.array(model.discounts), empty_context, model.train_tokens + model.vocabulary + 1)
+    wanted = [CONTEXT_VALUES] * (len(model.discounts) - 1) + [LEAF_VALUES]
     sums = "n_tokens long, n_known long, base_score double, score double"
-    return sum_over_tokens(docs.select("doc_id", "text"), model.entries, len(model.discounts), scorer, sums, max_passes)
+    return model.entries.sum_over_tokens(docs.select("doc_id", "text"), wanted, scorer, sums, max_passes)
 
 
 def good_turing_discounts(frequencies: np.ndarray) -> list[float]:
@@ -103,57 +112,23 @@ def _one_row(spark: SparkSession, values: list, schema: str) -> DataFrame:
     return spark.range(1, numPartitions=1).select(row.alias("row")).select("row.*")
 
 
-def _listed(counts: DataFrame, n: int) -> DataFrame:
-    return counts.where((F.col("n") == n) & F.col("key").isNotNull())
-
-
-def _discounted(count: str, discounts: list[float]) -> Column:
-    return F.col(count) - F.lit(discounts)[F.least(F.col(count), F.lit(len(discounts) - 1))]
-
-
-def _kept_counts(counts: DataFrame, discounts: list[list[float]], n: int) -> DataFrame:
-    """For each context of `n` words, the discounted counts of the words listed after it: there, and one order lower."""
-    suffixes = _listed(counts, n).select(F.col("key").alias("suffix"), F.col("count").alias("suffix_count"))
-    longer = balanced_join(_listed(counts, n + 1), suffixes, ["suffix"])
-    return longer.groupBy(F.col("context").alias("key")).agg(
-        F.sum(_discounted("count", discounts[n])).alias("kept"),
-        F.sum(_discounted("suffix_count", discounts[n - 1])).alias("lower_kept"),
-    )
-
-
-def _normalised(contexts: DataFrame, kept_counts: DataFrame, shorter: DataFrame) -> DataFrame:
-    """Add each context's `total`, and the `weight` that spreads its freed mass over the words not listed after it.
-
-    A context from which nothing was taken counts one occurrence more, so that no word is impossible after it.
-    """
-    lower_totals = shorter.select(F.col("key").alias("suffix"), F.col("total").alias("lower_total"))
-    joined = balanced_join(contexts, lower_totals, ["suffix"]).join(kept_counts, "key", "left")
-    total = F.col("count") + (F.col("kept") >= F.col("count")).cast("long")
-    weight = (1 - F.col("kept") / total) / (1 - F.col("lower_kept") / F.col("lower_total"))
-    return joined.fillna(0, ["kept", "lower_kept"]).withColumns({"total": total, "weight": weight})
-
-
-def _append(entries: DataFrame, folder: str) -> None:
-    writer = entries.select("key", "count", "total", "weight", "n").write.options(**SCRATCH_OPTIONS, compression="zstd")
-    writer.mode("append").partitionBy("n").parquet(f"{folder}/entries")
-
-
-def _entries(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(_ENTRIES_SCHEMA).parquet(f"{folder}/entries")
-
-
-def _token_scores(discounts: np.ndarray, smoothed_total: int, evidence: list[Evidence]) -> dict[str, np.ndarray]:
-    def probability(n: int) -> np.ndarray | float:
-        if n == 0:
-            return 1.0
-        seen = evidence[n - 1]
-        discounted = seen.count - discounts[n - 1].take(seen.count, mode="clip")
-        return np.where(seen.count > 0, discounted / seen.total, seen.weight * probability(n - 1))
-
-    word_counts = evidence[0].count
+def _token_scores(
+    discounts: np.ndarray, empty_context: dict, smoothed_total: int, entries: list[Columns], bounds: np.ndarray
+) -> Columns:
+    """A context from which nothing was taken counts one occurrence more, so that no word is impossible after it."""
+    probability, lower_total, context = 1.0, 1, empty_context
+    for n, entry in enumerate(entries, 1):
+        extra = context["freed"] == 0
+        total = context["count"] + extra
+        weight = (context["freed"] + extra) / total / (1 - context["lower_kept"] / lower_total)
+        discounted = entry["count"] - discounts[n - 1].take(entry["count"], mode="clip")
+        probability = np.where(entry["count"] > 0, discounted / total, weight * probability)
+        lower_total, context = total, {name: of_previous_token(values, bounds, n, 0) for name, values in entry.items()}
+
+    word_counts = entries[0]["count"]
     return {
         "n_tokens": np.ones_like(word_counts),
         "n_known": np.sign(word_counts),
         "base_score": np.log10((word_counts + 1) / smoothed_total),
-        "score": np.log10(probability(len(evidence))),
+        "score": np.log10(probability),
     }

@@ -15,7 +15,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -83,7 +83,7 @@ def token_ngrams(texts: pa.Array | pa.ChunkedArray, order: int) -> tuple[list[Ng
     for n in range(1, order + 1):
         keys = hash_pairs(contexts, suffixes)
         orders.append(Ngrams(keys, contexts, suffixes, places >= n - 2))
-        contexts, suffixes = _of_previous_token(keys, bounds, n, _BEFORE_THE_START), keys
+        contexts, suffixes = of_previous_token(keys, bounds, n, _BEFORE_THE_START), keys
     return orders, bounds
 
 
@@ -93,14 +93,14 @@ def count_ngrams(texts: DataFrame, folder: str, order: int, min_count: int = 1,
     N-grams of several words that are rarer than `min_count` are only tallied, in rows with a null key and their
     number in `ngrams`. That column is 1 in all other rows.
     """
-    size = _text_bytes(texts)
-    passes = _passes(texts, size, max_passes)
-    shards = _shards(size / BYTES_PER_TOKEN / passes)
+    size = text_bytes(texts)
+    passes = pass_count(texts, size, max_passes)
+    shards = shard_count(size / BYTES_PER_TOKEN / passes)
 
     def add_up(group: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n, totals = group[0].as_py(), {}
         for batch in batches:
-            counted = _received(batch, _COUNTED)
+            counted = received(batch, _COUNTED)
             counted |= {name: np.append(earlier, counted[name]) for name, earlier in totals.items()}
             keys, totals = _summed(hash_pairs(counted["context"], counted["suffix"]), counted)
         yield from _count_rows(n, {"key": keys, **totals}, min_count if n > 1 else 1)
@@ -108,7 +108,7 @@ def count_ngrams(texts: DataFrame, folder: str, order: int, min_count: int = 1,
     with short_lived_shuffles(texts.sparkSession):
         for turn in range(passes):
             count = partial(_count_blocks, order=order, shards=shards, turn=turn, passes=passes)
-            partial_counts = texts.select("text").mapInArrow(count, _schema("shard", _COUNTED, "n"))
+            partial_counts = texts.select("text").mapInArrow(count, packed_schema("shard", _COUNTED, "n"))
             counts = partial_counts.groupBy("n", "shard").applyInArrow(add_up, _COUNTS_SCHEMA)
             counts.write.options(**SCRATCH_OPTIONS).mode("append").parquet(folder)
     return texts.sparkSession.read.schema(_COUNTS_SCHEMA).parquet(folder)
@@ -130,51 +130,78 @@ def sum_over_tokens(
     `entries` is a stored table of `key`, `count`, `total` and `weight`. Documents are dealt into blocks by a hash of
     the row. A block sends its distinct keys to their shards and gets back the entries that exist.
     """
-    size, n_entries = _text_bytes(docs), entries.count()
-    passes = _passes(docs, size, max_passes)
-    blocks = passes * max(1, math.ceil(size / BLOCK_BYTES / passes))
-    shards = _shards(n_entries + order * size / BYTES_PER_TOKEN / passes)
-    carried = docs.drop("text").schema
-    names, schema = carried.names, StructType(carried.fields + StructType.fromDDL(sums_schema).fields)
+    size, n_entries = text_bytes(docs), entries.count()
+    passes = pass_count(docs, size, max_passes)
+    shards = shard_count(n_entries + order * size / BYTES_PER_TOKEN / passes)
 
     def ask(block: pa.Table) -> pa.Table:
         keys = np.sort(np.concatenate(_keys_by_order(block["text"], order)[0]))
         keys = keys[run_bounds(keys)[:-1]]
-        return pa.table(_dealt(keys, {"key": keys}, shards, block=block["block"][0].as_py()))
+        return pa.table(dealt_rows(keys, {"key": keys}, shards, block=block["block"][0].as_py()))
+
+    def answers_to(blocks: GroupedData) -> DataFrame:
+        asked = blocks.applyInArrow(ask, packed_schema("shard", ["key"], "block")).groupBy("shard")
+        return asked.cogroup(held.groupBy("shard")).applyInArrow(_answer, packed_schema("block", _ENTRY))
+
+    def per_token(texts: pa.ChunkedArray, answers: pa.Table) -> tuple[Columns, np.ndarray]:
+        evidence, bounds = _looked_up(texts, received(answers, _ENTRY), order)
+        return scorer(evidence), bounds
+
+    dealt = entries.select(*_ENTRY).mapInArrow(partial(_deal_entries, shards=shards), packed_schema("shard", _ENTRY))
+    with short_lived_shuffles(docs.sparkSession), temporary_table(dealt, "shards") as held:
+        return sum_in_blocks(docs, size, passes, answers_to, per_token, sums_schema)
+
+
+def sum_in_blocks(
+    docs: DataFrame,
+    size: int,
+    passes: int,
+    answers_to: Callable[[GroupedData], DataFrame],
+    per_token: Callable[[pa.ChunkedArray, pa.Table], tuple[Columns, np.ndarray]],
+    sums_schema: str,
+) -> DataFrame:
+    """Deal `size` bytes of documents into blocks, bring each `block` its answers, and sum up the values of each text.
+
+    From a block's texts and answers, `per_token` gives those values and the bounds between the texts.
+    """
+    blocks = passes * max(1, math.ceil(size / BLOCK_BYTES / passes))
+    carried = docs.drop("text").schema
+    names, schema = carried.names, StructType(carried.fields + StructType.fromDDL(sums_schema).fields)
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        evidence, bounds = _looked_up(block["text"], _received(answers, _ENTRY), order)
-        sums = {name: np.add.reduceat(values, bounds[:-1]) for name, values in scorer(evidence).items()}
+        columns, bounds = per_token(block["text"], answers)
+        sums = {name: np.add.reduceat(values, bounds[:-1]) for name, values in columns.items()}
         return pa.table({name: block[name] for name in names} | sums)
 
     placed = docs.withColumn("block", F.pmod(F.xxhash64(*docs.columns), F.lit(blocks)))
-    dealt = entries.select(*_ENTRY).mapInArrow(partial(_deal_entries, shards=shards), _schema("shard", _ENTRY))
     results = []
-    with short_lived_shuffles(docs.sparkSession), temporary_table(dealt, "shards") as held:
-        for turn in range(passes):
-            own = placed.where(F.col("block") % passes == turn).groupBy("block")
-            asked = own.applyInArrow(ask, _schema("shard", ["key"], "block")).groupBy("shard")
-            answers = asked.cogroup(held.groupBy("shard")).applyInArrow(_answer, _schema("block", _ENTRY))
-            results.append(materialize(own.cogroup(answers.groupBy("block")).applyInArrow(score, schema), "scores"))
+    for turn in range(passes):
+        own = placed.where(F.col("block") % passes == turn).groupBy("block")
+        results.append(materialize(own.cogroup(answers_to(own).groupBy("block")).applyInArrow(score, schema), "scores"))
     return reduce(DataFrame.union, results)
 
 
-def _text_bytes(docs: DataFrame) -> int:
+def text_bytes(docs: DataFrame) -> int:
     """The size of all texts, with a word's worth for each end mark."""
     return docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + BYTES_PER_TOKEN)).first()[0] or 0
 
 
-def _passes(docs: DataFrame, size: int, max_passes: int) -> int:
+def pass_count(docs: DataFrame, size: int, max_passes: int) -> int:
     """As many passes as are allowed, as long as each has a block for every core."""
     cores = docs.sparkSession.sparkContext.defaultParallelism
     return max(1, min(max_passes, math.ceil(size / BLOCK_BYTES / cores)))
 
 
-def _shards(keys: float) -> int:
+def shard_count(keys: float) -> int:
     return max(1, math.ceil(keys / KEYS_PER_SHARD))
 
 
-def _of_previous_token(values: np.ndarray, bounds: np.ndarray, n: int, missing: int) -> np.ndarray:
+def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
+    """In which of so many equal ranges each key lies. Only its high 32 bits matter."""
+    return (keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
+
+
+def of_previous_token(values: np.ndarray, bounds: np.ndarray, n: int, missing: int) -> np.ndarray:
     """Shift the values of n-grams by one token. A first token follows the end mark, but nothing longer."""
     shifted = np.roll(values, 1)
     if n > 1:
@@ -182,28 +209,28 @@ def _of_previous_token(values: np.ndarray, bounds: np.ndarray, n: int, missing:
     return shifted
 
 
-def _schema(address: str, columns: Iterable[str], *constants: str) -> str:
+def packed_schema(address: str, columns: Iterable[str], *constants: str) -> str:
     fields = [f"{address} long", *(f"{name} binary" for name in columns), *(f"{name} long" for name in constants)]
     return ", ".join(fields)
 
 
-def _dealt(keys: np.ndarray, columns: Columns, shards: int, **constants: int) -> pa.RecordBatch:
+def dealt_rows(keys: np.ndarray, columns: Columns, shards: int, **constants: int) -> pa.RecordBatch:
     """One row per `shard` with the values whose keys, which are sorted, lie in its range."""
-    homes = (keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
+    homes = shard_of(keys, shards)
     bounds = run_bounds(homes)
     repeated = {name: np.full(len(bounds) - 1, value) for name, value in constants.items()}
-    return pa.record_batch({"shard": homes[bounds[:-1]].view(np.int64), **_packed(columns, bounds), **repeated})
+    return pa.record_batch({"shard": homes[bounds[:-1]].view(np.int64), **packed_columns(columns, bounds), **repeated})
 
 
-def _packed(columns: Columns, bounds: np.ndarray) -> dict[str, pa.Array]:
+def packed_columns(columns: Columns, bounds: np.ndarray) -> dict[str, pa.Array]:
     return {name: packed(values, bounds) for name, values in columns.items()}
 
 
-def _received(rows: pa.RecordBatch | pa.Table, types: dict[str, type]) -> Columns:
+def received(rows: pa.RecordBatch | pa.Table, types: dict[str, type]) -> Columns:
     return {name: unpacked(rows[name], dtype)[0] for name, dtype in types.items()}
 
 
-def _taken(columns: Columns, places: np.ndarray) -> Columns:
+def taken(columns: Columns, places: np.ndarray) -> Columns:
     return {name: values.take(places) for name, values in columns.items()}
 
 
@@ -213,9 +240,9 @@ def _count_blocks(
     for block in text_chunks(batches, BLOCK_BYTES):
         for n, ngrams in enumerate(token_ngrams(block["text"], order)[0], 1):
             own = np.flatnonzero(ngrams.whole & (ngrams.keys.astype(np.uint32) % passes == turn))
-            counted = _taken({"context": ngrams.contexts, "suffix": ngrams.suffixes}, own)
+            counted = taken({"context": ngrams.contexts, "suffix": ngrams.suffixes}, own)
             keys, totals = _summed(ngrams.keys.take(own), counted)
-            yield _dealt(keys, totals | {"count": totals["count"].astype(_COUNTED["count"])}, shards, n=n)
+            yield dealt_rows(keys, totals | {"count": totals["count"].astype(_COUNTED["count"])}, shards, n=n)
 
 
 def _summed(keys: np.ndarray, columns: Columns) -> tuple[np.ndarray, Columns]:
@@ -224,13 +251,13 @@ def _summed(keys: np.ndarray, columns: Columns) -> tuple[np.ndarray, Columns]:
     keys = keys.take(by_key)
     bounds = run_bounds(keys)
     running = bounds_of(columns["count"].take(by_key)).take(bounds) if "count" in columns else bounds
-    parts = _taken({name: columns[name] for name in ("context", "suffix")}, by_key.take(bounds[:-1]))
+    parts = taken({name: columns[name] for name in ("context", "suffix")}, by_key.take(bounds[:-1]))
     return keys.take(bounds[:-1]), parts | {"count": np.diff(running)}
 
 
 def _count_rows(n: int, totals: Columns, min_count: int) -> Iterator[pa.RecordBatch]:
     is_rare = totals["count"] < min_count
-    listed = {name: values.view(np.int64) for name, values in _taken(totals, np.flatnonzero(~is_rare)).items()}
+    listed = {name: values.view(np.int64) for name, values in taken(totals, np.flatnonzero(~is_rare)).items()}
     if n == 1:
         listed["suffix"] = np.full_like(listed["key"], EMPTY_CONTEXT)
     yield pa.record_batch({"n": np.full_like(listed["key"], n), **listed, "ngrams": np.ones_like(listed["key"])})
@@ -250,16 +277,16 @@ def _keys_by_order(texts: pa.ChunkedArray, order: int) -> tuple[list[np.ndarray]
 def _deal_entries(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         entries = {name: batch[name].to_numpy().view(dtype) for name, dtype in _ENTRY.items()}
-        entries = _taken(entries, argsort_hashes(entries["key"]))
-        yield _dealt(entries["key"], entries, shards)
+        entries = taken(entries, argsort_hashes(entries["key"]))
+        yield dealt_rows(entries["key"], entries, shards)
 
 
 def _answer(asked: pa.Table, held: pa.Table) -> pa.Table:
     """For each block that asked, the entries of this shard that it needs."""
     keys, bounds = unpacked(asked["key"], np.uint64)
-    entries = _received(held, _ENTRY)
-    found, rows = _find(keys, entries["key"])
-    return pa.table({"block": asked["block"], **_packed(_taken(entries, rows), np.searchsorted(found, bounds))})
+    entries = received(held, _ENTRY)
+    found, rows = find_keys(keys, entries["key"])
+    return pa.table({"block": asked["block"], **packed_columns(taken(entries, rows), np.searchsorted(found, bounds))})
 
 
 def _looked_up(texts: pa.ChunkedArray, entries: Columns, order: int) -> tuple[list[Evidence], np.ndarray]:
@@ -267,17 +294,17 @@ def _looked_up(texts: pa.ChunkedArray, entries: Columns, order: int) -> tuple[li
     keys, bounds = _keys_by_order(texts, order)
     keys, unseen = np.concatenate(keys), len(entries["key"])
     rows = np.full(len(keys), unseen)
-    np.put(rows, *_find(keys, entries["key"]))
+    np.put(rows, *find_keys(keys, entries["key"]))
 
     counts, totals, weights = (np.append(entries[name], default) for name, default in _UNSEEN.items())
     evidence, contexts = [], rows[0]
     for n, ngrams in enumerate(np.split(rows[1:], order), 1):
         evidence.append(Evidence(counts.take(ngrams), totals.take(contexts), weights.take(contexts)))
-        contexts = _of_previous_token(ngrams, bounds, n, unseen)
+        contexts = of_previous_token(ngrams, bounds, n, unseen)
     return evidence, bounds
 
 
-def _find(keys: np.ndarray, held: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def find_keys(keys: np.ndarray, held: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The places of the keys that are held, and their places in `held`.
 
     Keys are hashes already, so their low bits address a sparse table. Only the few that share a slot are searched for.

@@ -50,12 +50,6 @@ def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     return _setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
 
-def hash_joins_where_they_fit(spark: SparkSession) -> AbstractContextManager[None]:
-    """Within the block, a join skips its sorts if Spark measures that no partition of one side is oversized."""
-    usual_size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
-    return _setting(spark, "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", usual_size)
-
-
 @contextmanager
 def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     before = spark.conf.get(name)
